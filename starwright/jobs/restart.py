@@ -1,0 +1,70 @@
+"""A load of the star's tables that picks up where an interrupted one stopped."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starwright.model.schema import FACT_INVENTORY, STAR_TABLES
+from starwright.model.specs import INT, TEXT, Field, TableSpec
+from starwright.operators.frames import count_rows, literal_table
+from starwright.plans.star import Star
+from starwright.settings import DEFAULTS, Settings
+
+BUILD_LOG = TableSpec(
+    "build_log",
+    "The tables that a resumable build has finished.",
+    (
+        Field("table_name", TEXT, "The finished table", required=True),
+        Field("finished_in", INT, "The attempt that finished it, from 1", required=True),
+    ),
+    key=("table_name",),
+)
+
+
+class BuildAttempt:
+    """One attempt at the build. All it knows of earlier ones is the stored log.
+
+    A table counts as finished only once it is in the log. Whatever data an unfinished one has may be
+    partial, and is replaced.
+    """
+
+    def __init__(self, star: Star) -> None:
+        self._star = star
+        finished = dict(star.warehouse.read(BUILD_LOG).collect())
+        self.number = max(finished.values(), default=0) + 1
+        self.unfinished = [spec for table, spec in STAR_TABLES.items() if table not in finished]
+
+    def finish(self, specs: Iterable[TableSpec]) -> None:
+        for spec in specs:
+            self._star.load(spec)
+            entry = literal_table(self._star.spark, [(spec.name, self.number)], BUILD_LOG.schema)
+            self._star.warehouse.append(BUILD_LOG, entry)
+
+
+def finish_build(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load the star tables that no earlier attempt finished. Run it again after a failure.
+
+    Returns each table with the attempt that finished it and its stored rows.
+    """
+    star = Star(spark, source_dir, settings)
+    attempt = BuildAttempt(star)
+    attempt.finish(attempt.unfinished)
+    return star.warehouse.read(BUILD_LOG).join(count_rows({table: star[table] for table in STAR_TABLES}), "table_name")
+
+
+def resume_warehouse_build(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, stop_at: str = FACT_INVENTORY.name
+) -> DataFrame:
+    """Rehearse a recovery: break a build off at the worst moment, then let ``finish_build`` complete it.
+
+    The first attempt stops after writing the table ``stop_at`` but before logging it.
+    """
+    star = Star(spark, source_dir, settings)
+    first, interrupted = BuildAttempt(star), STAR_TABLES[stop_at]
+    if interrupted in first.unfinished:
+        first.finish(takewhile(lambda spec: spec is not interrupted, first.unfinished))
+        star.load(interrupted)
+    return finish_build(spark, source_dir, star.settings)

@@ -36,6 +36,6 @@ def segment_customers(
 
     logged = buyers.withColumn("traits", array_to_vector(F.array(*(F.log1p(F.greatest(t, F.lit(0))) for t in TRAITS))))
     points = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(logged).transform(logged)
-    fits = [partial(KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit, points) for seed in range(starts)]
+    fits = [partial(KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row").fit, points) for seed in range(starts)]
     best = min(in_parallel(spark, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).selectExpr(*buyers.columns, "prediction + 1 AS segment_no")

@@ -49,7 +49,7 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows; none if the table doesn't exist yet."""
-        return self._scan(spec).select(*spec.columns)
+        return self._scan(spec).to(spec.schema)
 
     def open(self, table: str) -> DataFrame:
         """Any stored table, with the schema that its files carry."""

@@ -21,6 +21,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, list(conditions) or [F.lit(False)])
 
 
+def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
+    """The value of the first (condition, value) that holds. What all conditions share is computed once."""
+    chain = None
+    for condition, value in cases:
+        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
+    return F.lit(default) if chain is None else chain.otherwise(default)
+
+
 def present(values: Iterable[Column]) -> Column:
     """An array of those values that aren't null, in order."""
     return F.array_compact(F.array(*values))

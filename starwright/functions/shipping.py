@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnOrName, as_column
+from starwright.functions.columns import ColumnOrName
 from starwright.functions.dates import whole_hours
 from starwright.functions.text import look_up, text_equals
 from starwright.model import rules
@@ -38,17 +38,18 @@ def is_express() -> Column:
     return text_equals("ship_method", rules.EXPRESS)
 
 
-def shipping_cost(
+def shipping_rate(
     method: ColumnOrName = "ship_method",
-    hours: ColumnOrName = "estimated_hours",
     rate_card: Mapping[str, Rate] = rules.RATE_CARD,
     default: Rate = rules.STANDARD_RATE,
-) -> Column:
-    """The price of a shipment by the rate of its method; null without hours."""
-    hours = as_column(hours).cast("bigint")
+) -> dict[str, Column]:
+    """The columns ``base_rate`` and ``hourly_rate`` of a shipping method."""
+    return {
+        "base_rate": look_up(method, {name: rate.base for name, rate in rate_card.items()}, default.base),
+        "hourly_rate": look_up(method, {name: rate.per_hour for name, rate in rate_card.items()}, default.per_hour),
+    }
 
-    def price(rate: Rate) -> Column:
-        return hours * rate.per_hour + rate.base
 
-    prices = {name: price(rate) for name, rate in rate_card.items()}
-    return look_up(method, prices, price(default)).cast(MONEY.simpleString())
+def shipping_cost() -> Column:
+    """The price of a shipment that has its ``shipping_rate`` and a route; null without estimated hours."""
+    return F.expr("base_rate + hourly_rate * bigint(estimated_hours)").cast(MONEY.simpleString())

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnOrName, any_of, as_column
+from starwright.functions.columns import ColumnOrName, any_of, as_column, first_match
 from starwright.model import rules
 from starwright.model.rules import Spelling
 
@@ -37,8 +37,7 @@ def text_equals(column: ColumnOrName, label: str) -> Column:
 def look_up(column: ColumnOrName, values: Mapping[str, object], default: object = None) -> Column:
     """The value that a short mapping gives for the text, or ``default`` for unlisted and null text."""
     key = text_key(column)
-    matches = (F.when(key == label.lower(), value) for label, value in values.items())
-    return F.coalesce(*matches, F.lit(default))
+    return first_match(((key == label.lower(), value) for label, value in values.items()), default)
 
 
 def standardize(column: ColumnOrName, spellings: Sequence[Spelling]) -> Column:
@@ -48,7 +47,7 @@ def standardize(column: ColumnOrName, spellings: Sequence[Spelling]) -> Column:
     def matches(rule: Spelling) -> Column:
         return any_of([*map(key.contains, rule.contains), *(key == text for text in rule.equals)])
 
-    return F.coalesce(*(F.when(matches(rule), rule.standard) for rule in spellings), as_column(column))
+    return first_match(((matches(rule), rule.standard) for rule in spellings), as_column(column))
 
 
 def standard_category(column: ColumnOrName) -> Column:

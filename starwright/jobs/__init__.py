@@ -42,6 +42,7 @@ from starwright.jobs.integrity import (
 )
 from starwright.jobs.late_data import backfill_late_sales, maintain_sales_summary, retry_late_products
 from starwright.jobs.loading import (
+    cluster_facts,
     create_star_schema,
     export_sales_flat,
     load_dim_customer,
@@ -87,6 +88,7 @@ __all__ = [
     "cleanse_customers",
     "cleanse_products",
     "cleanse_warehouse",
+    "cluster_facts",
     "create_star_schema",
     "customer_identity_clusters",
     "deduplicate_customers",

@@ -88,7 +88,8 @@ def remove_orphans(star: Star) -> DataFrame:
     than joining every row.
     """
     keys = [key for fact in FACTS for key in orphan_keys(fact)]
-    failing = [keys[row.key_no] for row in count_broken_keys(star, keys).where("unknown_keys > 0").collect()]
+    found = count_broken_keys(star, keys).where("unknown_keys > 0").select("table_name", "column_name").collect()
+    failing = [key for key in keys if (key.table, key.column) in found]
     report = star.warehouse.save("orphan_report", orphans(star.spark, star, star, failing))
     for fact in FACTS:
         if any(key.table == fact.name for key in failing):
@@ -125,7 +126,7 @@ def purge_orphans(spark: SparkSession, source_dir: str, settings: Settings = DEF
 def check_foreign_keys(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the rows without a parent for every foreign key among the extracts. A null key fails too."""
     keys = [key for extract in EXTRACTS.values() for key in extract.foreign_keys()]
-    counts = count_broken_keys(Star(spark, source_dir, settings).sources, keys).drop("key_no")
+    counts = count_broken_keys(Star(spark, source_dir, settings).sources, keys)
     return counts.selectExpr("*", "null_keys + unknown_keys AS affected").withColumn("outcome", outcome_of("affected"))
 
 
@@ -134,7 +135,7 @@ def check_star_keys(spark: SparkSession, source_dir: str, settings: Settings = D
     star = Star(spark, source_dir, settings)
     star.load_missing(STAR_TABLES.values())
     counts = count_broken_keys(star, [key for fact in FACTS for key in fact.foreign_keys()])
-    return counts.drop("key_no").withColumn("outcome", outcome_of("unknown_keys"))
+    return counts.withColumn("outcome", outcome_of("unknown_keys"))
 
 
 def enforce_dimension_constraints(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

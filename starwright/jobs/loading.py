@@ -177,6 +177,18 @@ def write_clustered_sales(spark: SparkSession, source_dir: str, settings: Settin
     )
 
 
+def cluster_facts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Re-sort the three stored facts for lookups, as one would rebuild their indexes after many loads.
+
+    Returns the rows and files of each fact and month.
+    """
+    star = Star(spark, source_dir, settings)
+    star.load_missing(FACTS)
+    in_parallel(spark, [partial(star.warehouse.cluster, fact) for fact in FACTS])
+    rows = stack_tables({fact.name: star[fact.name].select("month_start", F.input_file_name().alias("file")) for fact in FACTS})
+    return rows.groupBy("table_name", "month_start").agg(row_count(), F.count_distinct("file").alias("file_count"))
+
+
 def export_sales_flat(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, file_format: str = "parquet"
 ) -> DataFrame:

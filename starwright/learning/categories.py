@@ -60,8 +60,9 @@ def leave_one_out_votes(occurrences: DataFrame, id_column: str) -> DataFrame:
     def without_own(leader: str) -> str:
         return f"named_struct('uses', {leader}.uses - int({leader}.label <=> label), 'label', {leader}.label)"
 
+    # As an outer join this can broadcast only the model, whose size is known, and never the words.
     votes = (
-        occurrences.join(materialize(model), "word")
+        occurrences.join(materialize(model), "word", "left")
         .withColumn("choice", F.expr(f"greatest({without_own('first')}, {without_own('second')})"))
         .where("choice.uses > 0")
         .withColumn("agreement", F.expr(f"choice.uses / (all_uses - int(label IS NOT NULL) + {DOUBT})"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import local_time
+from starwright.functions.measures import row_count
 from starwright.functions.shipping import delivery_hours
 from starwright.functions.text import text_key
 from starwright.operators.grouping import first_per_key, join_back
@@ -41,15 +42,19 @@ def predict_delivery_hours(
     """
     orders = _orders_with_features(Star(spark, source_dir, settings))
     is_past = F.col("shipped_at") < local_time(predict_from)
-    history = materialize(orders.where(is_past & F.isnotnull("actual_hours")))
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=MODEL_SIZE)
+    # Orders with equal features become one weighted row, which gives the same fit from far fewer rows.
+    alike = orders.where(is_past & F.isnotnull("actual_hours")).groupBy(*FEATURES)
+    history = hasher.transform(alike.agg(F.avg(F.log("actual_hours")).alias("label"), row_count("orders")))
+    history = materialize(history.drop(*FEATURES))
     pending = orders.where(~is_past)
 
-    known_orders = history.count()
+    (known_orders,) = history.agg(F.sum("orders")).first()
     if known_orders:
-        hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=MODEL_SIZE)
-        ridge = LinearRegression(regParam=PRIOR_ORDERS / known_orders, standardization=False, solver="l-bfgs", maxIter=30)
-        model = ridge.fit(hasher.transform(history).withColumn("label", F.log("actual_hours")))
-        estimated = model.transform(hasher.transform(pending)).withColumn("hours", F.exp("prediction"))
+        ridge = LinearRegression(
+            weightCol="orders", regParam=PRIOR_ORDERS / known_orders, standardization=False, maxIter=30, tol=1e-4
+        )
+        estimated = ridge.fit(history).transform(hasher.transform(pending)).withColumn("hours", F.exp("prediction"))
     else:
         estimated = pending.withColumn("hours", F.lit(float(USUAL_HOURS)))
     return estimated.selectExpr(

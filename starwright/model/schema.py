@@ -175,7 +175,7 @@ FACT_SALES = TableSpec(
     key=("sale_line_id",),
     grain="A nivel de línea de detalle de venta",
     partition_by=("month_start",),
-    sort_by=("product_id", "customer_id"),
+    cluster_by=("product_id", "customer_id"),
 )
 
 FACT_INVENTORY = TableSpec(
@@ -193,7 +193,7 @@ FACT_INVENTORY = TableSpec(
     key=("inventory_id",),
     grain="A nivel de producto-fecha",
     partition_by=("month_start",),
-    sort_by=("product_id",),
+    cluster_by=("product_id",),
 )
 
 FACT_SHIPMENTS = TableSpec(
@@ -223,7 +223,7 @@ FACT_SHIPMENTS = TableSpec(
     key=("shipment_order_id", "sale_line_id", "shipment_detail_id", "route_id", "origin_id", "destination_id"),
     grain="A nivel de envío individual",
     partition_by=("month_start",),
-    sort_by=("status_id", "product_id", "customer_id"),
+    cluster_by=("status_id", "product_id", "customer_id"),
 )
 
 DIMENSIONS = (

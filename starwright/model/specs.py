@@ -54,7 +54,7 @@ class TableSpec:
         partition_by: Columns that name the table's folders, coarse to fine. The last determines the others.
         buckets: For a table without such columns, the number of folders that its rows are spread over by
             a hash of the first key column. A change to the table rewrites only the folders it touches.
-        sort_by: Order of the rows within each file, which lets lookups skip most of it.
+        cluster_by: The columns that lookups use. Clustering the table puts its rows in their order.
     """
 
     name: str
@@ -65,10 +65,10 @@ class TableSpec:
     has_copies: bool = False
     partition_by: tuple[str, ...] = ()
     buckets: int = 0
-    sort_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        undeclared = {*self.key, *self.partition_by, *self.sort_by} - set(self.columns)
+        undeclared = {*self.key, *self.partition_by, *self.cluster_by} - set(self.columns)
         if undeclared:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(undeclared))}")
         if self.partition_by and self.buckets:
@@ -101,7 +101,7 @@ class TableSpec:
         return replace(self, name=name, fields=self.fields + extra_fields, **changes)
 
     def _rules(self, field: Field) -> dict[str, object]:
-        layouts = dict.fromkeys(self.sort_by, "sort") | dict.fromkeys(self.partition_by, "partition")
+        layouts = dict.fromkeys(self.cluster_by, "cluster") | dict.fromkeys(self.partition_by, "partition")
         rules = {
             "comment": field.description,
             "primary_key": field.name in self.key or None,

@@ -6,7 +6,6 @@ otherwise shuffles and splits the partitions of hot keys.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import any_of, present
 from starwright.model.specs import ForeignKey
-from starwright.operators.frames import Tables, literal_table, union_all
+from starwright.operators.frames import Tables, union_all
 
 
 def keep_known_members(rows: DataFrame, parents: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
@@ -64,37 +63,20 @@ def list_orphans(rows: DataFrame, parents: Tables, keys: Sequence[ForeignKey]) -
 def count_broken_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per key, its table's ``row_count`` and how many rows have ``null_keys`` and ``unknown_keys``.
 
-    ``key_no`` is the key's index in ``keys``. Rows are counted per key value first, so only distinct
-    values are shuffled and looked up.
+    Rows are counted per key value first, so one column is read and only its distinct values are looked up.
     """
-    entries = defaultdict(list)
-    for number, key in enumerate(keys):
-        entries[key.table].append(f"{number}, {key.column}")
-    used = union_all(
-        tables[table].selectExpr(f"explode(map({', '.join(pairs)})) AS (key_no, key_value)")
-        for table, pairs in entries.items()
-    )
-    known = union_all(
-        tables[key.parent].selectExpr(f"{number} AS key_no", f"{key.parent_column} AS key_value", "true AS found")
-        for number, key in enumerate(keys)
-    )
-    counts = (
-        used.groupBy("key_no", "key_value")
-        .count()
-        .join(known, ["key_no", "key_value"], "left")
-        .groupBy("key_no")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE key_value IS NULL) AS null_keys"),
-            F.expr("sum(count) FILTER (WHERE key_value IS NOT NULL AND found IS NULL) AS unknown_keys"),
+
+    def counted(key: ForeignKey) -> DataFrame:
+        return flag_broken_keys(tables[key.table].groupBy(key.column).count(), tables, [key]).selectExpr(
+            f"'{key.table}' AS table_name",
+            f"'{key.column}' AS column_name",
+            f"'{key.parent}' AS parent_table",
+            "coalesce(sum(count), 0) AS row_count",
+            f"coalesce(sum(count) FILTER (WHERE {key.column} IS NULL), 0) AS null_keys",
+            f"coalesce(sum(count) FILTER (WHERE {broken(key)}), 0) AS unknown_keys",
         )
-    )
-    declared = literal_table(
-        used.sparkSession,
-        [(number, key.table, key.column, key.parent) for number, key in enumerate(keys)],
-        "key_no int, table_name string, column_name string, parent_table string",
-    )
-    return declared.join(counts, "key_no", "left").fillna(0)
+
+    return union_all(map(counted, keys))
 
 
 def add_missing_members(dimension: DataFrame, candidates: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -21,9 +21,10 @@ def one_edit_pairs(texts: DataFrame, id_column: str, text_column: str, stretch:
     """
     signatures = _signatures(texts.selectExpr(f"{id_column} AS id", f"{text_column} AS text"), stretch)
     one_edit = "other.position = 0 OR (one.position = other.position AND one.id < other.id)"
+    # Spark's size estimate ignores that each text gives many signatures, and might have them broadcast.
     candidates = (
         signatures.alias("one")
-        .join(signatures.alias("other"), "signature")
+        .join(signatures.alias("other").hint("merge"), "signature")
         .where(f"one.id != other.id AND ({one_edit})")
         .selectExpr("least(one.id, other.id) AS low_id", "greatest(one.id, other.id) AS high_id")
         .distinct()

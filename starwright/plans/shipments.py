@@ -1,7 +1,7 @@
 """The shipment fact, and the same shipments at one row per order.
 
 The fact repeats an order for each of its sale lines, addresses and carrier routes, and again for every
-location in the origin and destination cities. That makes it dozens of times larger than its sources, so
+location in the origin and destination cities. That makes it several times larger than its sources, so
 the joins that need a shuffle come first and the multiplying ones last.
 """
 
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import Calendar, add_hours
+from starwright.functions.dates import Calendar, whole_hours
 from starwright.functions.measures import row_count
-from starwright.functions.shipping import delivery_hours, delivery_time, encode_status, shipping_cost
+from starwright.functions.shipping import delivery_time, encode_status, shipping_cost, shipping_rate
 from starwright.functions.text import text_key
 from starwright.model.schema import FACT_SHIPMENTS
 from starwright.operators.frames import Tables
@@ -39,14 +39,13 @@ ORDER_COLUMNS = (
 
 
 def fact_shipments(sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
-    """The fact's rows, already grouped and sorted as the table stores them."""
+    """The fact's rows, already grouped by month as the table stores them."""
     locations = _locations(dimensions)
     parcel_lines = (
         _orders(sources, calendar, dimensions)
         .join(_parcels(sources), "shipment_order_id")
         .join(_lines(sources, dimensions), "sale_id")
         .hint("rebalance", *FACT_SHIPMENTS.partition_by)
-        .sortWithinPartitions(*FACT_SHIPMENTS.partition_by, *FACT_SHIPMENTS.sort_by)
     )
     return (
         estimate_delivery(parcel_lines.join(_routes(sources), "carrier_id"), calendar)
@@ -95,20 +94,26 @@ def first_destinations(sources: Tables) -> DataFrame:
 
 def apply_deliveries(orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the delivery's day and duration to delivered orders. A day outside the calendar gets no key."""
-    delivered = orders.withColumns({"actual_hours": delivery_hours(), "_delivered": delivery_time()})
-    return delivered.withColumn("delivery_date_key", calendar.date_key("_delivered")).drop("_delivered")
+    return orders.withColumn("delivered_at", delivery_time()).withColumns(
+        {
+            "delivery_date_key": calendar.date_key("delivered_at"),
+            "actual_hours": whole_hours("shipped_at", "delivered_at"),
+        }
+    )
 
 
 def estimate_delivery(routed_orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the route's cost and the day it should deliver. Rows due outside the calendar are dropped."""
-    due = add_hours("shipped_at", "estimated_hours")
-    estimates = {"estimated_date_key": calendar.date_key(due), "cost": shipping_cost()}
-    return routed_orders.where(calendar.covers(due)).withColumns(estimates)
+    # Routes take whole hours, so the due day follows from the shipping hour without any date arithmetic.
+    due = F.expr("int(ship_date_key + floor((ship_hour + bigint(estimated_hours)) / 24))")
+    estimates = {"estimated_date_key": due, "cost": shipping_cost()}
+    return routed_orders.where(due.between(1, calendar.day_count)).withColumns(estimates)
 
 
 def _orders(sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
-    orders = apply_deliveries(shipped_orders(sources, calendar), calendar)
-    orders = orders.withColumn("status_id", encode_status("ship_status"))
+    """The loadable orders, with everything that can be worked out before they are multiplied."""
+    per_order = {"status_id": encode_status("ship_status"), "ship_hour": F.hour("shipped_at"), **shipping_rate()}
+    orders = apply_deliveries(shipped_orders(sources, calendar), calendar).withColumns(per_order)
     sold = orders.join(sources["sale_headers"].select("sale_id", "customer_id"), "sale_id")
     return keep_known_members(sold, dimensions, FACT_SHIPMENTS.foreign_keys("customer_id", "carrier_id"))
 

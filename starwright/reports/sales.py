@@ -67,17 +67,20 @@ def sales_cube(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     ``rolled_up`` tells a subtotal from a null value: it adds 4, 2 and 1 for those three being left out.
     """
     star = Star(spark, source_dir, settings)
-    axes = ["year_no", "category_key", "title_key"]
+    axes = {"year_no": 4, "category_key": 2, "title_key": 1}
     facts = (
         star["fact_sales"]
         .withColumn("year_no", F.year("month_start"))
         .join(category_keys(star["dim_product"].withColumn("category", standard_category("category"))), "product_id")
         .join(_titles(star), "employee_id")
     )
-    per_buyer = facts.groupBy(*axes, "customer_id").agg(*sales_totals())
-    cube = per_buyer.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("customer_id").alias("buyers"), *_sums("line_count")
+    # With each buyer's cells in one task, the eightfold expansion is reduced again before it is shuffled.
+    # Spark's own cube would forget that placement and shuffle all of it.
+    per_buyer = facts.groupBy(*axes, "customer_id").agg(*sales_totals()).repartition("customer_id")
+    subsets = per_buyer.withColumn("rolled_up", F.expr("explode(sequence(0, 7))")).withColumns(
+        {axis: F.expr(f"if(rolled_up & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()}
     )
+    cube = subsets.groupBy("rolled_up", *axes).agg(F.count_distinct("customer_id").alias("buyers"), *_sums("line_count"))
     return cube.select("rolled_up", *axes, "line_count", "buyers", "revenue")
 
 

@@ -90,29 +90,40 @@ class Warehouse:
         return self.read(spec)
 
     def write_clustered(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Like ``replace``, but no two files of a partition overlap in sort order, so a lookup opens few.
+        """Like ``replace``, with each partition in ``cluster_by`` order across and within its files.
 
-        This costs a sampling pass. The key ends the order, so that a hot value can span several files.
+        A lookup on those columns then skips nearly every file by its statistics, as it would use an index.
         """
-        ranges = rows.repartitionByRange(*spec.partition_by, *spec.sort_by, *spec.key)
-        return self.replace(spec, ranges, arranged=True)
+        return self.replace(spec, _clustered(spec, rows), arranged=True)
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+    def cluster(self, spec: TableSpec) -> None:
+        """Give a stored table the layout of ``write_clustered``. This also merges its small files."""
+        self._swap_in(spec, _clustered(spec, self.read(spec)), arranged=True)
+
+    def append(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> None:
         # With an attempt id of its own, the commit can't pick up task output left by an interrupted append.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + randbelow(2**31 - 1))}
-        self._write(spec, rows, "append", arranged=False, **attempt)
+        self._write(spec, rows, "append", arranged, **attempt)
 
-    def append_new(self, spec: TableSpec, batch: DataFrame) -> None:
+    def append_new(
+        self, spec: TableSpec, batch: DataFrame, among: Column | None = None, arranged: bool = False
+    ) -> None:
         """Append the rows whose key isn't stored yet, which makes a batch safe to offer again.
 
-        A key always falls in the same partition, so only the batch's partitions are searched.
+        ``among`` is a condition that every stored row with a key of the batch must meet. Without one, the
+        batch is staged to learn its partitions, and only those are searched.
         """
-        if not self.has(spec.name):
-            self.append(spec, batch)
-            return
-        with staged(batch) as batch:
-            stored = self._read_partitions(spec, self._partitions_of(spec, batch))
-            self.append(spec, batch.join(stored.select(*spec.key), list(spec.key), "left_anti"))
+
+        def append_unless_in(stored: DataFrame, rows: DataFrame) -> None:
+            self.append(spec, rows.join(stored.select(*spec.key), list(spec.key), "left_anti"))
+
+        if not self.has(spec.name) or (among is not None and self._scan(spec).where(among).isEmpty()):
+            self.append(spec, batch, arranged)
+        elif among is not None:
+            append_unless_in(self._scan(spec).where(among), batch)
+        else:
+            with staged(batch) as batch:
+                append_unless_in(self._read_partitions(spec, self._partitions_of(spec, batch)), batch)
 
     def merge(self, spec: TableSpec, batch: DataFrame, combine: Callable[..., DataFrame]) -> None:
         """Replace the partitions that ``batch`` falls in with ``combine(their rows, batch)``."""
@@ -179,8 +190,6 @@ class Warehouse:
         if partition_columns and not arranged:
             # Rebalancing joins small partitions and splits large ones: few files, and no task gets a whole month.
             rows = rows.hint("rebalance", *partition_columns)
-        if spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition_columns, *spec.sort_by)
         rows.write.options(**options).parquet(self.path(spec.name), mode, partition_columns)
 
     def _write_empty(self, spec: TableSpec, partition: Sequence[object]) -> None:
@@ -201,6 +210,12 @@ def _required_partition_columns(spec: TableSpec) -> list[str]:
     return _partition_columns(spec)
 
 
+def _clustered(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    order = [*spec.partition_by, *spec.cluster_by]
+    # The key ends the ranges' order, so that one hot value can be spread over several files.
+    return rows.to(spec.schema).repartitionByRange(*order, *spec.key).sortWithinPartitions(*order)
+
+
 def _with_bucket(spec: TableSpec, rows: DataFrame) -> DataFrame:
     if not spec.buckets:
         return rows

@@ -110,7 +110,7 @@ def test_the_column_catalog_has_declarations_and_statistics(copy):
     assert (country.data_type, country.is_nullable, country.default_value) == ("varchar(100)", False, "Colombia")
     assert (country.null_pct, country.distinct_count) == (0, 1)
     assert (catalog["dim_date", "date"].min_value, catalog["dim_date", "date"].max_value) == ("2024-01-01", "2029-01-01")
-    assert [catalog["fact_sales", column].layout for column in ("month_start", "product_id", "total")] == ["partition", "sort", None]
+    assert [catalog["fact_sales", column].layout for column in ("month_start", "product_id", "total")] == ["partition", "cluster", None]
     assert sum(row.is_foreign_key for (table, _), row in catalog.items() if table in STAR_TABLES) == 15
 
 
@@ -159,7 +159,7 @@ def test_a_failed_build_is_finished_without_touching_finished_tables(spark, tmp_
     assert data_files(warehouse.root) == complete
 
 
-@pytest.mark.parametrize("job", [jobs.write_clustered_sales, jobs.load_fact_sales])
+@pytest.mark.parametrize("job", [jobs.write_clustered_sales, jobs.cluster_facts])
 def test_sales_are_stored_by_month_in_product_and_customer_order(spread_out, small_dir, settings, warehouse, job):
     job(spread_out, small_dir, settings)
     files = list(Path(warehouse.path("fact_sales")).glob("month_start=*/*.parquet"))

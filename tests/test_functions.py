@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starwright.functions import text
 from starwright.functions.dates import Calendar, add_hours, local_time, whole_hours
 from starwright.functions.measures import mean_outside
-from starwright.functions.shipping import encode_status, shipping_cost
+from starwright.functions.shipping import encode_status, shipping_cost, shipping_rate
 from starwright.model import rules
 from starwright.operators.frames import literal_table
 from starwright.operators.repairs import fill_missing
@@ -78,7 +78,7 @@ def test_text_rules(spark, function, examples):
 
 def test_shipping_cost_follows_the_rate_card(spark):
     orders = [("express ", 24), ("Estándar", 24), (None, 24), ("Express", None), ("Express", 2**31 - 1)]
-    priced = literal_table(spark, orders, "ship_method string, estimated_hours int")
+    priced = literal_table(spark, orders, "ship_method string, estimated_hours int").withColumns(shipping_rate())
     assert values_of(priced, shipping_cost()) == [44_000, 22_000, 22_000, None, (2**31 + 19) * 1000]
 
 

@@ -32,7 +32,7 @@ def test_a_null_key_is_no_member_but_no_orphan_either(tables):
     assert sorted(values_of(integrity.keep_known_members(books, tables, KEYS), "id")) == [1, 4, 5, 6]
     assert values_of(integrity.flag_orphans(books, "orphan", tables, KEYS).where("orphan"), "id") == [2]
     assert_rows(integrity.list_orphans(books, tables, KEYS), [(2, 9, "A ", "shelf", 9, "shelves")])
-    assert_rows(integrity.count_broken_keys(tables, KEYS), [(0, "books", "shelf", "shelves", 6, 1, 1)])
+    assert_rows(integrity.count_broken_keys(tables, KEYS), [("books", "shelf", "shelves", 6, 1, 1)])
 
 
 def test_a_null_key_survives_an_empty_parent(tables):

@@ -61,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
         for option in _own_options(job):
             kind = type(option.default)
-            parsing = {"action": "store_true"} if kind is bool else {"type": date.fromisoformat if kind is date else kind}
+            parse = date.fromisoformat if kind is date else kind
+            parsing = {"action": "store_true"} if kind is bool else {"type": parse}
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
     return parser

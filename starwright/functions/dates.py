@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import ColumnOrName, as_column
 from starwright.model import rules
 
+STORAGE_MONTHS = (date(2000, 1, 1), date(2099, 12, 1))
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -63,6 +65,12 @@ def month_start(moment: ColumnOrName) -> Column:
     return F.trunc(moment, "month")
 
 
+def storage_month(moment: ColumnOrName) -> Column:
+    """The month folder for any time at all. Junk times share the outermost two, so folders stay bounded."""
+    first, last = STORAGE_MONTHS
+    return F.least(F.greatest(month_start(moment), F.lit(first)), F.lit(last))
+
+
 def quarter_start(moment: ColumnOrName) -> Column:
     return F.trunc(moment, "quarter")
 

@@ -8,30 +8,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import local_time, month_start
+from starwright.functions.dates import local_time
 from starwright.functions.measures import money_sum, row_count, sales_totals
-from starwright.jobs.incremental import extract_by_arrival, stored_by
+from starwright.jobs.incremental import stored_by
 from starwright.model.extracts import SALE_DETAILS
-from starwright.model.schema import FACT_SALES, MONTH_START, SALES_TOTALS, accumulated
+from starwright.model.schema import BUCKETS, FACT_SALES, MONTH_START, SALES_TOTALS, accumulated
 from starwright.model.specs import DATE, INT, Field, TableSpec
 from starwright.operators.changes import accumulate, apply_increment
 from starwright.operators.frames import conform, union_all
+from starwright.plans.increments import extract_by_arrival
 from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
 from starwright.sources.control import Mark, Run
 from starwright.sources.scratch import staged
 
 WAITING_LINES = SALE_DETAILS.variant(
-    "waiting_sale_lines",
-    MONTH_START,
-    description="Sale lines whose product isn't known yet, by month of arrival.",
-    has_copies=False,
-    partition_by=("month_start",),
+    "waiting_sale_lines", description="Sale lines whose product isn't known yet.", has_copies=False, buckets=BUCKETS
 )
-LOADED_LINES = WAITING_LINES.variant(
+LOADED_LINES = SALE_DETAILS.variant(
     "loaded_sale_lines",
     Field("loaded_run", INT, "The run that knew the line's product", required=True),
-    description="Sale lines whose product is known, by month of arrival.",
+    description="Sale lines whose product is known.",
+    has_copies=False,
+    partition_by=("loaded_run",),
 )
 
 SALES_BY_DAY = FACT_SALES.variant(
@@ -67,20 +66,22 @@ def retry_late_products(spark: SparkSession, source_dir: str, settings: Settings
         def flag_known(lines: DataFrame, name: str) -> DataFrame:
             return lines.join(known.withColumn(name, F.lit(True)), "product_id", "left")
 
-        arrived, latest = extract_by_arrival(star, replace(run, cutoff=None))
-        offered = warehouse.read(WAITING_LINES)
-        if latest != run.mark.last_received_at:
-            arrived = arrived.withColumn("month_start", month_start("received_at"))
-            offered = apply_increment(offered, arrived, "sale_line_id")
+        def load_known(flagged: DataFrame) -> None:
+            loadable = flagged.where("known").withColumn("loaded_run", F.lit(run.number))
+            warehouse.append_new(LOADED_LINES, loadable, among=this_run)
 
         # Lines are loaded before they stop waiting, so a stop in between loses none.
-        with staged(flag_known(offered, "known")) as lines:
-            warehouse.append_new(LOADED_LINES, lines.where("known").withColumn("loaded_run", F.lit(run.number)))
+        this_run = F.col("loaded_run") == run.number
+        if warehouse.has(WAITING_LINES.name):
+            load_known(flag_known(warehouse.read(WAITING_LINES), "known"))
             warehouse.delete(WAITING_LINES, flag_known)
-            if latest != run.mark.last_received_at:
-                warehouse.append_new(WAITING_LINES, lines.where("known IS NULL"))
-        loaded = warehouse.read(LOADED_LINES).where(F.col("loaded_run") == run.number).count()
-        return run.done(loaded, last_received_at=latest)
+
+        new = extract_by_arrival(sources, "sale_details", replace(run, cutoff=None))
+        if new.progress:
+            with staged(flag_known(new.rows, "known")) as lines:
+                load_known(lines)
+                warehouse.append_new(WAITING_LINES, lines.where("known IS NULL"), new.id_range)
+        return run.done(warehouse.read(LOADED_LINES).where(this_run).count(), **new.progress)
 
     star.control.catch_up(LOADED_LINES.name, settings.run_times, load)
     lines = union_all([warehouse.read(LOADED_LINES), warehouse.read(WAITING_LINES)])
@@ -96,10 +97,10 @@ def backfill_late_sales(spark: SparkSession, source_dir: str, settings: Settings
     star = Star(spark, source_dir, settings)
 
     def load(run: Run) -> Mark:
-        lines, latest = extract_by_arrival(star, run)
-        facts = conform(star.sales_facts(lines).withColumn("sale_date", F.to_date("sold_at")), SALES_BY_DAY, run.at)
+        new = extract_by_arrival(star.sources, "sale_details", run)
+        facts = conform(star.sales_facts(new.rows).withColumn("sale_date", F.to_date("sold_at")), SALES_BY_DAY, run.at)
         star.warehouse.merge(SALES_BY_DAY, facts, partial(apply_increment, key="sale_line_id"))
-        return run.done(stored_by(star, SALES_BY_DAY, run), last_received_at=latest)
+        return run.done(stored_by(star, SALES_BY_DAY, run, new.id_range), **new.progress)
 
     star.control.catch_up(SALES_BY_DAY.name, settings.run_times[-2:], load)
     gained = F.col("loaded_at") == local_time(settings.run_times[-1])
@@ -119,12 +120,12 @@ def maintain_sales_summary(spark: SparkSession, source_dir: str, settings: Setti
     star = Star(spark, source_dir, settings)
 
     def load(run: Run) -> Mark:
-        lines, latest = extract_by_arrival(star, run)
-        batch = star.sales_facts(lines).groupBy(*SALES_SUMMARY.key).agg(*sales_totals())
+        new = extract_by_arrival(star.sources, "sale_details", run)
+        batch = star.sales_facts(new.rows).groupBy(*SALES_SUMMARY.key).agg(*sales_totals())
         star.warehouse.merge(SALES_SUMMARY, batch, partial(accumulate, keys=SALES_SUMMARY.key, batch_no=run.number))
         merged = star.warehouse.read(SALES_SUMMARY).where(F.col("last_batch") == run.number)
         counts = merged.selectExpr("count_if(earlier.line_count IS NULL)", "count(earlier.line_count)").first()
-        return run.done(*counts, last_received_at=latest)
+        return run.done(*counts, **new.progress)
 
     star.control.catch_up(SALES_SUMMARY.name, settings.run_times, load)
     return star.warehouse.read(SALES_SUMMARY).drop("earlier")

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starwright.functions.measures import money_sum, row_count
 from starwright.model.extracts import EXTRACTS
@@ -143,7 +144,8 @@ def load_facts(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
         FACT_SHIPMENTS.name: [money_sum("cost").alias("amount")],
     }
     counts = [row_count(), F.count_distinct("product_id").alias("product_count")]
-    return stack_tables({fact: star[fact].groupBy("month_start").agg(*counts, *sums) for fact, sums in measures.items()})
+    totals = {fact: star[fact].groupBy("month_start").agg(*counts, *sums) for fact, sums in measures.items()}
+    return stack_tables(totals)
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -185,7 +187,8 @@ def cluster_facts(spark: SparkSession, source_dir: str, settings: Settings = DEF
     star = Star(spark, source_dir, settings)
     star.load_missing(FACTS)
     in_parallel(spark, [partial(star.warehouse.cluster, fact) for fact in FACTS])
-    rows = stack_tables({fact.name: star[fact.name].select("month_start", F.input_file_name().alias("file")) for fact in FACTS})
+    file = F.input_file_name().alias("file")
+    rows = stack_tables({fact.name: star[fact.name].select("month_start", file) for fact in FACTS})
     return rows.groupBy("table_name", "month_start").agg(row_count(), F.count_distinct("file").alias("file_count"))
 
 
@@ -195,14 +198,12 @@ def export_sales_flat(
     """Export the sales fact with its dimensions as one table, ``sales_flat``, for reporting tools."""
     star = Star(spark, source_dir, settings)
     days = star["dim_date"].selectExpr("date_key", "date AS sale_date", "quarter_label", "is_holiday")
-    products = star["dim_product"].select("product_id", "product_key", "product_name", "category")
-    customers = star["dim_customer"].select("customer_id", "customer_key", "customer_name", "city")
-    employees = star["dim_employee"].select("employee_id", "employee_key", "employee_name")
-
-    flat = conform(star["fact_sales"], FACT_SALES, settings.as_of)
-    attributes = []
-    for dimension in (days, products, customers, employees):
-        key, *columns = dimension.columns
-        flat = flat.join(dimension, key)
-        attributes += columns
-    return star.warehouse.save("sales_flat", flat.select("sale_line_id", *attributes, "quantity", "total"), file_format)
+    members = (
+        star["dim_product"].select("product_id", "product_key", "product_name", "category"),
+        star["dim_customer"].select("customer_id", "customer_key", "customer_name", "city"),
+        star["dim_employee"].select("employee_id", "employee_key", "employee_name"),
+    )
+    attributes = [field for dimension in (days, *members) for field in dimension.schema[1:]]
+    line_id, *measures = (FACT_SALES.schema[column] for column in ("sale_line_id", "quantity", "total"))
+    flat = star.sales_with(*members).join(days, "date_key")
+    return star.warehouse.save("sales_flat", flat.to(StructType([line_id, *attributes, *measures])), file_format)

@@ -20,5 +20,6 @@ WITH cells AS (
 SELECT table_name, column_name, coalesce(row_count, 0) AS row_count, coalesce(rows_changed, 0) AS rows_changed
 FROM (VALUES ('dim_product', 'category'), ('dim_product', 'price'), ('dim_customer', 'email'),
              ('dim_customer', 'phone'), ('dim_customer', 'city'), ('fact_inventory', 'quantity'),
-             ('fact_shipments', 'estimated_hours'), ('fact_shipments', 'actual_hours')) cleansed (table_name, column_name)
+             ('fact_shipments', 'estimated_hours'),
+             ('fact_shipments', 'actual_hours')) cleansed (table_name, column_name)
 LEFT JOIN counts USING (table_name, column_name)

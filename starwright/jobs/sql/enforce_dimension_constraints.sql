@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'products' AS table_name, product_id AS member_id, unnest(['product_name', 'category', 'price']) AS column_name,
+    SELECT 'products' AS table_name, product_id AS member_id,
+           unnest(['product_name', 'category', 'price']) AS column_name,
            unnest([product_name, category, price::TEXT]) AS value
     FROM products
     UNION ALL
@@ -11,7 +12,8 @@ WITH cells AS (
            unnest([employee_name, job_title, email, phone])
     FROM employees
     UNION ALL
-    SELECT 'suppliers', supplier_id, unnest(['supplier_name', 'contact', 'phone']), unnest([supplier_name, contact, phone])
+    SELECT 'suppliers', supplier_id, unnest(['supplier_name', 'contact', 'phone']),
+           unnest([supplier_name, contact, phone])
     FROM suppliers
     UNION ALL
     SELECT 'carriers', carrier_id, unnest(['carrier_name', 'contact', 'phone', 'email']),

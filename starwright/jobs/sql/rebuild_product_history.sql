@@ -6,7 +6,8 @@ WITH states AS (
 ), kept AS (
     SELECT * FROM states
     QUALIFY (product_name, description, category, price) IS DISTINCT FROM
-            lag((product_name, description, category, price)) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
+            lag((product_name, description, category, price))
+                OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
 )
 SELECT product_id, (row_number() OVER versions)::INT AS version_no, product_name, description, category, price,
        valid_from, lead(valid_from) OVER versions AS valid_to, valid_to IS NULL AS is_current

@@ -28,11 +28,13 @@ def classify_product_category(spark: SparkSession, source_dir: str, settings: Se
     it is most often seen with in the *other* products, so a wrong label can never confirm itself.
     """
     products = Star(spark, source_dir, settings)["dim_product"]
-    labelled = products.withColumn("category", standard_category("category")).withColumn("label", filled_key("category"))
+    cleansed = products.withColumn("category", standard_category("category"))
+    labelled = cleansed.withColumn("label", filled_key("category"))
     # Every product has the empty word, which votes for the most common category when no other word helps.
     words = F.array_union(F.concat(_words("product_name"), _words("description")), F.array(F.lit("")))
     documents = materialize(labelled.hint("rebalance").select("product_id", "label", words.alias("words")))
-    predicted = leave_one_out_votes(documents.select("product_id", "label", F.explode("words").alias("word")), "product_id")
+    occurrences = documents.select("product_id", "label", F.explode("words").alias("word"))
+    predicted = leave_one_out_votes(occurrences, "product_id")
     return documents.join(predicted, "product_id", "left").selectExpr(
         "product_id", "label AS category_key", "prediction AS predicted_key"
     )

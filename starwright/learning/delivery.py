@@ -65,7 +65,8 @@ def predict_delivery_hours(
 def _orders_with_features(star: Star) -> DataFrame:
     plausible_routes = star.sources["routes"].where(F.col("estimated_hours").between(MIN_HOURS, MAX_HOURS))
     first_routes = first_per_key(plausible_routes.drop("origin", "destination"), ["carrier_id"], ["route_id"])
-    orders = shipped_orders(star.sources, star.calendar).join(first_destinations(star.sources), "shipment_order_id", "left")
+    destinations = first_destinations(star.sources)
+    orders = shipped_orders(star.sources, star.calendar).join(destinations, "shipment_order_id", "left")
     hours = delivery_hours()
     return join_back(orders, first_routes, "carrier_id", "left").select(
         "shipment_order_id",

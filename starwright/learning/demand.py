@@ -29,8 +29,7 @@ def forecast_category_demand(spark: SparkSession, source_dir: str, settings: Set
     last_day = settings.report_day
     first_day = last_day.replace(day=1)
     daily = materialize(
-        star["fact_sales"]
-        .join(category_keys(star["dim_product"]), "product_id")
+        star.sales_with(category_keys(star["dim_product"]))
         .groupBy("category_key", star.calendar.day().alias("day"))
         .agg(row_count("lines"))
     )
@@ -46,12 +45,13 @@ def forecast_category_demand(spark: SparkSession, source_dir: str, settings: Set
 
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
     weight = F.pow(F.lit(decay), "weeks_ago") * ((1 - decay) / (1 - decay**weeks_known))
+    last_week = (F.expr(f"sum(if(weeks_ago = 0 AND weekday(day) = {weekday}, lines, 0))") for weekday in range(7))
     forecast_days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     forecast = (
         past.groupBy("category_key")
         .agg(
             F.sum(weight * F.col("lines")).alias("weekly_level"),
-            F.array(*(F.expr(f"sum(if(weeks_ago = 0 AND weekday(day) = {no}, lines, 0))") for no in range(7))).alias("last_week"),
+            F.array(*last_week).alias("last_week"),
         )
         .withColumn("forecast_date", forecast_days)
     )

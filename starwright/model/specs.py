@@ -73,6 +73,8 @@ class TableSpec:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(undeclared))}")
         if self.partition_by and self.buckets:
             raise ValueError(f"{self.name} can have partition columns or buckets, not both")
+        if any(field.type not in (DATE, INT) for field in self.pick(*self.partition_by)):
+            raise ValueError(f"{self.name} can be partitioned only by dates and integers")
 
     @property
     def columns(self) -> list[str]:

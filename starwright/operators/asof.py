@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starwright.operators.frames import union_all
 from starwright.operators.ordered import last_known, with_windows
@@ -31,7 +30,7 @@ def as_of_join(
     timeline = union_all(
         [
             events.selectExpr("*", *on_timeline(1, event_order)),
-            states.where(F.isnotnull(key)).selectExpr(key, f"struct({carried}) AS _state", *on_timeline(0, state_order)),
+            states.dropna(subset=key).selectExpr(key, f"struct({carried}) AS _state", *on_timeline(0, state_order)),
         ]
     )
     resolved = with_windows(timeline, [key], ["_time", "_side", "_id"], {"_known": last_known("_state")}, sized_by)

@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins. Each round is stored, so lineage stays short and survives losses."""
+"""Graph algorithms as repeated joins. Each pass is stored, so lineage stays short and survives losses."""
 
 from __future__ import annotations
 
@@ -13,24 +13,24 @@ from pyspark.sql import functions as F
 from starwright.operators.grouping import first_per_key
 from starwright.sources.scratch import materialize
 
-HOPS_PER_ROUND = 6
+HOPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (a, b) with a ``component`` shared by all it can reach.
 
-    Every round, each task contracts the parts of the graph it holds onto a leader chosen by a fresh hash,
+    In every pass, each task contracts the parts of the graph it holds onto a leader chosen by a fresh hash,
     and the edges between different leaders form the next graph. That shrinks it by a constant factor in
-    expectation whatever its shape, so even a long chain takes a logarithmic number of rounds.
+    expectation whatever its shape, so even a long chain takes a logarithmic number of passes.
     """
     edges = materialize(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
-    rounds = []
-    while not rounds or not edges.isEmpty():
+    levels = []
+    while not levels or not edges.isEmpty():
         # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
         neighbours = edges.union(edges.select("b", "a")).hint("rebalance", "a")
-        proposed = neighbours.mapInPandas(_local_leaders(seed=len(rounds)), "node bigint, component bigint")
+        proposed = neighbours.mapInPandas(_local_leaders(seed=len(levels)), "node bigint, component bigint")
         leaders = materialize(proposed.groupBy("node").agg(F.min("component").alias("component")))
-        rounds.append(leaders)
+        levels.append(leaders)
         edges = materialize(
             edges.join(leaders.toDF("a", "leader_a"), "a")
             .join(leaders.toDF("b", "leader_b"), "b")
@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = rounds.pop()
-    for leaders in reversed(rounds):
+    labels = levels.pop()
+    for leaders in reversed(levels):
         labels = leaders.join(labels.toDF("component", "final"), "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
@@ -79,8 +79,8 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     steps = materialize(first_per_key(moves.union(stays), ["node", "target"], ["step_cost"]))
 
     best = starts.distinct().selectExpr("start", "start AS node", "0L AS cost", "0 AS hops")
-    for hops_allowed in count(HOPS_PER_ROUND, HOPS_PER_ROUND):
-        for _ in range(HOPS_PER_ROUND):
+    for hops_allowed in count(HOPS_PER_PASS, HOPS_PER_PASS):
+        for _ in range(HOPS_PER_PASS):
             reached = best.join(steps, "node").selectExpr(
                 "start", "target AS node", "cost + step_cost AS cost", "hops + step_hops AS hops"
             )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from starwright.functions.dates import Calendar, month_start
-from starwright.functions.measures import line_total
+from starwright.functions.measures import line_total, sales_totals
 from starwright.model.schema import FACT_INVENTORY, FACT_SALES
 from starwright.operators.frames import Tables
 from starwright.operators.integrity import keep_known_members
@@ -23,10 +25,34 @@ def dated_sales(lines: DataFrame, headers: DataFrame, calendar: Calendar) -> Dat
     return lines.join(sales, "sale_id").withColumn("total", line_total())
 
 
-def fact_sales(lines: DataFrame, headers: DataFrame, calendar: Calendar, dimensions: Tables) -> DataFrame:
-    """The ``dated_sales`` whose product, customer and employee are known."""
-    members = FACT_SALES.foreign_keys("product_id", "customer_id", "employee_id")
-    return keep_known_members(dated_sales(lines, headers, calendar), dimensions, members)
+def fact_sales(
+    lines: DataFrame, headers: DataFrame, calendar: Calendar, dimensions: Tables, attributes: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """The ``dated_sales`` whose product, customer and employee are known.
+
+    Buyer and seller are checked on the headers, which are far fewer than the lines. Each of ``attributes``
+    has a row per member of one dimension, its key first; joining it takes the place of that key's check.
+    """
+    by_key = {frame.columns[0]: frame for frame in attributes}
+
+    def with_members(rows: DataFrame, *columns: str) -> DataFrame:
+        for key in FACT_SALES.foreign_keys(*columns):
+            if key.column in by_key:
+                rows = rows.join(by_key[key.column], key.column)
+            else:
+                rows = keep_known_members(rows, dimensions, [key])
+        return rows
+
+    return dated_sales(with_members(lines, "product_id"), with_members(headers, "customer_id", "employee_id"), calendar)
+
+
+def product_sales(
+    lines: DataFrame, headers: DataFrame, calendar: Calendar, dimensions: Tables, periods: Sequence[Column] = ()
+) -> DataFrame:
+    """The totals of ``fact_sales`` per product and period. Checking products on the totals saves a shuffle."""
+    headers = keep_known_members(headers, dimensions, FACT_SALES.foreign_keys("customer_id", "employee_id"))
+    totals = dated_sales(lines, headers, calendar).groupBy("product_id", *periods).agg(*sales_totals())
+    return keep_known_members(totals, dimensions, FACT_SALES.foreign_keys("product_id"))
 
 
 def list_sale_lines(sales: DataFrame, *more: str) -> DataFrame:

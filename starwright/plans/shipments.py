@@ -48,7 +48,7 @@ def fact_shipments(sources: Tables, calendar: Calendar, dimensions: Tables) -> D
         .hint("rebalance", *FACT_SHIPMENTS.partition_by)
     )
     return (
-        estimate_delivery(parcel_lines.join(_routes(sources), "carrier_id"), calendar)
+        estimate_delivery(parcel_lines.join(route_origins(sources), "carrier_id"), calendar)
         .join(locations.toDF("origin_key", "origin_id"), "origin_key")
         .join(locations.toDF("destination_key", "destination_id"), "destination_key")
     )
@@ -64,15 +64,17 @@ def order_shipments(sources: Tables, calendar: Calendar, dimensions: Tables) ->
     """What ``collapse_shipments`` gives, straight from the sources: repeats are counted, never produced."""
     cities = _locations(dimensions).groupBy("city_key").agg(F.min("location_id"), row_count())
     baskets = _lines(sources, dimensions).groupBy("sale_id").agg(row_count("lines"))
-    parcels = join_back(_parcels(sources), cities.toDF("destination_key", "destination_id", "places"), "destination_key")
+    destinations = cities.toDF("destination_key", "destination_id", "places")
+    parcels = join_back(_parcels(sources), destinations, "destination_key")
     first_parcels = first_per_key(
         parcels.drop("destination_key"),
         ["shipment_order_id"],
         ["shipment_detail_id"],
         F.sum("places").alias("destinations"),
     )
-    routes = _routes(sources).join(cities.toDF("origin_key", "origin_id", "origins"), "origin_key")
-    orders = join_back(_orders(sources, calendar, dimensions), baskets, "sale_id").join(first_parcels, "shipment_order_id")
+    routes = route_origins(sources).join(cities.toDF("origin_key", "origin_id", "origins"), "origin_key")
+    orders = join_back(_orders(sources, calendar, dimensions), baskets, "sale_id")
+    orders = orders.join(first_parcels, "shipment_order_id")
     routed = estimate_delivery(orders.join(routes, "carrier_id"), calendar)
     return first_per_key(
         routed.selectExpr(*ORDER_COLUMNS, "lines * destinations * origins AS repeats"),
@@ -92,6 +94,11 @@ def first_destinations(sources: Tables) -> DataFrame:
     return first_per_key(_parcels(sources), ["shipment_order_id"], ["shipment_detail_id"])
 
 
+def route_origins(sources: Tables) -> DataFrame:
+    """Each route's carrier and hours, with the place it starts from as ``origin_key``."""
+    return sources["routes"].select("carrier_id", "route_id", "estimated_hours", text_key("origin").alias("origin_key"))
+
+
 def apply_deliveries(orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the delivery's day and duration to delivered orders. A day outside the calendar gets no key."""
     return orders.withColumn("delivered_at", delivery_time()).withColumns(
@@ -128,9 +135,5 @@ def _parcels(sources: Tables) -> DataFrame:
     return sources["shipment_details"].select("shipment_order_id", "shipment_detail_id", destination)
 
 
-def _routes(sources: Tables) -> DataFrame:
-    return sources["routes"].select("carrier_id", "route_id", "estimated_hours", text_key("origin").alias("origin_key"))
-
-
 def _locations(dimensions: Tables) -> DataFrame:
     return dimensions["dim_location"].select(text_key("city").alias("city_key"), "location_id")

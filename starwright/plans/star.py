@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import Calendar
-from starwright.model.schema import DIM_DATE, DIMENSIONS, FACT_SHIPMENTS, FACTS, STAR_TABLES
+from starwright.functions.measures import sales_totals
+from starwright.model.schema import DIM_DATE, DIMENSIONS, FACT_SALES, FACT_SHIPMENTS, FACTS, STAR_TABLES
 from starwright.model.specs import TableSpec
 from starwright.operators.frames import conform
 from starwright.plans import dimensions, facts, shipments
@@ -74,9 +75,22 @@ class Star:
                 entity = entity_table.removeprefix("dim_")
                 return dimensions.entity_dimension(sources[f"{entity}s"], entity)
 
-    def sales_facts(self, lines: DataFrame) -> DataFrame:
-        """The sales facts that a batch of distinct sale lines gives."""
-        return facts.fact_sales(lines, self.sources["sale_headers"], self.calendar, self)
+    def sales_facts(self, lines: DataFrame, *attributes: DataFrame) -> DataFrame:
+        """The sales facts that a batch of distinct sale lines gives. For ``attributes``, see ``sales_with``."""
+        return facts.fact_sales(lines, self.sources["sale_headers"], self.calendar, self, attributes)
+
+    def sales_with(self, *attributes: DataFrame) -> DataFrame:
+        """The sales fact joined to frames that each have a row per member of a dimension, its key first."""
+        if not self.warehouse.has(FACT_SALES.name):
+            return self.sales_facts(self.sources["sale_details"], *attributes)
+        return reduce(lambda sales, frame: sales.join(frame, frame.columns[0]), attributes, self[FACT_SALES.name])
+
+    def product_sales(self, *periods: Column) -> DataFrame:
+        """``line_count``, ``units`` and ``revenue`` per product and any ``periods``."""
+        if self.warehouse.has(FACT_SALES.name):
+            return self[FACT_SALES.name].groupBy("product_id", *periods).agg(*sales_totals())
+        lines, headers = self.sources["sale_details"], self.sources["sale_headers"]
+        return facts.product_sales(lines, headers, self.calendar, self, periods)
 
     def shipments_by_order(self) -> DataFrame:
         """The shipment fact at one row per order, with the number of ``fact_rows`` that each stands for."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.measures import or_zero, row_count, sales_totals
+from starwright.functions.measures import or_zero, row_count
 from starwright.operators.asof import as_of_join
 from starwright.operators.frames import union_all
 from starwright.operators.grouping import last_per_key
@@ -70,7 +70,11 @@ def stockout_spells(spark: SparkSession, source_dir: str, settings: Settings = D
         F.expr("count_if(in_stock = 0) AS readings"),
     )
     return spells.where("readings > 0").selectExpr(
-        "product_id", "first.inventory_id AS first_inventory_id", "first.updated_at AS started_at", "ended_at", "readings"
+        "product_id",
+        "first.inventory_id AS first_inventory_id",
+        "first.updated_at AS started_at",
+        "ended_at",
+        "readings",
     )
 
 
@@ -99,7 +103,7 @@ def stock_turnover(spark: SparkSession, source_dir: str, settings: Settings = DE
     """
     star = Star(spark, source_dir, settings)
     keys = ["product_id", "month_start"]
-    sales = star["fact_sales"].groupBy(*keys).agg(*sales_totals())
+    sales = star.product_sales(F.col("month_start"))
     stock = (
         clean_stock(star["fact_inventory"])
         .groupBy(*keys)

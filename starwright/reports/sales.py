@@ -24,7 +24,8 @@ def daily_sales(star: Star) -> DataFrame:
 
     A sale has one day, so from here on its count can be summed like any other measure.
     """
-    totals = star["fact_sales"].groupBy("date_key").agg(*sales_totals(), F.count_distinct("sale_id").alias("sale_count"))
+    sale_count = F.count_distinct("sale_id").alias("sale_count")
+    totals = star["fact_sales"].groupBy("date_key").agg(*sales_totals(), sale_count)
     return totals.join(star["dim_date"], "date_key")
 
 
@@ -68,19 +69,16 @@ def sales_cube(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     """
     star = Star(spark, source_dir, settings)
     axes = {"year_no": 4, "category_key": 2, "title_key": 1}
-    facts = (
-        star["fact_sales"]
-        .withColumn("year_no", F.year("month_start"))
-        .join(category_keys(star["dim_product"].withColumn("category", standard_category("category"))), "product_id")
-        .join(_titles(star), "employee_id")
-    )
+    categories = category_keys(star["dim_product"].withColumn("category", standard_category("category")))
+    facts = star.sales_with(categories, _titles(star)).withColumn("year_no", F.year("month_start"))
     # With each buyer's cells in one task, the eightfold expansion is reduced again before it is shuffled.
     # Spark's own cube would forget that placement and shuffle all of it.
     per_buyer = facts.groupBy(*axes, "customer_id").agg(*sales_totals()).repartition("customer_id")
     subsets = per_buyer.withColumn("rolled_up", F.expr("explode(sequence(0, 7))")).withColumns(
         {axis: F.expr(f"if(rolled_up & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()}
     )
-    cube = subsets.groupBy("rolled_up", *axes).agg(F.count_distinct("customer_id").alias("buyers"), *_sums("line_count"))
+    buyers = F.count_distinct("customer_id").alias("buyers")
+    cube = subsets.groupBy("rolled_up", *axes).agg(buyers, *_sums("line_count"))
     return cube.select("rolled_up", *axes, "line_count", "buyers", "revenue")
 
 
@@ -88,8 +86,7 @@ def category_growth(spark: SparkSession, source_dir: str, settings: Settings = D
     """Set each category's monthly revenue against the month before, the year before and the year so far."""
     star = Star(spark, source_dir, settings)
     monthly = (
-        star["fact_sales"]
-        .join(category_keys(star["dim_product"]), "product_id")
+        star.sales_with(category_keys(star["dim_product"]))
         .groupBy("category_key", "month_start")
         .agg(or_zero(money_sum("total")).alias("revenue"))
     )

@@ -7,5 +7,6 @@ SELECT this.category_key, this.month_start, this.revenue,
        sum(other.revenue) FILTER (year(other.month_start) = year(this.month_start)) AS year_to_date,
        if(previous_year > 0, (this.revenue - previous_year)::DOUBLE / previous_year::DOUBLE, NULL) AS growth
 FROM monthly this
-JOIN monthly other ON this.category_key IS NOT DISTINCT FROM other.category_key AND other.month_start <= this.month_start
+JOIN monthly other
+  ON this.category_key IS NOT DISTINCT FROM other.category_key AND other.month_start <= this.month_start
 GROUP BY 1, 2, 3

@@ -4,7 +4,9 @@ WITH readings AS (
     WHERE quantity IS NOT NULL
     WINDOW in_order AS (PARTITION BY product_id ORDER BY updated_at, inventory_id)
 ), sold_out AS (
-    SELECT *, place - row_number() OVER (PARTITION BY product_id ORDER BY place) AS spell FROM readings WHERE quantity <= 0
+    SELECT *, place - row_number() OVER (PARTITION BY product_id ORDER BY place) AS spell
+    FROM readings
+    WHERE quantity <= 0
 )
 SELECT product_id, arg_min(inventory_id, place) AS first_inventory_id, min(updated_at) AS started_at,
        last(next_at ORDER BY place) AS ended_at, count(*) AS readings

@@ -18,7 +18,7 @@ class Settings:
         as_of: Time of a full load. It stamps the rows and places the calendar.
         run_times: Times of the incremental runs, ascending. Each run but the last is being caught up
             and sees only what had arrived before its time; the last sees everything.
-        source_format: File format of the extracts: parquet, orc, json or csv.
+        source_format: Format of the extracts: parquet, orc, json, csv, or table for a catalog's tables.
         max_files_per_batch: Most files that a stream takes into one micro-batch.
         trigger_interval: Keeps a stream running and polling at this interval, such as "5 minutes".
             Without one, a stream stops once it has loaded the files that are there.

@@ -6,18 +6,20 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starwright.model.extracts import EXTRACTS
 from starwright.session import in_parallel
 
-# Reader options per file format. In CSV, null is written \N so that it differs from empty text.
+# Reader options per format. In CSV, null is written \N so that it differs from empty text.
 FORMAT_OPTIONS = {
+    "table": {},
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
     "csv": {"mode": "FAILFAST", "header": "true", "multiLine": "true", "escape": '"', "nullValue": "\\N"},
 }
-TYPED_FORMATS = ("parquet", "orc")
+TYPED_FORMATS = ("parquet", "orc", "table")
 
 
 class SchemaMismatch(ValueError):
@@ -27,6 +29,9 @@ class SchemaMismatch(ValueError):
 class Sources:
     """The extracts in one folder, each a file or a folder of files named ``<table>.<format>``.
 
+    With the format ``table``, the folder is instead a namespace in one of Spark's catalogs, such as a
+    metastore database or a JDBC catalog over the order database itself.
+
     A table's files are listed once, so every use of it within a job sees the same rows.
     """
 
@@ -49,16 +54,18 @@ class Sources:
     def raw(self, table: str) -> DataFrame:
         """The rows as they arrived, resent copies included."""
         if table not in self._opened:
-            rows = self.spark.read.load(self._path(table), self._format, EXTRACTS[table].schema, **self._options)
-            self._opened.setdefault(table, rows)
+            self._opened.setdefault(table, self._open(table, EXTRACTS[table].schema))
         return self._opened[table]
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, resent copies included."""
-        pacing = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        schema, reader = EXTRACTS[table].schema, self.spark.readStream.options(**self._options)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if self._format == "table":
+            return reader.table(f"{self.folder}.{table}").select(*schema.names).to(schema)
         # A stream takes a plain path for a folder; as a pattern, the name also matches a single file.
-        pattern = f"{self.folder}/{{{table}.{self._format}}}"
-        return self.spark.readStream.load(pattern, self._format, EXTRACTS[table].schema, **self._options, **pacing)
+        return reader.load(f"{self.folder}/{{{table}.{self._format}}}", self._format, schema)
 
     def verify(self, tables: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` unless the files have the declared columns.
@@ -73,7 +80,7 @@ class Sources:
         if self._format == "json":
             # JSON has no header, and leaving a field out is how it says null. Bad values fail the read.
             return []
-        stored = dict(self.spark.read.load(self._path(table), self._format, **self._options).dtypes)
+        stored = dict(self._open(table).dtypes)
         problems = []
         for field in EXTRACTS[table].fields:
             declared = field.type.simpleString()
@@ -83,8 +90,12 @@ class Sources:
                 problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
         return problems
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.{self._format}"
+    def _open(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The table with the given schema, or else with the one it is stored with."""
+        if self._format != "table":
+            return self.spark.read.load(f"{self.folder}/{table}.{self._format}", self._format, schema, **self._options)
+        rows = self.spark.table(f"{self.folder}.{table}")
+        return rows.select(*schema.names).to(schema) if schema else rows
 
 
 def without_copies(table: str, rows: DataFrame) -> DataFrame:

@@ -107,32 +107,31 @@ class Warehouse:
 
     def append_new(
         self, spec: TableSpec, batch: DataFrame, among: Column | None = None, arranged: bool = False
-    ) -> None:
+    ) -> Column:
         """Append the rows whose key isn't stored yet, which makes a batch safe to offer again.
 
         ``among`` is a condition that every stored row with a key of the batch must meet. Without one, the
-        batch is staged to learn its partitions, and only those are searched.
+        batch is staged to learn its partitions, and only those are searched. Returns the condition used.
         """
+        if among is None and self.has(spec.name):
+            with staged(batch) as batch:
+                return self.append_new(spec, batch, _among(spec, _partitions_of(spec, batch)), arranged)
 
-        def append_unless_in(stored: DataFrame, rows: DataFrame) -> None:
-            self.append(spec, rows.join(stored.select(*spec.key), list(spec.key), "left_anti"))
-
-        if not self.has(spec.name) or (among is not None and self._scan(spec).where(among).isEmpty()):
+        among = F.lit(True) if among is None else among
+        stored = self._scan(spec).where(among).select(*spec.key)
+        if stored.isEmpty():
             self.append(spec, batch, arranged)
-        elif among is not None:
-            append_unless_in(self._scan(spec).where(among), batch)
         else:
-            with staged(batch) as batch:
-                append_unless_in(self._read_partitions(spec, self._partitions_of(spec, batch)), batch)
+            self.append(spec, batch.join(stored, list(spec.key), "left_anti"))
+        return among
 
-    def merge(self, spec: TableSpec, batch: DataFrame, combine: Callable[..., DataFrame]) -> None:
+    def merge(self, spec: TableSpec, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` falls in with ``combine(their rows, batch)``."""
         if not self.has(spec.name):
             self.append(spec, combine(self.read(spec), batch))
             return
         with staged(batch) as batch:
-            touched = self._partitions_of(spec, batch)
-            if touched:
+            if touched := _partitions_of(spec, batch):
                 self._swap_in(spec, combine(self._read_partitions(spec, touched), batch), arranged=False)
 
     def update(self, spec: TableSpec, columns: Sequence[str], change: Transform) -> dict[str, int]:
@@ -142,7 +141,7 @@ class Warehouse:
         """
         compared = change(self._scan(spec).withColumn("_before", F.struct(*columns)))
         differs = {column: F.expr(f"{column} IS DISTINCT FROM _before.{column}") for column in columns}
-        counts = self._count_per_partition(spec, compared, **differs)
+        counts = _count_per_partition(spec, compared, **differs)
         touched = [partition for partition in counts if any(partition[column] for column in columns)]
         if touched:
             self._swap_in(spec, change(self._read_partitions(spec, touched)), arranged=True)
@@ -151,7 +150,7 @@ class Warehouse:
     def delete(self, spec: TableSpec, flag: Callable[[DataFrame, str], DataFrame]) -> int:
         """Delete the rows on which ``flag(rows, name)`` sets column ``name`` to true. Returns their number."""
         doomed = F.col("_doomed").eqNullSafe(True)
-        counts = self._count_per_partition(spec, flag(self._scan(spec), "_doomed"), going=doomed, staying=~doomed)
+        counts = _count_per_partition(spec, flag(self._scan(spec), "_doomed"), going=doomed, staying=~doomed)
         thinned = [partition for partition in counts if partition.going and partition.staying]
         if thinned:
             remaining = flag(self._read_partitions(spec, thinned), "_doomed").where(~doomed)
@@ -168,18 +167,7 @@ class Warehouse:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
 
     def _read_partitions(self, spec: TableSpec, partitions: Sequence[Row]) -> DataFrame:
-        finest = _required_partition_columns(spec)[-1]
-        wanted = [partition[finest] for partition in partitions]
-        among_them = F.col(finest).isin(wanted) | (F.isnull(finest) & F.lit(None in wanted))
-        return self._scan(spec).where(among_them).select(*spec.columns)
-
-    def _partitions_of(self, spec: TableSpec, rows: DataFrame) -> list[Row]:
-        """One row per folder: at most the days of the calendar or the number of buckets."""
-        return _with_bucket(spec, rows).select(*_required_partition_columns(spec)).distinct().collect()
-
-    def _count_per_partition(self, spec: TableSpec, rows: DataFrame, **conditions: Column) -> list[Row]:
-        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-        return rows.groupBy(*_required_partition_columns(spec)).agg(*counts).collect()
+        return self._scan(spec).where(_among(spec, partitions)).to(spec.schema)
 
     def _swap_in(self, spec: TableSpec, rows: DataFrame, arranged: bool) -> None:
         self._write(spec, rows, "overwrite", arranged, partitionOverwriteMode="dynamic")
@@ -210,6 +198,23 @@ def _required_partition_columns(spec: TableSpec) -> list[str]:
     return _partition_columns(spec)
 
 
+def _partitions_of(spec: TableSpec, rows: DataFrame) -> list[Row]:
+    """One row per folder: at most the days of the calendar or the number of buckets."""
+    return _with_bucket(spec, rows).select(*_required_partition_columns(spec)).distinct().collect()
+
+
+def _count_per_partition(spec: TableSpec, rows: DataFrame, **conditions: Column) -> list[Row]:
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return rows.groupBy(*_required_partition_columns(spec)).agg(*counts).collect()
+
+
+def _among(spec: TableSpec, partitions: Sequence[Row]) -> Column:
+    """A condition that prunes a scan to the given partitions."""
+    finest = _required_partition_columns(spec)[-1]
+    wanted = [partition[finest] for partition in partitions]
+    return F.col(finest).isin(wanted) | (F.isnull(finest) & F.lit(None in wanted))
+
+
 def _clustered(spec: TableSpec, rows: DataFrame) -> DataFrame:
     order = [*spec.partition_by, *spec.cluster_by]
     # The key ends the ranges' order, so that one hot value can be spread over several files.

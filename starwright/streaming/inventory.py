@@ -12,6 +12,7 @@ from starwright.plans.cleansing import clean_stock
 from starwright.plans.facts import fact_inventory
 from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
+from starwright.sources.extracts import without_copies
 from starwright.streaming.runner import arriving, run_stream
 
 DAILY_INVENTORY = TableSpec(
@@ -43,7 +44,7 @@ def stream_fact_inventory(spark: SparkSession, source_dir: str, settings: Settin
         return last_per_key(stored.unionByName(batch), DAILY_INVENTORY.key, ["inventory_id"])
 
     def upsert_days(star: Star, readings: DataFrame, batch_no: int) -> None:
-        facts = clean_stock(fact_inventory(readings, star.calendar, star))
+        facts = clean_stock(fact_inventory(without_copies("stock_readings", readings), star.calendar, star))
         batch = facts.withColumn("reading_date", F.to_date("updated_at")).select(*DAILY_INVENTORY.columns)
         star.warehouse.merge(DAILY_INVENTORY, batch, last_of_each_day)
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import add_hours, month_start, whole_minutes
+from starwright.functions.dates import add_hours, storage_month, whole_minutes
 from starwright.functions.measures import line_total, mean_outside, money_sum, row_count, sales_totals
 from starwright.model import rules
 from starwright.model.extracts import SALE_HEADERS, SHIPMENT_ORDERS
@@ -109,13 +109,10 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, settings: Setting
     """Keep the revenue per day and category current. A late line corrects the day of its sale."""
 
     def add_to_totals(star: Star, lines: DataFrame, batch_no: int) -> None:
-        facts = (
-            star.sales_facts(without_copies("sale_details", lines))
-            .join(category_keys(star["dim_product"]), "product_id")
-            .withColumns({"sale_date": F.to_date("sold_at"), "batch_no": F.lit(batch_no)})
-        )
-        star.warehouse.append_new(COUNTED_LINES, facts)
-        first_seen = star.warehouse.read(COUNTED_LINES).where(F.col("batch_no") == batch_no)
+        facts = star.sales_facts(without_copies("sale_details", lines), category_keys(star["dim_product"]))
+        facts = facts.withColumns({"sale_date": F.to_date("sold_at"), "batch_no": F.lit(batch_no)})
+        its_months = star.warehouse.append_new(COUNTED_LINES, facts)
+        first_seen = star.warehouse.read(COUNTED_LINES).where(its_months & (F.col("batch_no") == batch_no))
         totals = first_seen.withColumn("total", line_total()).groupBy(*DAILY_REVENUE.key).agg(*sales_totals())
         star.warehouse.merge(DAILY_REVENUE, totals, partial(accumulate, keys=DAILY_REVENUE.key, batch_no=batch_no))
 
@@ -132,7 +129,7 @@ def stream_quality_checks(spark: SparkSession, source_dir: str, settings: Settin
     (product,) = FACT_SALES.foreign_keys("product_id")
 
     def add_to_counts(star: Star, lines: DataFrame, batch_no: int) -> None:
-        day = {"month_start": month_start("received_at"), "received_date": F.to_date("received_at")}
+        day = {"month_start": storage_month("received_at"), "received_date": F.to_date("received_at")}
         counts = (
             flag_broken_keys(lines, star, [product])
             .withColumns({**day, "total": line_total()})
@@ -177,24 +174,25 @@ def stream_sales_to_shipments(
         warehouse = star.warehouse
         sales = events.where("sold_at IS NOT NULL").select(*SEEN_SALES.columns)
         shipments = events.where("shipped_at IS NOT NULL").select(*SEEN_SHIPMENTS.columns)
-        first, last = (month_start(add_hours("event_time", F.lit(hours))) for hours in (-within_hours, within_hours))
-        reach = events.select(first.alias("first"), last.alias("last")).distinct()
-        months = reach.selectExpr("explode(sequence(first, last, INTERVAL 1 MONTH))").collect()
-        nearby = F.col("month_start").isin(list({month for (month,) in months}))
+        first, last = (storage_month(add_hours("event_time", F.lit(sign * within_hours))) for sign in (-1, 1))
+        months = events.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).distinct().collect()
+        nearby = F.col("month_start").isin([month for (month,) in months])
+
+        seen_sales, seen_shipments = (warehouse.read(side).where(nearby) for side in (SEEN_SALES, SEEN_SHIPMENTS))
+        found = union_all([matches(seen_sales.unionByName(sales), shipments), matches(sales, seen_shipments)])
+
+        def store(spec: TableSpec, rows: DataFrame) -> None:
+            warehouse.append_new(spec, rows.dropDuplicates(list(spec.key)), nearby)
 
-        all_sales = warehouse.read(SEEN_SALES).where(nearby).unionByName(sales)
-        found = union_all([matches(all_sales, shipments), matches(sales, warehouse.read(SEEN_SHIPMENTS).where(nearby))])
         writes = {PROMPT_SHIPMENTS: found, SEEN_SALES: sales, SEEN_SHIPMENTS: shipments}
-        in_parallel(
-            spark, [partial(warehouse.append_new, spec, rows.dropDuplicates(list(spec.key))) for spec, rows in writes.items()]
-        )
+        in_parallel(spark, [partial(store, spec, rows) for spec, rows in writes.items()])
 
     star = Star(spark, source_dir, settings)
     events = (
         union_all([arriving(star, "sale_headers"), arriving(star, "shipment_orders")])
         .withColumn("event_time", F.coalesce("sold_at", "shipped_at"))
         .dropna(subset=["sale_id", "event_time"])
-        .withColumn("month_start", month_start("event_time"))
+        .withColumn("month_start", storage_month("event_time"))
         .select("event_time", *dict.fromkeys(SEEN_SALES.columns + SEEN_SHIPMENTS.columns))
     )
     run_stream(star, PROMPT_SHIPMENTS.name, events, match_batch)

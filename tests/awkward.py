@@ -10,7 +10,7 @@ from decimal import Decimal
 
 TICK = timedelta(microseconds=1)
 
-# The ends of the calendar, the run times, clock changes in New York, a leap day, a holiday and junk.
+# The ends of the calendar, the run times, clock changes in New York, a leap day and a holiday.
 EDGES = [
     datetime(2024, 1, 1),
     datetime(2024, 2, 29, 12),
@@ -23,20 +23,26 @@ EDGES = [
     datetime(2025, 7, 1),
     datetime(2029, 1, 2),
 ]
-TIMES = [edge + shift for edge in EDGES for shift in (-TICK, timedelta(), TICK)] + [datetime(1970, 1, 1), datetime(2099, 12, 31)]
-WAITS = [timedelta(hours=hours) + shift for hours in (-25, -1, 0, 1, 30, 72, 241) for shift in (-TICK, timedelta(), TICK)]
+JUNK_TIMES = [datetime(1, 1, 3), datetime(1970, 1, 1), datetime(9999, 12, 31)]
+TIMES = [edge + shift for edge in EDGES for shift in (-TICK, timedelta(), TICK)] + JUNK_TIMES
+WAITS = [timedelta(hours=hours) + side * TICK for hours in (-25, -1, 0, 1, 30, 72, 241) for side in (-1, 0, 1)]
 
 NAMES = ["Mesa", "mesa  ", " mesa", "Mesá", "Mesas", "Misa", "mesa\t", "Me🎁a", "M", "", "  ", 'Say "a",\nb ', None]
 LONG_NAMES = ["ñ" * 255 + "  ", "ñ" * 256]
-CATEGORIES = ["ELECTRONICS", "electrónicos ", "Electrónica", "electrod.", "Mobile phones", "MÓVIL", "Pc", "", "x" * 101, None]
-CITIES = ["Bogotá", "BOGOTÁ ", "bogota", " Cali", "CALI ", "Calima", "Santiago de Cali", "Cartago", "Medellín", "", None]
+CATEGORIES = ["ELECTRONICS", "electrónicos ", "Electrónica", "electrod.", "Mobile phones", "MÓVIL", "Pc"]
+CATEGORIES += ["", "x" * 101, None]
+CITIES = ["Bogotá", "BOGOTÁ ", "bogota", " Cali", "CALI ", "Calima", "Santiago de Cali", "Cartago", "Medellín"]
+CITIES += ["", None]
 DEPOTS = ["Bodega", "bodega ", "Barranquilla"]
 POSTAL_CODES = ["01", "01 ", "A1", "a1", "", "9" * 21, None]
-EMAILS = ["ana@example.com", "ANA@example.com ", " ana@example.com", "ÑU@example.org", "ñu@example.org", "555", "", " ", None]
+EMAILS = ["ana@example.com", "ANA@example.com ", " ana@example.com", "ÑU@example.org", "ñu@example.org"]
+EMAILS += ["555", "", " ", None]
 PHONES = ["555", "5.5-5", "+57 (1) 555", "+571555", "( )", "ext 9", "1" * 51, None, None, None]
-STATUSES = ["Entregado", "Entregado", "ENTREGADO ", " Entregado", "En tránsito", "En preparación", "Retrasado", "cancelado", None]
+STATUSES = ["Entregado", "Entregado", "ENTREGADO ", " Entregado"]
+STATUSES += ["En tránsito", "En preparación", "Retrasado", "cancelado", None]
 METHODS = ["Express", "EXPRESS ", "Exprés", "Estándar", None]
 PRICES = [*map(Decimal, "-5 0 0.01 333.33 999.99 1000 3000 3000.01 50000 10000000 10000000.01".split()), None]
+QUANTITIES = [-2, 0, 1, 1, 3, 101, None]
 HOURS = [-24, 0, 1, 24, 48, 168, 169, 40000, None]
 
 
@@ -48,14 +54,14 @@ def awkward_extracts(seed=1):
     def ids(count):
         return [-1, 0, *(2**33 + 3 * number for number in range(count - 2))]
 
-    def reference(known):
+    def foreign_key(known):
         return chance.choices([known[2], pick(known), None, 7], weights=[33, 57, 5, 5])[0]
 
     def moment():
         return pick(TIMES) if chance.random() < 0.95 else None
 
     def after(start):
-        return start + pick(WAITS) if start and chance.random() < 0.85 else moment()
+        return start + pick(WAITS) if start and 1 < start.year < 9999 and chance.random() < 0.85 else moment()
 
     def product():
         return pick(NAMES + LONG_NAMES), pick(["Roble", "ROBLE ", None]), pick(CATEGORIES), pick(PRICES)
@@ -85,7 +91,7 @@ def awkward_extracts(seed=1):
             [
                 (key, changed, *change(changed), pick(TIMES), received)
                 for key, received in arrivals(120)
-                for changed in [reference(all_products) or 11]
+                for changed in [foreign_key(all_products) or 11]
                 if changed in states
             ]
         ),
@@ -100,24 +106,27 @@ def awkward_extracts(seed=1):
         ],
         "carriers": [(key, pick(NAMES), pick(NAMES), pick(PHONES), pick(EMAILS)) for key in carriers],
         "routes": [
-            (key, reference(carriers), pick(CITIES + DEPOTS), pick(CITIES + DEPOTS + ["Puerto"]), pick(HOURS))
+            (key, foreign_key(carriers), pick(CITIES + DEPOTS), pick(CITIES + DEPOTS + ["Puerto"]), pick(HOURS))
             for key in ids(24)
         ],
-        "sale_headers": [(key, at, reference(customers), reference(employees), pick(PRICES)) for key, at in sold.items()],
+        "sale_headers": [
+            (key, at, foreign_key(customers), foreign_key(employees), pick(PRICES)) for key, at in sold.items()
+        ],
         "sale_details": resent(
             [
-                (key, reference(list(sold)), reference(all_products), pick([-2, 0, 1, 1, 3, 101, None]), pick(PRICES), at)
+                (key, foreign_key(list(sold)), foreign_key(all_products), pick(QUANTITIES), pick(PRICES), at)
                 for key, at in arrivals(450)
             ]
         ),
         "stock_readings": resent(
             [
-                (key, reference(products), pick([-1, 0, 0, 2, 1000, 1001, None]), moment(), received)
+                (key, foreign_key(products), pick([-1, 0, 0, 2, 1000, 1001, None]), moment(), received)
                 for key, received in arrivals(300)
             ]
         ),
         "shipment_orders": [
-            (key, sale, at, pick(STATUSES), pick(METHODS), reference(carriers), after(at)) for key, sale, at in shipped
+            (key, sale, at, pick(STATUSES), pick(METHODS), foreign_key(carriers), after(at))
+            for key, sale, at in shipped
         ],
         "shipment_details": [(key, pick([*ids(90), None, 7]), pick(CITIES), pick(POSTAL_CODES)) for key in ids(110)],
     }

@@ -10,8 +10,13 @@ from tests.support import session_with, write_extracts
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+def spark(tmp_path_factory):
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -61,7 +61,8 @@ def assert_as_stated(result, statement, source_dir):
         assert columns == expected_columns
 
         exact = ", ".join(name for name, kind in columns if kind != "DOUBLE")
-        actual, expected = (database.sql(f"FROM {table} ORDER BY {exact}").fetchall() for table in ("actual", "expected"))
+        actual = database.sql(f"FROM actual ORDER BY {exact}").fetchall()
+        expected = database.sql(f"FROM expected ORDER BY {exact}").fetchall()
     assert actual == [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
 
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starwright import Settings, Star, jobs, reports
-from starwright.model.schema import DIM_CUSTOMER, DIM_DATE, FACT_SALES, STAR_TABLES
+from starwright.model.schema import DIM_CUSTOMER, DIM_DATE, FACT_SALES, FACTS, STAR_TABLES
 from starwright.sources.scratch import materialize
 from tests.awkward import awkward_extracts
 from tests.support import assert_as_stated, assert_rows, data_files, plan_of, rows_of, values_of, write_extracts
@@ -83,6 +83,15 @@ def test_orphans_are_found_reported_and_removed(copy):
     assert set(values_of(run(jobs.check_star_keys, copy), "outcome")) == {"Éxito"}
 
 
+def test_a_cleansing_increment_keeps_a_built_warehouse_clean_and_current(copy, small_dir):
+    star = Star(copy.spark, small_dir, copy.settings)
+    assert not run(jobs.detect_product_changes, star, cleanse=True).isEmpty()
+    run(jobs.run_incremental_load, star, cleanse=True)
+    assert run(jobs.detect_product_changes, star, cleanse=True).isEmpty()
+    assert set(values_of(run(jobs.cleanse_warehouse, star), "rows_changed")) == {0}
+    assert star["fact_sales"].groupBy("sale_line_id").count().where("count > 1").isEmpty()
+
+
 def test_the_table_catalog_measures_the_stored_files(copy):
     run(jobs.export_sales_flat, copy, file_format="json")
     catalog = {row.table_name: row for row in run(jobs.refresh_table_catalog, copy).collect()}
@@ -102,15 +111,18 @@ def test_the_table_catalog_measures_the_stored_files(copy):
 
 def test_the_column_catalog_has_declarations_and_statistics(copy):
     listed = [tuple(row[:2]) for row in run(jobs.refresh_column_catalog, copy).collect()]
-    assert listed == sorted((t, c) for t, spec in STAR_TABLES.items() if t.startswith("fact") for c in spec.columns)[:10]
+    assert listed == sorted((fact.name, column) for fact in FACTS for column in fact.columns)[:10]
 
     catalog = {(row.table_name, row.column_name): row for row in copy.warehouse.open("column_catalog").collect()}
     origin, country = catalog["fact_shipments", "origin_id"], catalog["dim_location", "country"]
-    assert (origin.is_primary_key, origin.referenced_table, origin.referenced_column) == (True, "dim_location", "location_id")
+    assert origin.is_primary_key
+    assert (origin.referenced_table, origin.referenced_column) == ("dim_location", "location_id")
     assert (country.data_type, country.is_nullable, country.default_value) == ("varchar(100)", False, "Colombia")
     assert (country.null_pct, country.distinct_count) == (0, 1)
-    assert (catalog["dim_date", "date"].min_value, catalog["dim_date", "date"].max_value) == ("2024-01-01", "2029-01-01")
-    assert [catalog["fact_sales", column].layout for column in ("month_start", "product_id", "total")] == ["partition", "cluster", None]
+    days = catalog["dim_date", "date"]
+    assert (days.min_value, days.max_value) == ("2024-01-01", "2029-01-01")
+    layouts = [catalog["fact_sales", column].layout for column in ("month_start", "product_id", "total")]
+    assert layouts == ["partition", "cluster", None]
     assert sum(row.is_foreign_key for (table, _), row in catalog.items() if table in STAR_TABLES) == 15
 
 

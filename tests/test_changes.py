@@ -16,7 +16,8 @@ def test_loose_comparison_ignores_case_and_nulls_and_exact_does_not(spark):
     in_substance = [(3, "ç", "ACTUALIZADO"), (5, None, "NUEVO")]
     assert_rows(detect_changes(snapshot, stored, "id", ["name"], exact=False), in_substance)
     assert_rows(
-        detect_changes(snapshot, stored, "id", ["name"]), [(1, "A ", "ACTUALIZADO"), (2, "b", "ACTUALIZADO"), *in_substance]
+        detect_changes(snapshot, stored, "id", ["name"]),
+        [(1, "A ", "ACTUALIZADO"), (2, "b", "ACTUALIZADO"), *in_substance],
     )
 
 

@@ -60,9 +60,15 @@ def test_hours_ignore_the_clock_changes_of_the_session(spread_out):
     [
         (
             text.standard_category,
-            {"ELECTRONICS": "Electrónicos", "Electrónica": "Electrónica", "mobile phone": "Muebles", "MÓVILES": "Celulares"},
+            {
+                "ELECTRONICS": "Electrónicos",
+                "Electrónica": "Electrónica",
+                "mobile phone": "Muebles",
+                "MÓVILES": "Celulares",
+                None: None,
+            },
         ),
-        (text.standard_city, {"CALI ": "Cali", " cali": " cali", "Calima": "Calima", "Cartago": "Cartagena", None: None}),
+        (text.standard_city, {"CALI ": "Cali", " cali": " cali", "Calima": "Calima", "Cartago": "Cartagena"}),
         (text.normalize_phone, {"+57 (1) 555-01.2": "+571555012", "( )": "", None: None}),
         (text.normalize_email, {" ÑU@Example.com ": " ñu@example.com "}),
         (text.text_key, {" Á  ": " á", "a\t": "a\t", "a ": "a "}),
@@ -101,7 +107,13 @@ def test_shipping_cost_follows_the_rate_card(spark):
         (
             clean_durations,
             "estimated_hours int, actual_hours int",
-            {(168, 240): (168, 240), (169, 241): (72, 72), (10, 0): (10, 10), (200, None): (72, None), (None, 0): (None, None)},
+            {
+                (168, 240): (168, 240),
+                (169, 241): (72, 72),
+                (10, 0): (10, 10),
+                (200, None): (72, None),
+                (None, 0): (None, None),
+            },
         ),
     ],
 )

@@ -11,6 +11,7 @@ from tests.awkward import awkward_extracts
 from tests.support import assert_rows, query, rows_of, write_extracts
 
 MODELS = [getattr(learning, name) for name in learning.__all__]
+FORECAST_KEY = ["category_key", "forecast_date"]
 
 
 def predictions(result, keys, column):
@@ -29,9 +30,11 @@ def test_delivery_predictions_beat_the_median(spark, medium_dir):
     [(median,)] = query(medium_dir, f"SELECT median(hours) FROM ({orders}) WHERE past")
     result = learning.predict_delivery_hours(spark, medium_dir)
     assert_rows(
-        result.drop("predicted_hours"), query(medium_dir, f"SELECT shipment_order_id, hours FROM ({orders}) WHERE NOT past")
+        result.drop("predicted_hours"),
+        query(medium_dir, f"SELECT shipment_order_id, hours FROM ({orders}) WHERE NOT past"),
     )
-    error, baseline = result.selectExpr(*(f"avg(abs(actual_hours - {guess}))" for guess in ("predicted_hours", median))).first()
+    errors = (f"avg(abs(actual_hours - {guess}))" for guess in ("predicted_hours", median))
+    error, baseline = result.selectExpr(*errors).first()
     assert error <= 0.75 * float(baseline)
 
 
@@ -75,7 +78,8 @@ def test_a_product_never_learns_from_its_own_label(spark, tmp_path):
     mislabelled = [(1, "Mesa rara única", "Sin igual", "Ropa", None), (2, "Mesa", None, "Muebles", None)]
     shirts = [(key, "Camisa", None, "Ropa", None) for key in (3, 4)]
     toys = [(key, "Balón", None, f"Juguetes {key}", None) for key in range(5, 9)]
-    result = learning.classify_product_category(spark, write_extracts(tmp_path / "odd", products=mislabelled + shirts + toys))
+    source_dir = write_extracts(tmp_path / "odd", products=mislabelled + shirts + toys)
+    result = learning.classify_product_category(spark, source_dir)
     assert (1, "ropa", "muebles") in rows_of(result)
 
 
@@ -83,7 +87,9 @@ def test_a_product_never_learns_from_its_own_label(spark, tmp_path):
 def test_segments_are_tight_and_settled(request, spark, extracts):
     source_dir = request.getfixturevalue(extracts)
     result = learning.segment_customers(spark, source_dir)
-    habits = f"SELECT customer_id, DATE '2025-07-01' - last_sale_date, sale_count, spend FROM ({duckdb_sql('buying_habits')})"
+    habits = f"""
+        SELECT customer_id, DATE '2025-07-01' - last_sale_date, sale_count, spend
+        FROM ({duckdb_sql("buying_habits")})"""
     assert_rows(result.drop("segment_no"), query(source_dir, habits))
 
     table = np.array(result.collect(), dtype=float)
@@ -117,7 +123,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir):
         GROUP BY 1, 2
         HAVING min(sale_date) < '2025-06-01'"""
     assert_rows(result.drop("forecast_lines"), query(medium_dir, counted))
-    error, baseline = result.selectExpr(*(f"sum(abs(actual_lines - {guess}_lines))" for guess in ("forecast", "naive"))).first()
+    errors = (f"sum(abs(actual_lines - {guess}))" for guess in ("forecast_lines", "naive_lines"))
+    error, baseline = result.selectExpr(*errors).first()
     assert error <= 0.95 * baseline
 
 
@@ -125,7 +132,7 @@ def test_the_forecast_ignores_the_sales_it_predicts(spark, awkward_dir, tmp_path
     extracts = awkward_extracts()
     extracts["sale_headers"] = [sale for sale in extracts["sale_headers"] if sale[1] and sale[1] < datetime(2025, 6, 1)]
     original, without_june = (
-        predictions(learning.forecast_category_demand(spark, folder), ["category_key", "forecast_date"], "forecast_lines")
+        predictions(learning.forecast_category_demand(spark, folder), FORECAST_KEY, "forecast_lines")
         for folder in (awkward_dir, write_extracts(tmp_path, **extracts))
     )
     assert original and without_june == pytest.approx(original)

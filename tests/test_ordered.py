@@ -23,7 +23,8 @@ def skewed_key(chance):
 
 
 def by_key(rows):
-    return [list(group) for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0])]
+    in_order = sorted(rows, key=lambda row: (str(row[0]), row[1]))
+    return [list(group) for _, group in groupby(in_order, lambda row: row[0])]
 
 
 @pytest.mark.parametrize("count", [0, 1, 500])
@@ -36,7 +37,9 @@ def test_surrogate_keys_are_dense_and_follow_the_order(session, count):
 
 def test_window_functions_are_the_same_however_a_group_is_cut(session, spread_out):
     chance = random.Random(1)
-    rows = [(skewed_key(chance), at, chance.randrange(-5, 9), at if chance.random() < 0.02 else None) for at in range(400)]
+    rows = [
+        (skewed_key(chance), at, chance.randrange(-5, 9), at if chance.random() < 0.02 else None) for at in range(400)
+    ]
     functions = {
         "so_far": ordered.running_sum("amount"),
         "overall": ordered.group_sum("amount"),

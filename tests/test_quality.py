@@ -90,7 +90,8 @@ def test_each_kind_of_check_reports_its_findings(tables):
             (8, "Informativo", 1, "Categoría: null - Cantidad: 1"),
         ],
     )
-    assert checks.validation_summary(results).collect() == [("Error", 3), ("Advertencia", 2), ("Informativo", 3), ("Éxito", 2)]
+    summary = checks.validation_summary(results).collect()
+    assert summary == [("Error", 3), ("Advertencia", 2), ("Informativo", 3), ("Éxito", 2)]
     assert values_of(checks.validation_findings(results), "check_no") == [2, 1, 5, 6, 4]
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from starwright import Star, jobs, streaming
+from starwright import jobs, streaming
 from starwright.sources.control import LoadControl
 from tests.awkward import awkward_extracts
 from tests.support import assert_as_stated, assert_rows, data_files, deliver, write_extracts
@@ -66,13 +66,15 @@ def test_a_stop_between_data_and_mark_changes_nothing(spark, awkward_dir, settin
     assert data_files(settings.warehouse_dir) == stored
 
 
-@pytest.mark.parametrize("job", [jobs.add_missing_locations, jobs.purge_orphans, jobs.cleanse_products, jobs.load_facts])
+@pytest.mark.parametrize(
+    "job", [jobs.add_missing_locations, jobs.purge_orphans, jobs.cleanse_products, jobs.load_facts]
+)
 def test_running_again_gives_the_same(spark, awkward_dir, settings, job):
     job(spark, awkward_dir, settings)
     assert_as_stated(job(spark, awkward_dir, settings), job.__name__, awkward_dir)
 
 
-def test_a_corrected_reading_replaces_the_stored_one_even_in_another_month(spark, tmp_path, settings):
+def test_a_corrected_reading_replaces_the_stored_one_even_in_another_month(spark, tmp_path, settings, warehouse):
     december, march = datetime(2024, 12, 5), datetime(2025, 3, 5)
     first = write_extracts(tmp_path / "first", stock_readings=[(1, 9, 5, december, december), (2, 9, 6, march, march)])
     jobs.run_incremental_load(spark, first, replace(settings, run_times=(datetime(2025, 2, 1),)))
@@ -80,7 +82,7 @@ def test_a_corrected_reading_replaces_the_stored_one_even_in_another_month(spark
     readings = [(1, 9, 7, march, march), (2, 9, 6, march, march), (3, 9, 8, march, march)]
     control = jobs.run_incremental_load(spark, write_extracts(tmp_path / "second", stock_readings=readings), settings)
     assert_rows(control.where("table_name = 'fact_inventory'").select("rows_inserted", "rows_updated"), [(1, 1)])
-    stored = Star(spark, first, settings)["fact_inventory"].select("inventory_id", "product_id", "quantity", "updated_at")
+    stored = warehouse.open("fact_inventory").select("inventory_id", "product_id", "quantity", "updated_at")
     assert_rows(stored, [reading[:4] for reading in readings])
 
 

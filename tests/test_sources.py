@@ -6,12 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from starwright import Settings, jobs
+from starwright import Settings, jobs, streaming
 from starwright.cli import main
 from starwright.model.extracts import EXTRACTS
 from starwright.sources import scratch
 from starwright.sources.extracts import FORMAT_OPTIONS, SchemaMismatch, Sources
-from tests.support import data_files, rows_of, session_with, values_of, write_extracts
+from tests.support import assert_as_stated, data_files, rows_of, session_with, values_of, write_extracts
 
 # By default Spark trims text and cuts times to milliseconds when it writes text formats.
 LOSSLESS_WRITING = {
@@ -32,11 +32,19 @@ def test_every_format_gives_the_same_rows(spark, awkward_dir, tmp_path, file_for
     converted.verify(tables)
 
 
+def test_extracts_can_be_tables_of_a_catalog(spark, awkward_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE orders LOCATION '{tmp_path}'")
+    for table in ("products", "stock_readings"):
+        spark.catalog.createTable(f"orders.{table}", f"{awkward_dir}/{table}.parquet")
+    for job in (jobs.load_fact_inventory, streaming.stream_fact_inventory):
+        assert_as_stated(job(spark, "orders", Settings(source_format="table")), job.__name__, awkward_dir)
+
+
 def test_staging_fails_on_a_missing_or_wrongly_typed_column(spark, tmp_path, settings, warehouse):
     source_dir = write_extracts(tmp_path / "source")
-    routes = spark.range(1).selectExpr("id AS route_id", "string(id) AS carrier_id", "'a' AS origin", "'b' AS destination")
+    routes = spark.sql("SELECT 1L AS route_id, '1' AS carrier_id, 'a' AS origin, 'b' AS destination")
     routes.write.parquet(f"{source_dir}/routes.parquet", "overwrite")
-    with pytest.raises(SchemaMismatch, match="routes.carrier_id is string, not bigint; routes.estimated_hours is missing"):
+    with pytest.raises(SchemaMismatch, match="carrier_id is string, not bigint; routes.estimated_hours is missing"):
         jobs.stage_source_tables(spark, source_dir, settings)
     assert warehouse.table_names() == []
 

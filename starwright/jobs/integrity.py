@@ -147,8 +147,9 @@ def enforce_dimension_constraints(spark: SparkSession, source_dir: str, settings
     star = Star(spark, source_dir, settings)
 
     def screen(entity: str) -> DataFrame:
-        table = f"{entity}s"
-        tagged = enforce_constraints(star.sources[table], STAR_TABLES[f"dim_{entity}"], star, check_key=False)
+        dimension = STAR_TABLES[f"dim_{entity}"]
+        table = MAIN_SOURCES[dimension.name]
+        tagged = enforce_constraints(star.sources[table], dimension, star, check_key=False)
         rejected = star.warehouse.save_screened(f"screened_{table}", tagged, F.size("violations") > 0)
         return rejected.selectExpr(f"'{table}' AS table_name", f"{entity}_id AS member_id", "inline(violations)")
 

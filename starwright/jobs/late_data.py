@@ -94,7 +94,7 @@ def backfill_late_sales(spark: SparkSession, source_dir: str, settings: Settings
     The table is first loaded as of the last run but one. Returns each day's facts before and after the
     last run.
     """
-    star = Star(spark, source_dir, settings)
+    star = Star(spark, source_dir, settings).pinned()
 
     def load(run: Run) -> Mark:
         new = extract_by_arrival(star.sources, "sale_details", run)

@@ -21,6 +21,7 @@ from starwright.model.schema import (
     FACT_SHIPMENTS,
     FACTS,
     LOADED_AT,
+    MAIN_SOURCES,
     STAR_TABLES,
 )
 from starwright.model.specs import TableSpec
@@ -29,19 +30,6 @@ from starwright.plans.star import Star
 from starwright.session import in_parallel
 from starwright.settings import DEFAULTS, Settings
 
-# The extract that gives each table its rows. The calendar and the status list have none.
-MAIN_SOURCES = {
-    "dim_product": "products",
-    "dim_customer": "customers",
-    "dim_employee": "employees",
-    "dim_supplier": "suppliers",
-    "dim_carrier": "carriers",
-    "dim_location": "shipment_details",
-    "fact_sales": "sale_details",
-    "fact_inventory": "stock_readings",
-    "fact_shipments": "shipment_orders",
-}
-
 # What the member listing shows of each dimension, besides its id.
 MEMBER_COLUMNS = {
     "dim_date": ["string(date) AS member_name"],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import Calendar
 from starwright.functions.measures import sales_totals
-from starwright.model.schema import DIM_DATE, DIMENSIONS, FACT_SALES, FACT_SHIPMENTS, FACTS, STAR_TABLES
+from starwright.model.schema import DIM_DATE, DIMENSIONS, FACT_SALES, FACT_SHIPMENTS, FACTS, MAIN_SOURCES, STAR_TABLES
 from starwright.model.specs import TableSpec
 from starwright.operators.frames import conform
 from starwright.plans import dimensions, facts, shipments
@@ -71,9 +71,8 @@ class Star:
                 return facts.fact_inventory(sources["stock_readings"], self.calendar, self)
             case "fact_shipments":
                 return shipments.fact_shipments(sources, self.calendar, self)
-            case entity_table:
-                entity = entity_table.removeprefix("dim_")
-                return dimensions.entity_dimension(sources[f"{entity}s"], entity)
+            case table:
+                return dimensions.entity_dimension(sources[MAIN_SOURCES[table]], table.removeprefix("dim_"))
 
     def sales_facts(self, lines: DataFrame, *attributes: DataFrame) -> DataFrame:
         """The sales facts that a batch of distinct sale lines gives. For ``attributes``, see ``sales_with``."""
@@ -92,6 +91,10 @@ class Star:
         lines, headers = self.sources["sale_details"], self.sources["sale_headers"]
         return facts.product_sales(lines, headers, self.calendar, self, periods)
 
+    def superset(self, table: str) -> DataFrame:
+        """Rows that include a table's and take no join to read: the stored table, or else its raw extract."""
+        return self[table] if self.warehouse.has(table) else self.sources.raw(MAIN_SOURCES[table])
+
     def shipments_by_order(self) -> DataFrame:
         """The shipment fact at one row per order, with the number of ``fact_rows`` that each stands for."""
         if self.warehouse.has(FACT_SHIPMENTS.name):
@@ -120,6 +123,11 @@ class Star:
         """Load those of ``specs`` that aren't stored, for jobs that work on stored tables."""
         self.load_all([spec for spec in specs if not self.warehouse.has(spec.name)], cleanse)
 
+    def pinned(self) -> Star:
+        """This star with its calendar stored, so that the date keys of separate runs mean the same days."""
+        self.load_missing([DIM_DATE])
+        return self
+
     def built(self) -> Star:
         """This star with all its tables stored. Any that are missing are loaded cleansed, as a build would."""
         self.load_missing(STAR_TABLES.values(), cleanse=True)

@@ -61,7 +61,7 @@ def stockout_spells(spark: SparkSession, source_dir: str, settings: Settings = D
         keys=["product_id"],
         order=["updated_at", "inventory_id"],
         functions={"in_stock_so_far": running_sum("in_stock")},
-        sized_by=star.sources.raw("stock_readings"),
+        sized_by=star.superset("fact_inventory"),
     )
     # A spell's readings and the one that ends it all have the same number of in-stock readings before them.
     spells = counted.groupBy("product_id", F.expr("in_stock_so_far - in_stock")).agg(
@@ -89,7 +89,7 @@ def stock_at_sale(spark: SparkSession, source_dir: str, settings: Settings = DEF
         key="product_id",
         event_order=("sold_at", "sale_line_id"),
         state_order=("updated_at", "inventory_id"),
-        sized_by=union_all(sources.raw(table).select("product_id") for table in ("sale_details", "stock_readings")),
+        sized_by=union_all([star.superset("fact_sales"), sources.raw("stock_readings")]),
     )
     return stocked.selectExpr(
         "sale_line_id", "product_id", "quantity", "inventory_id", "on_hand", "quantity > on_hand AS oversold"

@@ -100,7 +100,7 @@ def stream_fact_sales(spark: SparkSession, source_dir: str, settings: Settings =
         facts = star.sales_facts(without_copies("sale_details", lines))
         star.warehouse.append_new(FACT_SALES, conform(facts, FACT_SALES, settings.as_of))
 
-    star = Star(spark, source_dir, settings)
+    star = Star(spark, source_dir, settings).pinned()
     run_stream(star, FACT_SALES.name, arriving(star, "sale_details"), append_facts)
     return list_sale_lines(star.warehouse.read(FACT_SALES))
 

@@ -24,7 +24,6 @@ from starwright.jobs.duplicates import (
     similar_product_names,
 )
 from starwright.jobs.incremental import (
-    add_missing_locations,
     assign_sales_keys,
     incremental_inventory_by_time,
     incremental_sales_by_id,
@@ -57,6 +56,7 @@ from starwright.jobs.loading import (
     stage_source_tables,
     write_clustered_sales,
 )
+from starwright.jobs.members import add_missing_locations, sync_dimensions
 from starwright.jobs.product_history import (
     detect_product_changes,
     rebuild_product_history,
@@ -134,6 +134,7 @@ __all__ = [
     "similar_product_names",
     "stage_source_tables",
     "summarize_validation",
+    "sync_dimensions",
     "table_row_counts",
     "upsert_dim_product",
     "validate_sources",

@@ -12,7 +12,15 @@ from starwright.functions.columns import present
 from starwright.functions.measures import or_zero
 from starwright.model import rules
 from starwright.model.extracts import EXTRACTS
-from starwright.model.schema import FACT_INVENTORY, FACT_SALES, FACT_SHIPMENTS, FACTS, MONTH_START, STAR_TABLES
+from starwright.model.schema import (
+    FACT_INVENTORY,
+    FACT_SALES,
+    FACT_SHIPMENTS,
+    FACTS,
+    MAIN_SOURCES,
+    MONTH_START,
+    STAR_TABLES,
+)
 from starwright.model.specs import ForeignKey, TableSpec
 from starwright.operators import constraints
 from starwright.operators.checks import outcome_of

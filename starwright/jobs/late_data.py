@@ -16,6 +16,7 @@ from starwright.model.schema import BUCKETS, FACT_SALES, MONTH_START, SALES_TOTA
 from starwright.model.specs import DATE, INT, Field, TableSpec
 from starwright.operators.changes import accumulate, apply_increment
 from starwright.operators.frames import conform, union_all
+from starwright.operators.grouping import join_back
 from starwright.plans.increments import extract_by_arrival
 from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
@@ -59,19 +60,19 @@ def retry_late_products(spark: SparkSession, source_dir: str, settings: Settings
     sources, warehouse = star.sources, star.warehouse
 
     def load(run: Run) -> Mark:
+        this_run = F.col("loaded_run") == run.number
         known = sources["products"].select("product_id")
         if run.number > 1:
             known = known.union(sources.raw("product_changes").where(run.sees()).select("product_id")).distinct()
 
         def flag_known(lines: DataFrame, name: str) -> DataFrame:
-            return lines.join(known.withColumn(name, F.lit(True)), "product_id", "left")
+            return join_back(lines, known.withColumn(name, F.lit(True)), "product_id", "left")
 
         def load_known(flagged: DataFrame) -> None:
             loadable = flagged.where("known").withColumn("loaded_run", F.lit(run.number))
             warehouse.append_new(LOADED_LINES, loadable, among=this_run)
 
         # Lines are loaded before they stop waiting, so a stop in between loses none.
-        this_run = F.col("loaded_run") == run.number
         if warehouse.has(WAITING_LINES.name):
             load_known(flag_known(warehouse.read(WAITING_LINES), "known"))
             warehouse.delete(WAITING_LINES, flag_known)

@@ -110,6 +110,7 @@ DIM_EMPLOYEE = TableSpec(
         *AUDIT,
     ),
     key=("employee_id",),
+    buckets=1,
 )
 
 DIM_SUPPLIER = TableSpec(
@@ -117,6 +118,7 @@ DIM_SUPPLIER = TableSpec(
     "Suppliers. No fact refers to them yet.",
     (*_identity("supplier"), CONTACT, PHONE, ADDRESS, *AUDIT),
     key=("supplier_id",),
+    buckets=BUCKETS,
 )
 
 DIM_CARRIER = TableSpec(
@@ -124,6 +126,7 @@ DIM_CARRIER = TableSpec(
     "Shipping companies.",
     (*_identity("carrier"), CONTACT, PHONE, EMAIL, *AUDIT),
     key=("carrier_id",),
+    buckets=1,
 )
 
 DIM_LOCATION = TableSpec(

@@ -103,14 +103,18 @@ class TableSpec:
         return replace(self, name=name, fields=self.fields + extra_fields, **changes)
 
     def _rules(self, field: Field) -> dict[str, object]:
+        """Every entry is given, even if empty, so that none is inherited from the column it was copied from."""
         layouts = dict.fromkeys(self.cluster_by, "cluster") | dict.fromkeys(self.partition_by, "partition")
-        rules = {
+        parent = field.references
+        return {
+            "table": self.name,
+            "table_comment": self.description,
             "comment": field.description,
-            "primary_key": field.name in self.key or None,
-            "required": field.required or None,
+            "primary_key": field.name in self.key,
+            "required": field.required,
             "max_length": field.max_length,
             "default_value": field.default,
-            "references": field.references and f"{field.references.name}.{field.references.key[0]}",
+            "parent_table": parent and parent.name,
+            "parent_column": parent and parent.key[0],
             "layout": layouts.get(field.name),
         }
-        return {rule: value for rule, value in rules.items() if value is not None}

@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwright.functions.dates import local_time
-from starwright.functions.measures import row_count
 from starwright.model.specs import LOAD_TIME, TableSpec
 
 
@@ -43,9 +42,11 @@ def stack_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each frame, empty ones included."""
-    counted = row_count()
-    return stack_tables({name: rows.select(counted) for name, rows in frames.items()})
+    """``table_name`` and ``row_count`` of each frame, from a single stage however many there are."""
+    numbered = union_all(rows.selectExpr(f"{number}L AS id") for number, rows in enumerate(frames.values()))
+    # One extra row per frame keeps the empty ones in the result.
+    counts = numbered.union(numbered.sparkSession.range(0, len(frames), numPartitions=1)).groupBy("id").count()
+    return counts.select(F.lit(list(frames))[F.col("id")].alias("table_name"), F.expr("count - 1 AS row_count"))
 
 
 def conform(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:

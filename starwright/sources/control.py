@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from starwright.functions.dates import local_time
 from starwright.model.specs import BIGINT, INT, TEXT, TIME, Field, TableSpec
 from starwright.operators.frames import literal_table
 from starwright.operators.grouping import last_per_key
+from starwright.session import in_parallel
 from starwright.sources.warehouse import Warehouse
 
 LOAD_CONTROL = TableSpec(
@@ -104,6 +106,11 @@ class LoadControl:
             if mark.last_load_at is None or at > mark.last_load_at:
                 self._record([load(Run(mark, at, cutoff=None if at == run_times[-1] else at))])
 
+    def run_cycle(self, loads: Mapping[str, Callable[[Run], Mark]], at: datetime) -> DataFrame:
+        """Make one run of several tables side by side. Returns every table's mark and counters afterwards."""
+        in_parallel(self._warehouse.spark, [partial(self.catch_up, table, [at], load) for table, load in loads.items()])
+        return self.current().drop("run_no", "last_received_at")
+
     def _record(self, marks: Sequence[Mark]) -> None:
         if marks:
             rows = literal_table(self._warehouse.spark, map(astuple, marks), LOAD_CONTROL.schema)

@@ -123,6 +123,7 @@ def test_the_column_catalog_has_declarations_and_statistics(copy):
     assert (days.min_value, days.max_value) == ("2024-01-01", "2029-01-01")
     layouts = [catalog["fact_sales", column].layout for column in ("month_start", "product_id", "total")]
     assert layouts == ["partition", "cluster", None]
+    assert catalog["load_control", "run_no"].is_primary_key and not catalog["top_products", "product_id"].layout
     assert sum(row.is_foreign_key for (table, _), row in catalog.items() if table in STAR_TABLES) == 15
 
 

@@ -86,6 +86,33 @@ def test_a_corrected_reading_replaces_the_stored_one_even_in_another_month(spark
     assert_rows(stored, [reading[:4] for reading in readings])
 
 
+def test_members_are_added_changed_retired_and_brought_back(spark, tmp_path, settings, warehouse):
+    may, june, july = (datetime(2025, month, 1) for month in (5, 6, 7))
+    snapshots = {
+        may: {1: "a", 2: "b", 3: "c", 4: "d"},
+        june: {1: "a", 2: None, 5: "e"},
+        july: {1: "a", 2: None, 4: "d"},
+    }
+    counters = []
+    for at, names in snapshots.items():
+        customers = [(key, name, *[None] * 5) for key, name in names.items()]
+        source_dir = write_extracts(tmp_path / str(at.month), customers=customers)
+        control = jobs.sync_dimensions(spark, source_dir, replace(settings, run_times=(at,)))
+        counters += control.where("table_name = 'dim_customer'").select("rows_inserted", "rows_updated").collect()
+    assert counters == [(4, 0), (1, 3), (0, 2)]
+    stored = warehouse.open("dim_customer")
+    assert_rows(
+        stored.select("customer_key", "customer_name", "created_at", "modified_at", "is_active"),
+        [
+            ("C-1", "a", may, None, True),
+            ("C-2", None, may, june, True),
+            ("C-3", "c", may, june, False),
+            ("C-4", "d", may, july, True),
+            ("C-5", "e", june, july, False),
+        ],
+    )
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_a_stream_is_indifferent_to_order_batching_and_restarts(spark, tmp_path, settings, job):
     extracts, chance = awkward_extracts(seed=2), random.Random(7)

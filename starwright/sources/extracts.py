@@ -11,13 +11,21 @@ from pyspark.sql.types import StructType
 from starwright.model.extracts import EXTRACTS
 from starwright.session import in_parallel
 
-# Reader options per format. In CSV, null is written \N so that it differs from empty text.
+# Reader options per format. A CSV header must match the declared columns, and null is written \N so that it
+# differs from empty text.
 FORMAT_OPTIONS = {
     "table": {},
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "multiLine": "true", "escape": '"', "nullValue": "\\N"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": "\\N",
+    },
 }
 TYPED_FORMATS = ("parquet", "orc", "table")
 

@@ -12,8 +12,9 @@ from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from starwright.model.specs import TableSpec
+from starwright.model.specs import INT, TableSpec
 from starwright.operators.frames import literal_table
 from starwright.sources.folders import visible_entries
 from starwright.sources.scratch import staged
@@ -162,9 +163,10 @@ class Warehouse:
 
     def _scan(self, spec: TableSpec) -> DataFrame:
         """The stored rows with their partition columns."""
+        schema = StructType([*spec.schema, StructField(BUCKET, INT)]) if spec.buckets else spec.schema
         if not self.has(spec.name):
-            return _with_bucket(spec, literal_table(self.spark, [], spec.schema))
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path(spec.name))
 
     def _read_partitions(self, spec: TableSpec, partitions: Sequence[Row]) -> DataFrame:
         return self._scan(spec).where(_among(spec, partitions)).to(spec.schema)

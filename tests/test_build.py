@@ -153,6 +153,7 @@ def test_creating_the_schema_leaves_existing_tables_alone(spark, small_dir, sett
     assert stored.names == FACT_SALES.columns
     assert stored["sale_line_id"].metadata["primary_key"] and stored["discount"].metadata["default_value"] == 0
     assert not any(values_of(jobs.create_star_schema(spark, small_dir, settings), "created"))
+    assert_as_stated(jobs.sync_dimensions(spark, small_dir, settings), "sync_dimensions", small_dir)
 
 
 def test_a_failed_build_is_finished_without_touching_finished_tables(spark, tmp_path, settings, warehouse):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import present
+from starwright.functions.dates import Calendar
 from starwright.functions.measures import or_zero
 from starwright.model import rules
 from starwright.model.extracts import EXTRACTS
@@ -28,7 +29,8 @@ from starwright.operators.constraints import enforce_constraints, violates
 from starwright.operators.frames import Tables, literal_table, stack_tables, union_all
 from starwright.operators.grouping import join_back
 from starwright.operators.integrity import broken, count_broken_keys, flag_broken_keys, flag_orphans, list_orphans
-from starwright.plans.facts import dated_readings, dated_sales, lookup_date_key
+from starwright.plans.facts import dated_readings, dated_sales
+from starwright.plans.shipments import shipped_orders
 from starwright.plans.star import Star
 from starwright.session import in_parallel
 from starwright.settings import DEFAULTS, Settings
@@ -65,27 +67,25 @@ def orphan_keys(fact: TableSpec) -> list[ForeignKey]:
     return [key for key in fact.foreign_keys() if key.column in ORPHAN_COLUMNS]
 
 
-def unchecked_facts(star: Star) -> dict[str, DataFrame]:
+def unchecked_facts(sources: Tables, calendar: Calendar) -> dict[str, DataFrame]:
     """The rows of the ``UNCHECKED_FACTS``: they need a day in the calendar, but no known member."""
-    sources, calendar = star.sources, star.calendar
     lines, headers = sources["sale_details"], sources["sale_headers"]
-    orders = lookup_date_key(sources["shipment_orders"], "shipped_at", calendar, "ship_date_key")
     return {
         "fact_sales": dated_sales(lines, headers, calendar),
         "fact_inventory": dated_readings(sources["stock_readings"], calendar),
-        "fact_shipments": join_back(lines, orders.join(headers, "sale_id"), "sale_id"),
+        "fact_shipments": join_back(lines, shipped_orders(sources, calendar).join(headers, "sale_id"), "sale_id"),
     }
 
 
-def orphans(spark: SparkSession, facts: Tables, dimensions: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
-    """One row per fact row and broken key among ``keys``."""
+def orphans(spark: SparkSession, flagged_facts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per fact row and broken key, from facts whose ``orphan_keys`` have been flagged."""
     listings = [literal_table(spark, [], ORPHAN_REPORT_SCHEMA)]
-    for table, row_id in ROW_IDS.items():
-        if own_keys := [key for key in keys if key.table == table]:
-            found = list_orphans(facts[table], dimensions, own_keys)
-            listings.append(
-                found.selectExpr(f"'{table}' AS table_name", *row_id, "column_name", "key_value", "parent_table")
+    for table, flagged in flagged_facts.items():
+        listings.append(
+            list_orphans(flagged, orphan_keys(STAR_TABLES[table])).selectExpr(
+                f"'{table}' AS table_name", *ROW_IDS[table], "column_name", "key_value", "parent_table"
             )
+        )
     return union_all(listings)
 
 
@@ -95,20 +95,29 @@ def remove_orphans(star: Star) -> DataFrame:
     Most loads leave none, so the keys are first checked by their distinct values, which is far cheaper
     than joining every row.
     """
-    keys = [key for fact in FACTS for key in orphan_keys(fact)]
-    found = count_broken_keys(star, keys).where("unknown_keys > 0").select("table_name", "column_name").collect()
-    failing = [key for key in keys if (key.table, key.column) in found]
-    report = star.warehouse.save("orphan_report", orphans(star.spark, star, star, failing))
-    for fact in FACTS:
-        if any(key.table == fact.name for key in failing):
-            _purge(star, fact)
+    counts = count_broken_keys(star, [key for fact in FACTS for key in orphan_keys(fact)])
+    affected = {STAR_TABLES[row.table_name] for row in counts.where("unknown_keys > 0").collect()}
+    flagged = {fact.name: flag_broken_keys(star[fact.name], star, orphan_keys(fact)) for fact in affected}
+    report = star.warehouse.save("orphan_report", orphans(star.spark, flagged))
+    for fact in affected:
+        _purge(star, fact)
     return report
 
 
 def orphan_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the fact rows whose product or customer is missing, had the facts been loaded unchecked."""
+    """List the fact rows whose product or customer is missing, had the facts been loaded unchecked.
+
+    Each key is checked in the extract it comes from, and copies are removed from the few rows found.
+    """
     star = Star(spark, source_dir, settings)
-    return orphans(spark, unchecked_facts(star), star, [key for fact in FACTS for key in orphan_keys(fact)])
+    raw, (product, customer) = star.sources.raw, orphan_keys(FACT_SALES)
+    flagged = {
+        "sale_details": flag_broken_keys(raw("sale_details"), star, [product]),
+        "sale_headers": flag_broken_keys(raw("sale_headers"), star, [customer]),
+        "stock_readings": flag_broken_keys(raw("stock_readings"), star, [product]),
+        "shipment_orders": raw("shipment_orders"),
+    }
+    return orphans(spark, unchecked_facts(flagged, star.calendar)).distinct()
 
 
 def purge_orphans(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,7 +126,7 @@ def purge_orphans(spark: SparkSession, source_dir: str, settings: Settings = DEF
     A null key removes nothing. Unchecked facts that aren't stored yet are loaded first.
     """
     star = Star(spark, source_dir, settings)
-    facts = unchecked_facts(star)
+    facts = unchecked_facts(star.sources, star.calendar)
 
     def purge(table: str, spec: TableSpec) -> DataFrame:
         if not star.warehouse.has(spec.name):

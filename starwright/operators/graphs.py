@@ -19,7 +19,7 @@ HOPS_PER_PASS = 6
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (a, b) with a ``component`` shared by all it can reach.
 
-    In every pass, each task contracts the parts of the graph it holds onto a leader chosen by a fresh hash,
+    In every pass, each task collapses the parts of the graph it holds onto a leader chosen by a fresh hash,
     and the edges between different leaders form the next graph. That shrinks it by a constant factor in
     expectation whatever its shape, so even a long chain takes a logarithmic number of passes.
     """
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _local_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that finds the leader of each node ``a`` among the edges of its own partition."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
         places, nodes = pd.factorize(ends.ravel())
         by_priority = np.argsort(pd.util.hash_array(nodes + seed))
@@ -64,7 +64,7 @@ def _local_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
         own = np.unique(a)
         yield pd.DataFrame({"node": nodes[own], "component": nodes[leader[own]]})
 
-    return contract
+    return find_leaders
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:

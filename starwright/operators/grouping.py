@@ -28,9 +28,9 @@ def top_rows(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with something that was aggregated by the same keys.
+    """Join rows with something that was just aggregated or joined by the same keys.
 
-    Spark splits a hot key's join partition only if both sides come straight from a shuffle. An aggregate
+    Spark splits a hot key's join partition only if both sides come straight from a shuffle. That side
     already has the join's partitioning and would get none, so it is spread out first.
     """
     return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)

@@ -43,8 +43,8 @@ def flag_orphans(rows: DataFrame, name: str, parents: Tables, keys: Sequence[For
     return flag_broken_keys(rows, parents, keys).withColumn(name, any_of(map(F.col, flags))).drop(*flags)
 
 
-def list_orphans(rows: DataFrame, parents: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
-    """Each row once per broken key, with that key's ``column_name``, ``key_value`` and ``parent_table``."""
+def list_orphans(flagged: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
+    """Each flagged row once per broken key, with that key's ``column_name``, ``key_value`` and ``parent_table``."""
     findings = (
         F.when(
             F.col(broken(key)),
@@ -56,8 +56,8 @@ def list_orphans(rows: DataFrame, parents: Tables, keys: Sequence[ForeignKey]) -
         )
         for key in keys
     )
-    orphans = flag_broken_keys(rows, parents, keys).where(any_of(F.col(broken(key)) for key in keys))
-    return orphans.select(*rows.columns, F.inline(present(findings)))
+    flags = [broken(key) for key in keys]
+    return flagged.where(any_of(map(F.col, flags))).select("*", F.inline(present(findings))).drop(*flags)
 
 
 def count_broken_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:

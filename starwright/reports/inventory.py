@@ -11,6 +11,7 @@ from starwright.operators.frames import union_all
 from starwright.operators.grouping import last_per_key
 from starwright.operators.ordered import running_sum, with_windows
 from starwright.plans.cleansing import clean_stock
+from starwright.plans.facts import dated_readings
 from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
 
@@ -30,8 +31,10 @@ def month_end_stock(spark: SparkSession, source_dir: str, settings: Settings = D
     """
     star = Star(spark, source_dir, settings)
     through = settings.report_day
+    # Copies can't change which reading is last, and unknown products drop out when the price is joined.
     readings = (
-        clean_stock(star["fact_inventory"].where("quantity IS NOT NULL"))
+        clean_stock(dated_readings(star.superset("fact_inventory"), star.calendar))
+        .where("quantity IS NOT NULL")
         .select("product_id", "month_start", star.calendar.day().alias("reading_date"), "inventory_id", "quantity")
         .where(F.col("reading_date") <= through)
     )

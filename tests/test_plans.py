@@ -11,6 +11,8 @@ from starwright.plans.increments import extract_by_arrival
 from starwright.sources.control import Mark, Run
 from tests.support import deliver, plan_of, session_with, write_extracts
 
+UNKNOWN_PRODUCT = 2
+
 
 def shuffle_keys(frame):
     """The key columns of each shuffle in the plan."""
@@ -40,13 +42,14 @@ def eager_to_split(spark):
 
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory):
-    """Made-up extracts, in several files each, in which every row has the same sale, product or email."""
+    """Made-up extracts, in several files each, in which nearly every row has the same sale, product or email."""
     at = datetime(2025, 1, 1)
     folder = write_extracts(
         tmp_path_factory.mktemp("hot"),
         products=[(1, *[None] * 4)],
         employees=[(1, *[None] * 5)],
         sale_headers=[(1, at, 1, 1, None)],
+        sale_details=[(-1, 1, UNKNOWN_PRODUCT, 1, None, at)],
     )
     for first in range(0, 4000, 1000):
         keys = range(first, first + 1000)

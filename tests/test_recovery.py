@@ -10,8 +10,9 @@ import pytest
 
 from starwright import jobs, streaming
 from starwright.sources.control import LoadControl
+from starwright.statements import duckdb_sql
 from tests.awkward import awkward_extracts
-from tests.support import assert_as_stated, assert_rows, data_files, deliver, write_extracts
+from tests.support import assert_as_stated, assert_rows, data_files, deliver, query, values_of, write_extracts
 
 STREAMED_TABLES = {
     streaming.stream_fact_sales: ["sale_details"],
@@ -66,6 +67,36 @@ def test_a_stop_between_data_and_mark_changes_nothing(spark, awkward_dir, settin
     assert data_files(settings.warehouse_dir) == stored
 
 
+def replay_with_more_lines(job, spark, folder, settings, monkeypatch):
+    """Stop the last run before its mark, deliver the rest of that run's sale lines, and run again."""
+    extracts, record = awkward_extracts(), LoadControl._record
+    late = [line for line in extracts["sale_details"] if line[5] >= datetime(2025, 4, 1) and line[0] % 2]
+    write_extracts(folder, **{**extracts, "sale_details": [row for row in extracts["sale_details"] if row not in late]})
+
+    def stop_in_last_run(control, marks):
+        if marks[0].last_load_at == settings.run_times[-1]:
+            raise Stopped
+        record(control, marks)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(LoadControl, "_record", stop_in_last_run)
+        job(spark, folder, settings)
+    deliver(folder, "sale_details", late)
+    return job(spark, folder, settings)
+
+
+def test_a_summary_takes_lines_that_arrive_before_the_replay(spark, tmp_path, settings, monkeypatch):
+    summary = replay_with_more_lines(jobs.maintain_sales_summary, spark, tmp_path / "source", settings, monkeypatch)
+    assert_as_stated(summary, "maintain_sales_summary", tmp_path / "source")
+
+
+def test_keys_stay_dense_when_lines_arrive_before_the_replay(spark, tmp_path, settings, monkeypatch):
+    keyed = replay_with_more_lines(jobs.assign_sales_keys, spark, tmp_path / "source", settings, monkeypatch)
+    lines = query(tmp_path / "source", f"SELECT sale_line_id FROM ({duckdb_sql('sales_facts')})")
+    assert_rows(keyed.select("sale_line_id"), lines)
+    assert sorted(values_of(keyed, "sales_key")) == list(range(1, len(lines) + 1))
+
+
 @pytest.mark.parametrize(
     "job", [jobs.add_missing_locations, jobs.purge_orphans, jobs.cleanse_products, jobs.load_facts]
 )

@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 

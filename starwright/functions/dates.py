@@ -62,6 +62,7 @@ def local_time(moment: date | datetime) -> Column:
 
 
 def month_start(moment: ColumnOrName) -> Column:
+    """The first day of the time's month."""
     return F.trunc(moment, "month")
 
 
@@ -72,6 +73,7 @@ def storage_month(moment: ColumnOrName) -> Column:
 
 
 def quarter_start(moment: ColumnOrName) -> Column:
+    """The first day of the time's quarter."""
     return F.trunc(moment, "quarter")
 
 
@@ -87,6 +89,7 @@ def is_holiday(day: ColumnOrName, holidays: Sequence[tuple[int, int]] = rules.HO
 
 
 def add_hours(moment: ColumnOrName, hours: ColumnOrName) -> Column:
+    """The time so many hours later on the wall clock."""
     return as_column(moment) + F.make_dt_interval(hours=as_column(hours))
 
 

@@ -20,10 +20,12 @@ def money_sum(amount: ColumnOrName) -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """The value, with 0 for null."""
     return F.coalesce(value, F.lit(0))
 
 
 def row_count(name: str = "row_count") -> Column:
+    """The number of rows in a group."""
     return F.expr("count(*)").alias(name)
 
 

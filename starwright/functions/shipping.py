@@ -35,6 +35,7 @@ def delivery_hours() -> Column:
 
 
 def is_express() -> Column:
+    """Whether an order's method is express; false if it has none."""
     return text_equals("ship_method", rules.EXPRESS)
 
 

@@ -20,13 +20,9 @@ def text_key(column: ColumnOrName) -> Column:
     return F.lower(F.rtrim(column))
 
 
-def null_if_empty(column: Column) -> Column:
-    return F.when(column != "", column)
-
-
 def filled_key(column: ColumnOrName) -> Column:
     """Like ``text_key``, but null for blank text, which therefore matches nothing."""
-    return null_if_empty(text_key(column))
+    return F.when(F.rtrim(column) != "", text_key(column))
 
 
 def text_equals(column: ColumnOrName, label: str) -> Column:
@@ -51,10 +47,12 @@ def standardize(column: ColumnOrName, spellings: Sequence[Spelling]) -> Column:
 
 
 def standard_category(column: ColumnOrName) -> Column:
+    """A product category in its standard spelling, if a rule knows it."""
     return standardize(column, rules.CATEGORY_SPELLINGS)
 
 
 def standard_city(column: ColumnOrName) -> Column:
+    """A city in its standard spelling, if a rule knows it."""
     return standardize(column, rules.CITY_SPELLINGS)
 
 
@@ -69,6 +67,7 @@ def normalize_phone(column: ColumnOrName) -> Column:
 
 
 def assign_region(city: ColumnOrName) -> Column:
+    """The city's region. Misspelt cities get theirs only after ``standard_city``."""
     return look_up(city, rules.REGIONS, rules.OTHER_REGION)
 
 

@@ -27,7 +27,6 @@ from starwright.jobs.incremental import (
     assign_sales_keys,
     incremental_inventory_by_time,
     incremental_sales_by_id,
-    incremental_shipments,
     run_incremental_load,
 )
 from starwright.jobs.integrity import (
@@ -64,6 +63,7 @@ from starwright.jobs.product_history import (
     upsert_dim_product,
 )
 from starwright.jobs.restart import finish_build, resume_warehouse_build
+from starwright.jobs.shipments import incremental_fact_shipments, incremental_shipments
 from starwright.jobs.validation import (
     check_fact_grain,
     detect_price_outliers,
@@ -100,6 +100,7 @@ __all__ = [
     "export_sales_flat",
     "fill_missing_values",
     "finish_build",
+    "incremental_fact_shipments",
     "incremental_inventory_by_time",
     "incremental_sales_by_id",
     "incremental_shipments",

@@ -64,6 +64,7 @@ UNCHECKED_FACTS = {
 
 
 def orphan_keys(fact: TableSpec) -> list[ForeignKey]:
+    """The foreign keys that can make one of a fact's rows an orphan."""
     return [key for key in fact.foreign_keys() if key.column in ORPHAN_COLUMNS]
 
 
@@ -107,17 +108,14 @@ def remove_orphans(star: Star) -> DataFrame:
 def orphan_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the fact rows whose product or customer is missing, had the facts been loaded unchecked.
 
-    Each key is checked in the extract it comes from, and copies are removed from the few rows found.
+    Each key is checked once, in the extract it comes from, rather than in every fact that repeats it.
     """
     star = Star(spark, source_dir, settings)
-    raw, (product, customer) = star.sources.raw, orphan_keys(FACT_SALES)
-    flagged = {
-        "sale_details": flag_broken_keys(raw("sale_details"), star, [product]),
-        "sale_headers": flag_broken_keys(raw("sale_headers"), star, [customer]),
-        "stock_readings": flag_broken_keys(raw("stock_readings"), star, [product]),
-        "shipment_orders": raw("shipment_orders"),
-    }
-    return orphans(spark, unchecked_facts(flagged, star.calendar)).distinct()
+    product, customer = orphan_keys(FACT_SALES)
+    keys_in = {"sale_details": [product], "sale_headers": [customer], "stock_readings": [product]}
+    extracts = {table: flag_broken_keys(star.sources[table], star, keys) for table, keys in keys_in.items()}
+    extracts["shipment_orders"] = star.sources["shipment_orders"]
+    return orphans(spark, unchecked_facts(extracts, star.calendar))
 
 
 def purge_orphans(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -158,7 +158,9 @@ def write_clustered_sales(spark: SparkSession, source_dir: str, settings: Settin
     per month and product.
     """
     star = Star(spark, source_dir, settings)
-    stored = star.warehouse.write_clustered(FACT_SALES, conform(star.plan(FACT_SALES), FACT_SALES, settings.as_of))
+    facts = conform(star.plan(FACT_SALES), FACT_SALES, settings.as_of)
+    star.sources.verify()
+    stored = star.warehouse.write_clustered(FACT_SALES, facts)
     return stored.groupBy("month_start", "product_id").agg(
         row_count("line_count"),
         money_sum("total").alias("revenue"),

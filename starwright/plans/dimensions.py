@@ -48,6 +48,7 @@ def dim_date(
 
 
 def dim_shipment_status(spark: SparkSession) -> DataFrame:
+    """The five statuses with their codes."""
     return literal_table(spark, rules.SHIPMENT_STATUSES, "status_id int, status_name string, description string")
 
 
@@ -68,17 +69,22 @@ def latest_products(changes: DataFrame) -> DataFrame:
 
 def dim_location(shipment_details: DataFrame, routes: DataFrame) -> DataFrame:
     """Parcel addresses (batch 1), then route origins (2) and destinations (3) in cities not seen before."""
-    ends = routes.selectExpr("explode(map(2, origin, 3, destination)) AS (batch_no, city)").where("city IS NOT NULL")
-    route_cities = first_per_key(ends.withColumn("city_key", text_key("city")), ["city_key"], ["batch_no", "city"])
-    addresses = distinct_locations(shipment_details).withColumn("batch_no", F.lit(1))
-    return number_locations(add_missing_members(addresses, route_cities, ["city_key"]))
+    addresses = distinct_locations(shipment_details, batch_no=1)
+    return number_locations(add_missing_members(addresses, route_locations(routes), ["city_key"]))
+
+
+def route_locations(routes: DataFrame) -> DataFrame:
+    """Each city at an end of a route once, spelt as an origin if it is one. None has a postal code."""
+    ends = routes.selectExpr("stack(2, 2, origin, 3, destination) AS (batch_no, city)", "string(NULL) AS postal_code")
+    return first_per_key(with_location_key(ends.where("city IS NOT NULL")), ["city_key"], ["batch_no", "city"])
 
 
 def with_location_key(addresses: DataFrame) -> DataFrame:
+    """Add the ``LOCATION_KEY``: city and postal code in compared form."""
     return addresses.withColumns({"city_key": text_key("city"), "postal_key": text_key("postal_code")})
 
 
-def distinct_locations(addresses: DataFrame) -> DataFrame:
+def distinct_locations(addresses: DataFrame, batch_no: int) -> DataFrame:
     """Each city and postal code once, in its smallest spelling. Addresses without a city are skipped."""
     # The large table is reduced to its spellings once; everything after works on those alone.
     spellings = materialize(addresses.select("city", "postal_code").where("city IS NOT NULL").distinct())
@@ -86,6 +92,7 @@ def distinct_locations(addresses: DataFrame) -> DataFrame:
         with_location_key(spellings)
         .groupBy(*LOCATION_KEY)
         .agg(F.min("city").alias("city"), F.min("postal_code").alias("postal_code"))
+        .withColumn("batch_no", F.lit(batch_no))
     )
 
 

@@ -38,11 +38,11 @@ ORDER_COLUMNS = (
 )
 
 
-def fact_shipments(sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
-    """The fact's rows, already grouped by month as the table stores them."""
+def fact_shipments(orders: DataFrame, sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
+    """The fact rows of some ``shipped_orders``, already grouped by month as the table stores them."""
     locations = _locations(dimensions)
     parcel_lines = (
-        _orders(sources, calendar, dimensions)
+        _loadable(orders, sources, calendar, dimensions)
         .join(_parcels(sources), "shipment_order_id")
         .join(_lines(sources, dimensions), "sale_id")
         .hint("rebalance", *FACT_SHIPMENTS.partition_by)
@@ -73,8 +73,8 @@ def order_shipments(sources: Tables, calendar: Calendar, dimensions: Tables) ->
         F.sum("places").alias("destinations"),
     )
     routes = route_origins(sources).join(cities.toDF("origin_key", "origin_id", "origins"), "origin_key")
-    orders = join_back(_orders(sources, calendar, dimensions), baskets, "sale_id")
-    orders = orders.join(first_parcels, "shipment_order_id")
+    orders = _loadable(shipped_orders(sources, calendar), sources, calendar, dimensions)
+    orders = join_back(orders, baskets, "sale_id").join(first_parcels, "shipment_order_id")
     routed = estimate_delivery(orders.join(routes, "carrier_id"), calendar)
     return first_per_key(
         routed.selectExpr(*ORDER_COLUMNS, "lines * destinations * origins AS repeats"),
@@ -117,10 +117,10 @@ def estimate_delivery(routed_orders: DataFrame, calendar: Calendar) -> DataFrame
     return routed_orders.where(due.between(1, calendar.day_count)).withColumns(estimates)
 
 
-def _orders(sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
-    """The loadable orders, with everything that can be worked out before they are multiplied."""
+def _loadable(orders: DataFrame, sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
+    """The orders with a known buyer and carrier, and all that can be worked out before they are multiplied."""
     per_order = {"status_id": encode_status("ship_status"), "ship_hour": F.hour("shipped_at"), **shipping_rate()}
-    orders = apply_deliveries(shipped_orders(sources, calendar), calendar).withColumns(per_order)
+    orders = apply_deliveries(orders, calendar).withColumns(per_order)
     sold = orders.join(sources["sale_headers"].select("sale_id", "customer_id"), "sale_id")
     return keep_known_members(sold, dimensions, FACT_SHIPMENTS.foreign_keys("customer_id", "carrier_id"))
 

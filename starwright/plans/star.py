@@ -70,7 +70,8 @@ class Star:
             case "fact_inventory":
                 return facts.fact_inventory(sources["stock_readings"], self.calendar, self)
             case "fact_shipments":
-                return shipments.fact_shipments(sources, self.calendar, self)
+                orders = shipments.shipped_orders(sources, self.calendar)
+                return shipments.fact_shipments(orders, sources, self.calendar, self)
             case table:
                 return dimensions.entity_dimension(sources[MAIN_SOURCES[table]], table.removeprefix("dim_"))
 
@@ -102,7 +103,11 @@ class Star:
         return shipments.order_shipments(self.sources, self.calendar, self)
 
     def store(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        """Make ``rows``, stamped with the as-of time, a table's whole content, and read it back."""
+        """Make ``rows``, stamped with the as-of time, a table's whole content, and read it back.
+
+        The extracts read are verified first, so that a malformed one can't replace good data.
+        """
+        self.sources.verify()
         return self.warehouse.replace(spec, conform(rows, spec, self.settings.as_of), arranged)
 
     def load(self, spec: TableSpec, cleanse: bool = False) -> DataFrame:

@@ -51,6 +51,7 @@ class Sources:
         self._format = file_format
         self._options = FORMAT_OPTIONS[file_format]
         self._opened: dict[str, DataFrame] = {}
+        self._verified: set[str] = set()
 
     def __getitem__(self, table: str) -> DataFrame:
         return without_copies(table, self.raw(table))
@@ -75,14 +76,16 @@ class Sources:
         # A stream takes a plain path for a folder; as a pattern, the name also matches a single file.
         return reader.load(f"{self.folder}/{{{table}.{self._format}}}", self._format, schema)
 
-    def verify(self, tables: Iterable[str]) -> None:
-        """Raise ``SchemaMismatch`` unless the files have the declared columns.
+    def verify(self, tables: Iterable[str] | None = None) -> None:
+        """Raise ``SchemaMismatch`` unless the tables, by default all read so far, have the declared columns.
 
         Spark would read a missing column as nulls, and a load would then drop every row without a word.
         """
-        found = in_parallel(self.spark, [partial(self._mismatches, table) for table in tables])
+        pending = sorted(set(self._opened if tables is None else tables) - self._verified)
+        found = in_parallel(self.spark, [partial(self._mismatches, table) for table in pending])
         if any(found):
             raise SchemaMismatch("; ".join(problem for problems in found for problem in problems))
+        self._verified.update(pending)
 
     def _mismatches(self, table: str) -> list[str]:
         if self._format == "json":

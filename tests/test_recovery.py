@@ -36,6 +36,7 @@ class Stopped(Exception):
         jobs.incremental_sales_by_id,
         jobs.incremental_inventory_by_time,
         jobs.incremental_shipments,
+        jobs.incremental_fact_shipments,
         jobs.assign_sales_keys,
         jobs.upsert_dim_product,
         jobs.scd2_merge_products,
@@ -117,6 +118,34 @@ def test_a_corrected_reading_replaces_the_stored_one_even_in_another_month(spark
     assert_rows(stored, [reading[:4] for reading in readings])
 
 
+def test_the_shipment_fact_takes_new_orders_places_and_deliveries(spark, tmp_path, settings, warehouse):
+    november, december, february = datetime(2024, 11, 5), datetime(2024, 12, 30), datetime(2025, 2, 1)
+
+    def extracts(folder, orders, cities):
+        return write_extracts(
+            tmp_path / folder,
+            products=[(1, *[None] * 4)],
+            customers=[(1, *[None] * 6)],
+            carriers=[(1, *[None] * 4)],
+            routes=[(1, 1, "Bodega", "Cali", 24)],
+            sale_headers=[(1, november, 1, None, None)],
+            sale_details=[(1, 1, 1, 1, None, november)],
+            shipment_orders=[(key, 1, at, status, None, 1, end) for key, (at, status, end) in enumerate(orders)],
+            shipment_details=[(key, key, city, None) for key, city in enumerate(cities)],
+        )
+
+    settled, under_way = (november, "Entregado", november), (december, "En tránsito", None)
+    first = extracts("first", [settled, under_way], ["Cali", "Cali"])
+    jobs.incremental_fact_shipments(spark, first, replace(settings, run_times=(settings.as_of,)))
+    untouched = data_files(f"{warehouse.path('fact_shipments')}/month_start=2024-11-01")
+
+    orders = [settled, (december, "Entregado", february), (february, None, None)]
+    jobs.incremental_fact_shipments(spark, extracts("second", orders, ["Cali", "Cali", "Armenia"]), settings)
+    stored = warehouse.open("fact_shipments").select("shipment_order_id", "status_id", "origin_id", "destination_id")
+    assert_rows(stored, [(0, 3, 2, 1), (1, 3, 2, 1), (2, 1, 2, 3)])
+    assert data_files(f"{warehouse.path('fact_shipments')}/month_start=2024-11-01") == untouched != set()
+
+
 def test_members_are_added_changed_retired_and_brought_back(spark, tmp_path, settings, warehouse):
     may, june, july = (datetime(2025, month, 1) for month in (5, 6, 7))
     snapshots = {

@@ -40,12 +40,13 @@ def test_extracts_can_be_tables_of_a_catalog(spark, awkward_dir, tmp_path):
         assert_as_stated(job(spark, "orders", Settings(source_format="table")), job.__name__, awkward_dir)
 
 
-def test_staging_fails_on_a_missing_or_wrongly_typed_column(spark, tmp_path, settings, warehouse):
+@pytest.mark.parametrize("job", [jobs.stage_source_tables, jobs.build_warehouse, jobs.load_fact_shipments])
+def test_a_load_fails_on_a_missing_or_wrongly_typed_column(spark, tmp_path, settings, warehouse, job):
     source_dir = write_extracts(tmp_path / "source")
     routes = spark.sql("SELECT 1L AS route_id, '1' AS carrier_id, 'a' AS origin, 'b' AS destination")
     routes.write.parquet(f"{source_dir}/routes.parquet", "overwrite")
     with pytest.raises(SchemaMismatch, match="carrier_id is string, not bigint; routes.estimated_hours is missing"):
-        jobs.stage_source_tables(spark, source_dir, settings)
+        job(spark, source_dir, settings)
     assert warehouse.table_names() == []
 
 

@@ -35,6 +35,15 @@ def test_surrogate_keys_are_dense_and_follow_the_order(session, count):
     assert_rows(keyed, [(value, key) for key, value in enumerate(sorted(values), 2**40)])
 
 
+def test_keys_are_the_same_after_all_shuffle_output_is_lost(spread_out):
+    rows = spread_out.range(50_000).repartition(7)
+    keyed = ordered.assign_surrogate_keys(rows, ["id"], "key").selectExpr("key - id AS offset").distinct()
+    assert keyed.collect() == [(1,)]
+    environment = spread_out.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert keyed.collect() == [(1,)]
+
+
 def test_window_functions_are_the_same_however_a_group_is_cut(session, spread_out):
     chance = random.Random(1)
     rows = [

@@ -36,6 +36,7 @@ def segment_customers(
 
     logged = buyers.withColumn("traits", array_to_vector(F.array(*(F.log1p(F.greatest(t, F.lit(0))) for t in TRAITS))))
     points = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(logged).transform(logged)
+    # The default block solver fails when all buyers are alike.
     attempts = (KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row") for seed in range(starts))
     fits = [partial(attempt.fit, points) for attempt in attempts]
     best = min(in_parallel(spark, fits), key=lambda model: model.summary.trainingCost)

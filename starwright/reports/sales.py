@@ -32,9 +32,8 @@ def daily_sales(star: Star) -> DataFrame:
 def sales_time_rollup(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the sales overall and per year, quarter, month, week and day. A week is split where a month ends."""
     levels = [f"{level}_no" for level in CALENDAR_LEVELS]
-    totals = daily_sales(Star(spark, source_dir, settings)).rollup(*levels).agg(
-        _grain("all", *CALENDAR_LEVELS), *_sums("line_count", "sale_count", "units")
-    )
+    days = daily_sales(Star(spark, source_dir, settings))
+    totals = days.rollup(*levels).agg(_grain("all", *CALENDAR_LEVELS), *_sums("line_count", "sale_count", "units"))
     return totals.select("grain", *levels, "line_count", "sale_count", "units", "revenue")
 
 
@@ -119,6 +118,7 @@ def employee_ranking(spark: SparkSession, source_dir: str, settings: Settings =
         F.count_distinct("customer_id").alias("buyers"),
         or_zero(money_sum("total")).alias("revenue"),
     )
+    # A group has one row per seller with that title, however many sales they made.
     colleagues = Window.partitionBy("quarter_start", "title_key").orderBy(F.desc("revenue"))
     return quarters.join(_titles(star), "employee_id").select(
         *seller, "title_key", "sale_count", "buyers", "revenue", F.rank().over(colleagues).alias("rank_no")

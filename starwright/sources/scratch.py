@@ -16,14 +16,14 @@ SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unnamed."""
-    named = spark.conf.get(SHARED_FOLDER_OPTION, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_OPTION, None) or context.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_OPTION} to a folder that all executors share")
-    own = make_folder(spark, f"file://{tempfile.gettempdir()}")
-    spark.conf.set(SHARED_FOLDER_OPTION, own)
-    return own
+    context.setCheckpointDir(make_folder(spark, f"file://{tempfile.gettempdir()}"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

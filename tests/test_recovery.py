@@ -1,6 +1,8 @@
 """Incremental loads and streams lose and double nothing, wherever they stop and however files arrive."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
@@ -189,3 +191,25 @@ def test_a_stream_is_indifferent_to_order_batching_and_restarts(spark, tmp_path,
             deliver(source_dir, table, rows[third::3])
     assert_as_stated(job(spark, source_dir, settings), job.__name__, source_dir)
     assert len(list(Path(settings.warehouse_dir).glob("_checkpoints/*/commits/[0-9]"))) == 3
+
+
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, tmp_path, settings):
+    monday, tuesday = datetime(2025, 1, 6), datetime(2025, 1, 7)
+    source_dir = write_extracts(tmp_path / "source", stock_readings=[(1, 9, 5, monday, monday)])
+    polling = replace(settings, trigger_interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_current_stock, spark, source_dir, polling)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            # A running stream must never see a half-written file, so this one is moved into place.
+            deliver(tmp_path, "stock_readings", [(2, 9, 0, tuesday, tuesday)])
+            (written,) = (tmp_path / "stock_readings.parquet").iterdir()
+            written.rename(Path(source_dir, "stock_readings.parquet", "later.parquet"))
+            while stream.isActive and not any(progress.batchId for progress in stream.recentProgress):
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_rows(running.result(), [(9, 2, tuesday, 0, 5, True)])

@@ -1,5 +1,8 @@
 """Reading extracts, scratch space, settings and the command line."""
 
+import os
+import subprocess
+import sys
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -65,6 +68,15 @@ def test_scratch_tables_go_to_the_shared_folder_and_staged_ones_leave_it(spark,
     assert list(tmp_path.iterdir()) == []
 
 
+def test_one_machine_needs_no_shared_folder(small_dir, tmp_path):
+    command = [sys.executable, "-m", "starwright", "load_dim_supplier", "--source", small_dir, "--master", "local[1]"]
+    no_site_defaults = {**os.environ, "SPARK_CONF_DIR": str(tmp_path)}
+    finished = subprocess.run(
+        command, cwd=Path(__file__).parents[1], env=no_site_defaults, capture_output=True, text=True, timeout=300
+    )
+    assert "PR-" in finished.stdout, finished.stderr
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

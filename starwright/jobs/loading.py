@@ -86,7 +86,11 @@ def stage_source_tables(spark: SparkSession, source_dir: str, settings: Settings
 
 
 def load_dimensions(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load all eight dimensions, uncleansed, and list their stored members."""
+    """Load all eight dimensions, uncleansed, and list their stored members.
+
+    Days and locations are numbered afresh, so stored facts must be reloaded afterwards. To keep them, use
+    ``sync_dimensions`` and ``add_missing_locations`` instead.
+    """
     star = Star(spark, source_dir, settings)
     star.load_all(DIMENSIONS)
     members = {
@@ -114,7 +118,10 @@ def load_dim_supplier(spark: SparkSession, source_dir: str, settings: Settings =
 
 
 def load_dim_location(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the location dimension from parcel addresses and route ends, with regions and dense keys."""
+    """Load the location dimension from parcel addresses and route ends, with regions and dense keys.
+
+    The keys are given afresh, so a stored shipment fact must be reloaded afterwards.
+    """
     stored = Star(spark, source_dir, settings).load(DIM_LOCATION)
     return stored.select("location_id", "city", "postal_code", "country", "region")
 

@@ -106,9 +106,7 @@ class Warehouse:
         attempt = {"mapreduce.job.application.attempt.id": str(1 + randbelow(2**31 - 1))}
         self._write(spec, rows, "append", arranged, **attempt)
 
-    def append_new(
-        self, spec: TableSpec, batch: DataFrame, among: Column | None = None, arranged: bool = False
-    ) -> Column:
+    def append_new(self, spec: TableSpec, batch: DataFrame, among: Column | None = None) -> Column:
         """Append the rows whose key isn't stored yet, which makes a batch safe to offer again.
 
         ``among`` is a condition that every stored row with a key of the batch must meet. Without one, the
@@ -116,14 +114,11 @@ class Warehouse:
         """
         if among is None and self.has(spec.name):
             with staged(batch) as batch:
-                return self.append_new(spec, batch, _among(spec, _partitions_of(spec, batch)), arranged)
+                return self.append_new(spec, batch, _among(spec, _partitions_of(spec, batch)))
 
         among = F.lit(True) if among is None else among
         stored = self._scan(spec).where(among).select(*spec.key)
-        if stored.isEmpty():
-            self.append(spec, batch, arranged)
-        else:
-            self.append(spec, batch.join(stored, list(spec.key), "left_anti"))
+        self.append(spec, batch if stored.isEmpty() else batch.join(stored, list(spec.key), "left_anti"))
         return among
 
     def merge(self, spec: TableSpec, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

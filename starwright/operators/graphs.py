@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.grouping import first_per_key
 from starwright.sources.scratch import materialize
+from starwright.workers import supply_executors
 
 HOPS_PER_PASS = 6
 
@@ -23,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and the edges between different leaders form the next graph. That shrinks it by a constant factor in
     expectation whatever its shape, so even a long chain takes a logarithmic number of passes.
     """
+    supply_executors(edges.sparkSession)
     edges = materialize(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     levels = []
     while not levels or not edges.isEmpty():
@@ -47,6 +49,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def merge_leaders(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's leader, the smallest node of its set, after joining the sets that the edges (a, b) connect."""
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _local_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that finds the leader of each node ``a`` among the edges of its own partition."""
 
@@ -56,11 +67,7 @@ def _local_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
         by_priority = np.argsort(pd.util.hash_array(nodes + seed))
         nodes, (a, b) = nodes[by_priority], np.argsort(by_priority)[places].reshape(-1, 2).T
 
-        leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
+        leader = merge_leaders(np.arange(len(nodes)), a, b)
         own = np.unique(a)
         yield pd.DataFrame({"node": nodes[own], "component": nodes[leader[own]]})
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names in a folder, without those that Spark treats as hidden. A missing folder has none."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if file_system.exists(path):
         names = (entry.getPath().getName() for entry in file_system.listStatus(path))
         yield from (name for name in names if not name.startswith(("_", ".")))
@@ -21,7 +21,7 @@ def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
 def make_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``. It is removed when the Spark application ends."""
     folder = f"{parent.rstrip('/')}/starwright-{uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -34,11 +34,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _resolve(spark, folder)
+        file_system, path = resolve(spark, folder)
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
 
 
-def _resolve(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

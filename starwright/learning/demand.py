@@ -14,15 +14,12 @@ from starwright.sources.scratch import materialize
 # A category's level is a mean in which a week counts half as much as the one this many weeks later.
 HALF_LIFE_WEEKS = 6
 
-# The weekly rhythm is learned from this many weeks.
-RHYTHM_WEEKS = 52
-
 
 def forecast_category_demand(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast each category's daily sale lines for the report's last month, from the sales before it.
 
     The forecast is the category's recent weekly level times each weekday's share of the week. That share
-    is learned from all categories together, because most sell too little to show a rhythm of their own.
+    is learned from all weeks and categories together, because most sell too little to show their own rhythm.
     The actual lines, and those of the last week known, are returned beside it for comparison.
     """
     star = Star(spark, source_dir, settings)
@@ -37,8 +34,7 @@ def forecast_category_demand(spark: SparkSession, source_dir: str, settings: Set
         "weeks_ago", F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7)
     )
 
-    recent = F.when(F.col("weeks_ago") < RHYTHM_WEEKS, F.col("lines"))
-    weekdays = past.groupBy(F.weekday("day")).agg(or_zero(F.sum(recent)), F.max("weeks_ago")).collect()
+    weekdays = past.groupBy(F.weekday("day")).agg(F.sum("lines"), F.max("weeks_ago")).collect()
     lines_on = {weekday: lines for weekday, lines, _ in weekdays}
     shares = [(lines_on.get(weekday, 0) + 1) / (sum(lines_on.values()) + 7) for weekday in range(7)]
     weeks_known = max((oldest + 1 for _, _, oldest in weekdays), default=1)

@@ -27,6 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         warehouse_dir=chosen.warehouse,
         as_of=chosen.as_of,
         run_times=tuple(chosen.run_at or DEFAULTS.run_times),
+        cleansed=chosen.cleansed,
+        buckets=chosen.buckets,
         source_format=chosen.source_format,
         max_files_per_batch=chosen.max_files_per_batch,
         trigger_interval=chosen.trigger_interval,
@@ -48,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--run-at", type=datetime.fromisoformat, action="append", help="time of an incremental run; repeat to catch up"
     )
+    shared.add_argument("--cleansed", action="store_true", help="report cleansed values instead of the sources'")
+    shared.add_argument("--buckets", type=int, help="folders of a new table that is changed by key")
     shared.add_argument("--max-files-per-batch", type=int, help="most files in one micro-batch of a stream")
     shared.add_argument("--trigger-interval", help="keep a stream polling at this interval, such as '5 minutes'")
     shared.add_argument("--master", help="Spark master, when not started by spark-submit")

@@ -61,6 +61,15 @@ def local_time(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def latest_not_after(moment: ColumnOrName, times: Sequence[datetime]) -> Column:
+    """The latest of some ascending times that isn't after the moment, or else the first, by a binary search."""
+    if len(times) == 1:
+        return local_time(times[0])
+    middle = len(times) // 2
+    earlier, later = (latest_not_after(moment, half) for half in (times[:middle], times[middle:]))
+    return F.when(as_column(moment) >= local_time(times[middle]), later).otherwise(earlier)
+
+
 def month_start(moment: ColumnOrName) -> Column:
     """The first day of the time's month."""
     return F.trunc(moment, "month")

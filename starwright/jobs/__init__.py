@@ -1,6 +1,6 @@
 """Jobs that build and maintain the warehouse."""
 
-from starwright.jobs.build import build_warehouse
+from starwright.jobs.build import build_warehouse, finish_build, resume_warehouse_build
 from starwright.jobs.catalog import (
     approx_column_cardinality,
     list_table_catalog,
@@ -20,6 +20,7 @@ from starwright.jobs.duplicates import (
     customer_identity_clusters,
     deduplicate_customers,
     duplicate_report,
+    merge_duplicate_customers,
     merge_duplicate_products,
     similar_product_names,
 )
@@ -55,14 +56,22 @@ from starwright.jobs.loading import (
     stage_source_tables,
     write_clustered_sales,
 )
-from starwright.jobs.members import add_missing_locations, sync_dimensions
+from starwright.jobs.members import (
+    add_missing_locations,
+    apply_dimension_snapshots,
+    infer_late_customers,
+    sync_dimensions,
+)
 from starwright.jobs.product_history import (
     detect_product_changes,
     rebuild_product_history,
+    sales_by_product_history,
     scd2_merge_products,
     upsert_dim_product,
 )
-from starwright.jobs.restart import finish_build, resume_warehouse_build
+from starwright.jobs.reconcile import reconcile_incremental_facts
+from starwright.jobs.refresh import refresh_warehouse
+from starwright.jobs.screening import load_screened_warehouse
 from starwright.jobs.shipments import incremental_fact_shipments, incremental_shipments
 from starwright.jobs.validation import (
     check_fact_grain,
@@ -78,6 +87,7 @@ from starwright.jobs.validation import (
 
 __all__ = [
     "add_missing_locations",
+    "apply_dimension_snapshots",
     "approx_column_cardinality",
     "assign_sales_keys",
     "backfill_late_sales",
@@ -104,6 +114,7 @@ __all__ = [
     "incremental_inventory_by_time",
     "incremental_sales_by_id",
     "incremental_shipments",
+    "infer_late_customers",
     "list_table_catalog",
     "list_validation_findings",
     "load_dim_customer",
@@ -115,7 +126,9 @@ __all__ = [
     "load_fact_sales",
     "load_fact_shipments",
     "load_facts",
+    "load_screened_warehouse",
     "maintain_sales_summary",
+    "merge_duplicate_customers",
     "merge_duplicate_products",
     "orphan_report",
     "preview_tables",
@@ -123,14 +136,17 @@ __all__ = [
     "purge_orphans",
     "quarantine_sale_lines",
     "rebuild_product_history",
+    "reconcile_incremental_facts",
     "reconcile_sale_totals",
     "refresh_column_catalog",
     "refresh_table_catalog",
+    "refresh_warehouse",
     "repair_shipment_hours",
     "repair_stock",
     "resume_warehouse_build",
     "retry_late_products",
     "run_incremental_load",
+    "sales_by_product_history",
     "scd2_merge_products",
     "similar_product_names",
     "stage_source_tables",

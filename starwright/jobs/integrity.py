@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import present
@@ -28,7 +28,7 @@ from starwright.operators.checks import outcome_of
 from starwright.operators.constraints import enforce_constraints, violates
 from starwright.operators.frames import Tables, literal_table, stack_tables, union_all
 from starwright.operators.grouping import join_back
-from starwright.operators.integrity import broken, count_broken_keys, flag_broken_keys, flag_orphans, list_orphans
+from starwright.operators.integrity import broken, count_broken_keys, flag_broken_keys, flag_orphans, keep_orphans
 from starwright.plans.facts import dated_readings, dated_sales
 from starwright.plans.shipments import shipped_orders
 from starwright.plans.star import Star
@@ -46,8 +46,12 @@ ROW_IDS = {
 }
 ORPHAN_REPORT_SCHEMA = (
     "table_name string, source_id bigint, shipment_order_id bigint, column_name string, key_value bigint,"
-    " parent_table string"
+    " parent_table string, note string"
 )
+FINDING = ("column_name", "key_value", "parent_table")
+
+# What the stored orphan report says of a broken key: its column, then the parent table.
+ORPHAN_NOTE = "{} no existe en {}"
 
 # The facts as a load without member checks leaves them. Shipments stop at the order's sale lines.
 UNCHECKED_FACTS = {
@@ -78,52 +82,64 @@ def unchecked_facts(sources: Tables, calendar: Calendar) -> dict[str, DataFrame]
     }
 
 
-def orphans(spark: SparkSession, flagged_facts: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per fact row and broken key, from facts whose ``orphan_keys`` have been flagged."""
-    listings = [literal_table(spark, [], ORPHAN_REPORT_SCHEMA)]
-    for table, flagged in flagged_facts.items():
-        listings.append(
-            list_orphans(flagged, orphan_keys(STAR_TABLES[table])).selectExpr(
-                f"'{table}' AS table_name", *ROW_IDS[table], "column_name", "key_value", "parent_table"
-            )
-        )
-    return union_all(listings)
-
-
-def remove_orphans(star: Star) -> DataFrame:
-    """List the orphans of the stored facts in ``orphan_report``, then delete them. Returns the report.
+def remove_orphans(star: Star, key_counts: Sequence[Row] | None = None) -> bool:
+    """List the orphans of the stored facts in ``orphan_report``, then delete them. Returns whether there were any.
 
     Most loads leave none, so the keys are first checked by their distinct values, which is far cheaper
-    than joining every row.
+    than joining every row. Pass ``key_counts`` if ``count_broken_keys`` has done that already.
     """
-    counts = count_broken_keys(star, [key for fact in FACTS for key in orphan_keys(fact)])
-    affected = {STAR_TABLES[row.table_name] for row in counts.where("unknown_keys > 0").collect()}
-    flagged = {fact.name: flag_broken_keys(star[fact.name], star, orphan_keys(fact)) for fact in affected}
-    report = star.warehouse.save("orphan_report", orphans(star.spark, flagged))
-    for fact in affected:
-        _purge(star, fact)
-    return report
+    keys = [key for fact in _loaded(star, FACTS) for key in orphan_keys(fact)]
+    if key_counts is None:
+        key_counts = count_broken_keys(star, keys).collect()
+    broken_columns = {(row.table_name, row.column_name) for row in key_counts if row.unknown_keys}
+    keys = [key for key in keys if (key.table, key.column) in broken_columns]
+    listings = (
+        keep_orphans(star[key.table], star, key)
+        .selectExpr(f"'{key.table}' AS table_name", *ROW_IDS[key.table], *FINDING)
+        .withColumn("note", F.lit(ORPHAN_NOTE.format(key.column, key.parent)))
+        for key in keys
+    )
+    star.warehouse.save("orphan_report", union_all([literal_table(star.spark, [], ORPHAN_REPORT_SCHEMA), *listings]))
+    for table in {key.table for key in keys}:
+        _purge(star, STAR_TABLES[table])
+    return bool(keys)
 
 
 def orphan_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the fact rows whose product or customer is missing, had the facts been loaded unchecked.
 
-    Each key is checked once, in the extract it comes from, rather than in every fact that repeats it.
+    Each key is checked once, in the extract it comes from. Only the few broken lines and headers go on to
+    the joins that make facts of them, and only they are rid of copies.
     """
     star = Star(spark, source_dir, settings)
+    sources, calendar = star.sources, star.calendar
     product, customer = orphan_keys(FACT_SALES)
-    keys_in = {"sale_details": [product], "sale_headers": [customer], "stock_readings": [product]}
-    extracts = {table: flag_broken_keys(star.sources[table], star, keys) for table, keys in keys_in.items()}
-    extracts["shipment_orders"] = star.sources["shipment_orders"]
-    return orphans(spark, unchecked_facts(extracts, star.calendar))
+    lines, headers = sources.raw("sale_details"), star.headers()
+    broken_lines, broken_headers = keep_orphans(lines, star, product), keep_orphans(headers, star, customer)
+    sold = union_all([broken_lines.join(headers, "sale_id"), lines.join(broken_headers, "sale_id")])
+    shipped = sold.join(shipped_orders(sources, calendar).select("sale_id", "shipment_order_id"), "sale_id", "left")
+    in_fact = {FACT_SALES.name: calendar.covers("sold_at"), FACT_SHIPMENTS.name: F.isnotnull("shipment_order_id")}
+    facts = F.explode(F.array(*(F.when(condition, table) for table, condition in in_fact.items())))
+    of_sales = shipped.withColumn("table_name", facts).where("table_name IS NOT NULL").selectExpr(
+        "table_name",
+        "sale_line_id AS source_id",
+        f"if(table_name = '{FACT_SHIPMENTS.name}', shipment_order_id, NULL) AS shipment_order_id",
+        *FINDING,
+    )
+    readings = keep_orphans(dated_readings(sources.raw("stock_readings"), calendar), star, product)
+    of_stock = readings.selectExpr(f"'{FACT_INVENTORY.name}' AS table_name", *ROW_IDS[FACT_INVENTORY.name], *FINDING)
+    return union_all([of_sales, of_stock]).distinct()
 
 
 def purge_orphans(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Delete the rows with a missing product or customer from the unchecked facts, and list what remains.
+    """Delete the rows with a missing product or customer from the star's stored facts and the unchecked ones.
 
-    A null key removes nothing. Unchecked facts that aren't stored yet are loaded first.
+    A null key removes nothing. The unchecked facts are what a load without member checks gives; they are
+    loaded first if need be, and what remains of them is returned.
     """
     star = Star(spark, source_dir, settings)
+    if _loaded(star, FACTS):
+        remove_orphans(star)
     facts = unchecked_facts(star.sources, star.calendar)
 
     def purge(table: str, spec: TableSpec) -> DataFrame:
@@ -225,5 +241,9 @@ def quarantine_sale_lines(spark: SparkSession, source_dir: str, settings: Settin
     return rejected.select("sale_line_id", "sale_id", "product_id", "reasons")
 
 
+def _loaded(star: Star, specs: Iterable[TableSpec]) -> list[TableSpec]:
+    return [spec for spec in specs if star.warehouse.is_loaded(spec.name)]
+
+
 def _purge(star: Star, fact: TableSpec) -> int:
     return star.warehouse.delete(fact, partial(flag_orphans, parents=star, keys=orphan_keys(fact)))

@@ -77,7 +77,8 @@ def retry_late_products(spark: SparkSession, source_dir: str, settings: Settings
             load_known(flag_known(warehouse.read(WAITING_LINES), "known"))
             warehouse.delete(WAITING_LINES, flag_known)
 
-        new = extract_by_arrival(sources, "sale_details", replace(run, cutoff=None))
+        seeing_all = replace(run, at=settings.run_times[-1], cutoff=None)
+        new = extract_by_arrival(sources, "sale_details", seeing_all, star.control)
         if new.progress:
             with staged(flag_known(new.rows, "known")) as lines:
                 load_known(lines)
@@ -98,8 +99,9 @@ def backfill_late_sales(spark: SparkSession, source_dir: str, settings: Settings
     star = Star(spark, source_dir, settings).pinned()
 
     def load(run: Run) -> Mark:
-        new = extract_by_arrival(star.sources, "sale_details", run)
-        facts = conform(star.sales_facts(new.rows).withColumn("sale_date", F.to_date("sold_at")), SALES_BY_DAY, run.at)
+        new = extract_by_arrival(star.sources, "sale_details", run, star.control)
+        sales = star.sales_facts(new.rows, new.sale_range)
+        facts = conform(sales.withColumn("sale_date", F.to_date("sold_at")), SALES_BY_DAY, run.at)
         star.warehouse.merge(SALES_BY_DAY, facts, partial(apply_increment, key="sale_line_id"))
         return run.done(stored_by(star, SALES_BY_DAY, run, new.id_range), **new.progress)
 
@@ -121,8 +123,8 @@ def maintain_sales_summary(spark: SparkSession, source_dir: str, settings: Setti
     star = Star(spark, source_dir, settings)
 
     def load(run: Run) -> Mark:
-        new = extract_by_arrival(star.sources, "sale_details", run)
-        batch = star.sales_facts(new.rows).groupBy(*SALES_SUMMARY.key).agg(*sales_totals())
+        new = extract_by_arrival(star.sources, "sale_details", run, star.control)
+        batch = star.sales_facts(new.rows, new.sale_range).groupBy(*SALES_SUMMARY.key).agg(*sales_totals())
         star.warehouse.merge(SALES_SUMMARY, batch, partial(accumulate, keys=SALES_SUMMARY.key, batch_no=run.number))
         merged = star.warehouse.read(SALES_SUMMARY).where(F.col("last_batch") == run.number)
         counts = merged.selectExpr("count_if(earlier.line_count IS NULL)", "count(earlier.line_count)").first()

@@ -25,7 +25,7 @@ from starwright.model.schema import (
     STAR_TABLES,
 )
 from starwright.model.specs import TableSpec
-from starwright.operators.frames import conform, count_rows, literal_table, stack_tables
+from starwright.operators.frames import count_rows, literal_table, stack_tables
 from starwright.plans.star import Star
 from starwright.session import in_parallel
 from starwright.settings import DEFAULTS, Settings
@@ -109,7 +109,7 @@ def load_dim_product(spark: SparkSession, source_dir: str, settings: Settings =
 
 def load_dim_customer(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the customer dimension alone, and return it with all its attributes."""
-    return Star(spark, source_dir, settings).load(DIM_CUSTOMER)
+    return Star(spark, source_dir, settings).load(DIM_CUSTOMER).drop("is_inferred", "completed_at")
 
 
 def load_dim_supplier(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -165,9 +165,7 @@ def write_clustered_sales(spark: SparkSession, source_dir: str, settings: Settin
     per month and product.
     """
     star = Star(spark, source_dir, settings)
-    facts = conform(star.plan(FACT_SALES), FACT_SALES, settings.as_of)
-    star.sources.verify()
-    stored = star.warehouse.write_clustered(FACT_SALES, facts)
+    stored = star.store(FACT_SALES, star.plan(FACT_SALES), clustered=True)
     return stored.groupBy("month_start", "product_id").agg(
         row_count("line_count"),
         money_sum("total").alias("revenue"),

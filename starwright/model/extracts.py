@@ -1,4 +1,4 @@
-"""The twelve extracts of the order database that feed the warehouse."""
+"""The twelve extracts of the order database that feed the warehouse, and four tables of later exports."""
 
 from starwright.model.specs import BIGINT, INT, MONEY, TEXT, TIME, Field, TableSpec
 
@@ -177,3 +177,26 @@ EXTRACTS = {
         SHIPMENT_DETAILS,
     )
 }
+
+
+def _snapshots(entity: str, extract: TableSpec) -> TableSpec:
+    return TableSpec(
+        f"{entity}_snapshots",
+        f"Later full exports of the {extract.name}. A member that has left is just absent from one.",
+        (Field("snapshot_row_id", BIGINT), Field("snapshot_at", TIME), *extract.fields),
+        key=("snapshot_row_id",),
+    )
+
+
+SNAPSHOTS = {
+    spec.name: spec
+    for spec in (
+        _snapshots("customer", CUSTOMERS),
+        _snapshots("supplier", SUPPLIERS),
+        _snapshots("employee", EMPLOYEES),
+        _snapshots("carrier", CARRIERS),
+    )
+}
+
+# Everything that a source folder can hold. Only the jobs that use the snapshots need them.
+SOURCE_TABLES = EXTRACTS | SNAPSHOTS

@@ -1,11 +1,11 @@
 """The star schema: eight dimensions and three facts."""
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from starwright.model.rules import COUNTRY
 from starwright.model.specs import BIGINT, BOOLEAN, DATE, INT, LOAD_TIME, MONEY, MONEY_SUM, TEXT, TIME, Field, TableSpec
 
-# Folders of a table that is changed in place by key. Each folder is written by as many tasks as it needs.
+# Folders of a table that is changed in place by key, unless the settings choose another number.
 BUCKETS = 8
 
 CREATED_AT = Field("created_at", TIME, "When the member was first loaded", required=True, default=LOAD_TIME)
@@ -39,6 +39,15 @@ def accumulated(totals: tuple[Field, ...]) -> tuple[Field, ...]:
     )
 
 
+def raw(column: str) -> str:
+    """The column that keeps a value as the source gave it, in the rows where cleansing changed it."""
+    return f"raw_{column}"
+
+
+def _raw_values(**types: DataType) -> list[Field]:
+    return [Field(raw(name), kind, f"The source's {name}, if cleansing changed it") for name, kind in types.items()]
+
+
 def _identity(entity: str) -> tuple[Field, ...]:
     return (
         Field(f"{entity}_id", BIGINT, f"Id of the {entity} in the order database", required=True),
@@ -76,6 +85,7 @@ DIM_PRODUCT = TableSpec(
         Field("category", TEXT, "Category", required=True, max_length=100),
         Field("price", MONEY, "Current list price", required=True),
         *AUDIT,
+        *_raw_values(category=TEXT, price=MONEY),
     ),
     key=("product_id",),
     buckets=BUCKETS,
@@ -93,6 +103,9 @@ DIM_CUSTOMER = TableSpec(
         POSTAL_CODE,
         Field("country", TEXT, "Country", max_length=100, default=COUNTRY),
         *AUDIT,
+        Field("is_inferred", BOOLEAN, "Whether the member began as a placeholder for a sale", default=False),
+        Field("completed_at", TIME, "When a placeholder got its account's values"),
+        *_raw_values(email=TEXT, phone=TEXT, city=TEXT),
     ),
     key=("customer_id",),
     buckets=BUCKETS,
@@ -191,6 +204,7 @@ FACT_INVENTORY = TableSpec(
         Field("quantity", INT, "Units on hand", required=True),
         LOADED_AT,
         Field("updated_at", TIME, "Time of the reading, for ordering within a day"),
+        *_raw_values(quantity=INT),
         MONTH_START,
     ),
     key=("inventory_id",),
@@ -221,6 +235,7 @@ FACT_SHIPMENTS = TableSpec(
         Field("actual_hours", INT, "Whole hours from shipping to delivery"),
         Field("cost", MONEY, "Cost of the whole shipment on this route"),
         LOADED_AT,
+        *_raw_values(estimated_hours=INT, actual_hours=INT),
         MONTH_START,
     ),
     key=("shipment_order_id", "sale_line_id", "shipment_detail_id", "route_id", "origin_id", "destination_id"),
@@ -229,6 +244,13 @@ FACT_SHIPMENTS = TableSpec(
     cluster_by=("status_id", "product_id", "customer_id"),
 )
 
+CUSTOMER_MERGES = TableSpec(
+    "customer_merges",
+    "The accounts that were merged into another since the customers' last full load.",
+    (*DIM_CUSTOMER.pick("customer_id"), Field("survivor_id", BIGINT, "The account that took it over", required=True)),
+    key=("customer_id",),
+)
+
 DIMENSIONS = (
     DIM_DATE,
     DIM_PRODUCT,

@@ -19,6 +19,9 @@ from starwright.operators.ordered import following, preceding, running_sum, with
 NEW = "NUEVO"
 CHANGED = "ACTUALIZADO"
 
+# How a stored table can depart from the expected rows.
+MISSING, SURPLUS, DIFFERENT = "missing", "surplus", "different"
+
 
 def detect_changes(
     snapshot: DataFrame,
@@ -49,6 +52,15 @@ def detect_changes(
     )
 
 
+def differences(expected: DataFrame, stored: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """Each key with an ``issue``, and its whole ``expected`` and ``stored`` rows. Null equals only null."""
+    expected = expected.select(*key, F.struct("*").alias("expected"))
+    stored = stored.select(*key, F.struct("*").alias("stored"))
+    differs = any_of(F.expr(f"expected.{column} IS DISTINCT FROM stored.{column}") for column in compared)
+    issue = F.when(F.isnull("stored"), MISSING).when(F.isnull("expected"), SURPLUS).when(differs, DIFFERENT)
+    return expected.join(stored, list(key), "full").withColumn("issue", issue).where("issue IS NOT NULL")
+
+
 def apply_increment(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Upsert: the batch's rows in place of the stored rows with their keys."""
     return stored.join(batch.select(key), key, "left_anti").unionByName(batch.select(*stored.columns))

@@ -20,3 +20,9 @@ def deduplicate(rows: DataFrame, value: Column, id_column: str, size_column: str
     """Of the rows that share a value, the one with the lowest id, with the size of its group."""
     grouped = rows.withColumn("_value", value).withColumn("_alone", F.when(F.isnull("_value"), F.col(id_column)))
     return first_per_key(grouped, ["_value", "_alone"], [id_column], row_count(size_column)).drop("_value", "_alone")
+
+
+def move_to_survivors(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+    """Replace the ids in ``column`` that ``merges`` lists as (merged id, surviving id)."""
+    moved = rows.join(merges.toDF(column, "_survivor"), column, "left")
+    return moved.withColumn(column, F.coalesce("_survivor", column)).select(*rows.columns)

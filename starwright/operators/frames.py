@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwright.functions.dates import local_time
-from starwright.model.specs import LOAD_TIME, TableSpec
+from starwright.model.specs import LOAD_TIME, Field, TableSpec
 
 
 class Tables(Protocol):
@@ -49,6 +49,11 @@ def count_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
     return counts.select(F.lit(list(frames))[F.col("id")].alias("table_name"), F.expr("count - 1 AS row_count"))
 
 
+def default_of(field: Field, load_time: datetime) -> Column:
+    """The value that a column takes when a load leaves it out."""
+    return local_time(load_time) if field.default == LOAD_TIME else F.lit(field.default)
+
+
 def conform(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
     """Give rows the declared columns, order and types of a table.
 
@@ -56,15 +61,11 @@ def conform(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
     its type fails the job, whether or not the session is in ANSI mode.
     """
     given = set(rows.columns)
-    defaults = {
-        field.name: local_time(load_time) if field.default == LOAD_TIME else F.lit(field.default)
-        for field in spec.fields
-        if field.name not in given
-    }
+    defaults = {field.name: default_of(field, load_time) for field in spec.fields if field.name not in given}
     return rows.withColumns(defaults).to(spec.schema)
 
 
-def preview_table(rows: DataFrame, order_by: Sequence[str] = (), size: int = 3) -> DataFrame:
-    """A few rows as JSON, in column ``sample``. An order makes them repeatable, at the price of a full scan."""
-    first = (rows.orderBy(*order_by) if order_by else rows).limit(size)
+def preview_table(rows: DataFrame, order_by: Sequence[str], size: int = 3) -> DataFrame:
+    """The first few rows as JSON, in column ``sample``."""
+    first = rows.orderBy(*order_by).limit(size)
     return first.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("sample"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.grouping import first_per_key
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import materialize, passes
 from starwright.workers import supply_executors
 
 HOPS_PER_PASS = 6
 
+# A task collapses this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (a, b) with a ``component`` shared by all it can reach.
@@ -25,21 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     expectation whatever its shape, so even a long chain takes a logarithmic number of passes.
     """
     supply_executors(edges.sparkSession)
-    edges = materialize(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     levels = []
-    while not levels or not edges.isEmpty():
-        # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
-        neighbours = edges.union(edges.select("b", "a")).hint("rebalance", "a")
-        proposed = neighbours.mapInPandas(_local_leaders(seed=len(levels)), "node bigint, component bigint")
-        leaders = materialize(proposed.groupBy("node").agg(F.min("component").alias("component")))
-        levels.append(leaders)
-        edges = materialize(
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where("leader_a != leader_b")
-            .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-            .distinct()
-        )
+    with passes() as store:
+        edges = store(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+        while not levels or not edges.isEmpty():
+            # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
+            neighbours = edges.union(edges.select("b", "a")).hint("rebalance", "a")
+            proposed = neighbours.mapInPandas(_local_leaders(seed=len(levels)), "node bigint, component bigint")
+            leaders = materialize(proposed.groupBy("node").agg(F.min("component").alias("component")))
+            levels.append(leaders)
+            edges = store(
+                edges.join(leaders.toDF("a", "leader_a"), "a")
+                .join(leaders.toDF("b", "leader_b"), "b")
+                .where("leader_a != leader_b")
+                .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
+                .distinct()
+            )
 
     labels = levels.pop()
     for leaders in reversed(levels):
@@ -61,15 +65,18 @@ def merge_leaders(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
 def _local_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that finds the leader of each node ``a`` among the edges of its own partition."""
 
-    def find_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
+    def collapse(ends: np.ndarray) -> pd.DataFrame:
         places, nodes = pd.factorize(ends.ravel())
         by_priority = np.argsort(pd.util.hash_array(nodes + seed))
         nodes, (a, b) = nodes[by_priority], np.argsort(by_priority)[places].reshape(-1, 2).T
 
         leader = merge_leaders(np.arange(len(nodes)), a, b)
         own = np.unique(a)
-        yield pd.DataFrame({"node": nodes[own], "component": nodes[leader[own]]})
+        return pd.DataFrame({"node": nodes[own], "component": nodes[leader[own]]})
+
+    def find_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while portion := [batch.to_numpy() for batch in islice(batches, BATCHES_AT_ONCE)]:
+            yield collapse(np.concatenate(portion))
 
     return find_leaders
 
@@ -86,13 +93,14 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     steps = materialize(first_per_key(moves.union(stays), ["node", "target"], ["step_cost"]))
 
     best = starts.distinct().selectExpr("start", "start AS node", "0L AS cost", "0 AS hops")
-    for hops_allowed in count(HOPS_PER_PASS, HOPS_PER_PASS):
-        for _ in range(HOPS_PER_PASS):
-            reached = best.join(steps, "node").selectExpr(
-                "start", "target AS node", "cost + step_cost AS cost", "hops + step_hops AS hops"
-            )
-            best = first_per_key(reached, ["start", "node"], ["cost", "hops"])
-        best = materialize(best)
-        # If no best path needed the last hop, further hops can't improve any.
-        if best.where(F.col("hops") == hops_allowed).isEmpty():
-            return best
+    with passes() as store:
+        for hops_allowed in count(HOPS_PER_PASS, HOPS_PER_PASS):
+            for _ in range(HOPS_PER_PASS):
+                reached = best.join(steps, "node").selectExpr(
+                    "start", "target AS node", "cost + step_cost AS cost", "hops + step_hops AS hops"
+                )
+                best = first_per_key(reached, ["start", "node"], ["cost", "hops"])
+            best = store(best)
+            # If no best path needed the last hop, further hops can't improve any.
+            if best.where(F.col("hops") == hops_allowed).isEmpty():
+                return materialize(best)

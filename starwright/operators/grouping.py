@@ -39,7 +39,7 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], ho
 def _pick(
     aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], extras: Sequence[Column]
 ) -> DataFrame:
-    # One aggregate per column, rather than one over a struct, keeps numeric tables in a hash aggregation.
+    # With one aggregate per column, numeric rows in the order of one column stay in a hash aggregation.
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     picks = [F.expr(f"{aggregate}(`{column}`, {rank}) AS `{column}`") for column in rows.columns if column not in keys]
     return rows.groupBy(*keys).agg(*picks, *extras)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import any_of, present
+from starwright.functions.columns import any_of
 from starwright.model.specs import ForeignKey
 from starwright.operators.frames import Tables, union_all
 
@@ -23,6 +23,14 @@ def keep_known_members(rows: DataFrame, parents: Tables, keys: Sequence[ForeignK
     return rows
 
 
+def keep_orphans(rows: DataFrame, parents: Tables, key: ForeignKey) -> DataFrame:
+    """The rows whose key names a missing parent, with its ``column_name``, ``key_value`` and ``parent_table``."""
+    orphans = rows.where(F.isnotnull(key.column)).join(_parent_keys(parents, key), key.column, "left_anti")
+    return orphans.selectExpr(
+        "*", f"'{key.column}' AS column_name", f"{key.column} AS key_value", f"'{key.parent}' AS parent_table"
+    )
+
+
 def broken(key: ForeignKey) -> str:
     """The name of the column that ``flag_broken_keys`` adds for a key."""
     return f"_broken_{key.column}"
@@ -43,23 +51,6 @@ def flag_orphans(rows: DataFrame, name: str, parents: Tables, keys: Sequence[For
     return flag_broken_keys(rows, parents, keys).withColumn(name, any_of(map(F.col, flags))).drop(*flags)
 
 
-def list_orphans(flagged: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
-    """Each flagged row once per broken key, with that key's ``column_name``, ``key_value`` and ``parent_table``."""
-    findings = (
-        F.when(
-            F.col(broken(key)),
-            F.struct(
-                F.lit(key.column).alias("column_name"),
-                F.col(key.column).alias("key_value"),
-                F.lit(key.parent).alias("parent_table"),
-            ),
-        )
-        for key in keys
-    )
-    flags = [broken(key) for key in keys]
-    return flagged.where(any_of(map(F.col, flags))).select("*", F.inline(present(findings))).drop(*flags)
-
-
 def count_broken_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """Per key, its table's ``row_count`` and how many rows have ``null_keys`` and ``unknown_keys``.
 

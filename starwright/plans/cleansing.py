@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwright.functions.text import normalize_email, normalize_phone, standard_category, standard_city
 from starwright.model import rules
-from starwright.model.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_SHIPMENTS
+from starwright.model.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_SHIPMENTS, raw
 from starwright.model.specs import TableSpec
 from starwright.operators.repairs import apply_repairs
 
@@ -43,8 +44,18 @@ CLEANSING = {
 
 
 def cleansed(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """The rows of any star table after its cleansing, if it has one."""
+    """The rows of any star table after its cleansing, if it has one. Changed values move to the ``raw`` columns."""
     if spec not in CLEANSING:
         return rows
-    _, clean = CLEANSING[spec]
-    return clean(rows)
+    columns, clean = CLEANSING[spec]
+    kept = {raw(column): column for column in columns}
+    rows = clean(uncleansed(spec, rows).withColumns({before: F.col(column) for before, column in kept.items()}))
+    return rows.withColumns({was: F.expr(f"if({was} <=> {column}, NULL, {was})") for was, column in kept.items()})
+
+
+def uncleansed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The rows of any star table with the values that the sources gave, and without the ``raw`` columns."""
+    columns = CLEANSING[spec][0] if spec in CLEANSING else ()
+    if not columns or raw(columns[0]) not in rows.columns:
+        return rows
+    return rows.withColumns({column: F.coalesce(raw(column), column) for column in columns}).drop(*map(raw, columns))

@@ -73,6 +73,21 @@ def dim_location(shipment_details: DataFrame, routes: DataFrame) -> DataFrame:
     return number_locations(add_missing_members(addresses, route_locations(routes), ["city_key"]))
 
 
+def locations_per_city(locations: DataFrame) -> DataFrame:
+    """Each city of the location dimension with its number of ``places``, and the sum of their ids."""
+    cities = locations.groupBy(text_key("city").alias("city_key"))
+    return cities.agg(F.count("*").alias("places"), F.sum("location_id").alias("place_ids"))
+
+
+def places_per_city(shipment_details: DataFrame, routes: DataFrame) -> DataFrame:
+    """What ``locations_per_city`` would count, without numbering any location."""
+    addresses = shipment_details.selectExpr("city", "postal_code", "true AS addressed")
+    ends = routes.selectExpr("explode(array(origin, destination))", "NULL", "false")
+    places = with_location_key(addresses.union(ends).where("city IS NOT NULL")).select(*LOCATION_KEY, "addressed")
+    cities = places.distinct().groupBy("city_key")
+    return cities.agg(F.expr("greatest(count_if(addressed), 1) AS places"), F.expr("bigint(NULL) AS place_ids"))
+
+
 def route_locations(routes: DataFrame) -> DataFrame:
     """Each city at an end of a route once, spelt as an origin if it is one. None has a postal code."""
     ends = routes.selectExpr("stack(2, 2, origin, 3, destination) AS (batch_no, city)", "string(NULL) AS postal_code")

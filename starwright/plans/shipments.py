@@ -37,27 +37,64 @@ ORDER_COLUMNS = (
     "cost",
 )
 
+# What all the fact rows of one order and route have in common.
+ROUTE_COLUMNS = (
+    *(column for column in ORDER_COLUMNS if column not in ("shipment_detail_id", "origin_id", "destination_id")),
+    "ship_method",
+)
+
 
 def fact_shipments(orders: DataFrame, sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
-    """The fact rows of some ``shipped_orders``, already grouped by month as the table stores them."""
+    """The fact rows of some ``shipped_orders``."""
     locations = _locations(dimensions)
     parcel_lines = (
         _loadable(orders, sources, calendar, dimensions)
         .join(_parcels(sources), "shipment_order_id")
         .join(_lines(sources, dimensions), "sale_id")
-        .hint("rebalance", *FACT_SHIPMENTS.partition_by)
     )
-    return (
-        estimate_delivery(parcel_lines.join(route_origins(sources), "carrier_id"), calendar)
-        .join(locations.toDF("origin_key", "origin_id"), "origin_key")
-        .join(locations.toDF("destination_key", "destination_id"), "destination_key")
+    departures = route_origins(sources).join(locations.toDF("origin_key", "origin_id"), "origin_key")
+    routed = estimate_delivery(parcel_lines.join(departures, "carrier_id"), calendar)
+    return routed.join(locations.toDF("destination_key", "destination_id"), "destination_key")
+
+
+def count_fact_rows(
+    orders: DataFrame, sources: Tables, calendar: Calendar, dimensions: Tables, cities: DataFrame
+) -> DataFrame:
+    """The ``ROUTE_COLUMNS`` of some ``shipped_orders``, with the ``fact_rows`` that each order has on each route.
+
+    The rows are counted, never produced. ``destination_ids`` is the sum of that column over them.
+    """
+    baskets = _lines(sources, dimensions).groupBy("sale_id").agg(row_count("lines"))
+    parcels = (
+        join_back(_parcels(sources), cities.withColumnRenamed("city_key", "destination_key"), "destination_key")
+        .groupBy("shipment_order_id")
+        .agg(F.sum("places").alias("places"), F.sum("place_ids").alias("place_ids"))
+    )
+    routes = route_origins(sources).join(cities.selectExpr("city_key AS origin_key", "places AS origins"), "origin_key")
+    orders = join_back(_loadable(orders, sources, calendar, dimensions), baskets, "sale_id")
+    return estimate_delivery(orders.join(parcels, "shipment_order_id").join(routes, "carrier_id"), calendar).selectExpr(
+        *ROUTE_COLUMNS, "lines * origins * places AS fact_rows", "lines * origins * place_ids AS destination_ids"
     )
 
 
+def outdated_orders(fact: DataFrame, counted: DataFrame) -> DataFrame:
+    """The orders whose rows in an uncleansed shipment fact aren't those that ``count_fact_rows`` has counted.
+
+    This shows a late order, line, address or member, a new place in a city and a changed status alike, none
+    of which the sources date.
+    """
+    stored = fact.selectExpr(*ROUTE_COLUMNS, "-1L AS fact_rows", "-destination_id AS destination_ids")
+    unbalanced = F.expr("sum(fact_rows) != 0 OR sum(destination_ids) != 0 AS unbalanced")
+    balances = counted.unionByName(stored).groupBy(*ROUTE_COLUMNS).agg(unbalanced)
+    return balances.where("unbalanced").select("shipment_order_id").distinct()
+
+
 def collapse_shipments(fact: DataFrame) -> DataFrame:
     """One row per order of a shipment fact: its lowest address, route and locations, and its ``fact_rows``."""
     lowest = ["shipment_detail_id", "route_id", "origin_id", "destination_id"]
-    return first_per_key(fact.select(*ORDER_COLUMNS), ["shipment_order_id"], lowest, row_count("fact_rows"))
+    # Picking by several columns takes a sort, so a hash aggregate counts the sale lines away first.
+    parcels = fact.groupBy(*ORDER_COLUMNS).agg(row_count("lines"))
+    return first_per_key(parcels, ["shipment_order_id"], lowest, F.sum("lines").alias("fact_rows")).drop("lines")
 
 
 def order_shipments(sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:

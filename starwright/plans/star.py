@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import replace
+from datetime import datetime
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,23 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import Calendar
 from starwright.functions.measures import sales_totals
-from starwright.model.schema import DIM_DATE, DIMENSIONS, FACT_SALES, FACT_SHIPMENTS, FACTS, MAIN_SOURCES, STAR_TABLES
+from starwright.model.schema import (
+    CUSTOMER_MERGES,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIMENSIONS,
+    FACT_SALES,
+    FACT_SHIPMENTS,
+    FACTS,
+    MAIN_SOURCES,
+    STAR_TABLES,
+)
 from starwright.model.specs import TableSpec
+from starwright.operators.duplicates import move_to_survivors
 from starwright.operators.frames import conform
 from starwright.plans import dimensions, facts, shipments
-from starwright.plans.cleansing import cleansed
+from starwright.plans.cleansing import clean_durations, cleansed, uncleansed
 from starwright.session import in_parallel, tune
 from starwright.settings import DEFAULTS, Settings
 from starwright.sources.control import LoadControl
@@ -25,35 +38,51 @@ from starwright.sources.warehouse import Warehouse
 
 
 class Star:
-    """``star["fact_sales"]`` is the stored table if the warehouse has it, else its plan over the sources.
+    """``star["fact_sales"]`` is the stored table if the warehouse has loaded it, else its plan over the sources.
 
-    So the same report runs on a built warehouse or straight on the extracts, and a fact load resolves
+    Either way it shows the values that the sources gave, or cleansed ones if the settings ask for those. So
+    a report gives the same answer on a built warehouse as straight on the extracts, and a fact load resolves
     its keys against stored dimensions wherever they exist.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        settings: Settings = DEFAULTS,
+        received_before: datetime | None = None,
+    ) -> None:
         self.spark = tune(spark)
         self.settings = replace(settings, warehouse_dir=settings.warehouse_dir or scratch_folder(spark))
-        self.sources = Sources(spark, source_dir, settings.source_format)
-        self.warehouse = Warehouse(spark, self.settings.warehouse_dir)
+        # No rows are stored, and so no mark or checkpoint moves, until the extracts read have been verified.
+        self.warehouse = Warehouse(spark, self.settings.warehouse_dir, settings.buckets, lambda: self.sources.verify())
+        self.sources = Sources(spark, source_dir, settings.source_format, received_before, self.warehouse.notes)
         self.control = LoadControl(self.warehouse)
 
     def __getitem__(self, table: str) -> DataFrame:
+        return (cleansed if self.settings.cleansed else uncleansed)(STAR_TABLES[table], self.stored(table))
+
+    def stored(self, table: str) -> DataFrame:
+        """A table's rows exactly as the warehouse holds them; if it has none, its plan."""
         spec = STAR_TABLES[table]
-        return self.warehouse.read(spec) if self.warehouse.has(table) else self.plan(spec)
+        return self.warehouse.read(spec) if self.warehouse.is_loaded(table) else self.plan(spec)
+
+    def like_stored(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Rows that are to join a stored table: cleansed if that table is."""
+        return cleansed(spec, rows) if self.warehouse.state(spec.name).cleansed else rows
 
     @cached_property
     def calendar(self) -> Calendar:
         """The stored calendar, which the stored date keys refer to; without one, that of the as-of time."""
-        if self.warehouse.has(DIM_DATE.name):
+        if self.warehouse.is_loaded(DIM_DATE.name):
             first_day, last_day = self.warehouse.read(DIM_DATE).agg(F.min("date"), F.max("date")).first()
             if first_day:
                 return Calendar(first_day, last_day)
         return Calendar.around(self.settings.as_of)
 
-    def reopened(self) -> Star:
-        """The same sources and warehouse, with their files listed anew."""
-        return Star(self.spark, self.sources.folder, self.settings)
+    def reopened(self, **settings: object) -> Star:
+        """The same sources and warehouse, with their files listed anew and any ``settings`` changed."""
+        return Star(self.spark, self.sources.folder, replace(self.settings, **settings), self.sources.received_before)
 
     def plan(self, spec: TableSpec) -> DataFrame:
         """A table's rows as the sources give them: uncleansed, and without defaults or audit columns."""
@@ -66,57 +95,91 @@ class Star:
             case "dim_location":
                 return dimensions.dim_location(sources["shipment_details"], sources["routes"])
             case "fact_sales":
-                return self.sales_facts(sources["sale_details"])
+                return facts.fact_sales(sources["sale_details"], self.headers(), self.calendar, self)
             case "fact_inventory":
                 return facts.fact_inventory(sources["stock_readings"], self.calendar, self)
             case "fact_shipments":
-                orders = shipments.shipped_orders(sources, self.calendar)
-                return shipments.fact_shipments(orders, sources, self.calendar, self)
+                return self.shipment_facts(shipments.shipped_orders(sources, self.calendar))
             case table:
                 return dimensions.entity_dimension(sources[MAIN_SOURCES[table]], table.removeprefix("dim_"))
 
-    def sales_facts(self, lines: DataFrame, *attributes: DataFrame) -> DataFrame:
-        """The sales facts that a batch of distinct sale lines gives. For ``attributes``, see ``sales_with``."""
-        return facts.fact_sales(lines, self.sources["sale_headers"], self.calendar, self, attributes)
+    def headers(self, sale_range: Column | None = None) -> DataFrame:
+        """The sale headers, or those in a range, as facts take them: merged customers give way to their survivors."""
+        headers = self.sources["sale_headers"] if sale_range is None else self.sources.where("sale_headers", sale_range)
+        if self.warehouse.state(DIM_CUSTOMER.name).merged:
+            return move_to_survivors(headers, self.warehouse.read(CUSTOMER_MERGES), "customer_id")
+        return headers
+
+    def sales_facts(self, lines: DataFrame, sale_range: Column | None, *attributes: DataFrame) -> DataFrame:
+        """The sales facts that a batch of distinct sale lines gives. For ``attributes``, see ``sales_with``.
+
+        Only the headers in the batch's ``sale_range`` are read, and only its own have their members checked.
+        """
+        headers = self.headers(sale_range).join(lines.select("sale_id"), "sale_id", "left_semi")
+        return facts.fact_sales(lines, headers, self.calendar, self, attributes)
+
+    def missing_facts(self, spec: TableSpec) -> DataFrame:
+        """The sales or inventory facts that a full load would give and the stored table lacks, however late.
+
+        Only ids are read of the stored facts, and only the source rows that they lack are joined further.
+        """
+        table, key = MAIN_SOURCES[spec.name], list(spec.key)
+        rows = self.sources.raw(table).join(self.warehouse.read(spec), key, "left_anti").dropDuplicates(key)
+        return self.sales_facts(rows, None) if spec is FACT_SALES else facts.fact_inventory(rows, self.calendar, self)
 
     def sales_with(self, *attributes: DataFrame) -> DataFrame:
         """The sales fact joined to frames that each have a row per member of a dimension, its key first."""
-        if not self.warehouse.has(FACT_SALES.name):
-            return self.sales_facts(self.sources["sale_details"], *attributes)
+        if not self.warehouse.is_loaded(FACT_SALES.name):
+            return facts.fact_sales(self.sources["sale_details"], self.headers(), self.calendar, self, attributes)
         return reduce(lambda sales, frame: sales.join(frame, frame.columns[0]), attributes, self[FACT_SALES.name])
 
     def product_sales(self, *periods: Column) -> DataFrame:
         """``line_count``, ``units`` and ``revenue`` per product and any ``periods``."""
-        if self.warehouse.has(FACT_SALES.name):
+        if self.warehouse.is_loaded(FACT_SALES.name):
             return self[FACT_SALES.name].groupBy("product_id", *periods).agg(*sales_totals())
-        lines, headers = self.sources["sale_details"], self.sources["sale_headers"]
-        return facts.product_sales(lines, headers, self.calendar, self, periods)
+        return facts.product_sales(self.sources["sale_details"], self.headers(), self.calendar, self, periods)
 
     def superset(self, table: str) -> DataFrame:
         """Rows that include a table's and take no join to read: the stored table, or else its raw extract."""
-        return self[table] if self.warehouse.has(table) else self.sources.raw(MAIN_SOURCES[table])
+        return self[table] if self.warehouse.is_loaded(table) else self.sources.raw(MAIN_SOURCES[table])
+
+    def shipment_sources(self) -> dict[str, DataFrame]:
+        """The extracts that the shipment fact is made of."""
+        tables = ("shipment_orders", "shipment_details", "sale_details", "routes")
+        return {"sale_headers": self.headers(), **{table: self.sources[table] for table in tables}}
+
+    def shipment_facts(self, orders: DataFrame) -> DataFrame:
+        """The fact rows that some shipped orders have by the sources."""
+        return shipments.fact_shipments(orders, self.shipment_sources(), self.calendar, self)
+
+    def shipment_counts(self, orders: DataFrame) -> DataFrame:
+        """How many ``shipment_facts`` some shipped orders have on each route, without producing them."""
+        sources = self.shipment_sources()
+        if self.warehouse.is_loaded(DIM_LOCATION.name):
+            cities = dimensions.locations_per_city(self[DIM_LOCATION.name])
+        else:
+            cities = dimensions.places_per_city(sources["shipment_details"], sources["routes"])
+        return shipments.count_fact_rows(orders, sources, self.calendar, self, cities)
 
     def shipments_by_order(self) -> DataFrame:
         """The shipment fact at one row per order, with the number of ``fact_rows`` that each stands for."""
-        if self.warehouse.has(FACT_SHIPMENTS.name):
-            return shipments.collapse_shipments(self.warehouse.read(FACT_SHIPMENTS))
-        return shipments.order_shipments(self.sources, self.calendar, self)
+        if self.warehouse.is_loaded(FACT_SHIPMENTS.name):
+            return shipments.collapse_shipments(self[FACT_SHIPMENTS.name])
+        orders = shipments.order_shipments(self.shipment_sources(), self.calendar, self)
+        return clean_durations(orders) if self.settings.cleansed else orders
 
-    def store(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        """Make ``rows``, stamped with the as-of time, a table's whole content, and read it back.
-
-        The extracts read are verified first, so that a malformed one can't replace good data.
-        """
-        self.sources.verify()
-        return self.warehouse.replace(spec, conform(rows, spec, self.settings.as_of), arranged)
+    def store(self, spec: TableSpec, rows: DataFrame, cleanse: bool = False, clustered: bool = False) -> DataFrame:
+        """Make ``rows``, stamped with the as-of time, a table's whole content, and read it back."""
+        as_of = self.settings.as_of
+        rows = conform(cleansed(spec, rows) if cleanse else rows, spec, as_of)
+        return self.warehouse.replace(spec, rows, clustered, cleanse, as_of)
 
     def load(self, spec: TableSpec, cleanse: bool = False) -> DataFrame:
-        """Store a table from the sources, in place of what it held, and read it back."""
-        rows = cleansed(spec, self.plan(spec)) if cleanse else self.plan(spec)
-        stored = self.store(spec, rows, arranged=spec is FACT_SHIPMENTS)
+        """Store a table from the sources, in place of what it held, and read back the values they gave."""
+        stored = self.store(spec, self.plan(spec), cleanse)
         if spec is DIM_DATE:
             self.calendar = Calendar.around(self.settings.as_of)
-        return stored
+        return uncleansed(spec, stored)
 
     def load_all(self, specs: Iterable[TableSpec], cleanse: bool = False) -> None:
         """Load the dimensions among ``specs`` side by side, then the facts."""
@@ -126,7 +189,7 @@ class Star:
 
     def load_missing(self, specs: Iterable[TableSpec], cleanse: bool = False) -> None:
         """Load those of ``specs`` that aren't stored, for jobs that work on stored tables."""
-        self.load_all([spec for spec in specs if not self.warehouse.has(spec.name)], cleanse)
+        self.load_all([spec for spec in specs if not self.warehouse.is_loaded(spec.name)], cleanse)
 
     def pinned(self) -> Star:
         """This star with its calendar stored, so that the date keys of separate runs mean the same days."""
@@ -139,6 +202,6 @@ class Star:
         return self
 
     def register_views(self) -> None:
-        """Make every star table a temporary view under its name, for ``spark.sql``."""
+        """Make every star table a temporary view under its name, for ``spark.sql``, with its values as stored."""
         for table, spec in STAR_TABLES.items():
-            conform(self[table], spec, self.settings.as_of).createOrReplaceTempView(table)
+            conform(self.stored(table), spec, self.settings.as_of).createOrReplaceTempView(table)

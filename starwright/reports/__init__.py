@@ -18,6 +18,7 @@ from starwright.reports.products import (
 )
 from starwright.reports.sales import (
     category_growth,
+    customer_postal_rollup,
     employee_ranking,
     sales_by_weekday,
     sales_cube,
@@ -29,6 +30,7 @@ from starwright.reports.shipping import (
     carrier_scorecard,
     fastest_parcel_routes,
     lane_costs,
+    sale_fulfillment,
     shipment_status_overview,
     shipments_by_order,
     shipments_by_status,
@@ -43,6 +45,7 @@ __all__ = [
     "carrier_scorecard",
     "category_growth",
     "customer_cohorts",
+    "customer_postal_rollup",
     "customer_rfm_scores",
     "employee_ranking",
     "fastest_parcel_routes",
@@ -50,6 +53,7 @@ __all__ = [
     "lane_costs",
     "month_end_stock",
     "product_abc_classes",
+    "sale_fulfillment",
     "sales_at_list_price",
     "sales_by_weekday",
     "sales_cube",

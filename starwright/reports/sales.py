@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import quarter_start
 from starwright.functions.measures import money_sum, or_zero, row_count, sales_totals
 from starwright.functions.text import assign_region, standard_category, standard_city, text_key
+from starwright.model.schema import DIM_CUSTOMER
+from starwright.operators.frames import conform
 from starwright.plans.dimensions import category_keys
 from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
@@ -61,6 +63,27 @@ def sales_geography_rollup(spark: SparkSession, source_dir: str, settings: Setti
     return totals.select("grain", "region", "city_key", "buyers", "line_count", "revenue")
 
 
+def customer_postal_rollup(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the customers, the buyers among them and their sales by country, cleansed city and postal code."""
+    star = Star(spark, source_dir, settings)
+    levels = {
+        "country": F.col("country"),
+        "city_key": text_key(standard_city("city")),
+        "postal_key": text_key("postal_code"),
+    }
+    homes = conform(star["dim_customer"], DIM_CUSTOMER, settings.as_of).withColumns(levels)
+    bought = star["fact_sales"].groupBy("customer_id").agg(*sales_totals())
+    totals = homes.join(bought, "customer_id", "left").rollup(*levels).agg(
+        _grain("country", "city", "postal_code"),
+        row_count("customer_count"),
+        F.count("line_count").alias("buyers"),
+        or_zero(F.sum("line_count")).alias("line_count"),
+        money_sum("revenue").alias("revenue"),
+    )
+    # The country is the top of this hierarchy, so the grand total has no grain.
+    return totals.select("grain", *levels, "customer_count", "buyers", "line_count", "revenue").dropna(subset="grain")
+
+
 def sales_cube(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the sales by every combination of year, cleansed category and the seller's job title.
 
@@ -136,4 +159,4 @@ def _sums(*counts: str) -> list[Column]:
 
 def _grain(*levels: str) -> Column:
     """Name a rollup row's level, given the levels from coarsest to finest."""
-    return F.lit(list(reversed(levels)))[F.bit_count(F.grouping_id())].alias("grain")
+    return F.get(F.lit(list(reversed(levels))), F.bit_count(F.grouping_id())).alias("grain")

@@ -18,6 +18,10 @@ class Settings:
         as_of: Time of a full load. It stamps the rows and places the calendar.
         run_times: Times of the incremental runs, ascending. Each run but the last is being caught up
             and sees only what had arrived before its time; the last sees everything.
+        cleansed: Whether reports show cleansed values throughout. By default they show the values as the
+            sources gave them, except where a report says otherwise, however the warehouse stores them.
+        buckets: Folders of a new table that is changed by key, such as a dimension. An update rewrites the
+            folders it touches, so choose many more than a batch has keys. A table keeps its first choice.
         source_format: Format of the extracts: parquet, orc, json, csv, or table for a catalog's tables.
         max_files_per_batch: Most files that a stream takes into one micro-batch.
         trigger_interval: Keeps a stream running and polling at this interval, such as "5 minutes".
@@ -27,6 +31,8 @@ class Settings:
     warehouse_dir: str | None = None
     as_of: datetime = datetime(2025, 1, 1)
     run_times: tuple[datetime, ...] = (datetime(2025, 1, 1), datetime(2025, 4, 1), datetime(2025, 7, 1))
+    cleansed: bool = False
+    buckets: int | None = None
     source_format: str = "parquet"
     max_files_per_batch: int | None = None
     trigger_interval: str | None = None
@@ -34,6 +40,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not self.run_times or list(self.run_times) != sorted(set(self.run_times)):
             raise ValueError("run_times must hold at least one time, in ascending order without repeats")
+        if self.buckets is not None and self.buckets < 1:
+            raise ValueError("a table needs at least one bucket")
         if any(moment.tzinfo for moment in (self.as_of, *self.run_times)):
             raise ValueError("times are local, like those of the sources, and take no time zone")
 

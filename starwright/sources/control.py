@@ -30,10 +30,22 @@ LOAD_CONTROL = TableSpec(
         Field("last_received_at", TIME, "Latest extract seen, for tables loaded by arrival"),
         Field("rows_inserted", BIGINT, "Rows that the run added", default=0),
         Field("rows_updated", BIGINT, "Rows that the run changed", default=0),
+        Field("load_no", INT, "The table's full load that the run continued from", default=0),
     ),
     key=("table_name", "run_no"),
 )
 
+NOTED_ROWS = TableSpec(
+    "noted_rows",
+    "Source rows that a run must be able to recognize again, which its mark alone wouldn't let it.",
+    (
+        *LOAD_CONTROL.pick("table_name", "load_no", "run_no"),
+        Field("reason", TEXT, "Why the run noted the row", required=True),
+        Field("row_id", BIGINT, "Id of the row in its extract", required=True),
+    ),
+    key=("table_name", "load_no", "run_no", "reason", "row_id"),
+)
+
 # The tables that get a control row with a full load.
 CONTROLLED_TABLES = ("dim_product", "dim_customer", "fact_sales", "fact_inventory", "fact_shipments")
 
@@ -49,6 +61,7 @@ class Mark:
     last_received_at: datetime | None = None
     rows_inserted: int = 0
     rows_updated: int = 0
+    load_no: int = 0
 
 
 @dataclass(frozen=True)
@@ -80,20 +93,31 @@ class LoadControl:
         self._writing = Lock()
 
     def log(self, table: str) -> DataFrame:
-        return self._warehouse.read(LOAD_CONTROL).where(F.col("table_name") == table)
+        """A table's runs since its last full load."""
+        since_load = F.coalesce("load_no", F.lit(0)) == self._warehouse.state(table).load_no
+        return self._warehouse.read(LOAD_CONTROL).where((F.col("table_name") == table) & since_load)
 
     def current(self) -> DataFrame:
         """Every table's mark."""
         return last_per_key(self._warehouse.read(LOAD_CONTROL), ["table_name"], ["run_no"])
 
     def mark(self, table: str) -> Mark:
-        latest = self.log(table).orderBy(F.desc("run_no")).first()
-        return Mark(**latest.asDict()) if latest else Mark(table)
+        """Where a table's next run starts. A full load replaced what earlier runs stored, so it voids their marks."""
+        state = self._warehouse.state(table)
+        runs = self._warehouse.read(LOAD_CONTROL).where(F.col("table_name") == table)
+        latest = runs.fillna(0, "load_no").orderBy(F.desc("run_no")).first()
+        if latest is None:
+            return Mark(table, load_no=state.load_no)
+        if latest.load_no == state.load_no:
+            return Mark(**latest.asDict())
+        loaded_at = state.loaded_at and datetime.fromisoformat(state.loaded_at)
+        return Mark(table, latest.run_no, loaded_at, load_no=state.load_no)
 
     def initialize(self, tables: Iterable[str], loaded_at: datetime) -> None:
         """Note a full load for those of ``tables`` that have no control row yet."""
         known = {row.table_name for row in self.current().collect()}
-        self._record([Mark(table, last_load_at=loaded_at) for table in tables if table not in known])
+        states = {table: self._warehouse.state(table) for table in tables if table not in known}
+        self._record([Mark(table, last_load_at=loaded_at, load_no=state.load_no) for table, state in states.items()])
 
     def catch_up(self, table: str, run_times: Sequence[datetime], load: Callable[[Run], Mark]) -> None:
         """Call ``load`` for each run later than the table's mark. The last run sees everything.
@@ -109,7 +133,26 @@ class LoadControl:
     def run_cycle(self, loads: Mapping[str, Callable[[Run], Mark]], at: datetime) -> DataFrame:
         """Make one run of several tables side by side. Returns every table's mark and counters afterwards."""
         in_parallel(self._warehouse.spark, [partial(self.catch_up, table, [at], load) for table, load in loads.items()])
-        return self.current().drop("run_no", "last_received_at")
+        return self.current().drop("run_no", "last_received_at", "load_no")
+
+    def run_anyway(self, table: str, at: datetime, load: Callable[[Run], Mark]) -> None:
+        """Make one run even if another job has marked the table up to its time. The mark never moves back."""
+        mark = self.mark(table)
+        reached = load(Run(mark, at))
+        if mark.last_load_at is None or at > mark.last_load_at:
+            self._record([reached])
+
+    def note_rows(self, run: Run, reason: str, ids: DataFrame) -> None:
+        """Remember distinct source ids for a run. Noting them again changes nothing."""
+        labels = (run.mark.table_name, run.mark.load_no, run.number, reason)
+        rows = ids.select(*map(F.lit, labels), "*").toDF(*NOTED_ROWS.columns)
+        with self._writing:
+            self._warehouse.append_new(NOTED_ROWS, rows, F.col("run_no") == run.number)
+
+    def noted_rows(self, run: Run, reason: str) -> DataFrame:
+        """The ``row_id`` and ``run_no`` of what the runs of a run's table have noted since its last full load."""
+        own = (F.col("table_name") == run.mark.table_name) & (F.col("load_no") == run.mark.load_no)
+        return self._warehouse.read(NOTED_ROWS).where(own & (F.col("reason") == reason)).select("row_id", "run_no")
 
     def _record(self, marks: Sequence[Mark]) -> None:
         if marks:

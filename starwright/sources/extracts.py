@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import closing
+from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.model.extracts import EXTRACTS
+from starwright.functions.dates import local_time
+from starwright.model.extracts import SOURCE_TABLES
 from starwright.session import in_parallel
+from starwright.sources.folders import resolve
+from starwright.sources.notes import Notes
 
 # Reader options per format. A CSV header must match the declared columns, and null is written \N so that it
 # differs from empty text.
@@ -29,6 +37,10 @@ FORMAT_OPTIONS = {
 }
 TYPED_FORMATS = ("parquet", "orc", "table")
 
+VERIFIED_FILES = "verified-files"
+# A file can become visible well after the time it is stamped with, so the last hour's are verified again.
+CLOCK_SLACK_SECONDS = 3600
+
 
 class SchemaMismatch(ValueError):
     """An extract lacks a declared column or stores it with another type."""
@@ -40,16 +52,28 @@ class Sources:
     With the format ``table``, the folder is instead a namespace in one of Spark's catalogs, such as a
     metastore database or a JDBC catalog over the order database itself.
 
-    A table's files are listed once, so every use of it within a job sees the same rows.
+    A table's files are listed once, so every use of it within a job sees the same rows. With
+    ``received_before``, rows that arrived later don't exist yet. ``notes`` remember which files are verified.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        received_before: datetime | None = None,
+        notes: Notes | None = None,
+    ) -> None:
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"unknown source format {file_format!r}; use {', '.join(FORMAT_OPTIONS)}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._format = file_format
         self._options = FORMAT_OPTIONS[file_format]
+        self.received_before = received_before
+        self.streamed: set[str] = set()
+        self._notes = notes
+        self._verifying = Lock()
         self._opened: dict[str, DataFrame] = {}
         self._verified: set[str] = set()
 
@@ -61,14 +85,24 @@ class Sources:
         return without_copies(table, self.raw(table).where(condition))
 
     def raw(self, table: str) -> DataFrame:
-        """The rows as they arrived, resent copies included."""
+        """The rows as they arrived, resent copies included. A table that lacks a declared column is refused."""
+        spec = SOURCE_TABLES[table]
         if table not in self._opened:
-            self._opened.setdefault(table, self._open(table, EXTRACTS[table].schema))
+            if self._format != "parquet":
+                _refuse(self._mismatches(table))
+            rows = self._open(table, spec.schema)
+            if self._format == "parquet":
+                _refuse(problem for file in rows.inputFiles()[:1] for problem in self._inspect(table, file)[0])
+            self._opened.setdefault(table, rows)
+        if self.received_before and "received_at" in spec.columns:
+            return self._opened[table].where(F.col("received_at") < local_time(self.received_before))
         return self._opened[table]
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, resent copies included."""
-        schema, reader = EXTRACTS[table].schema, self.spark.readStream.options(**self._options)
+        self.verify([table])
+        self.streamed.add(table)
+        schema, reader = SOURCE_TABLES[table].schema, self.spark.readStream.options(**self._options)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         if self._format == "table":
@@ -77,23 +111,54 @@ class Sources:
         return reader.load(f"{self.folder}/{{{table}.{self._format}}}", self._format, schema)
 
     def verify(self, tables: Iterable[str] | None = None) -> None:
-        """Raise ``SchemaMismatch`` unless the tables, by default all read so far, have the declared columns.
+        """Raise ``SchemaMismatch`` unless each file of the tables, by default all read so far, is as declared.
 
-        Spark would read a missing column as nulls, and a load would then drop every row without a word.
+        Spark would read a missing column as nulls, and a load would then drop those rows without a word.
         """
-        pending = sorted(set(self._opened if tables is None else tables) - self._verified)
-        found = in_parallel(self.spark, [partial(self._mismatches, table) for table in pending])
-        if any(found):
-            raise SchemaMismatch("; ".join(problem for problems in found for problem in problems))
-        self._verified.update(pending)
-
-    def _mismatches(self, table: str) -> list[str]:
+        with self._verifying:
+            pending = sorted(set(self._opened.copy() if tables is None else tables) - self._verified)
+            if not pending:
+                return
+            verified_until = self._notes.read(VERIFIED_FILES) if self._notes else {}
+            found = in_parallel(self.spark, [partial(self._verify_files, table, verified_until) for table in pending])
+            _refuse(problem for problems in found for problem in problems)
+            self._verified.update(pending)
+            if self._notes:
+                self._notes.write(VERIFIED_FILES, verified_until)
+
+    def _verify_files(self, table: str, verified_until: dict[str, int]) -> list[str]:
+        """The mismatches in a table's files since the time that it is verified until, which is moved on."""
+        if (problems := self._mismatches(table)) or self._format not in ("parquet", "orc"):
+            return problems
+        location, rows = self._location(table), self.raw(table)
+        if location in verified_until:
+            since = datetime.fromtimestamp(max(verified_until[location] - CLOCK_SLACK_SECONDS, 0), UTC)
+            rows = self._open(table, rows.schema, modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+        inspected = in_parallel(self.spark, [partial(self._inspect, table, file) for file in rows.inputFiles()])
+        if inspected:
+            verified_until[location] = max(modified for _, modified in inspected)
+        return [problem for problems, _ in inspected for problem in problems]
+
+    def _inspect(self, table: str, uri: str) -> tuple[list[str], int]:
+        """One file's mismatches, and the second it was written. A sound Parquet file takes no Spark job."""
+        file = unquote(uri)
+        file_system, path = resolve(self.spark, file)
+        status = file_system.getFileStatus(path)
+        complete = False
+        if self._format == "parquet":
+            parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop")
+            source = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
+            with closing(parquet.ParquetFileReader.open(source)) as reader:
+                complete = all(map(reader.getFileMetaData().getSchema().containsField, SOURCE_TABLES[table].columns))
+        return [] if complete else self._mismatches(table, file), status.getModificationTime() // 1000
+
+    def _mismatches(self, table: str, file: str | None = None) -> list[str]:
         if self._format == "json":
             # JSON has no header, and leaving a field out is how it says null. Bad values fail the read.
             return []
-        stored = dict(self._open(table).dtypes)
+        stored = dict(self._open(table, file=file).dtypes)
         problems = []
-        for field in EXTRACTS[table].fields:
+        for field in SOURCE_TABLES[table].fields:
             declared = field.type.simpleString()
             if field.name not in stored:
                 problems.append(f"{table}.{field.name} is missing")
@@ -101,15 +166,23 @@ class Sources:
                 problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
         return problems
 
-    def _open(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The table with the given schema, or else with the one it is stored with."""
+    def _location(self, table: str) -> str:
+        return f"{self.folder}/{table}.{self._format}"
+
+    def _open(self, table: str, schema: StructType | None = None, file: str | None = None, **options: str) -> DataFrame:
+        """The table, or one ``file`` of it, with the given schema or else with the one it is stored with."""
         if self._format != "table":
-            return self.spark.read.load(f"{self.folder}/{table}.{self._format}", self._format, schema, **self._options)
+            return self.spark.read.load(file or self._location(table), self._format, schema, **self._options, **options)
         rows = self.spark.table(f"{self.folder}.{table}")
         return rows.select(*schema.names).to(schema) if schema else rows
 
 
 def without_copies(table: str, rows: DataFrame) -> DataFrame:
     """Each row of an extract once. Copies share their key, so unused columns are still never read."""
-    spec = EXTRACTS[table]
+    spec = SOURCE_TABLES[table]
     return rows.dropDuplicates(list(spec.key)) if spec.has_copies else rows
+
+
+def _refuse(problems: Iterable[str]) -> None:
+    if message := "; ".join(dict.fromkeys(problems)):
+        raise SchemaMismatch(message)

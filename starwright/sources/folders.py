@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +18,22 @@ def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (name for name in names if not name.startswith(("_", ".")))
 
 
+def read_file(spark: SparkSession, location: str) -> bytes | None:
+    """The content of a small file; None if it is missing."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make ``content`` that of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(content)
+
+
 def make_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``. It is removed when the Spark application ends."""
     folder = f"{parent.rstrip('/')}/starwright-{uuid4().hex}"
@@ -41,5 +57,5 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def resolve(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _round_trip(rows, folder)
 
 
+@contextmanager
+def passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``materialize`` for a loop: storing a pass removes the one before it, and the block's end removes the last."""
+    with ExitStack() as held:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return held.enter_context(staged(rows))
+
+        yield store
+
+
 def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
     rows.write.parquet(path)

@@ -1,14 +1,18 @@
 """Stored tables: plain Parquet folders under one root, written with Spark's own save modes.
 
-Parquet can't be changed in place, so ``merge``, ``update`` and ``delete`` rewrite the partitions they
-touch with a dynamic partition overwrite. Spark stages that output and swaps it in once every task has
+Parquet can't be changed in place, so ``replace``, ``merge``, ``update`` and ``delete`` rewrite the partitions
+they touch with a dynamic partition overwrite. Spark stages that output and swaps it in once every task has
 succeeded, so a lost executor or a failed job leaves the table as it was. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime
+from functools import partial
 from secrets import randbelow
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,9 @@ from pyspark.sql.types import StructField, StructType
 
 from starwright.model.specs import INT, TableSpec
 from starwright.operators.frames import literal_table
+from starwright.session import in_parallel
 from starwright.sources.folders import visible_entries
+from starwright.sources.notes import Notes
 from starwright.sources.scratch import staged
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -29,12 +35,45 @@ BUCKET = "bucket"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Warehouse:
-    """The tables under ``root``, one folder each."""
+@dataclass(frozen=True)
+class TableState:
+    """What later jobs must know of a stored table.
+
+    Attributes:
+        loaded: False while the table has only been created. One loaded from an empty source is loaded.
+        cleansed: Whether its values are cleansed, so that rows which join it must be too.
+        merged: Whether its duplicate members have been merged since its last full load.
+        load_no: The number of full loads it has had. Marks left before the latest one don't apply.
+        loaded_at: The as-of time of that load.
+        buckets: The number of its folders, if that isn't the declared one.
+    """
+
+    loaded: bool = True
+    cleansed: bool = False
+    merged: bool = False
+    load_no: int = 0
+    loaded_at: str | None = None
+    buckets: int | None = None
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+
+class Warehouse:
+    """The tables under ``root``, one folder each.
+
+    ``buckets`` replaces the declared number in new tables that have several. ``before_write`` is called
+    before rows go into a declared table, and can refuse them by raising.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int | None = None,
+        before_write: Callable[[], None] = lambda: None,
+    ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.notes = Notes(spark, f"{self.root}/_notes")
+        self._buckets, self._before_write = buckets, before_write
 
     def path(self, table: str) -> str:
         if not table.isidentifier():
@@ -44,6 +83,18 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return any(visible_entries(self.spark, self.path(table)))
 
+    def is_loaded(self, table: str) -> bool:
+        """Whether the table's rows stand for its sources, which those of a table that was only created don't."""
+        return self.has(table) and self.state(table).loaded
+
+    def state(self, table: str) -> TableState:
+        return TableState(**self.notes.read(table))
+
+    def set_state(self, table: str, **changes: object) -> None:
+        before = asdict(self.state(table))
+        if before | changes != before:
+            self.notes.write(table, before | changes)
+
     def table_names(self) -> list[str]:
         names = visible_entries(self.spark, self.root)
         return sorted(name for name in names if name.isidentifier() and self.has(name))
@@ -78,29 +129,51 @@ class Warehouse:
         """Create the table empty, unless it exists. Returns whether it was created."""
         if self.has(spec.name):
             return False
-        self._write_empty(spec, [None] * len(_partition_columns(spec)))
+        self.set_state(spec.name, loaded=False)
+        self._write_empty(spec, self._folder(spec))
         return True
 
-    def replace(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> DataFrame:
-        """Make ``rows``, which must not read the table, its whole content; read it back.
-
-        ``arranged`` says that the rows of a partition already lie together and need no shuffle.
+    def replace(
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        clustered: bool = False,
+        cleansed: bool = False,
+        as_of: datetime | None = None,
+    ) -> DataFrame:
+        """A full load: make ``rows`` the table's whole content, and read it back.
+
+        If computing the rows fails, the table stays as it was. ``clustered`` lays them out as ``cluster`` does.
         """
-        self._write(spec, rows, "overwrite", arranged, partitionOverwriteMode="static")
-        self.create(spec)
+        rows = _clustered(spec, rows) if clustered else rows
+        if not self.is_loaded(spec.name):
+            self._write(spec, rows, "overwrite", clustered, partitionOverwriteMode="static")
+        elif _partition_columns(spec):
+            before = set(self._scan(spec).inputFiles())
+            self._swap_in(spec, rows, clustered)
+            stale = {unquote(file).rpartition("/")[0] for file in before.intersection(self._scan(spec).inputFiles())}
+            in_parallel(self.spark, [partial(self._write_empty, spec, folder) for folder in stale])
+        else:
+            # Spark can swap only partitions; it would empty this table before it began on the rows.
+            with staged(rows.to(spec.schema)) as finished:
+                self._write(spec, finished, "overwrite", clustered)
+        if not self.has(spec.name):
+            self._write_empty(spec, self._folder(spec))
+        load = {"load_no": self.state(spec.name).load_no + 1, "loaded_at": as_of and as_of.isoformat()}
+        self.set_state(spec.name, cleansed=cleansed, merged=False, **load)
         return self.read(spec)
 
-    def write_clustered(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Like ``replace``, with each partition in ``cluster_by`` order across and within its files.
+    def cluster(self, spec: TableSpec) -> None:
+        """Put each partition in ``cluster_by`` order, across and within its files. This also merges small files.
 
         A lookup on those columns then skips nearly every file by its statistics, as it would use an index.
         """
-        return self.replace(spec, _clustered(spec, rows), arranged=True)
-
-    def cluster(self, spec: TableSpec) -> None:
-        """Give a stored table the layout of ``write_clustered``. This also merges its small files."""
         self._swap_in(spec, _clustered(spec, self.read(spec)), arranged=True)
 
+    def compact(self, spec: TableSpec, reduce: Transform) -> None:
+        """Rewrite a table with ``reduce``, which must keep a row of every value of the first key column."""
+        self._swap_in(spec, reduce(self.read(spec)), arranged=False)
+
     def append(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> None:
         # With an attempt id of its own, the commit can't pick up task output left by an interrupted append.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + randbelow(2**31 - 1))}
@@ -114,7 +187,7 @@ class Warehouse:
         """
         if among is None and self.has(spec.name):
             with staged(batch) as batch:
-                return self.append_new(spec, batch, _among(spec, _partitions_of(spec, batch)))
+                return self.append_new(spec, batch, _among(spec, self._partitions_of(spec, batch)))
 
         among = F.lit(True) if among is None else among
         stored = self._scan(spec).where(among).select(*spec.key)
@@ -123,24 +196,25 @@ class Warehouse:
 
     def merge(self, spec: TableSpec, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` falls in with ``combine(their rows, batch)``."""
-        if not self.has(spec.name):
+        if not self.is_loaded(spec.name):
             self.append(spec, combine(self.read(spec), batch))
             return
         with staged(batch) as batch:
-            if touched := _partitions_of(spec, batch):
+            if touched := self._partitions_of(spec, batch):
                 self._swap_in(spec, combine(self._read_partitions(spec, touched), batch), arranged=False)
 
-    def update(self, spec: TableSpec, columns: Sequence[str], change: Transform) -> dict[str, int]:
+    def update(self, spec: TableSpec, columns: Sequence[str], change: Transform, joins: bool = False) -> dict[str, int]:
         """Apply a row-by-row ``change`` to ``columns``. Returns how many values changed in each.
 
         Only those columns are read to find the changes, and only partitions that have any are rewritten.
+        Say if the change ``joins``, because that scatters the rows of a partition.
         """
         compared = change(self._scan(spec).withColumn("_before", F.struct(*columns)))
         differs = {column: F.expr(f"{column} IS DISTINCT FROM _before.{column}") for column in columns}
         counts = _count_per_partition(spec, compared, **differs)
         touched = [partition for partition in counts if any(partition[column] for column in columns)]
         if touched:
-            self._swap_in(spec, change(self._read_partitions(spec, touched)), arranged=True)
+            self._swap_in(spec, change(self._read_partitions(spec, touched)), arranged=not joins)
         return {column: sum(partition[column] for partition in counts) for column in columns}
 
     def delete(self, spec: TableSpec, flag: Callable[[DataFrame, str], DataFrame]) -> int:
@@ -153,9 +227,13 @@ class Warehouse:
             self._swap_in(spec, remaining, arranged=False)
         for partition in counts:
             if not partition.staying:
-                self._write_empty(spec, [partition[column] for column in _partition_columns(spec)])
+                self._write_empty(spec, self._folder(spec, partition))
         return sum(partition.going for partition in counts)
 
+    def delete_keys(self, spec: TableSpec, keys: DataFrame) -> int:
+        """Delete the rows that match one of some distinct ``keys`` in all its columns. Returns their number."""
+        return self.delete(spec, lambda rows, name: rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left"))
+
     def _scan(self, spec: TableSpec) -> DataFrame:
         """The stored rows with their partition columns."""
         schema = StructType([*spec.schema, StructField(BUCKET, INT)]) if spec.buckets else spec.schema
@@ -170,19 +248,36 @@ class Warehouse:
         self._write(spec, rows, "overwrite", arranged, partitionOverwriteMode="dynamic")
 
     def _write(self, spec: TableSpec, rows: DataFrame, mode: str, arranged: bool, **options: str) -> None:
+        self._before_write()
         partition_columns = _partition_columns(spec)
-        rows = _with_bucket(spec, rows.to(spec.schema))
+        if self._buckets and spec.buckets > 1 and not self.is_loaded(spec.name):
+            self.set_state(spec.name, buckets=self._buckets)
+        rows = self._with_bucket(spec, rows.to(spec.schema))
         if partition_columns and not arranged:
             # Rebalancing joins small partitions and splits large ones: few files, and no task gets a whole month.
             rows = rows.hint("rebalance", *partition_columns)
         rows.write.options(**options).parquet(self.path(spec.name), mode, partition_columns)
+        self.set_state(spec.name, loaded=True)
 
-    def _write_empty(self, spec: TableSpec, partition: Sequence[object]) -> None:
+    def _write_empty(self, spec: TableSpec, folder: str) -> None:
         """Leave one partition with a file that has the declared schema and no rows."""
-        columns = _partition_columns(spec)
-        folders = [f"{c}={NULL_PARTITION if value is None else value}" for c, value in zip(columns, partition)]
-        no_rows = literal_table(self.spark, [], spec.schema).drop(*spec.partition_by)
-        no_rows.write.parquet("/".join([self.path(spec.name), *folders]), "overwrite")
+        literal_table(self.spark, [], spec.schema).drop(*spec.partition_by).write.parquet(folder, "overwrite")
+
+    def _folder(self, spec: TableSpec, partition: Row | None = None) -> str:
+        """The folder of a partition; without one, that of nulls."""
+        values = {column: partition and partition[column] for column in _partition_columns(spec)}
+        folders = (f"{column}={NULL_PARTITION if value is None else value}" for column, value in values.items())
+        return "/".join([self.path(spec.name), *folders])
+
+    def _partitions_of(self, spec: TableSpec, rows: DataFrame) -> list[Row]:
+        """One row per folder: at most the days of the calendar or the number of buckets."""
+        return self._with_bucket(spec, rows).select(*_required_partition_columns(spec)).distinct().collect()
+
+    def _with_bucket(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        if not spec.buckets:
+            return rows
+        buckets = self.state(spec.name).buckets or spec.buckets
+        return rows.withColumn(BUCKET, F.expr(f"int(pmod(xxhash64({spec.key[0]}), {buckets}))"))
 
 
 def _partition_columns(spec: TableSpec) -> list[str]:
@@ -195,11 +290,6 @@ def _required_partition_columns(spec: TableSpec) -> list[str]:
     return _partition_columns(spec)
 
 
-def _partitions_of(spec: TableSpec, rows: DataFrame) -> list[Row]:
-    """One row per folder: at most the days of the calendar or the number of buckets."""
-    return _with_bucket(spec, rows).select(*_required_partition_columns(spec)).distinct().collect()
-
-
 def _count_per_partition(spec: TableSpec, rows: DataFrame, **conditions: Column) -> list[Row]:
     counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
     return rows.groupBy(*_required_partition_columns(spec)).agg(*counts).collect()
@@ -216,9 +306,3 @@ def _clustered(spec: TableSpec, rows: DataFrame) -> DataFrame:
     order = [*spec.partition_by, *spec.cluster_by]
     # The key ends the ranges' order, so that one hot value can be spread over several files.
     return rows.to(spec.schema).repartitionByRange(*order, *spec.key).sortWithinPartitions(*order)
-
-
-def _with_bucket(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    if not spec.buckets:
-        return rows
-    return rows.withColumn(BUCKET, F.expr(f"int(pmod(xxhash64({spec.key[0]}), {spec.buckets}))"))

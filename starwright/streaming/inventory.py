@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starwright.plans.facts import fact_inventory
 from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
 from starwright.sources.extracts import without_copies
-from starwright.streaming.runner import arriving, run_stream
+from starwright.streaming.runner import arriving, keep_latest, run_stream
 
 DAILY_INVENTORY = TableSpec(
     "daily_inventory",
@@ -30,7 +32,7 @@ DAILY_INVENTORY = TableSpec(
 
 RECENT_READINGS = TableSpec(
     "recent_stock_readings",
-    "The last two readings of each product.",
+    "Recent readings, among them the last two of each product.",
     FACT_INVENTORY.pick("product_id", "inventory_id", "updated_at", "quantity"),
     key=("product_id", "inventory_id"),
     buckets=BUCKETS,
@@ -58,19 +60,16 @@ def stream_current_stock(spark: SparkSession, source_dir: str, settings: Setting
     newest_first = Window.partitionBy("product_id").orderBy(F.desc("updated_at"), F.desc("inventory_id"))
     age = F.row_number().over(newest_first)
 
-    def last_two(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def last_two(readings: DataFrame) -> DataFrame:
         # Spark cuts each task's rows to two per product before this window's shuffle.
-        return stored.unionByName(batch).distinct().withColumn("age", age).where("age <= 2")
-
-    def remember(star: Star, readings: DataFrame, batch_no: int) -> None:
-        star.warehouse.merge(RECENT_READINGS, readings, last_two)
+        return readings.distinct().withColumn("age", age).where("age <= 2")
 
     star = Star(spark, source_dir, settings)
     usable = arriving(star, "stock_readings").select(*RECENT_READINGS.columns).dropna()
-    run_stream(star, RECENT_READINGS.name, usable, remember)
+    run_stream(star, RECENT_READINGS.name, usable, partial(keep_latest, RECENT_READINGS, last_two))
     return (
-        star.warehouse.read(RECENT_READINGS)
-        .withColumns({"age": age, "previous_quantity": F.lead("quantity").over(newest_first)})
+        last_two(star.warehouse.read(RECENT_READINGS))
+        .withColumn("previous_quantity", F.lead("quantity").over(newest_first))
         .where("age = 1")
         .drop("age")
         .withColumn("ran_out", F.expr("(quantity <= 0 AND previous_quantity > 0) IS TRUE"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.model.extracts import PRODUCT_CHANGES, PRODUCTS
@@ -10,27 +12,22 @@ from starwright.plans.cleansing import clean_products
 from starwright.plans.dimensions import latest_products
 from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
-from starwright.streaming.runner import arriving, run_stream
+from starwright.streaming.runner import arriving, keep_latest, run_stream
 
 LIVE_PRODUCTS = PRODUCTS.variant(
     "live_products",
     *PRODUCT_CHANGES.pick("change_id", "changed_at"),
-    description="The cleansed products, each with the change that it reflects, if any.",
+    description="Cleansed states of the products, each with its change, if any. A product's latest counts.",
     buckets=BUCKETS,
 )
 
 
 def stream_dim_product(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a cleansed product dimension current. Rows carry their change's time, so an older one never wins."""
-
-    def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_products(stored.unionByName(batch))
-
-    def upsert(star: Star, changes: DataFrame, batch_no: int) -> None:
-        star.warehouse.merge(LIVE_PRODUCTS, changes, latest)
-
     star = Star(spark, source_dir, settings)
     if not star.warehouse.has(LIVE_PRODUCTS.name):
         star.store(LIVE_PRODUCTS, clean_products(star.sources["products"]))
-    run_stream(star, LIVE_PRODUCTS.name, clean_products(arriving(star, "product_changes").drop("received_at")), upsert)
-    return star.warehouse.read(LIVE_PRODUCTS).select("product_id", "change_id", "product_name", "category", "price")
+    changes = clean_products(arriving(star, "product_changes"))
+    run_stream(star, LIVE_PRODUCTS.name, changes, partial(keep_latest, LIVE_PRODUCTS, latest_products))
+    current = latest_products(star.warehouse.read(LIVE_PRODUCTS))
+    return current.select("product_id", "change_id", "product_name", "category", "price")

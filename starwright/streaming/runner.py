@@ -12,7 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starwright.model.specs import TableSpec
 from starwright.plans.star import Star
+from starwright.sources.warehouse import Transform
+
+BATCHES_PER_COMPACTION = 32
 
 
 def arriving(star: Star, table: str) -> DataFrame:
@@ -20,14 +24,28 @@ def arriving(star: Star, table: str) -> DataFrame:
     return star.sources.stream(table, star.settings.max_files_per_batch)
 
 
+def keep_latest(spec: TableSpec, latest: Transform, star: Star, batch: DataFrame, batch_no: int) -> None:
+    """A sink for a table whose readers apply ``latest`` to it, which picks the rows that count for each key.
+
+    A batch appends only its own latest rows and leaves the stored files alone. Now and then the table is
+    compacted, so that what readers have to pass over stays bounded.
+    """
+    star.warehouse.append(spec, latest(batch))
+    if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+        star.warehouse.compact(spec, latest)
+
+
 def run_stream(star: Star, name: str, stream: DataFrame, sink: Callable[[Star, DataFrame, int], None]) -> None:
     """Give each micro-batch to ``sink(star, batch, batch_no)``, starting after those already loaded.
 
-    The static tables are opened anew for each batch, so a long-running stream sees them grow.
+    The static tables are opened anew for each batch, so a long-running stream sees them grow. A malformed
+    file fails its batch, which stays uncommitted until the file is repaired.
     """
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
-        sink(star.reopened(), batch, batch_no)
+        current = star.reopened()
+        current.sources.verify(star.sources.streamed)
+        sink(current, batch, batch_no)
 
     interval = star.settings.trigger_interval
     query = (

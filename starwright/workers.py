@@ -10,7 +10,7 @@ from weakref import WeakSet
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from starwright.sources.folders import resolve
+from starwright.sources.folders import write_file
 from starwright.sources.scratch import scratch_folder
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -25,9 +25,6 @@ def supply_executors(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     location = f"{scratch_folder(spark)}/{package.name}-tasks.zip"
-    file_system, path = resolve(spark, location)
-    stream = file_system.create(path)
-    stream.write(archive.getvalue())
-    stream.close()
+    write_file(spark, location, archive.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied.add(spark.sparkContext)

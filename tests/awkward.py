@@ -47,7 +47,7 @@ HOURS = [-24, 0, 1, 24, 48, 168, 169, 40000, None]
 
 
 def awkward_extracts(seed=1):
-    """Rows for all twelve extracts, by table name."""
+    """Rows for all extracts and snapshots, by table name."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -85,7 +85,7 @@ def awkward_extracts(seed=1):
         other = product()
         return [other[place] if chance.random() < 0.15 else value for place, value in enumerate(states[key])]
 
-    return {
+    extracts = {
         "products": [(key, *states[key]) for key in products],
         "product_changes": resent(
             [
@@ -130,3 +130,16 @@ def awkward_extracts(seed=1):
         ],
         "shipment_details": [(key, pick([*ids(90), None, 7]), pick(CITIES), pick(POSTAL_CODES)) for key in ids(110)],
     }
+
+    def exports(members):
+        """Exports in which members leave, return, change, are new (id 7) or are listed twice."""
+        listed = [
+            (at, key, *(pick(members)[1:] if chance.random() < 0.3 else values))
+            for at in (datetime(2024, 7, 20), datetime(2025, 4, 1), datetime(2025, 6, 1), datetime(2025, 7, 1))
+            for key, *values in [*members, (7, *pick(members)[1:])]
+            for _ in range(pick([0, 1, 1, 2]))
+        ]
+        return [(row_id, *row) for row_id, row in zip(ids(len(listed)), listed)]
+
+    entities = ("customer", "supplier", "employee", "carrier")
+    return extracts | {f"{entity}_snapshots": exports(extracts[f"{entity}s"]) for entity in entities}

@@ -6,6 +6,7 @@ import pytest
 from starwright import Settings, build_session
 from starwright.sources.warehouse import Warehouse
 from tests.awkward import awkward_extracts
+from tests.shop import SHOP
 from tests.support import session_with, write_extracts
 
 
@@ -41,6 +42,8 @@ def spread_out(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +62,11 @@ def awkward_dir(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_extracts())
 
 
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("shop"), **SHOP)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("empty"))

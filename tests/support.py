@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starwright.model.extracts import EXTRACTS
+from starwright.model.extracts import SOURCE_TABLES
 from starwright.statements import duckdb_sql
 
 
@@ -22,7 +22,7 @@ def session_with(spark, options):
 
 def deliver(folder, table, rows):
     """Add one file with the given rows, as tuples in column order, to an extract."""
-    spec = EXTRACTS[table]
+    spec = SOURCE_TABLES[table]
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(spec.columns, row, strict=True)) for row in rows]
@@ -31,15 +31,15 @@ def deliver(folder, table, rows):
 
 
 def write_extracts(folder, **tables):
-    """Write all twelve extracts; those not given are empty."""
-    for table in EXTRACTS:
+    """Write all extracts and snapshots; those not given are empty."""
+    for table in SOURCE_TABLES:
         deliver(folder, table, tables.get(table, []))
     return str(folder)
 
 
 def open_database(source_dir):
     database = duckdb.connect(config={"threads": 2})
-    for table in EXTRACTS:
+    for table in SOURCE_TABLES:
         path = Path(source_dir) / f"{table}.parquet"
         database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database

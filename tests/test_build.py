@@ -83,11 +83,11 @@ def test_orphans_are_found_reported_and_removed(copy):
     assert set(values_of(run(jobs.check_star_keys, copy), "outcome")) == {"Éxito"}
 
 
-def test_a_cleansing_increment_keeps_a_built_warehouse_clean_and_current(copy, small_dir):
+def test_a_default_increment_keeps_a_built_warehouse_clean_and_current(copy, small_dir):
     star = Star(copy.spark, small_dir, copy.settings)
-    assert not run(jobs.detect_product_changes, star, cleanse=True).isEmpty()
-    run(jobs.run_incremental_load, star, cleanse=True)
-    assert run(jobs.detect_product_changes, star, cleanse=True).isEmpty()
+    assert not run(jobs.detect_product_changes, star).isEmpty()
+    run(jobs.run_incremental_load, star)
+    assert run(jobs.detect_product_changes, star).isEmpty()
     assert set(values_of(run(jobs.cleanse_warehouse, star), "rows_changed")) == {0}
     assert star["fact_sales"].groupBy("sale_line_id").count().where("count > 1").isEmpty()
 
@@ -169,6 +169,7 @@ def test_a_failed_build_is_finished_without_touching_finished_tables(spark, tmp_
     assert second == rows_of(counts)
     complete = data_files(warehouse.root)
     assert finished < complete
+    assert set(warehouse.table_names()) == {*STAR_TABLES, *BESIDE_THE_STAR} and warehouse.state("fact_inventory").cleansed
     assert rows_of(jobs.finish_build(spark, source_dir, settings)) == second
     assert data_files(warehouse.root) == complete
 

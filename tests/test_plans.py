@@ -9,7 +9,8 @@ import pytest
 from starwright import Star, jobs, reports
 from starwright.plans.increments import extract_by_arrival
 from starwright.sources.control import Mark, Run
-from tests.support import deliver, plan_of, session_with, write_extracts
+from tests.shop import SHOP
+from tests.support import data_files, deliver, plan_of, session_with, write_extracts
 
 UNKNOWN_PRODUCT = 2
 
@@ -95,6 +96,33 @@ def test_joining_a_members_attributes_costs_no_further_shuffle(spread_out, small
 
 def test_an_increment_reads_only_the_id_range_of_its_rows(eager_to_split, small_dir):
     run = Run(Mark("fact_sales", last_received_at=datetime(2025, 6, 1)), at=datetime(2025, 7, 1))
-    new = extract_by_arrival(Star(eager_to_split, small_dir).sources, "sale_details", run)
-    (lowest,) = new.rows.selectExpr("min(sale_line_id)").first()
+    star = Star(eager_to_split, small_dir)
+    new = extract_by_arrival(star.sources, "sale_details", run, star.control)
+    lowest, lowest_sale = new.rows.selectExpr("min(sale_line_id)", "min(sale_id)").first()
     assert f"GreaterThanOrEqual(sale_line_id,{lowest})" in scan_of(new.rows, "sale_line_id")
+    facts = star.sales_facts(new.rows, new.sale_range)
+    assert f"GreaterThanOrEqual(sale_id,{lowest_sale})" in scan_of(facts, "sale_id")
+
+
+def test_the_shipment_fact_has_a_file_per_month_however_many_tasks_join_it(spread_out, small_dir, settings, warehouse):
+    jobs.load_fact_shipments(spread_out, small_dir, settings)
+    months = [file.partition("/")[0] for file in data_files(warehouse.path("fact_shipments"))]
+    assert len(months) == len(set(months)) > 12
+
+
+def test_the_parcels_of_a_hot_city_are_split(eager_to_split, tmp_path):
+    orders = [(key, *SHOP["shipment_orders"][0][1:5], key % 40, None) for key in range(4000)]
+    shipping = {
+        "shipment_orders": orders,
+        "shipment_details": [(key, key, "Cali", None) for key in range(4000)],
+        "carriers": [(key, *[None] * 4) for key in range(40)],
+        "routes": [(key, key, "Bodega", "Cali", 24) for key in range(40)],
+    }
+    fact = Star(eager_to_split, write_extracts(tmp_path, **SHOP | shipping))["fact_shipments"]
+    assert len(fact.collect()) == 8000
+    assert "SortMergeJoin(skew=true) [destination_key#" in plan_of(fact)
+
+
+def test_the_status_report_takes_only_delivered_orders_from_the_scan(eager_to_split, small_dir):
+    scans = re.findall(r"FileScan.*shipment_orders.*", plan_of(reports.shipments_by_status(eager_to_split, small_dir)))
+    assert len(scans) == 1 and "IsNotNull(delivered_at)" in scans[0] and "entregado" in scans[0]

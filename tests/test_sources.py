@@ -68,6 +68,15 @@ def test_scratch_tables_go_to_the_shared_folder_and_staged_ones_leave_it(spark,
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set(scratch.SHARED_FOLDER_OPTION, str(tmp_path))
+    with scratch.passes() as store:
+        rows = store(store(store(session.range(3)).where("id > 0")))
+        assert rows.count() == 2 and len(list(tmp_path.iterdir())) == 1
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_one_machine_needs_no_shared_folder(small_dir, tmp_path):
     command = [sys.executable, "-m", "starwright", "load_dim_supplier", "--source", small_dir, "--master", "local[1]"]
     no_site_defaults = {**os.environ, "SPARK_CONF_DIR": str(tmp_path)}

@@ -70,6 +70,16 @@ def test_a_failed_merge_leaves_the_table_as_it_was(warehouse, counts, january_un
     assert_rows(warehouse.read(COUNTS), STORED)
 
 
+@pytest.mark.parametrize("spec", [COUNTS, COUNTS.variant("unpartitioned", partition_by=())], ids=lambda spec: spec.name)
+def test_a_reload_that_fails_while_writing_leaves_the_table_and_a_sound_one_replaces_it(warehouse, counts, spec):
+    warehouse.replace(spec, counts(STORED))
+    failing = warehouse.read(spec).withColumn("n", F.expr("if(id = 3, raise_error('disk full'), 0)"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace(spec, failing)
+    assert_rows(warehouse.read(spec), STORED)
+    assert_rows(warehouse.replace(spec, counts([(5, 50, FEBRUARY)])), [(5, 50, FEBRUARY)])
+
+
 def test_output_left_by_an_interrupted_append_is_never_published(warehouse, counts, january_untouched):
     table = Path(warehouse.path("counts"))
     leftover = table / "_temporary" / "0" / "task_1_0001_m_000000" / f"month={JANUARY}"

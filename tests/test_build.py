@@ -169,7 +169,8 @@ def test_a_failed_build_is_finished_without_touching_finished_tables(spark, tmp_
     assert second == rows_of(counts)
     complete = data_files(warehouse.root)
     assert finished < complete
-    assert set(warehouse.table_names()) == {*STAR_TABLES, *BESIDE_THE_STAR} and warehouse.state("fact_inventory").cleansed
+    assert set(warehouse.table_names()) == {*STAR_TABLES, *BESIDE_THE_STAR}
+    assert warehouse.state("fact_inventory").cleansed
     assert rows_of(jobs.finish_build(spark, source_dir, settings)) == second
     assert data_files(warehouse.root) == complete
 

@@ -154,10 +154,11 @@ def test_an_arrival_time_in_the_future_neither_blocks_later_lines_nor_counts_twi
 
 def test_the_shipment_fact_equals_a_full_load_after_any_late_change(shop, tmp_path):
     delivered, delayed = SHOP["shipment_orders"]
+    addresses = [(1, 1, "Bogotá", "01"), (2, 2, "Bogotá", "01"), (3, 0, "Cali", "02"), (4, 2, "Cali", "03")]
     later = SHOP | {
         "sale_details": [*SHOP["sale_details"], (0, 1, 3, 1, None, MONDAY)],
         "shipment_orders": [delivered, (*delayed[:3], "En tránsito", *delayed[4:]), (0, *delivered[1:])],
-        "shipment_details": [(1, 1, "Bogotá", "01"), (2, 2, "Bogotá", "01"), (3, 0, "Cali", "02"), (4, 2, "Cali", "03")],
+        "shipment_details": addresses,
     }
     source_dir = write_extracts(tmp_path / "later", **later)
     jobs.incremental_fact_shipments(shop.spark, source_dir, replace(shop.settings, run_times=(JULY,)))
@@ -203,7 +204,8 @@ def test_a_replay_still_counts_a_corrected_fact_as_updated(shop, tmp_path, monke
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(streaming.stream_dim_product, "product_changes"), (streaming.stream_current_stock, "stock_readings")]
+    ("job", "table"),
+    [(streaming.stream_dim_product, "product_changes"), (streaming.stream_current_stock, "stock_readings")],
 )
 def test_a_micro_batch_leaves_stored_files_alone_until_a_compaction(spark, tmp_path, settings, monkeypatch, job, table):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)

@@ -135,4 +135,5 @@ def _caught_darts(sets: WeightedSets, horizons: np.ndarray) -> Iterator[tuple[np
             height = row[cell] + (fingerprints >> 32).view(np.int64) * 2.0**-32
             weight = column[cell] + (fingerprints >> 16 & 0xFFFF).view(np.int64) * 2.0**-16
             caught = np.flatnonzero((height < up[member]) & (weight < across[member]))
-            yield owners[members][member[caught]], fingerprints[caught], 2**rank_level - 1 + cell_height * height[caught]
+            ranks = 2**rank_level - 1 + cell_height * height[caught]
+            yield owners[members][member[caught]], fingerprints[caught], ranks

@@ -54,8 +54,8 @@ def embedding_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    columns = named(id_column).cast("bigint").alias("vec_id"), named(vector_column).cast("array<double>").alias("vector")
-    vectors = one_per_id(embeddings.select(*columns), "vec_id", "vector")
+    vector = named(vector_column).cast("array<double>").alias("vector")
+    vectors = one_per_id(embeddings.select(named(id_column).cast("bigint").alias("vec_id"), vector), "vec_id", "vector")
     usable = vectors.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
     with workspace(embeddings.sparkSession) as stage:
@@ -69,12 +69,13 @@ def embedding_duplicates(
         paired = index.withColumn("partner", F.expr("explode(sequence(0, shards - 1))")).withColumns(
             {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
         )
-        schema = "node bigint, links bigint, leader bigint"
-        found = stage(map_groups(paired, ["length", "low", "high"], _link_shards, schema, threshold=threshold, recall=recall))
+        pair, schema = ["length", "low", "high"], "node bigint, links bigint, leader bigint"
+        found = stage(map_groups(paired, pair, _link_shards, schema, threshold=threshold, recall=recall))
 
+        components = connected_components(found.where("node != leader").selectExpr("node AS a", "leader AS b"))
         nodes = (
             distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(connected_components(found.where("node != leader").selectExpr("node AS a", "leader AS b")), "node", "left")
+            .join(components, "node", "left")
             .selectExpr("vector", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, node) AS component")
         )
         linked = stage(usable.join(stage(nodes.where("n_links > 0")), "vector").drop("vector"))
@@ -102,7 +103,8 @@ class _Shard:
             pc.list_slice(neighbours[:size], level * MAX_DEGREE, (level + 1) * MAX_DEGREE).flatten().to_numpy()
             for level, size in enumerate(layer_sizes(len(rows)))
         ]
-        return cls(first, vectors, norms, Graph(vectors / norms[:, None], [own.reshape(-1, MAX_DEGREE) for own in layers]))
+        graph = Graph(vectors / norms[:, None], [layer.reshape(-1, MAX_DEGREE) for layer in layers])
+        return cls(first, vectors, norms, graph)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +190,7 @@ def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, recall: fl
     graph, turned away from themselves as far as the threshold allows.
     """
     random = np.random.default_rng(0)
-    sample, nodes = (random.choice(units, min(AUDIT_PROBES, len(units)), replace=False) for units in (queries, graph.units))
+    sample, nodes = (random.permutation(units)[:AUDIT_PROBES] for units in (queries, graph.units))
     aside = random.standard_normal(nodes.shape)
     aside -= nodes * (aside * nodes).sum(axis=1, keepdims=True)
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _ROUNDING)

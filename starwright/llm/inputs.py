@@ -1,8 +1,9 @@
 """How the operators read their input, so that all of them treat odd rows alike.
 
 An id names a row in every result. A row without an id can't be named and is left out, and rows that share
-an id count once, as the one with the greatest content. A null text is an empty text. Operators work on a
-projection of the columns they are told to use, so no other column can clash with their own.
+an id count once, as the one with the greatest content. A null text is an empty text, and bytes that aren't
+UTF-8 become replacement characters. Operators work on a projection of the columns they are told to use, so
+no other column can clash with their own.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def one_per_id(rows: DataFrame, id_column: str, content_column: str) -> DataFram
 
 
 def text_or_empty(text_column: str) -> Column:
-    return F.coalesce(named(text_column).cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(named(text_column).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -78,7 +78,8 @@ def near_duplicates(
         followers = members.where("doc_id != leader")
         pairs = followers.select("doc_id", "leader").distinct().join(candidates, "doc_id")
         pairs = pairs.join(candidates.toDF("leader", "leader_text"), "leader")
-        classes = stage(connected_components(map_batches(pairs, _verify_pairs, _LINKS, by=similarity)).toDF("doc_id", "class"))
+        links = map_batches(pairs, _verify_pairs, _LINKS, by=similarity)
+        classes = stage(connected_components(links).toDF("doc_id", "class"))
 
         contested = _contested(_one_per_text(followers.where("members > 2"), classes, stage), stage)
         contested = _without_loners(contested, candidates, similarity, block_bytes, stage)
@@ -109,7 +110,8 @@ def _one_per_text(members: DataFrame, classes: DataFrame, stage: Store) -> DataF
 def _contested(members: DataFrame, stage: Store) -> DataFrame:
     """The members of buckets that hold several classes, with the bucket's main class and loads."""
     classes = members.groupBy("bucket", "class").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(F.max(F.struct("load", "class")).alias("main"), F.sum("load").alias("total"))
+    main = F.max(F.struct("load", "class")).alias("main")
+    buckets = classes.groupBy("bucket").agg(main, F.sum("load").alias("total"))
     return stage(members.join(stage(buckets.where("total > main.load")), "bucket"))
 
 
@@ -141,9 +143,8 @@ def _tiled(members: DataFrame, block_bytes: int) -> DataFrame:
     in_main = (F.col("class") == F.col("main.class")) & (main_blocks > 0)
     block = F.when(in_main, other_blocks + salt(main_blocks, "doc_id")).otherwise(salt(other_blocks, "doc_id"))
     partners = F.sequence(F.lit(0), other_blocks + F.when(in_main, 0).otherwise(main_blocks) - 1)
-    return members.select("bucket", "class", "text", block.alias("block"), F.explode(partners).alias("partner")).selectExpr(
-        "bucket", "least(block, partner) AS low", "greatest(block, partner) AS high", "class", "text"
-    )
+    copies = members.select("bucket", "class", "text", block.alias("block"), F.explode(partners).alias("partner"))
+    return copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
 def _sign(batches: Batches, by: Similarity) -> Batches:
@@ -212,7 +213,8 @@ def _link_classes(tile: pa.Table, by: Similarity) -> pa.Table:
         mine, sizes = slice(*sets.offsets[own : own + 2]), np.diff(sets.offsets)[others]
         theirs = ranges(sets.offsets[others], sizes)
         own_weights[shingles[mine]] = sets.weights[mine]
-        overlaps = np.add.reduceat(np.minimum(own_weights[shingles[theirs]], sets.weights[theirs]), offsets_of(sizes)[:-1])
+        in_both = np.minimum(own_weights[shingles[theirs]], sets.weights[theirs])
+        overlaps = np.add.reduceat(in_both, offsets_of(sizes)[:-1])
         own_weights[shingles[mine]] = 0
         joined = np.unique(classes[others[_similar(overlaps, sets.totals[own], sets.totals[others], by)]])
         links += [(classes[own], other) for other in joined]

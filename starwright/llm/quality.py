@@ -88,7 +88,7 @@ def train_quality_model(
     both labels the model has no rules, and without any it scores every text 0.5.
     """
     texts = texts_of(docs, id_column, text_column)
-    given = labels.select(named(id_column).cast("bigint").alias("doc_id"), named(label_column).cast("double").alias("label"))
+    given = labels.select(named(id_column).cast("bigint"), named(label_column).cast("double")).toDF("doc_id", "label")
     chosen = (
         given.where("label IN (0, 1)")
         .groupBy("doc_id")
@@ -126,4 +126,5 @@ def keep_quality(
 def _scored(docs: DataFrame, model: RuleEnsemble, text_column: str) -> DataFrame:
     statistics = text_statistics(docs.sparkSession, text_or_empty(text_column))
     measured = docs.select(F.struct("*").alias("row"), statistics.alias("statistics"))
-    return measured.select("row", model.probability(lambda name: F.col("statistics")[STATISTICS.index(name)]).alias("score"))
+    score = model.probability(lambda name: F.col("statistics")[STATISTICS.index(name)])
+    return measured.select("row", score.alias("score"))

@@ -53,7 +53,8 @@ class RuleEnsemble:
     rules: tuple[tuple[Rule, float], ...] = ()
 
     def probability(self, feature: Callable[[str], Column] = F.col) -> Column:
-        terms = [F.lit(self.intercept), *(F.when(holds(rule, feature), weight).otherwise(0.0) for rule, weight in self.rules)]
+        terms = [F.lit(self.intercept)]
+        terms += [F.when(holds(rule, feature), weight).otherwise(0.0) for rule, weight in self.rules]
         while len(terms) > 1:  # Adding in pairs keeps the expression shallow.
             terms = [*terms[2:], terms[0] + terms[1]]
         return 1 / (1 + F.exp(-terms[0]))
@@ -85,7 +86,8 @@ def fit_rule_ensemble(
     if not candidates:
         return RuleEnsemble(prior)
     rules = list(candidates.values())
-    intercept, weights = _lasso_logistic(np.column_stack([holds(rule, features.get) for rule in rules]), labels, penalty)
+    active = np.column_stack([holds(rule, features.get) for rule in rules])
+    intercept, weights = _lasso_logistic(active, labels, penalty)
     strongest = np.argsort(-np.abs(weights), kind="stable")[: np.count_nonzero(weights)]
     return RuleEnsemble(intercept, tuple((rules[number], float(weights[number])) for number in strongest))
 
@@ -116,8 +118,9 @@ def _tree_paths(features: dict[str, np.ndarray], labels: np.ndarray, prior: floa
                 log_odds[rows] += _SHRINKAGE * residuals[rows].sum() / (curvatures[rows].sum() + 1)
                 continue
             for above in (False, True):
-                nodes.append(((*path, Condition(name, above, float(cuts[name][cut]))), rows[(bins[name][rows] > cut) == above]))
-                yield nodes[-1][0]
+                rule = (*path, Condition(name, above, float(cuts[name][cut])))
+                nodes.append((rule, rows[(bins[name][rows] > cut) == above]))
+                yield rule
 
 
 def _best_split(bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> tuple[float, int]:

@@ -59,7 +59,8 @@ class SeekableReader:
 
     def __init__(self, file: pa.NativeFile):
         table_end = file.size() - _FOOTER.size
-        frames, descriptor, magic = _FOOTER.unpack(file.read_at(_FOOTER.size, table_end)) if table_end >= 0 else (0, 0, 0)
+        footer = file.read_at(_FOOTER.size, table_end) if table_end >= 0 else bytes(_FOOTER.size)
+        frames, descriptor, magic = _FOOTER.unpack(footer)
         if magic != SEEKABLE_MAGIC or descriptor:
             raise ValueError("the file doesn't end in a plain seek table")
         table = file.read_at(frames * _ENTRY.size, table_end - frames * _ENTRY.size)

@@ -113,13 +113,15 @@ def _shared_fragments(texts: DataFrame, min_bytes: int, slice_fragments: int, ke
             {"bucket": F.xxhash64("bucket", salt(F.col("slices"), "doc_id", "start")), "sliced": F.col("slices") > 1}
         )
         wanted = stage(_per_document(shared, "bucket", "start", "end", "anchor", "sliced"))
-        return keep(map_batches(texts.join(wanted, "doc_id"), _cut_fragments, f"{schema}, sliced boolean, bytes binary"))
+        schema += ", sliced boolean, bytes binary"
+        return keep(map_batches(texts.join(wanted, "doc_id"), _cut_fragments, schema))
 
 
 def _judge(fragments: DataFrame, min_bytes: int) -> DataFrame:
     """Spans of repeated windows; and, with their bytes as ``undecided``, those that were first in a slice."""
     ordered = fragments.drop("end").repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
-    return map_batches(ordered, _sort_buckets, "doc_id bigint, start int, end int, undecided binary", min_bytes=min_bytes)
+    schema = "doc_id bigint, start int, end int, undecided binary"
+    return map_batches(ordered, _sort_buckets, schema, min_bytes=min_bytes)
 
 
 def _single_windows(spans: DataFrame, min_bytes: int) -> DataFrame:
@@ -133,10 +135,8 @@ def _single_windows(spans: DataFrame, min_bytes: int) -> DataFrame:
 def _find_anchors(batches: Batches, min_bytes: int) -> Batches:
     for batch in sized_batches(batches, "text", 4 * _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        found = [
-            _fragments(data, offsets, first, min_bytes) for first in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE)
-        ]
-        if found:
+        firsts = range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE)
+        if found := [_fragments(data, offsets, first, min_bytes) for first in firsts]:
             owners, buckets, starts, ends, anchors = map(np.concatenate, zip(*found))
             yield pa.record_batch(
                 {

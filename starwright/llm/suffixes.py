@@ -34,7 +34,8 @@ def sort_suffixes(
         order = _merge_sort(suffixes, groups)
         before, after = order[following - 1], order[following]
         common = suffixes.common_extension(before, after)
-        if np.array_equal(common, suffixes.common_bytes(before, after)) and not suffixes.less(after, before, common).any():
+        collided = (common != suffixes.common_bytes(before, after)) | suffixes.less(after, before, common)
+        if not collided.any():
             shared = np.full(len(starts), -1)
             shared[following] = common
             return order, shared

@@ -19,6 +19,8 @@ ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 4 << 20
 
 _WORDS_PER_CALL = 64
+# So much text is looked up at a time, which keeps its arrays in the CPU's cache.
+_CACHED_BYTES = 1 << 17
 # The characters up to this one are control characters, the space and punctuation.
 _LAST_MARK = "/"
 # A slot of the word cache, as sixteen 32-bit fields: six for the word, one for its number of ids, nine for ids.
@@ -61,7 +63,8 @@ def encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.
 def encode_documents(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by ``end_id``, and their offsets."""
     if encoder := _word_encoder(definition):
-        parts = [encoder.encode(part["text"]) for part in sized_batches([pa.record_batch({"text": texts})], "text", 1 << 17)]
+        portions = sized_batches([pa.record_batch({"text": texts})], "text", _CACHED_BYTES)
+        parts = [encoder.encode(portion["text"]) for portion in portions]
     else:
         parts = [encode_each(load_tokenizer(definition), texts.to_pylist())]
     ended = [np.insert(ids, offsets[1:], end_id) for ids, offsets in parts]

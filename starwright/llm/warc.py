@@ -81,7 +81,8 @@ class WarcArchive:
         """
         spark = pages.sparkSession
         require_new(spark, folder)
-        content = F.struct(text_or_empty(html_column).cast("binary").alias("payload"), text_or_empty(url_column).alias("url"))
+        payload = text_or_empty(html_column).cast("binary")
+        content = F.struct(payload.alias("payload"), text_or_empty(url_column).alias("url"))
         pages = pages.select(named(id_column).cast("bigint").alias("page_id"), content.alias("content"))
         pages = one_per_id(pages, "page_id", "content").select("page_id", "content.*")
         with workspace(spark) as stage:

@@ -47,11 +47,13 @@ def test_links_across_shards_reach_the_recall_of_brute_force(spread_out):
 
 def test_odd_vectors_and_chains(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
-    chain = [[scale * math.cos(angle), scale * math.sin(angle)] for scale, angle in ((1e300, 0), (1e-300, 0.4), (2, 0.8))]
+    turns = ((1e300, 0), (1e-300, 0.4), (2, 0.8))
+    chain = [[scale * math.cos(angle), scale * math.sin(angle)] for scale, angle in turns]
     vectors = numbered([*chain, [1.0, 0.0, 0.0], [1.0, -0.0, 0.0], [-1.0, 0.0], [3.0], *unusable])
     ids = list(vectors)
     expected = {key: (0, key, True) for key in ids}
-    expected |= dict(zip(ids, [(1, ids[0], True), (2, ids[0], False), (1, ids[0], False), (1, ids[3], True), (1, ids[3], False)]))
+    for key, links, first in zip(ids, [1, 2, 1, 1, 1], [0, 0, 0, 3, 3]):
+        expected[key] = (links, ids[first], key == ids[first])
     assert by_id(embedding_duplicates(embeddings(spark, vectors))) == expected
 
 

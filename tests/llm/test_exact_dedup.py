@@ -7,7 +7,8 @@ from starwright.llm.exact_dedup import DigestIndex
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, physical_plan, prose
 
 LONG = prose(1, 40_000)
-TEXTS = numbered([*ODD_TEXTS, "a b", "a\tb", "a \r\n b", "a b ", "A b", "a\u00a0b", LONG, LONG + ".", *["hot"] * 40, LONG])
+SPACED = ["a b", "a\tb", "a \r\n b", "a b ", "A b", "a\u00a0b"]
+TEXTS = numbered([*ODD_TEXTS, *SPACED, LONG, LONG + ".", *["hot"] * 40, LONG])
 
 
 def digest(text):
@@ -26,7 +27,8 @@ def test_later_batches_meet_the_stored_index_and_a_replay_appends_nothing(spark,
     folder = tmp_path / "it's an index"
     DigestIndex(spark, str(folder), buckets=3).deduplicate(documents(spark, {10: "old", 11: "older"}))
     batch = documents(spark, {1: "old", 2: "new", 3: "new", **{key: str(key) for key in range(20, 50)}})
-    first, again = (by_id(DigestIndex(spark, str(folder), buckets=7).deduplicate(batch).drop("digest")) for _ in range(2))
+    reopened = DigestIndex(spark, str(folder), buckets=7)
+    first, again = (by_id(reopened.deduplicate(batch).drop("digest")) for _ in range(2))
 
     assert first == again
     assert [first[key] for key in (1, 2, 3)] == [(10, 1, False), (2, 2, True), (2, 2, False)]

@@ -42,14 +42,16 @@ def weighted_sets(*weights):
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements, scale):
     a, b = scale * np.random.default_rng(elements).uniform(0.1, 2, (2, elements))
     signatures = dart_signatures(weighted_sets(a, b), 2000)
-    assert np.mean(signatures[0] == signatures[1]) == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.04)
+    similarity = np.minimum(a, b).sum() / np.maximum(a, b).sum()
+    assert np.mean(signatures[0] == signatures[1]) == pytest.approx(similarity, abs=0.04)
     assert np.array_equal(dart_signatures(weighted_sets(b), 2000)[0], signatures[1])
 
 
 def test_shingles_are_counted_over_whole_texts():
     texts = [text or "" for text in ODD_TEXTS] + ["a b " * 50, prose(1, 5000)]
     sets = shingle_sets(pa.array(texts), 5)
-    assert [sorted(sets[number][1]) for number in range(len(sets))] == [sorted(shingles(text).values()) for text in texts]
+    for number, text in enumerate(texts):
+        assert sorted(sets[number][1]) == sorted(shingles(text).values())
 
 
 def test_classes_equal_brute_force(spread_out):
@@ -73,7 +75,8 @@ def test_classes_equal_brute_force(spread_out):
 def test_no_link_is_lost_in_a_bucket_whose_leader_is_like_no_member(spark, block_bytes):
     common = prose(1, 300)
     pages = [f"{common} {prose(seed, 45)}" for seed in range(10, 22)]
-    texts = numbered([*pages, *(edited(page, seed, 1) for seed in range(3) for page in pages[2:]), common + prose(5, 99)])
+    copies = [edited(page, seed, 1) for seed in range(3) for page in pages[2:]]
+    texts = numbered([*pages, *copies, common + prose(5, 99)])
     bucket = dict(zip(texts, dart_signatures(shingle_sets(pa.array(texts.values()), 5), 1)[:, 0]))
     assert max(Counter(bucket.values()).values()) > 25
     found = near_duplicates(documents(spark, texts), Similarity(bands=1, band_size=1), block_bytes)

@@ -49,7 +49,8 @@ def test_sequences_hold_every_token_once(spread_out, byte_tokenizer):
     sequences = assemble(packed, pad_id=-1, capacity=64).orderBy("sequence_id").collect()
 
     sizes = sequence_sizes([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 64)
-    assert [(row.n_tokens, row.ids[row.n_tokens :]) for row in sequences] == [(size, [-1] * (64 - size)) for size in sizes]
+    for row, size in zip(sequences, sizes, strict=True):
+        assert row.n_tokens == size and row.ids[size:] == [-1] * (64 - size)
     rebuilt = {key: [] for key in texts}
     for piece in pieces:
         assert piece.start == len(rebuilt[piece.doc_id]) and piece.offset in sequences[piece.sequence_id].offsets

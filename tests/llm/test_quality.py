@@ -39,7 +39,8 @@ def test_odd_rows_are_trained_on_and_scored(spark):
     texts = numbered([*(prose(seed, 50) if seed % 2 else "BUY!! " * seed for seed in range(1, 81)), *ODD_TEXTS])
     ids, docs = list(texts), documents(spark, texts)
     given = [(key, 1 - number % 2) for number, key in enumerate(ids[:60])]
-    model = train_quality_model(docs, labels(spark, [*given, *given[:5], (None, 1), (ids[70], None), (5, 1)]), max_rows=50)
+    given += [*given[:5], (None, 1), (ids[70], None), (5, 1)]
+    model = train_quality_model(docs, labels(spark, given), max_rows=50)
 
     scored = score_quality(docs, model).collect()
     assert len(scored) == docs.count() and all(0 <= row.score <= 1 for row in scored)
@@ -67,5 +68,6 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, medium_dir,
 
     flipped = [row | {"quality": 1 - row["quality"]} if row["doc_id"] in held_out else row for row in given]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts = pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts, tmp_path / "documents.parquet")
     assert by_id(queries.quality_scores(spark, str(tmp_path))) == scores

@@ -51,7 +51,7 @@ def test_removed_spans_equal_brute_force(spread_out):
             *(letters[:60], letters[60:120], letters[:120], f"<{letters[:99]}>", f"<{letters[:100]}>"),
             *(long, long, long[70_000:90_000] + passage + long[:500]),
             *("ab" * 40_000, "z" + "ab" * 70 + "z" + "abc" * 90, "語" * 200, "誠" + "語" * 50 + "誤"),
-            *(f"{prose(seed, seed % 9)} {passage} {prose(seed % 5, 30)} {line} {prose(seed, 20)}" for seed in range(80)),
+            *(f"{prose(n, n % 9)} {passage} {prose(n % 5, 30)} {line} {prose(n, 20)}" for n in range(80)),
         ]
     )
     cut, expected = remove_repeats(documents(spread_out, texts), slice_fragments=8), expected_cuts(texts, 100)

@@ -30,7 +30,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(byte_tokenizer, t
 def test_a_tiny_word_cache_gives_the_same_ids(byte_tokenizer):
     encoder = tokenizing.WordEncoder(Tokenizer.from_file(byte_tokenizer), slot_bits=3)
     texts = {0: "\x00" * 30} | {key + 1: text or "" for key, text in TEXTS.items()}
-    assert {key: encoder.encode(pa.array([text]))[0].tolist() for key, text in texts.items()} == token_ids(byte_tokenizer, texts)
+    for key, ids in token_ids(byte_tokenizer, texts).items():
+        assert encoder.encode(pa.array([texts[key]]))[0].tolist() == ids
 
 
 def test_other_kinds_of_tokenizer_encode_whole_texts(word_tokenizer):
@@ -65,7 +66,7 @@ def test_shards_give_back_documents_tokens_counts_and_occurrences(spread_out, by
     }
     assert by_id(shards.count([2, 220, 70_000])) == {token: (corpus.count(token),) for token in (2, 220, 70_000)}
     assert by_id(shards.occurrences(220)) == {
-        starts[key] + offset: (key, offset) for key, own in ids.items() for offset, token in enumerate(own) if token == 220
+        starts[key] + at: (key, at) for key, own in ids.items() for at, token in enumerate(own) if token == 220
     }
     positions = spread_out.range(-7, len(corpus) + 20, 7).toDF("position")
     assert by_id(shards.tokens_at(positions)) == {place: (corpus[place],) for place in range(0, len(corpus), 7)}
@@ -89,7 +90,8 @@ def test_the_word_table_encodes_and_decodes_as_the_tokenizer_does(spread_out, wo
     tokenizer = Tokenizer.from_file(word_tokenizer)
     encoded = word_bpe.encode(documents(spread_out, TEXTS), word_tokenizer, broadcast_words)
     assert by_id(word_bpe.decode(encoded, word_tokenizer)) == {
-        key: (ids, tokenizer.decode(ids, skip_special_tokens=False)) for key, ids in token_ids(word_tokenizer, TEXTS).items()
+        key: (ids, tokenizer.decode(ids, skip_special_tokens=False))
+        for key, ids in token_ids(word_tokenizer, TEXTS).items()
     }
 
 

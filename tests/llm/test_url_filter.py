@@ -48,7 +48,11 @@ def test_shuffled_rules_with_colliding_hash_prefixes_equal_brute_force(spread_ou
     rules = [(*place, "allow") for place in places[::5]] + [(*place, "block") for place in places[3::4]]
     expected = {None: (None, "block")}
     for number, (host, path) in enumerate(places):
-        fits = [(len(h + p), v, len(h), h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [
+            (len(domain + prefix), verdict, len(domain), domain + prefix)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
         expected[number] = (max(fits)[3], max(fits)[1]) if fits else (None, "block")
 
     given = rule_table(spread_out, [*rules, *rules[:3], (None, "/", "allow"), ("", None, "allow")])

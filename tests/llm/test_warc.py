@@ -11,7 +11,8 @@ from starwright.llm.warc import WarcArchive
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, with_odd_rows
 
 # Made-up pages. One payload imitates a record, and one URL tries to add a header.
-HTML = numbered([*ODD_TEXTS, *["é" * 49 + "a", "é" * 50] * 3, "\r\n\r\nWARC/1.1\r\n\r\n", prose(1, 50_000), *[prose(2, 90)] * 30])
+AROUND_100_BYTES = ["é" * 49 + "a", "é" * 50] * 3
+HTML = numbered([*ODD_TEXTS, *AROUND_100_BYTES, "\r\n\r\nWARC/1.1\r\n\r\n", prose(1, 50_000), *[prose(2, 90)] * 30])
 URLS = {None: "about:invalid", "http://a.example/é b\r\nPage-ID: 0": "http://a.example/%C3%A9%20b%0D%0APage-ID:%200"}
 
 

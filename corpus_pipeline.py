@@ -17,10 +17,10 @@ from starwright.llm.near_dedup import near_duplicates
 from starwright.llm.packing import cut_pieces, pack
 from starwright.llm.quality import keep_quality
 from starwright.llm.queries import BYTE_TOKENIZER, PACKING_END_ID, quality_model
-from starwright.llm.runtime import store, workspace
+from starwright.llm.runtime import store
 from starwright.llm.suffix_dedup import remaining_text, remove_repeats
 from starwright.llm.tokenizing import tokenizer_file
-from starwright.sources.scratch import scratch_folder
+from starwright.sources.scratch import passes, scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a source folder, each written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with workspace(spark) as stage:
+    with passes() as stage:
         for _, function in earlier:
             docs = stage(function(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir))

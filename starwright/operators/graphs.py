@@ -16,7 +16,8 @@ from starwright.workers import supply_executors
 
 HOPS_PER_PASS = 6
 
-# A task collapses this many Arrow batches of edges at a time, which bounds its memory.
+# A task gets about this many edges, and collapses at most this many Arrow batches of them at a time.
+EDGES_PER_TASK = 250_000
 BATCHES_AT_ONCE = 100
 
 
@@ -31,9 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     with passes() as store:
         edges = store(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
-        while not levels or not edges.isEmpty():
-            # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
-            neighbours = edges.union(edges.select("b", "a")).hint("rebalance", "a")
+        while (remaining := edges.count()) or not levels:
+            # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks. As the
+            # graph shrinks, fewer tasks each see more of it, which saves passes.
+            tasks = remaining // EDGES_PER_TASK + 1
+            neighbours = edges.union(edges.select("b", "a")).hint("rebalance", "a").coalesce(tasks)
             proposed = neighbours.mapInPandas(_local_leaders(seed=len(levels)), "node bigint, component bigint")
             leaders = materialize(proposed.groupBy("node").agg(F.min("component").alias("component")))
             levels.append(leaders)

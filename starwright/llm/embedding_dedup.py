@@ -63,8 +63,8 @@ def embedding_duplicates(
         sized = distinct.withColumn("length", F.size("vector"))
         shards = stage(sized.groupBy("length").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
         sharded = sized.join(shards, "length").withColumn("shard", salt(F.col("shards"), "node"))
-        schema = f"{sharded.schema.toDDL()}, place bigint, neighbours array<int>"
-        index = stage(map_groups(sharded, ["length", "shard"], _build_graph, schema.replace(" NOT NULL", "")))
+        schema = f"{sharded.schema.toDDL()}, place bigint, neighbours array<int>".replace(" NOT NULL", "")
+        index = stage(map_groups(sharded, ["length", "shard"], _build_graph, schema))
 
         paired = index.withColumn("partner", F.expr("explode(sequence(0, shards - 1))")).withColumns(
             {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
@@ -76,7 +76,8 @@ def embedding_duplicates(
         nodes = (
             distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components, "node", "left")
-            .selectExpr("vector", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, node) AS component")
+            .withColumn("component", F.coalesce("component", "node"))
+            .selectExpr("vector", "copies - 1 + coalesce(links, 0) AS n_links", "component")
         )
         linked = stage(usable.join(stage(nodes.where("n_links > 0")), "vector").drop("vector"))
         return store(

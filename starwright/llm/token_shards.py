@@ -12,7 +12,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm.arrays import binary_array, run_offsets, sized_batches
+from starwright.llm.arrays import binary_array, offsets_of, run_offsets, sized_batches
 from starwright.llm.files import folder_uri, open_file, require_new, write_file
 from starwright.llm.inputs import named, texts_of
 from starwright.llm.runtime import Batches, map_batches, shuffle_partitions, workspace, write_table
@@ -29,9 +29,12 @@ from starwright.llm.wavelet import WaveletMatrix
 from starwright.operators.ordered import running_sum, with_windows
 
 MAGIC = b"WAVETOK1"
+SHARD_TOKENS = 1 << 24
+
 _HEADER = struct.Struct("<8sqqq")
 _LOOKUP_STRIDE = 1 << 20
 _SELECTS_AT_ONCE = 1 << 16
+_TOKENS_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -71,13 +74,13 @@ class TokenShards:
         folder: str,
         tokenizer_path: str,
         end_id: int,
-        shard_bytes: int = BATCH_BYTES,
+        shard_tokens: int = SHARD_TOKENS,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> TokenShards:
         """Encode each whole text, append ``end_id``, and write the ids to a new folder in the order of doc_id.
 
-        A shard takes about ``shard_bytes`` of text and never parts a document, however long. A null or empty
+        A shard takes about ``shard_tokens`` ids and never parts a document, however long. A null or empty
         text is the end id alone. Rows without an id are left out, rows that share an id count once, and
         other columns are ignored. No documents give no shards.
         """
@@ -90,7 +93,7 @@ class TokenShards:
             uri=folder_uri(spark, f"{folder}/shards"),
             definition=read_definition(tokenizer_path),
             end_id=end_id,
-            shard_bytes=shard_bytes,
+            shard_tokens=shard_tokens,
         )
         require_new(spark, folder)
         with workspace(spark) as stage:
@@ -129,12 +132,18 @@ class TokenShards:
         return map_batches(spread, task, schema, uri=self._uri, **options)
 
 
-def _write_shards(batches: Batches, uri: str, definition: str, end_id: int, shard_bytes: int) -> Batches:
-    for batch in sized_batches(batches, "text", shard_bytes):
-        doc_ids = batch["doc_id"].to_numpy()
-        ids, offsets = encode_documents(definition, batch["text"], end_id)
+def _write_shards(batches: Batches, uri: str, definition: str, end_id: int, shard_tokens: int) -> Batches:
+    portions = sized_batches(batches, "text", min(BATCH_BYTES, shard_tokens))
+    for first in portions:
+        parts = []
+        for batch in chain([first], portions):
+            ids, offsets = encode_documents(definition, batch["text"], end_id)
+            parts.append((np.array(batch["doc_id"]), np.diff(offsets), ids.astype(np.min_scalar_type(ids.max()))))
+            if sum(len(part[2]) for part in parts) >= shard_tokens:
+                break
+        doc_ids, lengths, ids = map(np.concatenate, zip(*parts))
         name = f"tokens_{doc_ids[0]}_{doc_ids[-1]}.wavelet.zst"
-        write_file(uri, name, Shard(doc_ids, offsets, WaveletMatrix.of(ids)).to_bytes())
+        write_file(uri, name, Shard(doc_ids, offsets_of(lengths), WaveletMatrix.of(ids)).to_bytes())
         yield pa.record_batch(
             {"file": [name], "first_doc_id": doc_ids[:1], "n_documents": [len(doc_ids)], "n_tokens": [len(ids)]}
         )
@@ -153,14 +162,17 @@ def _listed_shards(batches: Batches, uri: str) -> Iterator[tuple[int, Shard]]:
 
 def _read_documents(batches: Batches, uri: str) -> Batches:
     for start, shard in _listed_shards(batches, uri):
-        yield pa.record_batch(
-            {
-                "doc_id": shard.doc_ids,
-                "start": start + shard.offsets[:-1],
-                "n_tokens": np.diff(shard.offsets),
-                "ids": binary_array(shard.tokens.values().astype(ID_TYPE), shard.offsets),
-            }
-        )
+        ids = shard.tokens.values()
+        for first, end in pairwise(run_offsets(shard.offsets[:-1] // _TOKENS_PER_BATCH)):
+            offsets = shard.offsets[first : end + 1]
+            yield pa.record_batch(
+                {
+                    "doc_id": shard.doc_ids[first:end],
+                    "start": start + offsets[:-1],
+                    "n_tokens": np.diff(offsets),
+                    "ids": binary_array(ids[offsets[0] : offsets[-1]].astype(ID_TYPE), offsets - offsets[0]),
+                }
+            )
 
 
 def _count_tokens(batches: Batches, uri: str, tokens: list[int]) -> Batches:

@@ -23,6 +23,13 @@ def test_the_smallest_id_of_equal_texts_stays(spread_out, tmp_path):
     assert by_id(DigestIndex(spread_out, str(tmp_path)).deduplicate(documents(spread_out, TEXTS))) == expected
 
 
+def test_invalid_utf8_and_rows_that_share_an_id_have_a_defined_text(spark, tmp_path):
+    # The stray byte is made up for this test.
+    docs = spark.sql("SELECT * FROM VALUES (1, string(X'61FF')), (2, 'a'), (2, 'b'), (2, NULL) AS docs (doc_id, text)")
+    judged = DigestIndex(spark, str(tmp_path)).deduplicate(docs).select("doc_id", "digest")
+    assert by_id(judged) == {1: (digest("a\ufffd"),), 2: (digest("b"),)}
+
+
 def test_later_batches_meet_the_stored_index_and_a_replay_appends_nothing(spark, tmp_path):
     folder = tmp_path / "it's an index"
     DigestIndex(spark, str(folder), buckets=3).deduplicate(documents(spark, {10: "old", 11: "older"}))

@@ -54,7 +54,7 @@ def test_a_wavelet_matrix_answers_as_the_plain_sequence_does(length, alphabet):
 
 def test_shards_give_back_documents_tokens_counts_and_occurrences(spread_out, byte_tokenizer, tmp_path):
     folder = str(tmp_path / "token shards")
-    TokenShards.write(documents(spread_out, TEXTS), folder, byte_tokenizer, end_id=2, shard_bytes=1500)
+    TokenShards.write(documents(spread_out, TEXTS), folder, byte_tokenizer, end_id=2, shard_tokens=600)
     shards = TokenShards(spread_out, folder)
     ids = {key: [*own, 2] for key, own in token_ids(byte_tokenizer, TEXTS).items()}
     starts = dict(zip(ids, accumulate(map(len, ids.values()), initial=0)))

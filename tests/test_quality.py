@@ -31,7 +31,7 @@ def test_a_null_key_is_no_member_but_no_orphan_either(tables):
     books = tables["books"]
     assert sorted(values_of(integrity.keep_known_members(books, tables, KEYS), "id")) == [1, 4, 5, 6]
     assert values_of(integrity.flag_orphans(books, "orphan", tables, KEYS).where("orphan"), "id") == [2]
-    orphans = integrity.list_orphans(integrity.flag_broken_keys(books, tables, KEYS), KEYS)
+    orphans = integrity.keep_orphans(books, tables, *KEYS)
     assert_rows(orphans, [(9, 2, "A ", "shelf", 9, "shelves")])
     assert_rows(integrity.count_broken_keys(tables, KEYS), [("books", "shelf", "shelves", 6, 1, 1)])
 

@@ -29,6 +29,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return places
 
 
+def portions(length: int, size: int) -> Iterator[slice]:
+    """Slices that cover ``length`` items. Working on these keeps temporary arrays small however long a text is."""
+    return (slice(first, min(first + size, length)) for first in range(0, length, size))
+
+
 def run_offsets(values: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal neighbours."""
     changes = np.ones(len(values) + 1, bool)

@@ -12,13 +12,15 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starwright.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges, span_hashes
+from starwright.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, portions, ranges, span_hashes
+
+_AT_ONCE = 1 << 15
 
 # The number of darts in a cell of area 1, which follows a Poisson law, for each value of a 16-bit hash.
 _DARTS_IN_CELL = np.searchsorted(
@@ -68,7 +70,10 @@ def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
 
     padded = offsets_of(np.maximum(word_counts, width))
     words = np.zeros(padded[-1], np.uint64)
-    words[ranges(padded[:-1], word_counts)] = mix(span_hashes(data, starts, ends + 1))
+    places = ranges(padded[:-1], word_counts)
+    for some in portions(len(places), _AT_ONCE):
+        first, end = starts[some][0], ends[some][-1] + 1
+        words[places[some]] = mix(span_hashes(data[first:end], starts[some] - first, ends[some] + 1 - first))
     runs = np.zeros(len(words) - width + 1, np.uint64)
     for place in range(width):
         runs *= GOLDEN
@@ -93,7 +98,8 @@ def dart_signatures(sets: WeightedSets, size: int) -> np.ndarray:
     signatures, earliest = np.zeros(len(sets) * size, np.uint64), np.full(len(sets) * size, np.inf)
     horizons = size * (math.log(size) + 2) / sets.totals
     while horizons.any():
-        for owners, fingerprints, ranks in _caught_darts(sets, horizons):
+        thrown = (_caught_darts(sets, some, horizons) for some in portions(len(sets.elements), _AT_ONCE))
+        for owners, fingerprints, ranks in chain.from_iterable(thrown):
             slots = owners * size + (((fingerprints & 0xFFFF) * size) >> 16).view(np.int64)
             np.minimum.at(earliest, slots, ranks)
             leading = np.flatnonzero(ranks == earliest[slots])
@@ -102,13 +108,13 @@ def dart_signatures(sets: WeightedSets, size: int) -> np.ndarray:
     return signatures.reshape(-1, size)
 
 
-def _caught_darts(sets: WeightedSets, horizons: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The sets, fingerprints and ranks of all darts under a weight and below that set's rank horizon.
+def _caught_darts(sets: WeightedSets, some: slice, horizons: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The sets, fingerprints and ranks of the darts that ``some`` elements catch below their set's rank horizon.
 
     Both axes are cut into regions that double in size, and each region into cells of area 1, whose shape
     keeps the cells to visit few for heavy and for light sets alike.
     """
-    elements, weights, owners = sets.elements, sets.weights, sets.owners
+    elements, weights, owners = sets.elements[some], sets.weights[some], sets.owners[some]
     for weight_level in range(math.ceil(weights.max()).bit_length()):
         heavy = np.flatnonzero(weights > 2**weight_level - 1)
         elements, weights, owners = elements[heavy], weights[heavy], owners[heavy]

@@ -26,6 +26,7 @@ from starwright.llm.arrays import (
     binary_array,
     flat_bytes,
     offsets_of,
+    portions,
     ranges,
     run_offsets,
     sized_batches,
@@ -41,7 +42,7 @@ SLICE_FRAGMENTS = 4096
 
 _WINDOWS_AT_ONCE = 1 << 15
 _FRAGMENTS_AT_ONCE = 12_000
-_BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 21
 # In place of an anchor's offset: the fragment is a stretch that only goes on repeating the text before it.
 _PERIODIC = -1
 
@@ -133,7 +134,7 @@ def _single_windows(spans: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _find_anchors(batches: Batches, min_bytes: int) -> Batches:
-    for batch in sized_batches(batches, "text", 4 * _BATCH_BYTES):
+    for batch in sized_batches(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
         firsts = range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE)
         if found := [_fragments(data, offsets, first, min_bytes) for first in firsts]:
@@ -202,10 +203,12 @@ def _cut_fragments(batches: Batches) -> Batches:
         data, offsets = flat_bytes(batch["text"])
         owners = np.repeat(np.arange(len(batch)), batch["parts"].value_lengths().to_numpy())
         parts = pa.RecordBatch.from_struct_array(batch["parts"].flatten())
-        starts, ends, anchors = (parts[name].to_numpy() for name in ("start", "end", "anchor"))
-        sizes = (ends - starts) * (anchors != _PERIODIC)
-        cut = binary_array(data[ranges(offsets[owners] + starts, sizes)], offsets_of(sizes))
-        yield parts.add_column(0, "doc_id", batch["doc_id"].take(owners)).append_column("bytes", cut)
+        parts = parts.add_column(0, "doc_id", batch["doc_id"].take(owners))
+        for some in portions(len(parts), _FRAGMENTS_AT_ONCE):
+            starts, ends, anchors = (parts[name][some].to_numpy() for name in ("start", "end", "anchor"))
+            sizes = (ends - starts) * (anchors != _PERIODIC)
+            cut = binary_array(data[ranges(offsets[owners[some]] + starts, sizes)], offsets_of(sizes))
+            yield parts[some].append_column("bytes", cut)
 
 
 def _sort_buckets(batches: Batches, min_bytes: int) -> Batches:
@@ -258,7 +261,7 @@ def _repeated_windows(
 
 
 def _cut_spans(batches: Batches) -> Batches:
-    for batch in sized_batches(batches, "text", 4 * _BATCH_BYTES):
+    for batch in sized_batches(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
         owners = np.repeat(np.arange(len(batch)), batch["parts"].value_lengths().fill_null(0).to_numpy())
         # With a gap between the texts, spans of two documents can't merge.

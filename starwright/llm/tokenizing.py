@@ -12,15 +12,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from starwright.llm.arrays import GOLDEN, binary_array, flat_bytes, mix, offsets_of, ranges, sized_batches
+from starwright.llm.arrays import GOLDEN, binary_array, flat_bytes, mix, offsets_of, portions, ranges
 
 # Columns of token ids hold them as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 4 << 20
 
 _WORDS_PER_CALL = 64
-# So much text is looked up at a time, which keeps its arrays in the CPU's cache.
-_CACHED_BYTES = 1 << 17
+_WORDS_PER_LOOKUP = 24_000
 # The characters up to this one are control characters, the space and punctuation.
 _LAST_MARK = "/"
 # A slot of the word cache, as sixteen 32-bit fields: six for the word, one for its number of ids, nine for ids.
@@ -62,13 +61,9 @@ def encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.
 
 def encode_documents(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by ``end_id``, and their offsets."""
-    if encoder := _word_encoder(definition):
-        portions = sized_batches([pa.record_batch({"text": texts})], "text", _CACHED_BYTES)
-        parts = [encoder.encode(portion["text"]) for portion in portions]
-    else:
-        parts = [encode_each(load_tokenizer(definition), texts.to_pylist())]
-    ended = [np.insert(ids, offsets[1:], end_id) for ids, offsets in parts]
-    return np.concatenate(ended), offsets_of(np.concatenate([np.diff(offsets) + 1 for _, offsets in parts]))
+    encoder = _word_encoder(definition)
+    ids, offsets = encoder.encode(texts) if encoder else encode_each(load_tokenizer(definition), texts.to_pylist())
+    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 @lru_cache(maxsize=1)
@@ -112,8 +107,16 @@ class WordEncoder:
         cuts = self._word_ends(data)
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
+        ids, counts = [np.empty(0, ID_TYPE)], np.empty(len(word_offsets) - 1, np.int64)
+        for some in portions(len(counts), _WORDS_PER_LOOKUP):
+            offsets = word_offsets[some.start : some.stop + 1]
+            found, counts[some] = self._look_up(data[offsets[0] : offsets[-1]], offsets - offsets[0])
+            ids.append(found)
+        return np.concatenate(ids), offsets_of(counts)[np.searchsorted(word_offsets, text_offsets)]
+
+    def _look_up(self, data: np.ndarray, word_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has. Those that the cache lacks are encoded and cached."""
         sizes = np.minimum(np.diff(word_offsets), _KEY_BYTES)
-
         stretches = np.ndarray(len(data), f"V{_KEY_BYTES}", np.pad(data, (0, _KEY_BYTES)), strides=(1,))
         keys = stretches[word_offsets[:-1]].view(np.uint64).reshape(-1, 3) | _KEY_FILLING.take(sizes, axis=0)
         hashes = mix((keys[:, 2] * GOLDEN + keys[:, 1]) * GOLDEN + keys[:, 0])
@@ -133,7 +136,7 @@ class WordEncoder:
         cached = pool.take(starts[new, None] + np.arange(_SLOT_IDS), mode="clip")
         filled = np.hstack([keys[new].view(ID_TYPE), counts[new, None].astype(ID_TYPE), cached])
         self._slots.view("V64")[places[new]] = filled.view("V64")
-        return pool.take(ranges(starts, counts)), offsets_of(counts)[np.searchsorted(word_offsets, text_offsets)]
+        return pool.take(ranges(starts, counts)), counts
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that can't affect each other go to the tokenizer as one text; byte counts part their ids again."""

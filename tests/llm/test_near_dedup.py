@@ -48,7 +48,7 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements,
 
 
 def test_shingles_are_counted_over_whole_texts():
-    texts = [text or "" for text in ODD_TEXTS] + ["a b " * 50, prose(1, 5000)]
+    texts = [text or "" for text in ODD_TEXTS] + ["a b " * 50, f"{prose(1, 30_000)} " * 3]
     sets = shingle_sets(pa.array(texts), 5)
     for number, text in enumerate(texts):
         assert sorted(sets[number][1]) == sorted(shingles(text).values())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,12 +16,11 @@ from starwright.workers import supply_executors
 
 HOPS_PER_PASS = 6
 
-# A task gets about this many edges, and collapses at most this many Arrow batches of them at a time.
+# A task gets about this many edges. One that gets many more collapses them in portions, to bound its memory.
 EDGES_PER_TASK = 250_000
-BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` of the undirected edges (a, b) with a ``component`` shared by all it can reach.
 
     In every pass, each task collapses the parts of the graph it holds onto a leader chosen by a fresh hash,
@@ -32,14 +31,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     with passes() as store:
         edges = store(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
-        while (remaining := edges.count()) or not levels:
+        while True:
             # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks. As the
-            # graph shrinks, fewer tasks each see more of it, which saves passes.
-            tasks = remaining // EDGES_PER_TASK + 1
+            # graph shrinks, fewer tasks each see more of it, until one can finish it.
+            tasks = edges.count() // edges_per_task + 1
             neighbours = edges.union(edges.select("b", "a")).hint("rebalance", "a").coalesce(tasks)
-            proposed = neighbours.mapInPandas(_local_leaders(seed=len(levels)), "node bigint, component bigint")
+            find_leaders = _local_leaders(seed=len(levels), portion_rows=4 * edges_per_task)
+            proposed = neighbours.mapInPandas(find_leaders, "node bigint, component bigint")
             leaders = materialize(proposed.groupBy("node").agg(F.min("component").alias("component")))
             levels.append(leaders)
+            if tasks == 1:
+                break
             edges = store(
                 edges.join(leaders.toDF("a", "leader_a"), "a")
                 .join(leaders.toDF("b", "leader_b"), "b")
@@ -65,7 +67,7 @@ def merge_leaders(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
     return leader
 
 
-def _local_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _local_leaders(seed: int, portion_rows: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that finds the leader of each node ``a`` among the edges of its own partition."""
 
     def collapse(ends: np.ndarray) -> pd.DataFrame:
@@ -78,7 +80,13 @@ def _local_leaders(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
         return pd.DataFrame({"node": nodes[own], "component": nodes[leader[own]]})
 
     def find_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while portion := [batch.to_numpy() for batch in islice(batches, BATCHES_AT_ONCE)]:
+        portion = []
+        for batch in batches:
+            portion.append(batch.to_numpy())
+            if sum(map(len, portion)) >= portion_rows:
+                yield collapse(np.concatenate(portion))
+                portion = []
+        if portion:
             yield collapse(np.concatenate(portion))
 
     return find_leaders

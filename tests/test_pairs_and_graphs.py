@@ -62,8 +62,8 @@ def test_long_texts_are_compared_to_their_end(spark):
     assert_rows(pairs.selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)"), [(0, 1), (0, 2)])
 
 
-@pytest.mark.parametrize("session", ["spark", "spread_out"])
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(request, session):
+@pytest.mark.parametrize(("session", "edges_per_task"), [("spark", 10_000), ("spark", 20), ("spread_out", 20)])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(request, session, edges_per_task):
     chance = random.Random(6)
     chain = list(pairwise(range(400)))
     hub = [(2**62, leaf) for leaf in range(1000, 1200)]
@@ -72,7 +72,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(request, session):
 
     found = {}
     frame = literal_table(request.getfixturevalue(session), edges, "a bigint, b bigint")
-    for node, component in connected_components(frame).select("node", "component").collect():
+    for node, component in connected_components(frame, edges_per_task).select("node", "component").collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, reachable_sets(edges)))
 

@@ -27,6 +27,7 @@ from starwright.llm.darts import dart_signatures, shingle_sets
 from starwright.llm.inputs import texts_of
 from starwright.llm.runtime import Batches, Store, map_batches, map_groups, salt, store, workspace
 from starwright.operators.graphs import connected_components
+from starwright.operators.grouping import join_back
 
 BLOCK_BYTES = 1 << 20
 
@@ -72,17 +73,23 @@ def near_duplicates(
         )
         entries = signed.select("doc_id", "digest", "load", F.explode("buckets").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-        members = stage(entries.join(stage(buckets.where("members > 1")), "bucket"))
+        members = stage(join_back(entries, buckets.where("members > 1"), "bucket"))
         candidates = stage(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
 
         followers = members.where("doc_id != leader")
-        pairs = followers.select("doc_id", "leader").distinct().join(candidates, "doc_id")
+        pairs = followers.select("doc_id", "leader").repartition("doc_id").distinct().join(candidates, "doc_id")
         pairs = pairs.join(candidates.toDF("leader", "leader_text"), "leader")
         links = map_batches(pairs, _verify_pairs, _LINKS, by=similarity)
         classes = stage(connected_components(links).toDF("doc_id", "class"))
 
-        contested = _contested(_one_per_text(followers.where("members > 2"), classes, stage), stage)
-        contested = _without_loners(contested, candidates, similarity, block_bytes, stage)
+        distinct = stage(_with_class(_one_per_text(followers.where("members > 2")), classes))
+        loads = stage(_contested_buckets(distinct))
+        contested = distinct.join(loads.where(F.col("total") <= block_bytes), "bucket")
+        crowded = loads.where(F.col("total") > block_bytes)
+        if not crowded.isEmpty():
+            crowd = distinct.join(crowded, "bucket", "left_semi")
+            linkable = stage(_without_loners(crowd, candidates, similarity, stage))
+            contested = contested.unionByName(join_back(linkable, _contested_buckets(linkable), "bucket"))
         tiles = _tiled(contested.join(candidates, "doc_id"), block_bytes)
         bridges = stage(map_groups(tiles, ["bucket", "low", "high"], _link_classes, _LINKS, by=similarity))
 
@@ -101,35 +108,26 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
 
 
-def _one_per_text(members: DataFrame, classes: DataFrame, stage: Store) -> DataFrame:
+def _one_per_text(members: DataFrame) -> DataFrame:
     """One member of a bucket for each distinct text. Its copies are in its class, through the digest's bucket."""
-    distinct = members.groupBy("bucket", "digest").agg(F.min("doc_id").alias("doc_id"), F.max("load").alias("load"))
-    return stage(_with_class(distinct.drop("digest"), classes))
+    return members.groupBy("bucket", "digest").agg(F.min("doc_id").alias("doc_id"), F.max("load").alias("load"))
 
 
-def _contested(members: DataFrame, stage: Store) -> DataFrame:
-    """The members of buckets that hold several classes, with the bucket's main class and loads."""
+def _contested_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several classes, with their ``main`` class and its load, and their ``total`` load."""
     classes = members.groupBy("bucket", "class").agg(F.sum("load").alias("load"))
     main = F.max(F.struct("load", "class")).alias("main")
-    buckets = classes.groupBy("bucket").agg(main, F.sum("load").alias("total"))
-    return stage(members.join(stage(buckets.where("total > main.load")), "bucket"))
+    return classes.groupBy("bucket").agg(main, F.sum("load").alias("total")).where("total > main.load")
 
 
-def _without_loners(
-    contested: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, stage: Store
-) -> DataFrame:
-    """Rid the crowded buckets of members that share too few shingles with all other classes taken together."""
-    crowded = contested.where(F.col("total") > block_bytes)
-    if crowded.isEmpty():
-        return contested
-    documents = crowded.select("doc_id", "class").distinct().join(texts, "doc_id")
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity, stage: Store) -> DataFrame:
+    """Leave out the members that share too few shingles with those of all other classes taken together."""
+    documents = members.groupBy("doc_id").agg(F.min("class").alias("class")).join(texts, "doc_id")
     schema = "doc_id bigint, class bigint, shingle bigint, share double"
     shingles = stage(map_batches(documents, _list_shingles, schema, by=similarity))
     common = shingles.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("common")).where("common")
-    shared = shingles.join(stage(common), "shingle").groupBy("doc_id").agg(F.sum("share").alias("share"))
-    linkable = crowded.join(shared.where(F.col("share") > similarity.threshold - 1e-6), "doc_id", "left_semi")
-    remaining = contested.where(F.col("total") <= block_bytes).unionByName(linkable)
-    return _contested(stage(remaining.drop("main", "total")), stage)
+    shared = join_back(shingles, common, "shingle").groupBy("doc_id").agg(F.sum("share").alias("share"))
+    return members.join(shared.where(F.col("share") > similarity.threshold - 1e-6), "doc_id", "left_semi")
 
 
 def _tiled(members: DataFrame, block_bytes: int) -> DataFrame:

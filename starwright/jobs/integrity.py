@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import present
-from starwright.functions.dates import Calendar
 from starwright.functions.measures import or_zero
 from starwright.model import rules
 from starwright.model.extracts import EXTRACTS
@@ -26,7 +25,7 @@ from starwright.model.specs import ForeignKey, TableSpec
 from starwright.operators import constraints
 from starwright.operators.checks import outcome_of
 from starwright.operators.constraints import enforce_constraints, violates
-from starwright.operators.frames import Tables, literal_table, stack_tables, union_all
+from starwright.operators.frames import literal_table, stack_tables, union_all
 from starwright.operators.grouping import join_back
 from starwright.operators.integrity import broken, count_broken_keys, flag_broken_keys, flag_orphans, keep_orphans
 from starwright.plans.facts import dated_readings, dated_sales
@@ -72,9 +71,10 @@ def orphan_keys(fact: TableSpec) -> list[ForeignKey]:
     return [key for key in fact.foreign_keys() if key.column in ORPHAN_COLUMNS]
 
 
-def unchecked_facts(sources: Tables, calendar: Calendar) -> dict[str, DataFrame]:
+def unchecked_facts(star: Star) -> dict[str, DataFrame]:
     """The rows of the ``UNCHECKED_FACTS``: they need a day in the calendar, but no known member."""
-    lines, headers = sources["sale_details"], sources["sale_headers"]
+    sources, calendar = star.sources, star.calendar
+    lines, headers = sources["sale_details"], star.headers()
     return {
         "fact_sales": dated_sales(lines, headers, calendar),
         "fact_inventory": dated_readings(sources["stock_readings"], calendar),
@@ -140,7 +140,7 @@ def purge_orphans(spark: SparkSession, source_dir: str, settings: Settings = DEF
     star = Star(spark, source_dir, settings)
     if _loaded(star, FACTS):
         remove_orphans(star)
-    facts = unchecked_facts(star.sources, star.calendar)
+    facts = unchecked_facts(star)
 
     def purge(table: str, spec: TableSpec) -> DataFrame:
         if not star.warehouse.has(spec.name):
@@ -219,7 +219,7 @@ def quarantine_sale_lines(spark: SparkSession, source_dir: str, settings: Settin
     def unknown(key: ForeignKey) -> Column:
         return F.isnull(key.column) | F.col(broken(key))
 
-    headers = flag_broken_keys(star.sources["sale_headers"], star, [customer, employee]).select(
+    headers = flag_broken_keys(star.headers(), star, [customer, employee]).select(
         "sale_id",
         F.coalesce(~star.calendar.covers("sold_at"), F.lit(True)).alias("bad_date"),
         unknown(customer).alias("unknown_customer"),

@@ -149,7 +149,8 @@ class Sources:
             parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop")
             source = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
             with closing(parquet.ParquetFileReader.open(source)) as reader:
-                complete = all(map(reader.getFileMetaData().getSchema().containsField, SOURCE_TABLES[table].columns))
+                stored = reader.getFileMetaData().getSchema()
+            complete = all(f"/{name}=" in file or stored.containsField(name) for name in SOURCE_TABLES[table].columns)
         return [] if complete else self._mismatches(table, file), status.getModificationTime() // 1000
 
     def _mismatches(self, table: str, file: str | None = None) -> list[str]:

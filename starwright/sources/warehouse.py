@@ -129,6 +129,7 @@ class Warehouse:
         """Create the table empty, unless it exists. Returns whether it was created."""
         if self.has(spec.name):
             return False
+        self._choose_buckets(spec)
         self.set_state(spec.name, loaded=False)
         self._write_empty(spec, self._folder(spec))
         return True
@@ -196,12 +197,13 @@ class Warehouse:
 
     def merge(self, spec: TableSpec, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` falls in with ``combine(their rows, batch)``."""
-        if not self.is_loaded(spec.name):
+        if not self.has(spec.name):
             self.append(spec, combine(self.read(spec), batch))
             return
         with staged(batch) as batch:
             if touched := self._partitions_of(spec, batch):
                 self._swap_in(spec, combine(self._read_partitions(spec, touched), batch), arranged=False)
+        self.set_state(spec.name, loaded=True)
 
     def update(self, spec: TableSpec, columns: Sequence[str], change: Transform, joins: bool = False) -> dict[str, int]:
         """Apply a row-by-row ``change`` to ``columns``. Returns how many values changed in each.
@@ -250,8 +252,7 @@ class Warehouse:
     def _write(self, spec: TableSpec, rows: DataFrame, mode: str, arranged: bool, **options: str) -> None:
         self._before_write()
         partition_columns = _partition_columns(spec)
-        if self._buckets and spec.buckets > 1 and not self.is_loaded(spec.name):
-            self.set_state(spec.name, buckets=self._buckets)
+        self._choose_buckets(spec)
         rows = self._with_bucket(spec, rows.to(spec.schema))
         if partition_columns and not arranged:
             # Rebalancing joins small partitions and splits large ones: few files, and no task gets a whole month.
@@ -273,6 +274,10 @@ class Warehouse:
         """One row per folder: at most the days of the calendar or the number of buckets."""
         return self._with_bucket(spec, rows).select(*_required_partition_columns(spec)).distinct().collect()
 
+    def _choose_buckets(self, spec: TableSpec) -> None:
+        if self._buckets and spec.buckets > 1 and not self.has(spec.name):
+            self.set_state(spec.name, buckets=self._buckets)
+
     def _with_bucket(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         if not spec.buckets:
             return rows

@@ -130,6 +130,14 @@ def test_the_column_catalog_has_declarations_and_statistics(copy):
 def test_previews_show_the_lowest_keys(built):
     samples = run(jobs.preview_tables, built, size=2).where("table_name = 'dim_date'")
     assert [json.loads(sample)["date"] for sample in values_of(samples, "sample")] == ["2024-01-01", "2024-01-02"]
+    stored = values_of(built.warehouse.open("table_previews").where("table_name = 'fact_sales'"), "sample")
+    lowest = sorted(values_of(built["fact_sales"], "sale_line_id"))[:3]
+    assert [json.loads(sample)["sale_line_id"] for sample in stored] == lowest
+
+
+def test_a_shipment_fact_that_is_not_stored_is_previewed_by_its_lowest_orders(spark, shop_dir):
+    samples = values_of(jobs.preview_tables(spark, shop_dir).where("table_name = 'fact_shipments'"), "sample")
+    assert sorted(json.loads(sample)["sale_line_id"] for sample in samples) == [1, 2, 3]
 
 
 def test_undelivered_shipments_can_be_reported_too(built):

@@ -184,6 +184,15 @@ def test_a_refresh_keeps_stored_facts_and_merges_and_its_replay_changes_nothing(
     assert_rows(shop.warehouse.open("table_catalog").where("table_name = 'fact_sales'").select("row_count"), [(5,)])
 
 
+def test_catching_up_on_a_build_that_saw_everything_undoes_neither_it_nor_later_exports(shop):
+    run(jobs.apply_dimension_snapshots, shop)
+    before = star_files(shop)
+    run(jobs.refresh_warehouse, shop)
+    after = star_files(shop)
+    assert all(before[fact.name] <= after[fact.name] for fact in FACTS)
+    assert after["dim_customer"] == before["dim_customer"] and line_ids(shop) == [1, 2, 3, 4, 5, 6]
+
+
 def test_inferred_customers_and_reconciled_facts_need_nothing_the_second_time(shop):
     run(jobs.incremental_inventory_by_time, shop, run_times=(JULY,))
     inferred = rows_of(run(jobs.infer_late_customers, shop))

@@ -25,7 +25,7 @@ from starwright.llm.tokenizing import encode_each, load_tokenizer, read_definiti
 BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
 
-_ROWS_AT_ONCE = 200_000
+_ROWS_AT_ONCE = 30_000
 
 
 def encode(
@@ -60,26 +60,25 @@ def encode(
     id_type = _id_type(definition)
     known = words.join(frequent, "word", "left").drop("word")
     drafts = map_batches(known, _draft_documents, "doc_id bigint, draft binary, gaps array<int>", id_type=id_type)
-    return map_batches(drafts.join(fillers, "doc_id", "left"), _fill_gaps, "doc_id bigint, ids array<int>", id_type=id_type)
+    joined = drafts.join(fillers, "doc_id", "left")
+    return map_batches(joined, _fill_gaps, "doc_id bigint, ids array<int>", id_type=id_type)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
     """Each row's ``doc_id``, ``ids`` and ``decoded`` text, as the tokenizer decodes it with special tokens kept.
 
     Ids that are null or not in the vocabulary are skipped, and a null or empty list decodes to an empty text.
-    Every row is decoded on its own, whatever its id. Nothing is shuffled: the vocabulary is broadcast, and
-    its size is fixed by the file.
+    Every row is decoded on its own, whatever its id. Each of its distinct ids is joined to its piece once, and
+    the pieces are put back by position. Nothing is shuffled: the vocabulary, whose size the file fixes, is broadcast.
     """
     definition = read_definition(tokenizer_path)
     vocabulary = load_tokenizer(definition).get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    rows = encoded.select(
-        F.monotonically_increasing_id().alias("row"),
-        named(id_column).cast("bigint").alias("doc_id"),
-        named(ids_column).cast("array<int>").alias("ids"),
+    rows = encoded.select(named(id_column).cast("bigint"), named(ids_column).cast("array<int>")).toDF("doc_id", "ids")
+    distinct = rows.select("*", F.posexplode_outer(F.array_distinct("ids")).alias("position", "id"))
+    joined = distinct.withColumn("ids", F.when(F.coalesce("position", F.lit(0)) == 0, F.col("ids"))).join(
+        F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left"
     )
-    tokens = rows.select("row", "doc_id", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
     return map_batches(joined, _join_pieces, "doc_id bigint, ids array<int>, decoded string", definition=definition)
 
 
@@ -113,13 +112,21 @@ def _encode_words(batches: Batches, definition: str) -> Batches:
         yield batch.append_column("ids", binary_array(ids.astype(id_type), offsets))
 
 
-def _exploded_rows(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _exploded_rows(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches of whole exploded rows, with the offsets of those rows.
 
     A broadcast join leaves the parts of an exploded row together and in order, so they need no shuffle to
     become one row again. Their positions confirm it.
     """
-    for batch in whole_groups(batches, key, _ROWS_AT_ONCE):
+
+    def numbered() -> Batches:
+        seen = 0
+        for batch in filter(len, batches):
+            rows = seen + np.cumsum(batch["position"].fill_null(0).to_numpy() == 0)
+            seen = rows[-1]
+            yield batch.append_column("row", pa.array(rows))
+
+    for batch in whole_groups(numbered(), "row", _ROWS_AT_ONCE):
         positions = batch["position"].fill_null(0).to_numpy()
         offsets = np.append(np.flatnonzero(positions == 0), len(positions))
         if not np.array_equal(positions, ranges(0, np.diff(offsets))):
@@ -130,7 +137,7 @@ def _exploded_rows(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch,
 def _draft_documents(batches: Batches, id_type: np.dtype) -> Batches:
     """Per document, the compressed ids of its frequent words, and the places between them that others take."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for batch, offsets in _exploded_rows(batches, "doc_id"):
+    for batch, offsets in _exploded_rows(batches):
         data, word_offsets = flat_bytes(batch["ids"].fill_null(b""))
         ids, word_offsets = data.reshape(-1, id_type.itemsize), word_offsets // id_type.itemsize
         missing = np.flatnonzero(batch["ids"].is_null().to_numpy(zero_copy_only=False))
@@ -155,18 +162,20 @@ def _fill_gaps(batches: Batches, id_type: np.dtype) -> Batches:
         fillers, filler_offsets = flat_bytes(batch["fillers"].flatten())
         filler_offsets = filler_offsets // id_type.itemsize
         ids = np.insert(np.concatenate(drafts), np.repeat(gaps, np.diff(filler_offsets)), fillers.view(id_type))
-        offsets = draft_offsets + filler_offsets[offsets_of(gap_counts)]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids.astype(np.int32))})
+        lists = pa.ListArray.from_arrays(draft_offsets + filler_offsets[offsets_of(gap_counts)], ids.astype(np.int32))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
 
 def _join_pieces(batches: Batches, definition: str) -> Batches:
     decoder = load_tokenizer(definition).decoder
-    for batch, offsets in _exploded_rows(batches, "row"):
-        known = batch["piece"].is_valid()
-        known_offsets = offsets_of(known.to_numpy(zero_copy_only=False))[offsets]
-        ids, pieces = (pa.ListArray.from_arrays(known_offsets, batch[name].filter(known)) for name in ("id", "piece"))
+    for batch, offsets in _exploded_rows(batches):
+        rows = batch.select(["doc_id", "ids"]).take(offsets[:-1])
+        in_order = batch["piece"].take(pc.index_in(rows["ids"].flatten(), batch["id"]))
+        token_offsets = offsets_of(rows["ids"].value_lengths().fill_null(0).to_numpy())
+        known_offsets = offsets_of(in_order.is_valid().to_numpy(zero_copy_only=False))[token_offsets]
+        pieces = pa.ListArray.from_arrays(known_offsets, in_order.drop_null())
         if decoder is None:
             decoded = pc.binary_join(pieces, pa.scalar(" ", batch["piece"].type))
         else:
             decoded = pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(offsets[:-1]), "ids": ids, "decoded": decoded})
+        yield rows.append_column("decoded", decoded)

@@ -25,7 +25,7 @@ from starwright.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges, s
 from starwright.llm.classes import with_class_totals
 from starwright.llm.darts import dart_signatures, shingle_sets
 from starwright.llm.inputs import texts_of
-from starwright.llm.runtime import Batches, Store, map_batches, map_groups, salt, store, workspace
+from starwright.llm.runtime import Batches, Store, filter_by_ids, map_batches, map_groups, salt, store, workspace
 from starwright.operators.graphs import connected_components
 from starwright.operators.grouping import join_back
 
@@ -74,7 +74,7 @@ def near_duplicates(
         entries = signed.select("doc_id", "digest", "load", F.explode("buckets").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
         members = stage(join_back(entries, buckets.where("members > 1"), "bucket"))
-        candidates = stage(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
+        candidates = stage(filter_by_ids(texts, members.select("doc_id").distinct(), "left_semi"))
 
         followers = members.where("doc_id != leader")
         pairs = followers.select("doc_id", "leader").repartition("doc_id").distinct().join(candidates, "doc_id")

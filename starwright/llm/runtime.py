@@ -22,6 +22,8 @@ from starwright.workers import supply_executors
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
+BROADCAST_IDS = 1_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,6 +63,14 @@ def salt(parts: Column | int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(parts))
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """A semi-join or anti-join of wide rows with a column of ids that is cheap to read twice.
+
+    The ids are counted. Up to ``broadcast_ids`` of them go to the rows, and only beyond that are the rows shuffled.
+    """
+    return rows.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, ids.columns, how)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts as long as the application."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")

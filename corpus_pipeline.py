@@ -17,7 +17,7 @@ from starwright.llm.near_dedup import near_duplicates
 from starwright.llm.packing import cut_pieces, pack
 from starwright.llm.quality import keep_quality
 from starwright.llm.queries import BYTE_TOKENIZER, PACKING_END_ID, quality_model
-from starwright.llm.runtime import store
+from starwright.llm.runtime import filter_by_ids, store
 from starwright.llm.suffix_dedup import remaining_text, remove_repeats
 from starwright.llm.tokenizing import tokenizer_file
 from starwright.sources.scratch import passes, scratch_folder
@@ -86,4 +86,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = one_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
-    return rows.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select("row.*")
+    return filter_by_ids(rows, verdicts.where("NOT kept").select("doc_id"), "left_anti").select("row.*")

@@ -85,9 +85,7 @@ def wavelet_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def word_table_bpe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode the documents through a table of their distinct words, decode them, and digest both forms."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    encoded = word_bpe.encode(read_table(spark, source_dir, "documents"), tokenizer)
-    return word_bpe.decode(encoded, tokenizer).select(
+    return word_bpe.round_trip(read_table(spark, source_dir, "documents"), tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -1,8 +1,9 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-For a tokenizer that drops white space, the ids of a text are those of its words. Spark splits the words,
-the tokenizer sees each distinct word once, and joins put the ids back by position. The frequent words are
-the hot keys: a bounded number of them is broadcast, and only occurrences of the others are shuffled.
+For a tokenizer that drops white space, the ids of a text are those of its words. Spark's tasks split the texts,
+an aggregation finds the distinct words, the tokenizer sees each of them once, and joins put the ids back by
+position. The frequent words are the hot keys: a bounded number of them is broadcast and joined where the texts
+are split, so only the occurrences of the others become rows and are shuffled.
 """
 
 from __future__ import annotations
@@ -14,18 +15,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.decoders import Decoder
 
-from starwright.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, sized_batches, whole_groups
+from starwright.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets, sized_batches, whole_groups
 from starwright.llm.inputs import named, texts_of
 from starwright.llm.runtime import Batches, map_batches, store, workspace
 from starwright.llm.tokenizing import encode_each, load_tokenizer, read_definition
 
 BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
+BLOCK_IDS = 1 << 19
 
-_ROWS_AT_ONCE = 30_000
+_SPLIT_BYTES = 3 << 20
+_ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
+_BLOCK_COLUMNS = "block bigint, id int, rows binary"
+_BLOCK_ROWS = pa.schema({"block": pa.int64(), "id": pa.int32(), "rows": pa.binary()})
 
 
 def encode(
@@ -41,50 +48,75 @@ def encode(
     that share an id count once, and other columns are ignored. No documents give no rows.
     """
     definition = read_definition(tokenizer_path)
-    _require_separate_words(definition)
-    spark = docs.sparkSession
-    split = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
-    words = texts_of(docs, id_column, text_column).select("doc_id", F.posexplode(split).alias("position", "word"))
+    parts = _join_words(texts_of(docs, id_column, text_column), definition, broadcast_words)
+    return map_batches(parts, _fill_gaps, "doc_id bigint, ids array<int>", id_type=_id_type(definition))
+
+
+def decode(
+    encoded: DataFrame,
+    tokenizer_path: str,
+    block_ids: int = BLOCK_IDS,
+    id_column: str = "doc_id",
+    ids_column: str = "ids",
+) -> DataFrame:
+    """Each row's ``doc_id``, ``ids`` and ``decoded`` text, as the tokenizer decodes it with special tokens kept.
+
+    Ids that are null or not in the vocabulary are skipped, and a null or empty list decodes to an empty text.
+    Every row is decoded on its own, whatever its id. Rows travel in blocks of about ``block_ids`` ids; each
+    distinct id of a block is joined to its piece once, and the pieces are put back by position. Nothing is
+    shuffled: the vocabulary, whose size the file fixes, is broadcast.
+    """
+    rows = encoded.select(named(id_column).cast("bigint"), named(ids_column).cast("array<int>")).toDF("doc_id", "ids")
+    blocks = map_batches(rows, _distinct_ids, _BLOCK_COLUMNS, block_ids=block_ids)
+    return _decode_blocks(blocks, read_definition(tokenizer_path))
+
 
+def round_trip(
+    docs: DataFrame,
+    tokenizer_path: str,
+    broadcast_words: int = BROADCAST_WORDS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """``decode`` of ``encode``, whose adjoining steps share a task, so that a core needs one Python worker less."""
+    definition = read_definition(tokenizer_path)
+    parts = _join_words(texts_of(docs, id_column, text_column), definition, broadcast_words)
+    return _decode_blocks(map_batches(parts, _fill_blocks, _BLOCK_COLUMNS, id_type=_id_type(definition)), definition)
+
+
+def _join_words(texts: DataFrame, definition: str, broadcast_words: int) -> DataFrame:
+    """Per document, a ``draft`` of the ids of its frequent words, and the ``fillers`` of the ``gaps`` in it."""
+    _require_separate_words(definition)
+    spark = texts.sparkSession
     with workspace(spark) as stage:
         with workspace(spark) as stage_table:
-            distinct = words.groupBy("word").count()
+            counts = map_batches(texts, _count_words, "word string, count bigint")
+            distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
             table = stage_table(
                 map_batches(distinct, _encode_words, "word string, count bigint, ids binary", definition=definition)
             )
-            frequent = F.broadcast(store(_most_frequent(table, broadcast_words)))
-            rare = stage(words.join(frequent, "word", "left_anti").join(table, "word").drop("word", "count"))
+            frequent = spark.sparkContext.broadcast(_most_frequent(table, broadcast_words))
+            rare = map_batches(texts, _rare_words, "doc_id bigint, position int, word string", frequent=frequent)
+            rare = stage(rare.join(table, "word").drop("word", "count"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         fillers = store(rare.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("fillers")))
 
-    id_type = _id_type(definition)
-    known = words.join(frequent, "word", "left").drop("word")
-    drafts = map_batches(known, _draft_documents, "doc_id bigint, draft binary, gaps array<int>", id_type=id_type)
-    joined = drafts.join(fillers, "doc_id", "left")
-    return map_batches(joined, _fill_gaps, "doc_id bigint, ids array<int>", id_type=id_type)
-
+    schema = "doc_id bigint, draft binary, gaps array<int>"
+    drafts = map_batches(texts, _draft_documents, schema, frequent=frequent, id_type=_id_type(definition))
+    return drafts.join(fillers, "doc_id", "left")
 
-def decode(encoded: DataFrame, tokenizer_path: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
-    """Each row's ``doc_id``, ``ids`` and ``decoded`` text, as the tokenizer decodes it with special tokens kept.
 
-    Ids that are null or not in the vocabulary are skipped, and a null or empty list decodes to an empty text.
-    Every row is decoded on its own, whatever its id. Each of its distinct ids is joined to its piece once, and
-    the pieces are put back by position. Nothing is shuffled: the vocabulary, whose size the file fixes, is broadcast.
-    """
-    definition = read_definition(tokenizer_path)
-    vocabulary = load_tokenizer(definition).get_vocab()
+def _decode_blocks(blocks: DataFrame, definition: str) -> DataFrame:
+    tokenizer = load_tokenizer(definition)
+    vocabulary = tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    rows = encoded.select(named(id_column).cast("bigint"), named(ids_column).cast("array<int>")).toDF("doc_id", "ids")
-    distinct = rows.select("*", F.posexplode_outer(F.array_distinct("ids")).alias("position", "id"))
-    joined = distinct.withColumn("ids", F.when(F.coalesce("position", F.lit(0)) == 0, F.col("ids"))).join(
-        F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left"
-    )
-    return map_batches(joined, _join_pieces, "doc_id bigint, ids array<int>, decoded string", definition=definition)
+    joined = blocks.join(F.broadcast(blocks.sparkSession.createDataFrame(pieces)), "id", "left")
+    return map_batches(joined, _join_pieces, "doc_id bigint, ids array<int>, decoded string", decoder=tokenizer.decoder)
 
 
 def _require_separate_words(definition: str) -> None:
     tokenizer = load_tokenizer(definition)
-    apart, together = (encode_each(tokenizer, texts)[0] for texts in (["to", "be", "or"], ["to  be\nor "]))
+    apart, together = (encode_each(tokenizer, texts)[0] for texts in (["to", "be", "or"], ["to \t be\r\nor\v\f "]))
     if not np.array_equal(apart, together):
         raise ValueError("a word table needs a tokenizer that splits at white space and drops it")
 
@@ -93,7 +125,7 @@ def _id_type(definition: str) -> np.dtype:
     return np.dtype("<u2" if load_tokenizer(definition).get_vocab_size() <= 2**16 else "<u4")
 
 
-def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
+def _most_frequent(table: DataFrame, limit: int) -> pa.RecordBatch:
     """At most ``limit`` short words, the most frequent ones. A histogram of 500 bars at most finds the cut."""
     short = table.where(F.octet_length("word") <= BROADCAST_WORD_BYTES).withColumn("bar", F.floor(8 * F.log2("count")))
     cut, taken = -1, 0
@@ -102,7 +134,31 @@ def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
         if taken > limit:
             cut = bar
             break
-    return short.where(F.col("bar") > cut).select("word", "ids")
+    frequent = short.where(F.col("bar") > cut).select("word", "ids").toArrow()
+    return pa.record_batch({name: frequent[name].combine_chunks() for name in frequent.column_names})
+
+
+def _split_words(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    """For each portion of the documents: their ids, all their words, and the offsets of each one's words."""
+    for batch in sized_batches(batches, "text", _SPLIT_BYTES):
+        words = pc.ascii_split_whitespace(batch["text"])
+        yield batch["doc_id"], words.flatten(), words.offsets.to_numpy()
+    # The worker lives on beside those of later steps, and Arrow would keep its hash tables' memory for it.
+    pa.default_memory_pool().release_unused()
+
+
+def _places_among(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Each word's place among the distinct ``known`` ones, or -1. Only the smaller side, the words, is hashed."""
+    coded = words.dictionary_encode()
+    codes = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(coded.dictionary), -1, np.int32)
+    places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    return places[coded.indices.to_numpy()]
+
+
+def _count_words(batches: Batches) -> Batches:
+    for _, words, _ in _split_words(batches):
+        yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
 
 
 def _encode_words(batches: Batches, definition: str) -> Batches:
@@ -112,41 +168,27 @@ def _encode_words(batches: Batches, definition: str) -> Batches:
         yield batch.append_column("ids", binary_array(ids.astype(id_type), offsets))
 
 
-def _exploded_rows(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches of whole exploded rows, with the offsets of those rows.
-
-    A broadcast join leaves the parts of an exploded row together and in order, so they need no shuffle to
-    become one row again. Their positions confirm it.
-    """
-
-    def numbered() -> Batches:
-        seen = 0
-        for batch in filter(len, batches):
-            rows = seen + np.cumsum(batch["position"].fill_null(0).to_numpy() == 0)
-            seen = rows[-1]
-            yield batch.append_column("row", pa.array(rows))
-
-    for batch in whole_groups(numbered(), "row", _ROWS_AT_ONCE):
-        positions = batch["position"].fill_null(0).to_numpy()
-        offsets = np.append(np.flatnonzero(positions == 0), len(positions))
-        if not np.array_equal(positions, ranges(0, np.diff(offsets))):
-            raise RuntimeError("the parts of a document arrived out of order")
-        yield batch, offsets
+def _rare_words(batches: Batches, frequent: Broadcast[pa.RecordBatch]) -> Batches:
+    for doc_ids, words, offsets in _split_words(batches):
+        rare = np.flatnonzero(_places_among(words, frequent.value["word"]) < 0)
+        owners = np.searchsorted(offsets, rare, "right") - 1
+        positions = (rare - offsets[owners]).astype(np.int32)
+        yield pa.record_batch({"doc_id": doc_ids.take(owners), "position": positions, "word": words.take(rare)})
 
 
-def _draft_documents(batches: Batches, id_type: np.dtype) -> Batches:
+def _draft_documents(batches: Batches, frequent: Broadcast[pa.RecordBatch], id_type: np.dtype) -> Batches:
     """Per document, the compressed ids of its frequent words, and the places between them that others take."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for batch, offsets in _exploded_rows(batches):
-        data, word_offsets = flat_bytes(batch["ids"].fill_null(b""))
-        ids, word_offsets = data.reshape(-1, id_type.itemsize), word_offsets // id_type.itemsize
-        missing = np.flatnonzero(batch["ids"].is_null().to_numpy(zero_copy_only=False))
-        gap_offsets = np.searchsorted(missing, offsets)
-        gaps = word_offsets[missing] - np.repeat(word_offsets[offsets[:-1]], np.diff(gap_offsets))
+    for doc_ids, words, offsets in _split_words(batches):
+        places = _places_among(words, frequent.value["word"])
+        data, word_offsets = flat_bytes(frequent.value["ids"].take(pa.array(places, mask=places < 0)).fill_null(b""))
+        missing = np.flatnonzero(places < 0)
+        gap_offsets, draft_offsets = np.searchsorted(missing, offsets), word_offsets[offsets]
+        gaps = (word_offsets[missing] - np.repeat(draft_offsets[:-1], np.diff(gap_offsets))) // id_type.itemsize
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(offsets[:-1]),
-                "draft": [compressor.compress(ids[a:b].tobytes()) for a, b in pairwise(word_offsets[offsets])],
+                "doc_id": doc_ids,
+                "draft": [compressor.compress(data[start:end]) for start, end in pairwise(draft_offsets)],
                 "gaps": pa.ListArray.from_arrays(gap_offsets, gaps.astype(np.int32)),
             }
         )
@@ -166,16 +208,44 @@ def _fill_gaps(batches: Batches, id_type: np.dtype) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
 
-def _join_pieces(batches: Batches, definition: str) -> Batches:
-    decoder = load_tokenizer(definition).decoder
-    for batch, offsets in _exploded_rows(batches):
-        rows = batch.select(["doc_id", "ids"]).take(offsets[:-1])
-        in_order = batch["piece"].take(pc.index_in(rows["ids"].flatten(), batch["id"]))
-        token_offsets = offsets_of(rows["ids"].value_lengths().fill_null(0).to_numpy())
-        known_offsets = offsets_of(in_order.is_valid().to_numpy(zero_copy_only=False))[token_offsets]
-        pieces = pa.ListArray.from_arrays(known_offsets, in_order.drop_null())
+def _fill_blocks(batches: Batches, id_type: np.dtype) -> Batches:
+    return _distinct_ids(_fill_gaps(batches, id_type), BLOCK_IDS)
+
+
+def _distinct_ids(batches: Batches, block_ids: int) -> Batches:
+    """For each block, a row that carries its ``rows`` through the join, and then a row for each distinct id."""
+    blocks = (
+        batch[first:end].cast(_ENCODED)
+        for batch in batches
+        for first, end in pairwise(run_offsets(batch["ids"].offsets.to_numpy()[:-1] // block_ids))
+    )
+    for number, rows in enumerate(blocks):
+        ids = pc.unique(rows["ids"].flatten())
+        yield pa.record_batch([[number], [None], [rows.serialize().to_pybytes()]], schema=_BLOCK_ROWS)
+        yield pa.record_batch([np.full(len(ids), number), ids, pa.nulls(len(ids), pa.binary())], schema=_BLOCK_ROWS)
+
+
+def _joined_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows of each block, with the piece of each of their ids.
+
+    A broadcast join leaves the parts of a block together and in order, so they need no shuffle to meet again.
+    """
+    for batch in whole_groups(batches, "block", 1):
+        for first, end in pairwise(run_offsets(batch["block"].to_numpy())):
+            rows, found = pa.ipc.read_record_batch(batch["rows"][first].as_py(), _ENCODED), batch[first + 1 : end]
+            places = pc.index_in(rows["ids"].flatten(), found["id"])
+            if places.null_count:
+                raise RuntimeError("the parts of a block arrived out of order")
+            yield rows, found["piece"].take(places)
+
+
+def _join_pieces(batches: Batches, decoder: Decoder | None) -> Batches:
+    for rows, in_order in _joined_blocks(batches):
+        offsets = offsets_of(rows["ids"].value_lengths().fill_null(0).to_numpy())
+        unknown = np.flatnonzero(in_order.is_null().to_numpy(zero_copy_only=False))
+        pieces = pa.ListArray.from_arrays(offsets - np.searchsorted(unknown, offsets), in_order.drop_null())
         if decoder is None:
-            decoded = pc.binary_join(pieces, pa.scalar(" ", batch["piece"].type))
+            decoded = pc.binary_join(pieces, pa.scalar(" ", in_order.type))
         else:
             decoded = pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
         yield rows.append_column("decoded", decoded)

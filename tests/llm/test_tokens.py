@@ -95,6 +95,25 @@ def test_the_word_table_encodes_and_decodes_as_the_tokenizer_does(spread_out, wo
     }
 
 
+def test_a_round_trip_gives_the_ids_and_texts_of_the_tokenizer(spread_out, word_tokenizer):
+    tokenizer = Tokenizer.from_file(word_tokenizer)
+    assert by_id(word_bpe.round_trip(documents(spread_out, TEXTS), word_tokenizer, broadcast_words=200)) == {
+        key: (ids, tokenizer.decode(ids, skip_special_tokens=False))
+        for key, ids in token_ids(word_tokenizer, TEXTS).items()
+    }
+    assert word_bpe.round_trip(documents(spread_out, {}), word_tokenizer).isEmpty()
+
+
+def test_decoding_gives_the_same_texts_in_small_blocks_and_batches(spark, word_tokenizer):
+    session, tokenizer = spark.newSession(), Tokenizer.from_file(word_tokenizer)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    ids = token_ids(word_tokenizer, TEXTS)
+    encoded = session.createDataFrame(pa.table({"doc_id": list(ids), "ids": list(ids.values())})).coalesce(2)
+    assert by_id(word_bpe.decode(encoded, word_tokenizer, block_ids=50)) == {
+        key: (own, tokenizer.decode(own, skip_special_tokens=False)) for key, own in ids.items()
+    }
+
+
 def test_decoding_skips_unknown_ids_and_keeps_every_row(spark, byte_tokenizer):
     ids = token_ids(byte_tokenizer, {0: "más allá"})[0]
     rows = [(1, ids), (1, ids), (None, [None, *ids, -1, 999_999]), (2, None), (3, [])]

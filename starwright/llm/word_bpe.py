@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.decoders import Decoder
 
-from starwright.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets, sized_batches, whole_groups
+from starwright.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    portions,
+    run_offsets,
+    sized_batches,
+    span_hashes,
+    whole_groups,
+)
 from starwright.llm.inputs import named, texts_of
 from starwright.llm.runtime import Batches, map_batches, store, workspace
 from starwright.llm.tokenizing import encode_each, load_tokenizer, read_definition
@@ -30,6 +39,7 @@ BROADCAST_WORD_BYTES = 32
 BLOCK_IDS = 1 << 19
 
 _SPLIT_BYTES = 3 << 20
+_HASHED_AT_ONCE = 1 << 13
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 _BLOCK_COLUMNS = "block bigint, id int, rows binary"
 _BLOCK_ROWS = pa.schema({"block": pa.int64(), "id": pa.int32(), "rows": pa.binary()})
@@ -126,7 +136,10 @@ def _id_type(definition: str) -> np.dtype:
 
 
 def _most_frequent(table: DataFrame, limit: int) -> pa.RecordBatch:
-    """At most ``limit`` short words, the most frequent ones. A histogram of 500 bars at most finds the cut."""
+    """At most ``limit`` short words, the most frequent ones, in the order of their ``hash``.
+
+    A histogram of 500 bars at most finds the cut.
+    """
     short = table.where(F.octet_length("word") <= BROADCAST_WORD_BYTES).withColumn("bar", F.floor(8 * F.log2("count")))
     cut, taken = -1, 0
     for bar, words in sorted(short.groupBy("bar").count().collect(), reverse=True):
@@ -135,7 +148,18 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.RecordBatch:
             cut = bar
             break
     frequent = short.where(F.col("bar") > cut).select("word", "ids").toArrow()
-    return pa.record_batch({name: frequent[name].combine_chunks() for name in frequent.column_names})
+    words, ids = (column.combine_chunks() for column in frequent.columns)
+    return pa.record_batch({"word": words, "ids": ids, "hash": _hashes(words)}).sort_by("hash")
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word that is short enough to be broadcast, and 0 for the others."""
+    hashes = np.zeros(len(words), np.uint64)
+    short = np.flatnonzero(pc.binary_length(words).to_numpy() <= BROADCAST_WORD_BYTES)
+    for some in portions(len(short), _HASHED_AT_ONCE):
+        data, offsets = flat_bytes(words.take(short[some]))
+        hashes[short[some]] = span_hashes(data, offsets[:-1], offsets[1:])
+    return hashes
 
 
 def _split_words(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
@@ -147,12 +171,15 @@ def _split_words(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndar
     pa.default_memory_pool().release_unused()
 
 
-def _places_among(words: pa.Array, known: pa.Array) -> np.ndarray:
-    """Each word's place among the distinct ``known`` ones, or -1. Only the smaller side, the words, is hashed."""
+def _places_among(words: pa.Array, frequent: pa.RecordBatch) -> np.ndarray:
+    """Each word's place among the frequent ones, or -1. A distinct word is sought once by hash, then compared."""
+    if not len(frequent):
+        return np.full(len(words), -1, np.int32)
     coded = words.dictionary_encode()
-    codes = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
-    places = np.full(len(coded.dictionary), -1, np.int32)
-    places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    hashes, places = _hashes(coded.dictionary), np.empty(len(coded.dictionary), np.int32)
+    order = np.argsort(hashes)
+    places[order] = np.searchsorted(frequent["hash"].to_numpy()[:-1], hashes[order])
+    places[pc.not_equal(frequent["word"].take(places), coded.dictionary).to_numpy(zero_copy_only=False)] = -1
     return places[coded.indices.to_numpy()]
 
 
@@ -170,7 +197,7 @@ def _encode_words(batches: Batches, definition: str) -> Batches:
 
 def _rare_words(batches: Batches, frequent: Broadcast[pa.RecordBatch]) -> Batches:
     for doc_ids, words, offsets in _split_words(batches):
-        rare = np.flatnonzero(_places_among(words, frequent.value["word"]) < 0)
+        rare = np.flatnonzero(_places_among(words, frequent.value) < 0)
         owners = np.searchsorted(offsets, rare, "right") - 1
         positions = (rare - offsets[owners]).astype(np.int32)
         yield pa.record_batch({"doc_id": doc_ids.take(owners), "position": positions, "word": words.take(rare)})
@@ -180,7 +207,7 @@ def _draft_documents(batches: Batches, frequent: Broadcast[pa.RecordBatch], id_t
     """Per document, the compressed ids of its frequent words, and the places between them that others take."""
     compressor = zstandard.ZstdCompressor(level=1)
     for doc_ids, words, offsets in _split_words(batches):
-        places = _places_among(words, frequent.value["word"])
+        places = _places_among(words, frequent.value)
         data, word_offsets = flat_bytes(frequent.value["ids"].take(pa.array(places, mask=places < 0)).fill_null(b""))
         missing = np.flatnonzero(places < 0)
         gap_offsets, draft_offsets = np.searchsorted(missing, offsets), word_offsets[offsets]

@@ -104,6 +104,13 @@ def test_a_round_trip_gives_the_ids_and_texts_of_the_tokenizer(spread_out, word_
     assert word_bpe.round_trip(documents(spread_out, {}), word_tokenizer).isEmpty()
 
 
+def test_frequent_words_with_equal_hashes_keep_their_own_ids(spark, word_tokenizer):
+    # Made up for the test: null bytes at the end of a word don't change its polynomial hash.
+    texts = {1: "sol sol\0 sol\0\0 " * 3, 2: f" \0 {'x' * 40} sol\0"}
+    encoded = word_bpe.encode(documents(spark, texts), word_tokenizer)
+    assert dict(encoded.collect()) == token_ids(word_tokenizer, texts)
+
+
 def test_decoding_gives_the_same_texts_in_small_blocks_and_batches(spark, word_tokenizer):
     session, tokenizer = spark.newSession(), Tokenizer.from_file(word_tokenizer)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

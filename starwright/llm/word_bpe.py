@@ -18,6 +18,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
 from starwright.llm.arrays import (
@@ -40,6 +41,8 @@ BLOCK_IDS = 1 << 19
 
 _SPLIT_BYTES = 3 << 20
 _HASHED_AT_ONCE = 1 << 13
+_WORDS_PER_CALL = 24
+_SEPARATOR = "\x01"
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 _BLOCK_COLUMNS = "block bigint, id int, rows binary"
 _BLOCK_ROWS = pa.schema({"block": pa.int64(), "id": pa.int32(), "rows": pa.binary()})
@@ -191,10 +194,24 @@ def _count_words(batches: Batches) -> Batches:
 def _encode_words(batches: Batches, definition: str) -> Batches:
     id_type = _id_type(definition)
     for batch in batches:
-        ids, offsets = encode_each(load_tokenizer(definition), batch["word"].to_pylist())
+        ids, offsets = _encode_together(load_tokenizer(definition), batch["word"].to_numpy(False).tolist())
         yield batch.append_column("ids", binary_array(ids.astype(id_type), offsets))
 
 
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``encode_each`` gives, from fewer calls: the words go as texts with a separator after each.
+
+    If the separator's id can't part them again, as when a word holds it too, they go one by one.
+    """
+    separator, _ = encode_each(tokenizer, [_SEPARATOR])
+    texts = [f" {_SEPARATOR} ".join([*words[some], ""]) for some in portions(len(words), _WORDS_PER_CALL)]
+    ids, _ = encode_each(tokenizer, texts)
+    ends = np.flatnonzero(np.isin(ids, separator))
+    if len(separator) != 1 or len(ends) != len(words):
+        return encode_each(tokenizer, words)
+    return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
 def _rare_words(batches: Batches, frequent: Broadcast[pa.RecordBatch]) -> Batches:
     for doc_ids, words, offsets in _split_words(batches):
         rare = np.flatnonzero(_places_among(words, frequent.value) < 0)

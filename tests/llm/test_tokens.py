@@ -111,6 +111,13 @@ def test_frequent_words_with_equal_hashes_keep_their_own_ids(spark, word_tokeniz
     assert dict(encoded.collect()) == token_ids(word_tokenizer, texts)
 
 
+def test_words_of_control_characters_are_told_apart(spark, word_tokenizer):
+    # Made up for the test: every control character alone, and at either end of a word.
+    texts = {code: f"{chr(code)} sol{chr(code)} {chr(code)}mar" for code in range(32)}
+    encoded = word_bpe.encode(documents(spark, texts), word_tokenizer)
+    assert dict(encoded.collect()) == token_ids(word_tokenizer, texts)
+
+
 def test_decoding_gives_the_same_texts_in_small_blocks_and_batches(spark, word_tokenizer):
     session, tokenizer = spark.newSession(), Tokenizer.from_file(word_tokenizer)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

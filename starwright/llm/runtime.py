@@ -32,7 +32,10 @@ def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **op
     supply_executors(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
-        return task(batches, **options)
+        yield from task(batches, **options)
+        # The worker lives on beside those of later steps, and its allocators would keep all that the task freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     run.__name__ = task.__name__  # The name that plans show.
     return rows.mapInArrow(run, schema)

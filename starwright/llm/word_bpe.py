@@ -39,7 +39,8 @@ BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
 BLOCK_IDS = 1 << 19
 
-_SPLIT_BYTES = 3 << 20
+_COUNT_BYTES = 3 << 20
+_LOOKUP_BYTES = 1 << 20
 _HASHED_AT_ONCE = 1 << 13
 _WORDS_PER_CALL = 24
 _SEPARATOR = "\x01"
@@ -165,13 +166,11 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return hashes
 
 
-def _split_words(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+def _split_words(batches: Batches, portion_bytes: int) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
     """For each portion of the documents: their ids, all their words, and the offsets of each one's words."""
-    for batch in sized_batches(batches, "text", _SPLIT_BYTES):
+    for batch in sized_batches(batches, "text", portion_bytes):
         words = pc.ascii_split_whitespace(batch["text"])
         yield batch["doc_id"], words.flatten(), words.offsets.to_numpy()
-    # The worker lives on beside those of later steps, and Arrow would keep its hash tables' memory for it.
-    pa.default_memory_pool().release_unused()
 
 
 def _places_among(words: pa.Array, frequent: pa.RecordBatch) -> np.ndarray:
@@ -187,7 +186,7 @@ def _places_among(words: pa.Array, frequent: pa.RecordBatch) -> np.ndarray:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for _, words, _ in _split_words(batches):
+    for _, words, _ in _split_words(batches, _COUNT_BYTES):
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
 
 
@@ -196,6 +195,7 @@ def _encode_words(batches: Batches, definition: str) -> Batches:
     for batch in batches:
         ids, offsets = _encode_together(load_tokenizer(definition), batch["word"].to_numpy(False).tolist())
         yield batch.append_column("ids", binary_array(ids.astype(id_type), offsets))
+    load_tokenizer.cache_clear()  # No later step needs it.
 
 
 def _encode_together(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +213,7 @@ def _encode_together(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray
 
 
 def _rare_words(batches: Batches, frequent: Broadcast[pa.RecordBatch]) -> Batches:
-    for doc_ids, words, offsets in _split_words(batches):
+    for doc_ids, words, offsets in _split_words(batches, _LOOKUP_BYTES):
         rare = np.flatnonzero(_places_among(words, frequent.value) < 0)
         owners = np.searchsorted(offsets, rare, "right") - 1
         positions = (rare - offsets[owners]).astype(np.int32)
@@ -223,7 +223,7 @@ def _rare_words(batches: Batches, frequent: Broadcast[pa.RecordBatch]) -> Batche
 def _draft_documents(batches: Batches, frequent: Broadcast[pa.RecordBatch], id_type: np.dtype) -> Batches:
     """Per document, the compressed ids of its frequent words, and the places between them that others take."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for doc_ids, words, offsets in _split_words(batches):
+    for doc_ids, words, offsets in _split_words(batches, _LOOKUP_BYTES):
         places = _places_among(words, frequent.value)
         data, word_offsets = flat_bytes(frequent.value["ids"].take(pa.array(places, mask=places < 0)).fill_null(b""))
         missing = np.flatnonzero(places < 0)

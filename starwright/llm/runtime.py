@@ -23,13 +23,22 @@ Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
 BROADCAST_IDS = 1_000_000
+ARROW_BATCH_BYTES = 3 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **options: object) -> DataFrame:
-    """Run ``task(batches, **options)`` over the Arrow batches of each partition."""
-    supply_executors(rows.sparkSession)
+    """Run ``task(batches, **options)`` over the Arrow batches of each partition.
+
+    An executor holds several copies of a batch outside its heap, so batches are kept to about
+    ``ARROW_BATCH_BYTES`` unless the session has its own limit.
+    """
+    spark = rows.sparkSession
+    supply_executors(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
 
     def run(batches: Batches) -> Batches:
         yield from task(batches, **options)

@@ -39,7 +39,7 @@ BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
 BLOCK_IDS = 1 << 19
 
-_COUNT_BYTES = 3 << 20
+_COUNT_BYTES = 4 << 20
 _LOOKUP_BYTES = 1 << 20
 _HASHED_AT_ONCE = 1 << 13
 _WORDS_PER_CALL = 24

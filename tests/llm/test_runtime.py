@@ -1,6 +1,8 @@
+import pyarrow as pa
+
 import pytest
 
-from starwright.llm.runtime import filter_by_ids
+from starwright.llm.runtime import ARROW_BATCH_BYTES, filter_by_ids, map_batches
 from tests.llm.corpus import physical_plan
 
 
@@ -9,3 +11,12 @@ def test_ids_are_broadcast_only_up_to_their_bound(spread_out, broadcast_ids):
     remaining = filter_by_ids(spread_out.range(5), spread_out.range(3), "left_anti", broadcast_ids)
     assert sorted(row.id for row in remaining.collect()) == [3, 4]
     assert ("BroadcastHashJoin" in physical_plan(remaining)) == (broadcast_ids == 3)
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark):
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    sizes = [row.size for row in map_batches(texts, batch_sizes, "size bigint").collect()]
+    assert sum(sizes) > 200 * 100_000 and max(sizes) < 1.1 * ARROW_BATCH_BYTES

@@ -41,9 +41,9 @@ def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **op
         spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
 
     def run(batches: Batches) -> Batches:
+        # The worker lives on beside those of later steps. Arrow shares NumPy's allocator, which gives memory back.
+        pa.set_memory_pool(pa.system_memory_pool())
         yield from task(batches, **options)
-        # The worker lives on beside those of later steps, and its allocators would keep all that the task freed.
-        pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
     run.__name__ = task.__name__  # The name that plans show.

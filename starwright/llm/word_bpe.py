@@ -37,10 +37,11 @@ from starwright.llm.tokenizing import encode_each, load_tokenizer, read_definiti
 
 BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 18
 
 _COUNT_BYTES = 4 << 20
 _LOOKUP_BYTES = 1 << 20
+_DRAFT_BYTES = 1 << 18
 _HASHED_AT_ONCE = 1 << 13
 _WORDS_PER_CALL = 24
 _SEPARATOR = "\x01"
@@ -240,7 +241,7 @@ def _draft_documents(batches: Batches, frequent: Broadcast[pa.RecordBatch], id_t
 
 def _fill_gaps(batches: Batches, id_type: np.dtype) -> Batches:
     decompressor = zstandard.ZstdDecompressor()
-    for batch in sized_batches(batches, "draft", 1 << 20):
+    for batch in sized_batches(batches, "draft", _DRAFT_BYTES):
         drafts = [np.frombuffer(decompressor.decompress(draft), id_type) for draft in batch["draft"].to_pylist()]
         draft_offsets = offsets_of([len(draft) for draft in drafts])
         gap_counts = batch["gaps"].value_lengths().to_numpy()

@@ -96,13 +96,13 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table, release the shuffles that made it, and read it back."""
     spark = tune(rows.sparkSession)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

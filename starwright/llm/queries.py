@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import word_bpe
+from starwright.llm import sentence_pieces, word_bpe
+from starwright.llm.clustering import cluster_embeddings
 from starwright.llm.embedding_dedup import embedding_duplicates
 from starwright.llm.exact_dedup import DigestIndex
 from starwright.llm.inputs import read_table
+from starwright.llm.merkle import MerkleManifest, proof_digest
 from starwright.llm.near_dedup import near_duplicates
 from starwright.llm.packing import cut_pieces, pack
 from starwright.llm.quality import score_quality, train_quality_model
@@ -27,6 +29,7 @@ from starwright.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARD_END_ID = 2
 PACKING_END_ID = 1
 
@@ -146,6 +149,37 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return archive.records().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def verified_documents(docs: DataFrame, current: DataFrame) -> DataFrame:
+    """Write the Merkle manifest of the documents, and report whether each of them is intact in ``current``."""
+    checked = MerkleManifest.write(docs, scratch_folder(docs.sparkSession)).verify(current)
+    proof = proof_digest("proof").alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def sentence_piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode the documents with the SentencePiece model, decode them, and digest both forms."""
+    return sentence_pieces.round_trip(read_table(spark, source_dir, "documents"), tokenizer_file(PIECE_MODEL)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Put the embeddings in 40 clusters in five rounds, and report each with its cluster's inertia and centroid."""
+    found = cluster_embeddings(read_table(spark, source_dir, "embeddings"), clusters=40, rounds=5, seed=2)
+    clusters = found.clusters.select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(found.inertia).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        *found.assignments.columns, *clusters.columns[1:]
+    )
+
+
 def held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth of the documents whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -7,6 +7,7 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,12 +20,17 @@ def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def read_file(spark: SparkSession, location: str) -> bytes | None:
-    """The content of a small file; None if it is missing."""
+    """The content of a small file; None if it is missing, and empty if it disagrees with its checksum."""
     file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return None
-    with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes())
+    try:
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in ("ChecksumException", "EOFException"):
+            raise
+        return b""
 
 
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:

@@ -1,4 +1,8 @@
-"""Small facts about a warehouse that its tables' rows don't show, kept as JSON files beside them."""
+"""Small facts about a warehouse that its tables' rows don't show, kept as JSON files beside them.
+
+Not every file system can replace a file in one step. So a note is written twice, first under a spare name, and
+wherever a stop falls, one of its two files is whole.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +14,45 @@ from pyspark.sql import SparkSession
 from starwright.sources.folders import read_file, write_file
 
 
+class DamagedNote(ValueError):
+    """A note exists, but neither of its files can be read."""
+
+
 class Notes:
     """The notes in one folder, by name."""
 
-    # A job's steps read and write side by side, and must never see half a note.
-    _access = Lock()
+    # A job's steps read and write side by side. Each folder's notes take turns on one of these locks.
+    _locks = tuple(Lock() for _ in range(64))
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
 
     def read(self, name: str) -> dict:
         """A note's content; empty if it was never written."""
-        with self._access:
-            return json.loads(read_file(self._spark, f"{self._folder}/{name}.json") or "{}")
+        file, spare = self._files(name)
+        with self._lock(name):
+            text = read_file(self._spark, file)
+            if text is not None and not _is_whole(text) and not _is_whole(text := read_file(self._spark, spare)):
+                raise DamagedNote(f"{file} is damaged and has no whole copy")
+        return json.loads(text or "{}")
 
     def write(self, name: str, content: dict) -> None:
-        with self._access:
-            write_file(self._spark, f"{self._folder}/{name}.json", json.dumps(content).encode())
+        file, spare = self._files(name)
+        with self._lock(name):
+            text = read_file(self._spark, file)
+            # After a stop, the spare may be the only whole file, and must then be the last to change.
+            for location in (spare, file) if text is None or _is_whole(text) else (file, spare):
+                write_file(self._spark, location, json.dumps(content).encode())
+
+    def _files(self, name: str) -> tuple[str, str]:
+        return f"{self._folder}/{name}.json", f"{self._folder}/{name}.spare"
+
+    def _lock(self, name: str) -> Lock:
+        return self._locks[hash((self._folder, name)) % len(self._locks)]
+
+
+def _is_whole(text: bytes | None) -> bool:
+    try:
+        return isinstance(json.loads(text or ""), dict)
+    except ValueError:
+        return False

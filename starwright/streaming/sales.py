@@ -17,9 +17,9 @@ from starwright.operators.changes import accumulate
 from starwright.operators.checks import ERROR, SUCCESS, WARNING
 from starwright.operators.frames import conform, union_all
 from starwright.operators.integrity import broken, flag_broken_keys
+from starwright.operators.intervals import among_ids_of
 from starwright.plans.dimensions import category_keys
 from starwright.plans.facts import list_sale_lines
-from starwright.plans.increments import range_of
 from starwright.plans.star import Star
 from starwright.session import in_parallel
 from starwright.settings import DEFAULTS, Settings
@@ -98,8 +98,8 @@ def stream_fact_sales(spark: SparkSession, source_dir: str, settings: Settings =
     """Append arriving sale lines to the sales fact. Late lines are loaded, and copies only once."""
 
     def append_facts(star: Star, lines: DataFrame, batch_no: int) -> None:
-        facts = star.sales_facts(without_copies("sale_details", lines), range_of(lines, "sale_id"))
-        star.warehouse.append_new(FACT_SALES, conform(facts, FACT_SALES, settings.as_of))
+        facts = star.sales_facts(without_copies("sale_details", lines), among_ids_of(lines, "sale_id"))
+        star.warehouse.append_new(FACT_SALES, conform(star.like_stored(FACT_SALES, facts), FACT_SALES, settings.as_of))
 
     star = Star(spark, source_dir, settings).pinned()
     run_stream(star, FACT_SALES.name, arriving(star, "sale_details"), append_facts)
@@ -111,7 +111,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, settings: Setting
 
     def add_to_totals(star: Star, lines: DataFrame, batch_no: int) -> None:
         categories = category_keys(star["dim_product"])
-        facts = star.sales_facts(without_copies("sale_details", lines), range_of(lines, "sale_id"), categories)
+        facts = star.sales_facts(without_copies("sale_details", lines), among_ids_of(lines, "sale_id"), categories)
         facts = facts.withColumns({"sale_date": F.to_date("sold_at"), "batch_no": F.lit(batch_no)})
         its_months = star.warehouse.append_new(COUNTED_LINES, facts)
         first_seen = star.warehouse.read(COUNTED_LINES).where(its_months & (F.col("batch_no") == batch_no))

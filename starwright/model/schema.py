@@ -105,6 +105,7 @@ DIM_CUSTOMER = TableSpec(
         *AUDIT,
         Field("is_inferred", BOOLEAN, "Whether the member began as a placeholder for a sale", default=False),
         Field("completed_at", TIME, "When a placeholder got its account's values"),
+        Field("stand_ins", TEXT, "The columns that a merge filled for want of a value, separated by commas"),
         *_raw_values(email=TEXT, phone=TEXT, city=TEXT),
     ),
     key=("customer_id",),
@@ -192,6 +193,7 @@ FACT_SALES = TableSpec(
     grain="A nivel de línea de detalle de venta",
     partition_by=("month_start",),
     cluster_by=("product_id", "customer_id"),
+    lookup_by=("product_id", "customer_id"),
 )
 
 FACT_INVENTORY = TableSpec(
@@ -211,6 +213,7 @@ FACT_INVENTORY = TableSpec(
     grain="A nivel de producto-fecha",
     partition_by=("month_start",),
     cluster_by=("product_id",),
+    lookup_by=("product_id",),
 )
 
 FACT_SHIPMENTS = TableSpec(
@@ -242,6 +245,7 @@ FACT_SHIPMENTS = TableSpec(
     grain="A nivel de envío individual",
     partition_by=("month_start",),
     cluster_by=("status_id", "product_id", "customer_id"),
+    lookup_by=("product_id", "customer_id"),
 )
 
 CUSTOMER_MERGES = TableSpec(
@@ -263,6 +267,10 @@ DIMENSIONS = (
 )
 FACTS = (FACT_SALES, FACT_INVENTORY, FACT_SHIPMENTS)
 
+# For each fact, the date key of the day that it is reported under, and the measure that control totals sum.
+FACT_DAYS = {"fact_sales": "date_key", "fact_inventory": "date_key", "fact_shipments": "ship_date_key"}
+FACT_AMOUNTS = {"fact_sales": "total", "fact_inventory": "quantity", "fact_shipments": "cost"}
+
 # In load order: every table comes after those it refers to.
 STAR_TABLES = {spec.name: spec for spec in DIMENSIONS + FACTS}
 

@@ -14,6 +14,7 @@ INT = T.IntegerType()
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(38, 2)
 TEXT = T.StringType()
+TEXTS = T.ArrayType(TEXT)
 TIME = T.TimestampNTZType()
 
 # As a column default, this stands for the time of the load that writes the row.
@@ -54,7 +55,8 @@ class TableSpec:
         partition_by: Columns that name the table's folders, coarse to fine. The last determines the others.
         buckets: For a table without such columns, the number of folders that its rows are spread over by
             a hash of the first key column. A change to the table rewrites only the folders it touches.
-        cluster_by: The columns that lookups use. Clustering the table puts its rows in their order.
+        cluster_by: The columns that lookups use. Clustering the table puts each file's rows in their order.
+        lookup_by: One or two of those that are also looked up alone. Clustering gives a file few values of each.
     """
 
     name: str
@@ -66,9 +68,10 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     buckets: int = 0
     cluster_by: tuple[str, ...] = ()
+    lookup_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        undeclared = {*self.key, *self.partition_by, *self.cluster_by} - set(self.columns)
+        undeclared = {*self.key, *self.partition_by, *self.cluster_by, *self.lookup_by} - set(self.columns)
         if undeclared:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(undeclared))}")
         if self.partition_by and self.buckets:

@@ -14,7 +14,7 @@ from functools import partial
 from secrets import randbelow
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -22,6 +22,7 @@ from starwright.model.specs import INT, TableSpec
 from starwright.operators.frames import literal_table
 from starwright.session import in_parallel
 from starwright.sources.folders import visible_entries
+from starwright.sources.layout import laid_out
 from starwright.sources.notes import Notes
 from starwright.sources.scratch import staged
 
@@ -43,18 +44,27 @@ class TableState:
         loaded: False while the table has only been created. One loaded from an empty source is loaded.
         cleansed: Whether its values are cleansed, so that rows which join it must be too.
         merged: Whether its duplicate members have been merged since its last full load.
+        screened: Whether it holds only rows that keep its constraints, so that rows which join it must too.
         load_no: The number of full loads it has had. Marks left before the latest one don't apply.
         loaded_at: The as-of time of that load.
+        removals: How often it has begun to lose rows. While this stands still, the table has only grown.
         buckets: The number of its folders, if that isn't the declared one.
     """
 
     loaded: bool = True
     cleansed: bool = False
     merged: bool = False
+    screened: bool = False
     load_no: int = 0
     loaded_at: str | None = None
+    removals: int = 0
     buckets: int | None = None
 
+    @property
+    def generation(self) -> tuple[int, int]:
+        """A value that changes whenever a row may have left the table."""
+        return self.load_no, self.removals
+
 
 class Warehouse:
     """The tables under ``root``, one folder each.
@@ -101,12 +111,22 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows; none if the table doesn't exist yet."""
-        return self._scan(spec).to(spec.schema)
+        return self.scan(spec).to(spec.schema)
+
+    def scan(self, spec: TableSpec) -> DataFrame:
+        """The stored rows with their partition columns, as a scan whose ``_metadata`` can be selected."""
+        schema = StructType([*spec.schema, StructField(BUCKET, INT)]) if spec.buckets else spec.schema
+        if not self.has(spec.name):
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path(spec.name))
 
     def open(self, table: str) -> DataFrame:
         """Any stored table, with the schema that its files carry."""
+        return self.spark.read.load(self.path(table), self.format_of(table))
+
+    def format_of(self, table: str) -> str:
         extension = next(visible_entries(self.spark, self.path(table)), "").rpartition(".")[-1]
-        return self.spark.read.load(self.path(table), extension if extension in FILE_FORMATS else "parquet")
+        return extension if extension in FILE_FORMATS else "parquet"
 
     def save(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store a result that needs no declaration, such as a report, in place of the last; read it back."""
@@ -146,41 +166,38 @@ class Warehouse:
 
         If computing the rows fails, the table stays as it was. ``clustered`` lays them out as ``cluster`` does.
         """
-        rows = _clustered(spec, rows) if clustered else rows
-        if not self.is_loaded(spec.name):
-            self._write(spec, rows, "overwrite", clustered, partitionOverwriteMode="static")
-        elif _partition_columns(spec):
-            before = set(self._scan(spec).inputFiles())
-            self._swap_in(spec, rows, clustered)
-            stale = {unquote(file).rpartition("/")[0] for file in before.intersection(self._scan(spec).inputFiles())}
-            in_parallel(self.spark, [partial(self._write_empty, spec, folder) for folder in stale])
-        else:
-            # Spark can swap only partitions; it would empty this table before it began on the rows.
+        if clustered:
             with staged(rows.to(spec.schema)) as finished:
-                self._write(spec, finished, "overwrite", clustered)
+                arranged, options = laid_out(spec, finished)
+                self._overwrite(spec, arranged, True, **options)
+        else:
+            self._overwrite(spec, rows, False)
         if not self.has(spec.name):
             self._write_empty(spec, self._folder(spec))
         load = {"load_no": self.state(spec.name).load_no + 1, "loaded_at": as_of and as_of.isoformat()}
-        self.set_state(spec.name, cleansed=cleansed, merged=False, **load)
+        self.set_state(spec.name, cleansed=cleansed, merged=False, screened=False, **load)
         return self.read(spec)
 
     def cluster(self, spec: TableSpec) -> None:
-        """Put each partition in ``cluster_by`` order, across and within its files. This also merges small files.
-
-        A lookup on those columns then skips nearly every file by its statistics, as it would use an index.
-        """
-        self._swap_in(spec, _clustered(spec, self.read(spec)), arranged=True)
+        """Lay each partition out for lookups, as ``sources.layout`` describes. This also merges small files."""
+        arranged, options = laid_out(spec, self.read(spec))
+        self._swap_in(spec, arranged, True, **options)
 
     def compact(self, spec: TableSpec, reduce: Transform) -> None:
         """Rewrite a table with ``reduce``, which must keep a row of every value of the first key column."""
         self._swap_in(spec, reduce(self.read(spec)), arranged=False)
 
-    def append(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> None:
+    def append(
+        self, spec: TableSpec, rows: DataFrame, arranged: bool = False, written: Observation | None = None
+    ) -> None:
+        """Add rows to a table. Afterwards ``written`` has their number as ``rows``, counted by the writing tasks."""
         # With an attempt id of its own, the commit can't pick up task output left by an interrupted append.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + randbelow(2**31 - 1))}
-        self._write(spec, rows, "append", arranged, **attempt)
+        self._write(spec, rows, "append", arranged, written, **attempt)
 
-    def append_new(self, spec: TableSpec, batch: DataFrame, among: Column | None = None) -> Column:
+    def append_new(
+        self, spec: TableSpec, batch: DataFrame, among: Column | None = None, written: Observation | None = None
+    ) -> Column:
         """Append the rows whose key isn't stored yet, which makes a batch safe to offer again.
 
         ``among`` is a condition that every stored row with a key of the batch must meet. Without one, the
@@ -188,11 +205,12 @@ class Warehouse:
         """
         if among is None and self.has(spec.name):
             with staged(batch) as batch:
-                return self.append_new(spec, batch, _among(spec, self._partitions_of(spec, batch)))
+                return self.append_new(spec, batch, _among(spec, self._partitions_of(spec, batch)), written)
 
         among = F.lit(True) if among is None else among
-        stored = self._scan(spec).where(among).select(*spec.key)
-        self.append(spec, batch if stored.isEmpty() else batch.join(stored, list(spec.key), "left_anti"))
+        stored = self.scan(spec).where(among).select(*spec.key)
+        new = batch if stored.isEmpty() else batch.join(stored, list(spec.key), "left_anti")
+        self.append(spec, new, written=written)
         return among
 
     def merge(self, spec: TableSpec, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -211,7 +229,7 @@ class Warehouse:
         Only those columns are read to find the changes, and only partitions that have any are rewritten.
         Say if the change ``joins``, because that scatters the rows of a partition.
         """
-        compared = change(self._scan(spec).withColumn("_before", F.struct(*columns)))
+        compared = change(self.scan(spec).withColumn("_before", F.struct(*columns)))
         differs = {column: F.expr(f"{column} IS DISTINCT FROM _before.{column}") for column in columns}
         counts = _count_per_partition(spec, compared, **differs)
         touched = [partition for partition in counts if any(partition[column] for column in columns)]
@@ -219,10 +237,15 @@ class Warehouse:
             self._swap_in(spec, change(self._read_partitions(spec, touched)), arranged=not joins)
         return {column: sum(partition[column] for partition in counts) for column in columns}
 
-    def delete(self, spec: TableSpec, flag: Callable[[DataFrame, str], DataFrame]) -> int:
+    def delete(
+        self, spec: TableSpec, flag: Callable[[DataFrame, str], DataFrame], partitions: Sequence[Row] | None = None
+    ) -> int:
         """Delete the rows on which ``flag(rows, name)`` sets column ``name`` to true. Returns their number."""
         doomed = F.col("_doomed").eqNullSafe(True)
-        counts = _count_per_partition(spec, flag(self._scan(spec), "_doomed"), going=doomed, staying=~doomed)
+        searched = self.scan(spec) if partitions is None else self.scan(spec).where(_among(spec, partitions))
+        counts = _count_per_partition(spec, flag(searched, "_doomed"), going=doomed, staying=~doomed)
+        if any(partition.going for partition in counts):
+            self._note_removal(spec)
         thinned = [partition for partition in counts if partition.going and partition.staying]
         if thinned:
             remaining = flag(self._read_partitions(spec, thinned), "_doomed").where(~doomed)
@@ -234,22 +257,46 @@ class Warehouse:
 
     def delete_keys(self, spec: TableSpec, keys: DataFrame) -> int:
         """Delete the rows that match one of some distinct ``keys`` in all its columns. Returns their number."""
-        return self.delete(spec, lambda rows, name: rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left"))
+        return self.delete(spec, partial(_flag_matches, keys))
 
-    def _scan(self, spec: TableSpec) -> DataFrame:
-        """The stored rows with their partition columns."""
-        schema = StructType([*spec.schema, StructField(BUCKET, INT)]) if spec.buckets else spec.schema
-        if not self.has(spec.name):
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path(spec.name))
+    def delete_rows(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Delete some distinct rows that were read from the table. Only their own partitions are searched."""
+        partitions = self._partitions_of(spec, rows)
+        return self.delete(spec, partial(_flag_matches, rows.select(*spec.key)), partitions) if partitions else 0
 
     def _read_partitions(self, spec: TableSpec, partitions: Sequence[Row]) -> DataFrame:
-        return self._scan(spec).where(_among(spec, partitions)).to(spec.schema)
+        return self.scan(spec).where(_among(spec, partitions)).to(spec.schema)
 
-    def _swap_in(self, spec: TableSpec, rows: DataFrame, arranged: bool) -> None:
-        self._write(spec, rows, "overwrite", arranged, partitionOverwriteMode="dynamic")
+    def _overwrite(self, spec: TableSpec, rows: DataFrame, arranged: bool, **options: str) -> None:
+        if not self.is_loaded(spec.name):
+            self._write(spec, rows, "overwrite", arranged, partitionOverwriteMode="static", **options)
+            return
+        self._note_removal(spec)
+        if _partition_columns(spec):
+            before = set(self.scan(spec).inputFiles())
+            self._swap_in(spec, rows, arranged, **options)
+            stale = {unquote(file).rpartition("/")[0] for file in before.intersection(self.scan(spec).inputFiles())}
+            in_parallel(self.spark, [partial(self._write_empty, spec, folder) for folder in stale])
+        else:
+            # Spark can swap only partitions; it would empty this table before it began on the rows.
+            with staged(rows.to(spec.schema)) as finished:
+                self._write(spec, finished, "overwrite", arranged, **options)
+
+    def _note_removal(self, spec: TableSpec) -> None:
+        self.set_state(spec.name, removals=self.state(spec.name).removals + 1)
 
-    def _write(self, spec: TableSpec, rows: DataFrame, mode: str, arranged: bool, **options: str) -> None:
+    def _swap_in(self, spec: TableSpec, rows: DataFrame, arranged: bool, **options: str) -> None:
+        self._write(spec, rows, "overwrite", arranged, partitionOverwriteMode="dynamic", **options)
+
+    def _write(
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        mode: str,
+        arranged: bool,
+        written: Observation | None = None,
+        **options: str,
+    ) -> None:
         self._before_write()
         partition_columns = _partition_columns(spec)
         self._choose_buckets(spec)
@@ -257,6 +304,9 @@ class Warehouse:
         if partition_columns and not arranged:
             # Rebalancing joins small partitions and splits large ones: few files, and no task gets a whole month.
             rows = rows.hint("rebalance", *partition_columns)
+        if written is not None:
+            # Spark counts a repeated task once only in the last stage, so this comes after every shuffle.
+            rows = rows.observe(written, F.count("*").alias("rows"))
         rows.write.options(**options).parquet(self.path(spec.name), mode, partition_columns)
         self.set_state(spec.name, loaded=True)
 
@@ -307,7 +357,5 @@ def _among(spec: TableSpec, partitions: Sequence[Row]) -> Column:
     return F.col(finest).isin(wanted) | (F.isnull(finest) & F.lit(None in wanted))
 
 
-def _clustered(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    order = [*spec.partition_by, *spec.cluster_by]
-    # The key ends the ranges' order, so that one hot value can be spread over several files.
-    return rows.to(spec.schema).repartitionByRange(*order, *spec.key).sortWithinPartitions(*order)
+def _flag_matches(keys: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")

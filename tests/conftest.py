@@ -1,9 +1,10 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
-from starwright import Settings, build_session
+from starwright import Settings, Star, build_session, jobs
 from starwright.sources.warehouse import Warehouse
 from tests.awkward import awkward_extracts
 from tests.shop import SHOP
@@ -80,3 +81,17 @@ def settings(tmp_path):
 @pytest.fixture
 def warehouse(spark, settings):
     return Warehouse(spark, settings.warehouse_dir)
+
+
+@pytest.fixture(scope="session")
+def built_dir(spark, shop_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("built_shop"))
+    jobs.build_warehouse(spark, shop_dir, Settings(warehouse_dir=folder))
+    return folder
+
+
+@pytest.fixture
+def shop(spark, shop_dir, built_dir, settings):
+    """The built shop, for a test to change."""
+    shutil.copytree(built_dir, settings.warehouse_dir)
+    return Star(spark, shop_dir, settings)

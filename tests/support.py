@@ -1,6 +1,8 @@
 """Helpers for writing small extracts and comparing results."""
 
+import os
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starwright.model.extracts import SOURCE_TABLES
+from starwright.model.schema import STAR_TABLES
 from starwright.statements import duckdb_sql
 
 
@@ -85,6 +88,24 @@ def data_files(folder):
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+def run(job, star, **settings):
+    """Run a job on a star's sources and warehouse."""
+    return job(star.spark, star.sources.folder, replace(star.settings, **settings))
+
+
+def star_files(star):
+    return {table: data_files(star.warehouse.path(table)) for table in STAR_TABLES}
+
+
+def spoil(file):
+    """Zero a Parquet file's rows but not its footer, size or time, so that a scan fails unless it skips them."""
+    content, written = Path(file).read_bytes(), Path(file).stat().st_mtime_ns
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    Path(file).write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+    Path(file).with_name(f".{Path(file).name}.crc").unlink(missing_ok=True)
+    os.utime(file, ns=(written, written))
+
+
 def plan_of(frame):
     """The physical plan as text; after an action on the frame, the plan that ran."""
     return frame._jdf.queryExecution().executedPlan().toString()

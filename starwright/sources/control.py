@@ -66,11 +66,15 @@ class Mark:
 
 @dataclass(frozen=True)
 class Run:
-    """One incremental run of one table: it starts from ``mark`` and sees the times before ``cutoff``."""
+    """One incremental run of one table: it starts from ``mark`` and sees the times before ``cutoff``.
+
+    Unless it is known to be a ``first_attempt``, an earlier one may have stored some of its rows.
+    """
 
     mark: Mark
     at: datetime
     cutoff: datetime | None = None
+    first_attempt: bool = False
 
     @property
     def number(self) -> int:
@@ -128,7 +132,7 @@ class LoadControl:
         for at in run_times:
             mark = self.mark(table)
             if mark.last_load_at is None or at > mark.last_load_at:
-                self._record([load(Run(mark, at, cutoff=None if at == run_times[-1] else at))])
+                self._record([load(self._begin(mark, at, cutoff=None if at == run_times[-1] else at))])
 
     def run_cycle(self, loads: Mapping[str, Callable[[Run], Mark]], at: datetime) -> DataFrame:
         """Make one run of several tables side by side. Returns every table's mark and counters afterwards."""
@@ -138,7 +142,7 @@ class LoadControl:
     def run_anyway(self, table: str, at: datetime, load: Callable[[Run], Mark]) -> None:
         """Make one run even if another job has marked the table up to its time. The mark never moves back."""
         mark = self.mark(table)
-        reached = load(Run(mark, at))
+        reached = load(self._begin(mark, at))
         if mark.last_load_at is None or at > mark.last_load_at:
             self._record([reached])
 
@@ -154,6 +158,14 @@ class LoadControl:
         own = (F.col("table_name") == run.mark.table_name) & (F.col("load_no") == run.mark.load_no)
         return self._warehouse.read(NOTED_ROWS).where(own & (F.col("reason") == reason)).select("row_id", "run_no")
 
+    def _begin(self, mark: Mark, at: datetime, cutoff: datetime | None = None) -> Run:
+        notes, name = self._warehouse.notes, f"latest-attempt-{mark.table_name}"
+        latest = notes.read(name)
+        is_first = latest.get("load_no") != mark.load_no or datetime.fromisoformat(latest["at"]) < at
+        if is_first:
+            notes.write(name, {"load_no": mark.load_no, "at": at.isoformat()})
+        return Run(mark, at, cutoff, is_first)
+
     def _record(self, marks: Sequence[Mark]) -> None:
         if marks:
             rows = literal_table(self._warehouse.spark, map(astuple, marks), LOAD_CONTROL.schema)

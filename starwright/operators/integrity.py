@@ -58,18 +58,22 @@ def count_broken_keys(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """
 
     def counted(key: ForeignKey) -> DataFrame:
-        return flag_broken_keys(tables[key.table].groupBy(key.column).count(), tables, [key]).selectExpr(
-            f"'{key.table}' AS table_name",
-            f"'{key.column}' AS column_name",
-            f"'{key.parent}' AS parent_table",
-            "coalesce(sum(count), 0) AS row_count",
-            f"coalesce(sum(count) FILTER (WHERE {key.column} IS NULL), 0) AS null_keys",
-            f"coalesce(sum(count) FILTER (WHERE {broken(key)}), 0) AS unknown_keys",
-        )
+        names = f"'{key.table}' AS table_name", f"'{key.column}' AS column_name", f"'{key.parent}' AS parent_table"
+        return key_counts(tables[key.table], tables, key).selectExpr(*names, "*")
 
     return union_all(map(counted, keys))
 
 
+def key_counts(rows: DataFrame, parents: Tables, key: ForeignKey, *groups: str) -> DataFrame:
+    """What ``count_broken_keys`` counts for one key, in some rows or in each of their ``groups``."""
+    values = flag_broken_keys(rows.groupBy(*groups, key.column).count(), parents, [key])
+    return values.groupBy(*groups).agg(
+        F.expr("coalesce(sum(count), 0) AS row_count"),
+        F.expr(f"coalesce(sum(count) FILTER (WHERE {key.column} IS NULL), 0) AS null_keys"),
+        F.expr(f"coalesce(sum(count) FILTER (WHERE {broken(key)}), 0) AS unknown_keys"),
+    )
+
+
 def add_missing_members(dimension: DataFrame, candidates: DataFrame, on: Sequence[str]) -> DataFrame:
     """The dimension plus the candidates that it doesn't hold yet."""
     return union_all([dimension, missing_members(dimension, candidates, on)])

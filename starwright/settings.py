@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
+from starwright.functions.dates import Calendar
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -16,6 +18,7 @@ class Settings:
         warehouse_dir: Folder of the stored tables. Without one, the job works in a new folder under
             ``spark.checkpoint.dir`` that lasts as long as the Spark application.
         as_of: Time of a full load. It stamps the rows and places the calendar.
+        calendar_as_of: The time that places the calendar instead, for a load into an established one.
         run_times: Times of the incremental runs, ascending. Each run but the last is being caught up
             and sees only what had arrived before its time; the last sees everything.
         cleansed: Whether reports show cleansed values throughout. By default they show the values as the
@@ -23,6 +26,9 @@ class Settings:
         buckets: Folders of a new table that is changed by key, such as a dimension. An update rewrites the
             folders it touches, so choose many more than a batch has keys. A table keeps its first choice.
         source_format: Format of the extracts: parquet, orc, json, csv, or table for a catalog's tables.
+        widen_types: Whether a column may be stored with a narrower number type than the declared one.
+        quarantine_unreadable: Whether a CSV or JSON record that can't be read goes to ``unreadable_<table>``,
+            with its text and its file's name, instead of failing the job. Streams of facts always fail.
         max_files_per_batch: Most files that a stream takes into one micro-batch.
         trigger_interval: Keeps a stream running and polling at this interval, such as "5 minutes".
             Without one, a stream stops once it has loaded the files that are there.
@@ -36,6 +42,9 @@ class Settings:
     source_format: str = "parquet"
     max_files_per_batch: int | None = None
     trigger_interval: str | None = None
+    calendar_as_of: datetime | None = None
+    widen_types: bool = False
+    quarantine_unreadable: bool = False
 
     def __post_init__(self) -> None:
         if not self.run_times or list(self.run_times) != sorted(set(self.run_times)):
@@ -45,6 +54,11 @@ class Settings:
         if any(moment.tzinfo for moment in (self.as_of, *self.run_times)):
             raise ValueError("times are local, like those of the sources, and take no time zone")
 
+    @property
+    def calendar(self) -> Calendar:
+        """The calendar that a full load begins with."""
+        return Calendar.around(self.calendar_as_of or self.as_of)
+
     @property
     def report_day(self) -> date:
         """The last complete day before the last run. Reports over time end here."""

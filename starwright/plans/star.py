@@ -26,7 +26,8 @@ from starwright.model.schema import (
 )
 from starwright.model.specs import TableSpec
 from starwright.operators.duplicates import move_to_survivors
-from starwright.operators.frames import conform
+from starwright.operators.frames import Tables, conform
+from starwright.operators.intervals import among_ids_of
 from starwright.plans import dimensions, facts, shipments
 from starwright.plans.cleansing import clean_durations, cleansed, uncleansed
 from starwright.session import in_parallel, tune
@@ -37,6 +38,10 @@ from starwright.sources.scratch import scratch_folder
 from starwright.sources.warehouse import Warehouse
 
 
+class ScreenedTable(RuntimeError):
+    """A job that doesn't screen its rows was about to add some to a screened table."""
+
+
 class Star:
     """``star["fact_sales"]`` is the stored table if the warehouse has loaded it, else its plan over the sources.
 
@@ -56,7 +61,15 @@ class Star:
         self.settings = replace(settings, warehouse_dir=settings.warehouse_dir or scratch_folder(spark))
         # No rows are stored, and so no mark or checkpoint moves, until the extracts read have been verified.
         self.warehouse = Warehouse(spark, self.settings.warehouse_dir, settings.buckets, lambda: self.sources.verify())
-        self.sources = Sources(spark, source_dir, settings.source_format, received_before, self.warehouse.notes)
+        self.sources = Sources(
+            spark,
+            source_dir,
+            settings.source_format,
+            received_before,
+            self.warehouse.notes,
+            widen_types=settings.widen_types,
+            quarantine=self.warehouse.save if settings.quarantine_unreadable else None,
+        )
         self.control = LoadControl(self.warehouse)
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -67,10 +80,21 @@ class Star:
         spec = STAR_TABLES[table]
         return self.warehouse.read(spec) if self.warehouse.is_loaded(table) else self.plan(spec)
 
+    def held(self, spec: TableSpec) -> DataFrame:
+        """The rows that a load need not add to a table again."""
+        return self.warehouse.read(spec)
+
     def like_stored(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Rows that are to join a stored table: cleansed if that table is."""
+        """Unscreened rows that are to join a stored table: cleansed if that table is, and refused if it is screened."""
+        self.refuse_screened(spec)
         return cleansed(spec, rows) if self.warehouse.state(spec.name).cleansed else rows
 
+    def refuse_screened(self, *specs: TableSpec) -> None:
+        """Raise ``ScreenedTable`` if one of the tables holds only rows that keep its constraints."""
+        for spec in specs:
+            if self.warehouse.state(spec.name).screened:
+                raise ScreenedTable(f"{spec.name} is screened: refresh the warehouse, or load the table in full")
+
     @cached_property
     def calendar(self) -> Calendar:
         """The stored calendar, which the stored date keys refer to; without one, that of the as-of time."""
@@ -78,7 +102,23 @@ class Star:
             first_day, last_day = self.warehouse.read(DIM_DATE).agg(F.min("date"), F.max("date")).first()
             if first_day:
                 return Calendar(first_day, last_day)
-        return Calendar.around(self.settings.as_of)
+        return self.settings.calendar
+
+    @property
+    def loaded_at(self) -> datetime:
+        """The time of the last full load of the sales fact; without one, the as-of time."""
+        loaded_at = self.warehouse.state(FACT_SALES.name).loaded_at
+        return datetime.fromisoformat(loaded_at) if loaded_at else self.settings.as_of
+
+    @property
+    def full_loads(self) -> list[int]:
+        """How many full loads each fact has had. What a job has noted of earlier ones doesn't apply."""
+        return [self.warehouse.state(fact.name).load_no for fact in FACTS]
+
+    def as_seen_at(self, at: datetime) -> Star:
+        """This star for a run at a time. One before the last run time sees only what had arrived before it."""
+        received_before = at if at < self.settings.run_times[-1] else None
+        return Star(self.spark, self.sources.folder, replace(self.settings, as_of=at), received_before)
 
     def reopened(self, **settings: object) -> Star:
         """The same sources and warehouse, with their files listed anew and any ``settings`` changed."""
@@ -89,7 +129,7 @@ class Star:
         sources = self.sources
         match spec.name:
             case "dim_date":
-                return dimensions.dim_date(self.spark, Calendar.around(self.settings.as_of))
+                return dimensions.dim_date(self.spark, self.settings.calendar)
             case "dim_shipment_status":
                 return dimensions.dim_shipment_status(self.spark).coalesce(1)
             case "dim_location":
@@ -115,8 +155,12 @@ class Star:
 
         Only the headers in the batch's ``sale_range`` are read, and only its own have their members checked.
         """
-        headers = self.headers(sale_range).join(lines.select("sale_id"), "sale_id", "left_semi")
-        return facts.fact_sales(lines, headers, self.calendar, self, attributes)
+        return facts.fact_sales(lines, self.headers_of(lines, sale_range), self.calendar, self, attributes)
+
+    def headers_of(self, lines: DataFrame, sale_range: Column | None) -> DataFrame:
+        """The headers of some lines. If those are stored, Spark's runtime Bloom filter thins out a large scan."""
+        sales = (lines if sale_range is None else lines.where(sale_range)).select("sale_id")
+        return self.headers(sale_range).join(sales, "sale_id", "left_semi")
 
     def missing_facts(self, spec: TableSpec) -> DataFrame:
         """The sales or inventory facts that a full load would give and the stored table lacks, however late.
@@ -148,13 +192,23 @@ class Star:
         tables = ("shipment_orders", "shipment_details", "sale_details", "routes")
         return {"sale_headers": self.headers(), **{table: self.sources[table] for table in tables}}
 
+    def sources_near(self, orders: DataFrame) -> dict[str, DataFrame]:
+        """``shipment_sources``, read only in intervals around the ids of some stored orders and of their sales."""
+        order_range, sale_range = (among_ids_of(orders, column) for column in ("shipment_order_id", "sale_id"))
+        return {
+            "sale_headers": self.headers(sale_range),
+            "sale_details": self.sources.where("sale_details", sale_range),
+            "shipment_details": self.sources.where("shipment_details", order_range),
+            "routes": self.sources["routes"],
+        }
+
     def shipment_facts(self, orders: DataFrame) -> DataFrame:
         """The fact rows that some shipped orders have by the sources."""
         return shipments.fact_shipments(orders, self.shipment_sources(), self.calendar, self)
 
-    def shipment_counts(self, orders: DataFrame) -> DataFrame:
+    def shipment_counts(self, orders: DataFrame, sources: Tables | None = None) -> DataFrame:
         """How many ``shipment_facts`` some shipped orders have on each route, without producing them."""
-        sources = self.shipment_sources()
+        sources = sources or self.shipment_sources()
         if self.warehouse.is_loaded(DIM_LOCATION.name):
             cities = dimensions.locations_per_city(self[DIM_LOCATION.name])
         else:
@@ -178,7 +232,7 @@ class Star:
         """Store a table from the sources, in place of what it held, and read back the values they gave."""
         stored = self.store(spec, self.plan(spec), cleanse)
         if spec is DIM_DATE:
-            self.calendar = Calendar.around(self.settings.as_of)
+            self.calendar = self.settings.calendar
         return uncleansed(spec, stored)
 
     def load_all(self, specs: Iterable[TableSpec], cleanse: bool = False) -> None:

@@ -32,6 +32,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         source_format=chosen.source_format,
         max_files_per_batch=chosen.max_files_per_batch,
         trigger_interval=chosen.trigger_interval,
+        calendar_as_of=chosen.calendar_as_of,
+        widen_types=chosen.widen_types,
+        quarantine_unreadable=chosen.quarantine_unreadable,
     )
     options = {option.name: getattr(chosen, option.name) for option in _own_options(job)}
     result = job(build_session(chosen.master), chosen.source, settings, **options)
@@ -45,8 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", required=True, help="folder of the extracts")
     shared.add_argument("--source-format", choices=FORMAT_OPTIONS, default=DEFAULTS.source_format)
+    shared.add_argument("--widen-types", action="store_true", help="accept narrower number types than the declared")
+    shared.add_argument("--quarantine-unreadable", action="store_true", help="set bad CSV and JSON records aside")
     shared.add_argument("--warehouse", help="folder of the stored tables; without it, nothing is kept")
     shared.add_argument("--as-of", type=datetime.fromisoformat, default=DEFAULTS.as_of, help="time of a full load")
+    shared.add_argument("--calendar-as-of", type=datetime.fromisoformat, help="time that places a new calendar")
     shared.add_argument(
         "--run-at", type=datetime.fromisoformat, action="append", help="time of an incremental run; repeat to catch up"
     )
@@ -66,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in _own_options(job):
             kind = type(option.default)
             parse = date.fromisoformat if kind is date else kind
-            parsing = {"action": "store_true"} if kind is bool else {"type": parse}
+            parsing = {bool: {"action": "store_true"}, tuple: {"type": int, "nargs": "+"}}.get(kind, {"type": parse})
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
     return parser

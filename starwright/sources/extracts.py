@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from datetime import UTC, datetime
 from functools import partial
@@ -11,13 +11,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starwright.functions.dates import local_time
 from starwright.model.extracts import SOURCE_TABLES
 from starwright.session import in_parallel
 from starwright.sources.folders import resolve
+from starwright.sources.lenient import RAW_RECORD, SOURCE_FILE, TEXT_FORMATS, read_records, widens
 from starwright.sources.notes import Notes
+from starwright.sources.scratch import materialize
 
 # Reader options per format. A CSV header must match the declared columns, and null is written \N so that it
 # differs from empty text.
@@ -54,6 +57,9 @@ class Sources:
 
     A table's files are listed once, so every use of it within a job sees the same rows. With
     ``received_before``, rows that arrived later don't exist yet. ``notes`` remember which files are verified.
+
+    With ``widen_types``, a column may be stored with a narrower number type. With ``quarantine``, a text
+    extract's unreadable records don't fail the job: it is given them, and a name for their table.
     """
 
     def __init__(
@@ -63,6 +69,8 @@ class Sources:
         file_format: str = "parquet",
         received_before: datetime | None = None,
         notes: Notes | None = None,
+        widen_types: bool = False,
+        quarantine: Callable[[str, DataFrame], object] | None = None,
     ) -> None:
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"unknown source format {file_format!r}; use {', '.join(FORMAT_OPTIONS)}")
@@ -72,8 +80,9 @@ class Sources:
         self._options = FORMAT_OPTIONS[file_format]
         self.received_before = received_before
         self.streamed: set[str] = set()
-        self._notes = notes
-        self._verifying = Lock()
+        self._notes, self._widen_types = notes, widen_types
+        self._quarantine = quarantine if file_format in TEXT_FORMATS else None
+        self._verifying, self._opening = Lock(), {table: Lock() for table in SOURCE_TABLES}
         self._opened: dict[str, DataFrame] = {}
         self._verified: set[str] = set()
 
@@ -87,28 +96,40 @@ class Sources:
     def raw(self, table: str) -> DataFrame:
         """The rows as they arrived, resent copies included. A table that lacks a declared column is refused."""
         spec = SOURCE_TABLES[table]
-        if table not in self._opened:
-            if self._format != "parquet":
-                _refuse(self._mismatches(table))
-            rows = self._open(table, spec.schema)
-            if self._format == "parquet":
-                _refuse(problem for file in rows.inputFiles()[:1] for problem in self._inspect(table, file)[0])
-            self._opened.setdefault(table, rows)
+        with self._opening[table]:
+            if table not in self._opened:
+                if self._format != "parquet":
+                    _refuse(self._mismatches(table))
+                rows = self._readable(table) if self._quarantine else self._open(table, spec.schema)
+                if self._format == "parquet":
+                    _refuse(problem for file in rows.inputFiles()[:1] for problem in self._inspect(table, file)[0])
+                self._opened[table] = rows
         if self.received_before and "received_at" in spec.columns:
             return self._opened[table].where(F.col("received_at") < local_time(self.received_before))
         return self._opened[table]
 
+    def files_of(self, table: str) -> tuple[DataFrame, str] | None:
+        """A scan of all of an extract's Parquet or ORC files, and their location; None for another format."""
+        if self._format not in ("parquet", "orc"):
+            return None
+        self.raw(table)
+        return self._opened[table], self._location(table)
+
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, resent copies included."""
         self.verify([table])
         self.streamed.add(table)
-        schema, reader = SOURCE_TABLES[table].schema, self.spark.readStream.options(**self._options)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        schema, reader = SOURCE_TABLES[table].schema, self._stream_reader(max_files_per_batch)
         if self._format == "table":
             return reader.table(f"{self.folder}.{table}").select(*schema.names).to(schema)
-        # A stream takes a plain path for a folder; as a pattern, the name also matches a single file.
-        return reader.load(f"{self.folder}/{{{table}.{self._format}}}", self._format, schema)
+        return reader.load(self._pattern(table), self._format, schema)
+
+    def stream_records(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The ``read_records`` of the files in the table's folder and below it as a stream, however old they are."""
+        if self._format in TYPED_FORMATS:
+            self.verify([table])
+        reader = self._stream_reader(max_files_per_batch).options(recursiveFileLookup=True, maxFileAge="36500d")
+        return read_records(reader, self._pattern(table), self._format, SOURCE_TABLES[table].schema)
 
     def verify(self, tables: Iterable[str] | None = None) -> None:
         """Raise ``SchemaMismatch`` unless each file of the tables, by default all read so far, is as declared.
@@ -157,16 +178,31 @@ class Sources:
         if self._format == "json":
             # JSON has no header, and leaving a field out is how it says null. Bad values fail the read.
             return []
-        stored = dict(self._open(table, file=file).dtypes)
+        types = {field.name: field.dataType for field in self._open(table, file=file).schema}
         problems = []
         for field in SOURCE_TABLES[table].fields:
-            declared = field.type.simpleString()
-            if field.name not in stored:
+            if (stored := types.get(field.name)) is None:
                 problems.append(f"{table}.{field.name} is missing")
-            elif self._format in TYPED_FORMATS and stored[field.name] != declared:
-                problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
+            elif self._format in TYPED_FORMATS and stored != field.type:
+                if not (self._widen_types and widens(stored, field.type)):
+                    problems.append(f"{table}.{field.name} is {stored.simpleString()}, not {field.type.simpleString()}")
         return problems
 
+    def _readable(self, table: str) -> DataFrame:
+        """Parse a text extract once and whole, so that every use of it leaves out the same records."""
+        reader, schema = self.spark.read.options(**self._options), SOURCE_TABLES[table].schema
+        records = materialize(read_records(reader, self._location(table), self._format, schema))
+        self._quarantine(f"unreadable_{table}", records.where(F.isnotnull(RAW_RECORD)).select(RAW_RECORD, SOURCE_FILE))
+        return records.where(F.isnull(RAW_RECORD)).to(schema)
+
+    def _stream_reader(self, max_files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream.options(**self._options)
+        return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+    def _pattern(self, table: str) -> str:
+        """A stream takes a plain path for a folder; as a pattern, the name also matches a single file."""
+        return f"{self.folder}/{{{table}.{self._format}}}"
+
     def _location(self, table: str) -> str:
         return f"{self.folder}/{table}.{self._format}"
 

@@ -1,6 +1,7 @@
 """Continuous loads from arriving files."""
 
 from starwright.streaming.inventory import stream_current_stock, stream_fact_inventory
+from starwright.streaming.landing import land_extracts
 from starwright.streaming.products import stream_dim_product
 from starwright.streaming.sales import (
     stream_daily_revenue,
@@ -10,6 +11,7 @@ from starwright.streaming.sales import (
 )
 
 __all__ = [
+    "land_extracts",
     "stream_current_stock",
     "stream_daily_revenue",
     "stream_dim_product",

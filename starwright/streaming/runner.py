@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starwright.model.specs import TableSpec
 from starwright.plans.star import Star
@@ -35,6 +36,13 @@ def keep_latest(spec: TableSpec, latest: Transform, star: Star, batch: DataFrame
         star.warehouse.compact(spec, latest)
 
 
+def start_stream(star: Star, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query from its checkpoint in the warehouse. Without a trigger interval, it ends with the files there."""
+    interval = star.settings.trigger_interval
+    writer = writer.option("checkpointLocation", f"{star.warehouse.root}/_checkpoints/{name}")
+    return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
+
+
 def run_stream(star: Star, name: str, stream: DataFrame, sink: Callable[[Star, DataFrame, int], None]) -> None:
     """Give each micro-batch to ``sink(star, batch, batch_no)``, starting after those already loaded.
 
@@ -47,13 +55,7 @@ def run_stream(star: Star, name: str, stream: DataFrame, sink: Callable[[Star, D
         current.sources.verify(star.sources.streamed)
         sink(current, batch, batch_no)
 
-    interval = star.settings.trigger_interval
-    query = (
-        stream.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", f"{star.warehouse.root}/_checkpoints/{name}")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+    query = start_stream(star, name, stream.writeStream.foreachBatch(load_batch))
     try:
         query.awaitTermination()
     finally:

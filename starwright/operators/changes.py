@@ -12,6 +12,8 @@ from starwright.functions.columns import any_of
 from starwright.functions.dates import local_time
 from starwright.functions.measures import or_zero
 from starwright.functions.text import text_key
+from starwright.model.specs import TableSpec
+from starwright.operators.frames import default_of
 from starwright.operators.grouping import last_per_key
 from starwright.operators.ordered import following, preceding, running_sum, with_windows
 
@@ -52,6 +54,17 @@ def detect_changes(
     )
 
 
+def changed_members(members: DataFrame, stored: DataFrame, spec: TableSpec, at: datetime) -> DataFrame:
+    """The whole rows of the members that are new or differ in a given column. Their other columns are kept."""
+    (key,) = spec.key
+    tracked = [column for column in members.columns if column != key]
+    others = [field for field in spec.fields if field.name not in (key, *tracked)]
+    changes = detect_changes(members, stored, key, tracked, carry=[field.name for field in others])
+    known = F.col("change_type") == CHANGED
+    kept = {field.name: F.when(known, F.col(field.name)).otherwise(default_of(field, at)) for field in others}
+    return changes.withColumns(kept | {"modified_at": F.when(known, local_time(at))}).to(spec.schema)
+
+
 def differences(expected: DataFrame, stored: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Each key with an ``issue``, and its whole ``expected`` and ``stored`` rows. Null equals only null."""
     expected = expected.select(*key, F.struct("*").alias("expected"))

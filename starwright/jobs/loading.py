@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.functions.measures import money_sum, row_count
+from starwright.jobs.calendar import append_days
+from starwright.jobs.members import add_shipping_locations
 from starwright.model.extracts import EXTRACTS
 from starwright.model.schema import (
     DIM_CUSTOMER,
+    DIM_DATE,
     DIM_LOCATION,
     DIM_PRODUCT,
     DIM_SUPPLIER,
@@ -88,11 +92,11 @@ def stage_source_tables(spark: SparkSession, source_dir: str, settings: Settings
 def load_dimensions(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load all eight dimensions, uncleansed, and list their stored members.
 
-    Days and locations are numbered afresh, so stored facts must be reloaded afterwards. To keep them, use
-    ``sync_dimensions`` and ``add_missing_locations`` instead.
+    Days and locations that stored facts refer to keep their keys, and new ones are added after them.
+    ``extend_calendar`` loads the facts that fit those days.
     """
     star = Star(spark, source_dir, settings)
-    star.load_all(DIMENSIONS)
+    _load_keeping_keys(star, DIMENSIONS)
     members = {
         spec.name: star[spec.name].selectExpr(f"bigint({spec.key[0]}) AS member_id", *MEMBER_COLUMNS[spec.name])
         for spec in DIMENSIONS
@@ -109,7 +113,7 @@ def load_dim_product(spark: SparkSession, source_dir: str, settings: Settings =
 
 def load_dim_customer(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the customer dimension alone, and return it with all its attributes."""
-    return Star(spark, source_dir, settings).load(DIM_CUSTOMER).drop("is_inferred", "completed_at")
+    return Star(spark, source_dir, settings).load(DIM_CUSTOMER).drop("is_inferred", "completed_at", "stand_ins")
 
 
 def load_dim_supplier(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,10 +124,11 @@ def load_dim_supplier(spark: SparkSession, source_dir: str, settings: Settings =
 def load_dim_location(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the location dimension from parcel addresses and route ends, with regions and dense keys.
 
-    The keys are given afresh, so a stored shipment fact must be reloaded afterwards.
+    If a stored shipment fact refers to the locations, they keep their keys and new ones are added after them.
     """
-    stored = Star(spark, source_dir, settings).load(DIM_LOCATION)
-    return stored.select("location_id", "city", "postal_code", "country", "region")
+    star = Star(spark, source_dir, settings)
+    _load_keeping_keys(star, [DIM_LOCATION])
+    return star[DIM_LOCATION.name].select("location_id", "city", "postal_code", "country", "region")
 
 
 def load_facts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -159,10 +164,10 @@ def load_fact_shipments(spark: SparkSession, source_dir: str, settings: Settings
 
 
 def write_clustered_sales(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the sales fact laid out for lookups: a folder per month, its files in product and customer order.
+    """Load the sales fact laid out for lookups: a folder per month, each file in product and customer order.
 
-    Folder pruning and Parquet's column statistics then do the work of indexes. Returns the stored totals
-    per month and product.
+    A file has a narrow range of both, so folder pruning, Parquet's statistics and its Bloom filters do the work
+    of indexes. Returns the stored totals per month and product.
     """
     star = Star(spark, source_dir, settings)
     stored = star.store(FACT_SALES, star.plan(FACT_SALES), clustered=True)
@@ -175,7 +180,7 @@ def write_clustered_sales(spark: SparkSession, source_dir: str, settings: Settin
 
 
 def cluster_facts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Re-sort the three stored facts for lookups, as one would rebuild their indexes after many loads.
+    """Lay the three stored facts out for lookups, as one would rebuild their indexes after many loads.
 
     Returns the rows and files of each fact and month.
     """
@@ -202,3 +207,13 @@ def export_sales_flat(
     line_id, *measures = (FACT_SALES.schema[column] for column in ("sale_line_id", "quantity", "total"))
     flat = star.sales_with(*members).join(days, "date_key")
     return star.warehouse.save("sales_flat", flat.to(StructType([line_id, *attributes, *measures])), file_format)
+
+
+def _load_keeping_keys(star: Star, specs: Sequence[TableSpec]) -> None:
+    """Load dimensions. One with surrogate keys that a stored fact uses isn't numbered afresh, but grows."""
+    grow, is_loaded = {DIM_DATE: append_days, DIM_LOCATION: add_shipping_locations}, star.warehouse.is_loaded
+    in_use = {field.references for fact in FACTS if is_loaded(fact.name) for field in fact.fields}
+    kept = [spec for spec in specs if spec in grow and spec in in_use and is_loaded(spec.name)]
+    star.load_all(spec for spec in specs if spec not in kept)
+    for spec in kept:
+        grow[spec](star)

@@ -1,8 +1,8 @@
-"""Replacing implausible and missing values. Both are projections and need no shuffle."""
+"""Replacing implausible and missing values. All are projections and need no shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +24,18 @@ def fill_missing(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     nulls = sum((F.isnull(column).cast("int") for column in defaults), F.lit(0))
     filled = {column: F.coalesce(column, F.lit(default)) for column, default in defaults.items()}
     return rows.withColumn("filled_count", nulls).withColumns(filled)
+
+
+def with_stand_ins(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """``fill_missing`` that can be undone: ``stand_ins`` names each row's filled columns, and is null without any."""
+    filled = F.concat_ws(",", *(F.when(F.isnull(column), column) for column in defaults))
+    noted = without_stand_ins(rows, defaults).withColumn("stand_ins", F.nullif(filled, F.lit("")))
+    return fill_missing(noted, defaults).drop("filled_count")
+
+
+def without_stand_ins(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows with null where ``with_stand_ins`` filled a column. An equal value that they came with stays."""
+    if "stand_ins" not in rows.columns:
+        return rows
+    given = {column: F.expr(f"if(find_in_set('{column}', stand_ins) > 0, NULL, {column})") for column in columns}
+    return rows.withColumns(given)

@@ -1,6 +1,5 @@
 """Jobs that follow one another on a kept warehouse lose no rows and undo none of each other's work."""
 
-import shutil
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -12,39 +11,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from starwright import Settings, Star, jobs, learning, reports, streaming
-from starwright.model.schema import FACTS, STAR_TABLES
+from starwright.model.schema import FACTS
 from starwright.session import in_parallel
 from starwright.sources.control import LoadControl
 from starwright.sources.extracts import SchemaMismatch
 from starwright.streaming import runner
 from tests.shop import APRIL, FEBRUARY, JULY, MAY_DAY, MONDAY, SHOP
-from tests.support import assert_as_stated, assert_rows, data_files, deliver, rows_of, values_of, write_extracts
+from tests.support import (
+    assert_as_stated,
+    assert_rows,
+    data_files,
+    deliver,
+    rows_of,
+    run,
+    star_files,
+    values_of,
+    write_extracts,
+)
 
 AUGUST, SEPTEMBER = datetime(2025, 8, 1), datetime(2025, 9, 1)
 
 
-@pytest.fixture(scope="module")
-def built_dir(spark, shop_dir, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("built_shop"))
-    jobs.build_warehouse(spark, shop_dir, Settings(warehouse_dir=folder))
-    return folder
-
-
-@pytest.fixture
-def shop(spark, shop_dir, built_dir, settings):
-    """The built shop, for a test to change."""
-    shutil.copytree(built_dir, settings.warehouse_dir)
-    return Star(spark, shop_dir, settings)
-
-
-def run(job, star, **settings):
-    return job(star.spark, star.sources.folder, replace(star.settings, **settings))
-
-
-def star_files(star):
-    return {table: data_files(star.warehouse.path(table)) for table in STAR_TABLES}
-
-
 def line_ids(star):
     return sorted(values_of(star["fact_sales"], "sale_line_id"))
 
@@ -241,3 +228,28 @@ def test_a_table_keeps_the_number_of_buckets_it_was_made_with(spark, shop_dir, s
     before = data_files(warehouse.path("dim_product"))
     assert_as_stated(jobs.upsert_dim_product(spark, shop_dir, settings), "upsert_dim_product", shop_dir)
     assert len(before) == 3 and len(before & data_files(warehouse.path("dim_product"))) == 2
+
+
+def test_the_stand_ins_of_a_merge_make_no_duplicates_but_a_given_one_links(spark, tmp_path, settings):
+    given = [(key, None, "N/A", *[None] * 4) for key in (6, 7)]
+    customers = [*SHOP["customers"], (4, *[None] * 6), *given]
+    star = Star(spark, write_extracts(tmp_path / "source", **SHOP | {"customers": customers}), settings)
+    for job in (jobs.merge_duplicate_customers, jobs.cleanse_customers, jobs.sync_dimensions):
+        run(job, star)
+        listed = run(jobs.duplicate_report, star).where("table_name = 'dim_customer'")
+        assert sorted(values_of(listed, "member_id")) == [6, 7]
+    assert sorted(values_of(run(jobs.deduplicate_customers, star), "customer_id")) == [1, 3, 4, 6]
+    assert sorted(values_of(run(jobs.customer_identity_clusters, star), "cluster_id")) == [1, 3, 4, 6, 6]
+
+
+def test_an_older_extract_does_not_retire_a_customer_that_a_later_export_completed(shop):
+    run(jobs.infer_late_customers, shop)
+    run(jobs.sync_dimensions, shop)
+    assert_rows(shop["dim_customer"].where("is_inferred").select("customer_name", "is_active"), [("Zoe", True)])
+
+
+def test_a_history_run_rewrites_only_the_buckets_of_changed_products(spark, shop_dir, settings, warehouse):
+    jobs.scd2_merge_products(spark, shop_dir, replace(settings, buckets=1000, run_times=(settings.as_of,)))
+    before = data_files(warehouse.path("product_history"))
+    assert_as_stated(jobs.scd2_merge_products(spark, shop_dir, settings), "scd2_merge_products", shop_dir)
+    assert len(before) == 3 and len(before & data_files(warehouse.path("product_history"))) == 2

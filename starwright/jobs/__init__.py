@@ -1,12 +1,14 @@
 """Jobs that build and maintain the warehouse."""
 
 from starwright.jobs.build import build_warehouse, finish_build, resume_warehouse_build
+from starwright.jobs.calendar import extend_calendar
 from starwright.jobs.catalog import (
     approx_column_cardinality,
     list_table_catalog,
     profile_columns,
     refresh_column_catalog,
     refresh_table_catalog,
+    table_key_ranges,
 )
 from starwright.jobs.cleansing import (
     cleanse_customers,
@@ -56,12 +58,14 @@ from starwright.jobs.loading import (
     stage_source_tables,
     write_clustered_sales,
 )
+from starwright.jobs.lookups import lookup_member_facts
 from starwright.jobs.members import (
     add_missing_locations,
     apply_dimension_snapshots,
     infer_late_customers,
     sync_dimensions,
 )
+from starwright.jobs.nightly import run_nightly_loads
 from starwright.jobs.product_history import (
     detect_product_changes,
     rebuild_product_history,
@@ -69,10 +73,13 @@ from starwright.jobs.product_history import (
     scd2_merge_products,
     upsert_dim_product,
 )
+from starwright.jobs.publishing import publish_named_tables
 from starwright.jobs.reconcile import reconcile_incremental_facts
 from starwright.jobs.refresh import refresh_warehouse
+from starwright.jobs.screened_refresh import refresh_screened_warehouse
 from starwright.jobs.screening import load_screened_warehouse
 from starwright.jobs.shipments import incremental_fact_shipments, incremental_shipments
+from starwright.jobs.staged_copies import sync_staged_copies
 from starwright.jobs.validation import (
     check_fact_grain,
     detect_price_outliers,
@@ -108,6 +115,7 @@ __all__ = [
     "enforce_dimension_constraints",
     "enforce_fact_constraints",
     "export_sales_flat",
+    "extend_calendar",
     "fill_missing_values",
     "finish_build",
     "incremental_fact_shipments",
@@ -127,18 +135,21 @@ __all__ = [
     "load_fact_shipments",
     "load_facts",
     "load_screened_warehouse",
+    "lookup_member_facts",
     "maintain_sales_summary",
     "merge_duplicate_customers",
     "merge_duplicate_products",
     "orphan_report",
     "preview_tables",
     "profile_columns",
+    "publish_named_tables",
     "purge_orphans",
     "quarantine_sale_lines",
     "rebuild_product_history",
     "reconcile_incremental_facts",
     "reconcile_sale_totals",
     "refresh_column_catalog",
+    "refresh_screened_warehouse",
     "refresh_table_catalog",
     "refresh_warehouse",
     "repair_shipment_hours",
@@ -146,12 +157,15 @@ __all__ = [
     "resume_warehouse_build",
     "retry_late_products",
     "run_incremental_load",
+    "run_nightly_loads",
     "sales_by_product_history",
     "scd2_merge_products",
     "similar_product_names",
     "stage_source_tables",
     "summarize_validation",
     "sync_dimensions",
+    "sync_staged_copies",
+    "table_key_ranges",
     "table_row_counts",
     "upsert_dim_product",
     "validate_sources",

@@ -65,6 +65,8 @@ def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
     data, text_offsets = flat_bytes(pc.utf8_lower(texts))
     data = np.insert(data, text_offsets, ord(" "))
     blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    # A word is hashed with the blank after it, whose kind mustn't count.
+    data[blank] = ord(" ")
     starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
     word_counts = np.diff(np.searchsorted(starts, text_offsets + np.arange(len(text_offsets))))
 

@@ -1,4 +1,5 @@
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -6,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from starwright.llm import queries
 from starwright.llm.arrays import mix, offsets_of
 from starwright.llm.darts import WeightedSets, dart_signatures, shingle_sets
@@ -83,6 +85,14 @@ def test_no_link_is_lost_in_a_bucket_whose_leader_is_like_no_member(spark, block
     assert by_id(found) == expected_classes(texts, lambda a, b: bucket[a] == bucket[b])
 
 
+def test_copies_with_other_line_breaks_and_blanks_share_a_class(spark):
+    text = prose(1, 300)
+    wrapped = textwrap.fill(text, 40)
+    texts = dict(enumerate([text, wrapped, wrapped.replace("\n", "\r\n"), text.replace(" ", "\t"), prose(2, 300)]))
+    assert by_id(near_duplicates(documents(spark, texts))) == expected_classes(texts)
+    assert sorted(by_id(drop_near_copies(spark, documents(spark, texts), ""))) == [0, 4]
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicates(documents(spark, {})).isEmpty()
 

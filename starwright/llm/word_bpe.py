@@ -8,6 +8,7 @@ are split, so only the occurrences of the others become rows and are shuffled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -16,28 +17,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
-from starwright.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    offsets_of,
-    portions,
-    run_offsets,
-    sized_batches,
-    span_hashes,
-    whole_groups,
-)
+from starwright.llm.arrays import binary_array, flat_bytes, offsets_of, portions, sized_batches, span_hashes
 from starwright.llm.inputs import named, texts_of
 from starwright.llm.runtime import Batches, map_batches, store, workspace
 from starwright.llm.tokenizing import encode_each, load_tokenizer, read_definition
 
 BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
-BLOCK_IDS = 1 << 18
 
 _COUNT_BYTES = 4 << 20
 _LOOKUP_BYTES = 1 << 20
@@ -45,9 +36,6 @@ _DRAFT_BYTES = 1 << 18
 _HASHED_AT_ONCE = 1 << 13
 _WORDS_PER_CALL = 24
 _SEPARATOR = "\x01"
-_ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
-_BLOCK_COLUMNS = "block bigint, id int, rows binary"
-_BLOCK_ROWS = pa.schema({"block": pa.int64(), "id": pa.int32(), "rows": pa.binary()})
 
 
 def encode(
@@ -67,23 +55,22 @@ def encode(
     return map_batches(parts, _fill_gaps, "doc_id bigint, ids array<int>", id_type=_id_type(definition))
 
 
-def decode(
-    encoded: DataFrame,
-    tokenizer_path: str,
-    block_ids: int = BLOCK_IDS,
-    id_column: str = "doc_id",
-    ids_column: str = "ids",
-) -> DataFrame:
+def decode(encoded: DataFrame, tokenizer_path: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
     """Each row's ``doc_id``, ``ids`` and ``decoded`` text, as the tokenizer decodes it with special tokens kept.
 
     Ids that are null or not in the vocabulary are skipped, and a null or empty list decodes to an empty text.
-    Every row is decoded on its own, whatever its id. Rows travel in blocks of about ``block_ids`` ids; each
-    distinct id of a block is joined to its piece once, and the pieces are put back by position. Nothing is
-    shuffled: the vocabulary, whose size the file fixes, is broadcast.
+    Every row is decoded on its own, whatever its id. The vocabulary, whose size the file fixes, goes to the tasks
+    as an array by id, so the ids meet their pieces in place and in the JVM. Only a tokenizer with a decoder of
+    its own then needs Python.
     """
+    tokenizer = load_tokenizer(read_definition(tokenizer_path))
     rows = encoded.select(named(id_column).cast("bigint"), named(ids_column).cast("array<int>")).toDF("doc_id", "ids")
-    blocks = map_batches(rows, _distinct_ids, _BLOCK_COLUMNS, block_ids=block_ids)
-    return _decode_blocks(blocks, read_definition(tokenizer_path))
+    by_id = _pieces_by_id(tokenizer)
+    pieces = F.transform(F.coalesce("ids", F.array()), lambda number: F.get(by_id, number))
+    if tokenizer.decoder is None:
+        return rows.withColumn("decoded", F.array_join(pieces, " "))
+    schema = "doc_id bigint, ids array<int>, decoded string"
+    return map_batches(rows.withColumn("pieces", pieces), _apply_decoder, schema, decoder=tokenizer.decoder)
 
 
 def round_trip(
@@ -93,10 +80,8 @@ def round_trip(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``decode`` of ``encode``, whose adjoining steps share a task, so that a core needs one Python worker less."""
-    definition = read_definition(tokenizer_path)
-    parts = _join_words(texts_of(docs, id_column, text_column), definition, broadcast_words)
-    return _decode_blocks(map_batches(parts, _fill_blocks, _BLOCK_COLUMNS, id_type=_id_type(definition)), definition)
+    """``decode`` of ``encode``."""
+    return decode(encode(docs, tokenizer_path, broadcast_words, id_column, text_column), tokenizer_path)
 
 
 def _join_words(texts: DataFrame, definition: str, broadcast_words: int) -> DataFrame:
@@ -121,12 +106,10 @@ def _join_words(texts: DataFrame, definition: str, broadcast_words: int) -> Data
     return drafts.join(fillers, "doc_id", "left")
 
 
-def _decode_blocks(blocks: DataFrame, definition: str) -> DataFrame:
-    tokenizer = load_tokenizer(definition)
-    vocabulary = tokenizer.get_vocab()
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    joined = blocks.join(F.broadcast(blocks.sparkSession.createDataFrame(pieces)), "id", "left")
-    return map_batches(joined, _join_pieces, "doc_id bigint, ids array<int>, decoded string", decoder=tokenizer.decoder)
+def _pieces_by_id(tokenizer: Tokenizer) -> Column:
+    """A constant array with null for an unused id. As one text that Spark folds, it takes one call to the JVM."""
+    pieces = [tokenizer.id_to_token(number) for number in range(max(tokenizer.get_vocab().values()) + 1)]
+    return F.parse_json(F.lit(json.dumps(pieces))).cast("array<string>")
 
 
 def _require_separate_words(definition: str) -> None:
@@ -143,10 +126,10 @@ def _id_type(definition: str) -> np.dtype:
 def _most_frequent(table: DataFrame, limit: int) -> pa.RecordBatch:
     """At most ``limit`` short words, the most frequent ones, in the order of their ``hash``.
 
-    A histogram of 500 bars at most finds the cut.
+    A histogram of 500 bars at most finds the cut. A word that occurs once is never frequent.
     """
     short = table.where(F.octet_length("word") <= BROADCAST_WORD_BYTES).withColumn("bar", F.floor(8 * F.log2("count")))
-    cut, taken = -1, 0
+    cut, taken = 0, 0
     for bar, words in sorted(short.groupBy("bar").count().collect(), reverse=True):
         taken += words
         if taken > limit:
@@ -253,44 +236,7 @@ def _fill_gaps(batches: Batches, id_type: np.dtype) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
 
-def _fill_blocks(batches: Batches, id_type: np.dtype) -> Batches:
-    return _distinct_ids(_fill_gaps(batches, id_type), BLOCK_IDS)
-
-
-def _distinct_ids(batches: Batches, block_ids: int) -> Batches:
-    """For each block, a row that carries its ``rows`` through the join, and then a row for each distinct id."""
-    blocks = (
-        batch[first:end].cast(_ENCODED)
-        for batch in batches
-        for first, end in pairwise(run_offsets(batch["ids"].offsets.to_numpy()[:-1] // block_ids))
-    )
-    for number, rows in enumerate(blocks):
-        ids = pc.unique(rows["ids"].flatten())
-        yield pa.record_batch([[number], [None], [rows.serialize().to_pybytes()]], schema=_BLOCK_ROWS)
-        yield pa.record_batch([np.full(len(ids), number), ids, pa.nulls(len(ids), pa.binary())], schema=_BLOCK_ROWS)
-
-
-def _joined_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The rows of each block, with the piece of each of their ids.
-
-    A broadcast join leaves the parts of a block together and in order, so they need no shuffle to meet again.
-    """
-    for batch in whole_groups(batches, "block", 1):
-        for first, end in pairwise(run_offsets(batch["block"].to_numpy())):
-            rows, found = pa.ipc.read_record_batch(batch["rows"][first].as_py(), _ENCODED), batch[first + 1 : end]
-            places = pc.index_in(rows["ids"].flatten(), found["id"])
-            if places.null_count:
-                raise RuntimeError("the parts of a block arrived out of order")
-            yield rows, found["piece"].take(places)
-
-
-def _join_pieces(batches: Batches, decoder: Decoder | None) -> Batches:
-    for rows, in_order in _joined_blocks(batches):
-        offsets = offsets_of(rows["ids"].value_lengths().fill_null(0).to_numpy())
-        unknown = np.flatnonzero(in_order.is_null().to_numpy(zero_copy_only=False))
-        pieces = pa.ListArray.from_arrays(offsets - np.searchsorted(unknown, offsets), in_order.drop_null())
-        if decoder is None:
-            decoded = pc.binary_join(pieces, pa.scalar(" ", in_order.type))
-        else:
-            decoded = pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
-        yield rows.append_column("decoded", decoded)
+def _apply_decoder(batches: Batches, decoder: Decoder) -> Batches:
+    for batch in batches:
+        texts = (decoder.decode(pieces.values.drop_null().to_pylist()) for pieces in batch["pieces"])
+        yield batch.drop_columns("pieces").append_column("decoded", pa.array(texts, pa.string()))

@@ -118,12 +118,12 @@ def test_words_of_control_characters_are_told_apart(spark, word_tokenizer):
     assert dict(encoded.collect()) == token_ids(word_tokenizer, texts)
 
 
-def test_decoding_gives_the_same_texts_in_small_blocks_and_batches(spark, word_tokenizer):
+def test_decoding_gives_the_same_texts_in_small_batches(spark, word_tokenizer):
     session, tokenizer = spark.newSession(), Tokenizer.from_file(word_tokenizer)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     ids = token_ids(word_tokenizer, TEXTS)
     encoded = session.createDataFrame(pa.table({"doc_id": list(ids), "ids": list(ids.values())})).coalesce(2)
-    assert by_id(word_bpe.decode(encoded, word_tokenizer, block_ids=50)) == {
+    assert by_id(word_bpe.decode(encoded, word_tokenizer)) == {
         key: (own, tokenizer.decode(own, skip_special_tokens=False)) for key, own in ids.items()
     }
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ ARROW_BATCH_BYTES = 3 << 20
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_option_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_option_lock = Lock()
 
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **options: object) -> DataFrame:
@@ -99,10 +103,20 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table, release the shuffles that made it, and read it back."""
     spark = tune(rows.sparkSession)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep the option on while any of a session's writes runs. The last to end puts back what the first found."""
+    with _option_lock:
+        found = _option_before.setdefault(spark, [])
+        found.append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _option_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, found.pop())

@@ -1,8 +1,8 @@
 import pyarrow as pa
-
 import pytest
 
-from starwright.llm.runtime import ARROW_BATCH_BYTES, filter_by_ids, map_batches
+from starwright.llm.runtime import ARROW_BATCH_BYTES, filter_by_ids, map_batches, store
+from starwright.session import in_parallel
 from tests.llm.corpus import physical_plan
 
 
@@ -13,6 +13,12 @@ def test_ids_are_broadcast_only_up_to_their_bound(spread_out, broadcast_ids):
     assert ("BroadcastHashJoin" in physical_plan(remaining)) == (broadcast_ids == 3)
 
 
+def test_writes_side_by_side_leave_the_session_as_it_was(spark):
+    session, option = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    in_parallel(session, [lambda: store(session.range(10))] * 8)
+    assert session.conf.get(option) == "false"
+
+
 def test_long_texts_reach_a_task_in_small_batches(spark):
     def batch_sizes(batches):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)

@@ -24,7 +24,6 @@ from starwright.workers import supply_executors
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
-BROADCAST_IDS = 1_000_000
 ARROW_BATCH_BYTES = 3 << 20
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -79,12 +78,12 @@ def salt(parts: Column | int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(parts))
 
 
-def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
-    """A semi-join or anti-join of wide rows with a column of ids that is cheap to read twice.
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi-join or anti-join of wide rows with a column of ids, by the same plan at every size.
 
-    The ids are counted. Up to ``broadcast_ids`` of them go to the rows, and only beyond that are the rows shuffled.
+    The ids grow with the corpus, so they are never broadcast. A hash join at least spares the wide rows a sort.
     """
-    return rows.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, ids.columns, how)
+    return rows.join(ids.hint("shuffle_hash"), ids.columns, how)
 
 
 def store(rows: DataFrame) -> DataFrame:

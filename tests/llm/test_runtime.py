@@ -1,16 +1,14 @@
 import pyarrow as pa
-import pytest
 
 from starwright.llm.runtime import ARROW_BATCH_BYTES, filter_by_ids, map_batches, store
 from starwright.session import in_parallel
 from tests.llm.corpus import physical_plan
 
 
-@pytest.mark.parametrize("broadcast_ids", [2, 3])
-def test_ids_are_broadcast_only_up_to_their_bound(spread_out, broadcast_ids):
-    remaining = filter_by_ids(spread_out.range(5), spread_out.range(3), "left_anti", broadcast_ids)
+def test_ids_are_not_broadcast_however_few_they_are(spark):
+    remaining = filter_by_ids(spark.range(5), spark.range(3), "left_anti")
     assert sorted(row.id for row in remaining.collect()) == [3, 4]
-    assert ("BroadcastHashJoin" in physical_plan(remaining)) == (broadcast_ids == 3)
+    assert "Broadcast" not in physical_plan(remaining)
 
 
 def test_writes_side_by_side_leave_the_session_as_it_was(spark):

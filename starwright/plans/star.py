@@ -139,7 +139,9 @@ class Star:
             case "fact_inventory":
                 return facts.fact_inventory(sources["stock_readings"], self.calendar, self)
             case "fact_shipments":
-                return self.shipment_facts(shipments.shipped_orders(sources, self.calendar))
+                # Where all else is broadcast, the task that reads a file of orders would make all their many rows.
+                orders = shipments.shipped_orders(sources, self.calendar).hint("rebalance", "shipment_order_id")
+                return self.shipment_facts(orders)
             case table:
                 return dimensions.entity_dimension(sources[MAIN_SOURCES[table]], table.removeprefix("dim_"))
 

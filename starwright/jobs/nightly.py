@@ -107,7 +107,7 @@ class Bookmark:
 
 
 class Night:
-    """One attempt at the night after a bookmark. Rows bear the night's time, by which a replay knows its own."""
+    """One attempt at the night after a bookmark. It also enters the rows that a stopped attempt stored since."""
 
     def __init__(self, star: Star, last: Bookmark) -> None:
         self._star, self._last = star, last
@@ -178,7 +178,8 @@ class Night:
         nearby = star.warehouse.read(fact).where(among_ids_of(origins, fact.key[0]))
         stored = nearby.selectExpr(*fact.key, "loaded_at AS stored_at")
         offered = star.like_stored(fact, rows).join(stored, list(fact.key), "left")
-        with staged(offered.where(F.isnull("stored_at") | (F.col("stored_at") == local_time(at)))) as gained:
+        unentered = F.isnull("stored_at") | (F.col("stored_at") > local_time(self._last.at))
+        with staged(offered.where(unentered)) as gained:
             star.warehouse.append(fact, conform(gained.where("stored_at IS NULL"), fact, at))
             return _ledger_entries(star, self._next.run_no, fact, gained)
 

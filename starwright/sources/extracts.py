@@ -126,6 +126,8 @@ class Sources:
 
     def stream_records(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The ``read_records`` of the files in the table's folder and below it as a stream, however old they are."""
+        if self._format == "table":
+            raise ValueError("only files have records to land")
         if self._format in TYPED_FORMATS:
             self.verify([table])
         reader = self._stream_reader(max_files_per_batch).options(recursiveFileLookup=True, maxFileAge="36500d")

@@ -21,7 +21,7 @@ class DamagedNote(ValueError):
 class Notes:
     """The notes in one folder, by name."""
 
-    # A job's steps read and write side by side. Each folder's notes take turns on one of these locks.
+    # A job's steps read and write side by side. Those that use one note take turns on one of these locks.
     _locks = tuple(Lock() for _ in range(64))
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -186,10 +186,12 @@ class MerkleManifest:
             queue.push(queue.deliver(~epoch, _send_suffixes), str(epoch))
 
         def sides(step: Column) -> Column:
-            return F.struct(F.substring_index(step, "*", 1).alias("left"), F.substring_index(step, "*", -1).alias("right"))
+            left, right = (F.substring_index(step, "*", side) for side in (1, -1))
+            return F.struct(left.alias("left"), right.alias("right"))
 
         proof = F.transform(F.array_remove(F.split("steps", "/"), ""), sides).alias("proof")
-        return queue.deliver(~0, _send_suffixes).select("doc_id", "leaf", "subroot", self._root_column(), proof, "claimed")
+        proven = queue.deliver(~0, _send_suffixes)
+        return proven.select("doc_id", "leaf", "subroot", self._root_column(), proof, "claimed")
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:

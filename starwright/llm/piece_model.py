@@ -43,7 +43,8 @@ class PieceModel:
         self.kinds = kinds = np.array([_field(piece, _PIECE_TYPE, _NORMAL) for piece in model[_PIECES]])
         if _field(b"".join(model[_TRAINER]), _MODEL_TYPE, None) != _MERGE_TYPE:
             raise ValueError("the model isn't of the merge type (BPE)")
-        if not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE} or _field(b"".join(model[_DENORMALIZER]), _RULES, b""):
+        denormalizes = _field(b"".join(model[_DENORMALIZER]), _RULES, b"")
+        if denormalizes or not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
             raise ValueError("models with user-defined pieces, unused pieces or denormalization aren't supported")
         self.word_library = SentencePieceProcessor(model_proto=content + _NO_NORMALIZING)
         self.is_byte, self.is_control = kinds == _BYTE, kinds == _CONTROL
@@ -59,9 +60,11 @@ class PieceModel:
         self.inseparable[np.delete(byte_pairs(data), offsets[1:-1] - 1)] = True
 
         later = [piece.replace(SPACE_MARK, " ").encode() for piece in pieces]
-        first = [text.encode() for text in self.library.decode([[number] for number in range(len(kinds))], num_threads=1)]
+        alone = self.library.decode([[number] for number in range(len(kinds))], num_threads=1)
+        first = [text.encode() for text in alone]
         for number in np.flatnonzero(kinds != _NORMAL):
-            first[number] = later[number] = bytes.fromhex(pieces[number][3:5]) if self.is_byte[number] else first[number]
+            surface = bytes.fromhex(pieces[number][3:5]) if self.is_byte[number] else first[number]
+            first[number] = later[number] = surface
         self.surfaces = pa.array(later + first, pa.large_binary())
         trims = _field(b"".join(model[_NORMALIZER]), _TRIM_SPACES, True)
         self.opens = np.array([bool(surface) for surface in first]) if trims else ~self.is_control

@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter
 
@@ -34,6 +35,24 @@ def test_a_plan_places_every_piece_once(histogram):
     sequence_sizes(planned(histogram, 20), 20)
 
 
+def piece_by_piece(histogram, capacity):
+    """Place one piece at a time in the emptiest sequence, opening enough for the rest of its length if none fits."""
+    lengths, sizes, placed = sorted(Counter(histogram).elements(), reverse=True), [], []
+    for number, length in enumerate(lengths):
+        if min(sizes, default=capacity) + length > capacity:
+            sizes += [0] * math.ceil(lengths[number:].count(length) / (capacity // length))
+        emptiest = sizes.index(min(sizes))
+        placed.append((emptiest, sizes[emptiest], length))
+        sizes[emptiest] += length
+    return placed
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 20), st.integers(1, 40)))
+def test_the_plan_from_the_histogram_equals_packing_piece_by_piece(histogram):
+    assert planned(histogram, 20) == piece_by_piece(histogram, 20)
+
+
 def test_pieces_go_to_the_shortest_pack_and_equal_lengths_share_packs():
     assert planned({7: 1, 6: 1, 3: 2, 1: 1}, 10) == [(0, 0, 7), (1, 0, 6), (1, 6, 3), (0, 7, 3), (1, 9, 1)]
     assert sequence_sizes(planned({1: 4096}, 2048), 2048) == [2048, 2048]

@@ -1,4 +1,7 @@
+import math
+import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ import pytest
 from starwright.llm import queries
 from starwright.llm.quality import STATISTICS, keep_quality, measure, score_quality, train_quality_model
 from starwright.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, holds
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, physical_plan, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, physical_plan, prose, sample_texts
 
 
 def labels(spark, rows):
@@ -34,6 +37,45 @@ def test_statistics_cover_the_whole_text():
     assert measured["symbols"] == pytest.approx(0.5, abs=1e-5) and measured["distinct_words"] == 2 / 100_001
 
 
+def plain_statistics(text):
+    """Every statistic from its definition, by regular expressions."""
+    text = (text or "").encode()
+    words = re.findall(rb"\S+", text)
+    lines = re.findall(rb"\S(?:[^\r\n]*\S)?", text)
+    kinds = {
+        "lower_case": rb"[a-z]",
+        "upper_case": rb"[A-Z]",
+        "digits": rb"\d",
+        "white_space": rb"\s",
+        "stops": rb"[.,;:]",
+        "exclamations": rb"[!?]",
+        "symbols": rb"[#-&*+<->@\[-`{-~]",
+        "non_ascii": rb"[\x80-\xff]",
+    }
+    return {name: len(re.findall(kind, text)) / (len(text) or 1) for name, kind in kinds.items()} | {
+        "log_words": math.log1p(len(words)),
+        "word_length": len(text) / (len(words) or 1),
+        "distinct_words": len(set(words)) / (len(words) or 1),
+        "doubled_words": sum(a == b for a, b in pairwise(words)) / (len(words) or 1),
+        "words_per_line": len(words) / (len(lines) or 1),
+        "distinct_lines": len(set(lines)) / (len(lines) or 1),
+        "finished_lines": sum(line[-1] in b'.?"' for line in lines) / (len(lines) or 1),
+    }
+
+
+def test_statistics_and_scores_of_the_sample_documents_equal_brute_force(spark, medium_dir):
+    texts, model = sample_texts(medium_dir), queries.quality_model(spark, medium_dir)
+    for text in [*texts.values(), *ODD_TEXTS]:
+        assert dict(zip(STATISTICS, measure((text or "").encode()))) == pytest.approx(plain_statistics(text))
+
+    def score(values):
+        held = (weight for rule, weight in model.rules if all((values[name] > cut) == up for name, up, cut in rule))
+        return 1 / (1 + math.exp(-model.intercept - sum(held)))
+
+    scores = dict(queries.quality_scores(spark, medium_dir).select("doc_id", "score").collect())
+    assert scores == pytest.approx({key: score(plain_statistics(text)) for key, text in texts.items()})
+
+
 def test_odd_rows_are_trained_on_and_scored(spark):
     # The shouted texts are junk made up for this test.
     texts = numbered([*(prose(seed, 50) if seed % 2 else "BUY!! " * seed for seed in range(1, 81)), *ODD_TEXTS])

@@ -182,7 +182,8 @@ def write_clustered_sales(spark: SparkSession, source_dir: str, settings: Settin
 def cluster_facts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay the three stored facts out for lookups, as one would rebuild their indexes after many loads.
 
-    Returns the rows and files of each fact and month.
+    Months that no load has touched since the last time stay as they are. Returns the rows and files of each
+    fact and month.
     """
     star = Star(spark, source_dir, settings)
     star.load_missing(FACTS)

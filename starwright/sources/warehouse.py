@@ -7,12 +7,14 @@ succeeded, so a lost executor or a failed job leaves the table as it was. A tabl
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 from secrets import randbelow
 from urllib.parse import unquote
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +172,7 @@ class Warehouse:
             with staged(rows.to(spec.schema)) as finished:
                 arranged, options = laid_out(spec, finished)
                 self._overwrite(spec, arranged, True, **options)
+            self._note_layout(spec)
         else:
             self._overwrite(spec, rows, False)
         if not self.has(spec.name):
@@ -179,9 +182,17 @@ class Warehouse:
         return self.read(spec)
 
     def cluster(self, spec: TableSpec) -> None:
-        """Lay each partition out for lookups, as ``sources.layout`` describes. This also merges small files."""
-        arranged, options = laid_out(spec, self.read(spec))
-        self._swap_in(spec, arranged, True, **options)
+        """Lay a table out for lookups, as ``sources.layout`` describes. This also merges small files.
+
+        Only the partitions whose files have changed since it was last laid out are rewritten.
+        """
+        laid_out_as = self.notes.read(f"layout-{spec.name}")
+        changed = [folder for folder, files in self._listings(spec).items() if laid_out_as.get(folder) != files]
+        if changed:
+            folder = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
+            arranged, options = laid_out(spec, self.scan(spec).where(folder.isin(changed)).to(spec.schema))
+            self._swap_in(spec, arranged, True, **options)
+            self._note_layout(spec)
 
     def compact(self, spec: TableSpec, reduce: Transform) -> None:
         """Rewrite a table with ``reduce``, which must keep a row of every value of the first key column."""
@@ -282,6 +293,17 @@ class Warehouse:
             with staged(rows.to(spec.schema)) as finished:
                 self._write(spec, finished, "overwrite", arranged, **options)
 
+    def _listings(self, spec: TableSpec) -> dict[str, int]:
+        """A checksum of the file names in each of a table's innermost folders."""
+        listings = Counter()
+        for file in self.scan(spec).inputFiles():
+            folder, name = file.split("/")[-2:]
+            listings[folder] += crc32(name.encode())
+        return listings
+
+    def _note_layout(self, spec: TableSpec) -> None:
+        self.notes.write(f"layout-{spec.name}", self._listings(spec))
+
     def _note_removal(self, spec: TableSpec) -> None:
         self.set_state(spec.name, removals=self.state(spec.name).removals + 1)
 

@@ -31,7 +31,7 @@ from starwright.sources.scratch import scratch_folder
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 8
-LEVELS_PER_EPOCH = 3
+LEVELS_PER_EPOCH = 2
 
 # A label is (epoch, tree, block, level, index). Shards are the trees from 0, and leaves are on level 0.
 _TREE, _INDEX = 1, 4

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found through a navigable small-world graph for each shard.
 
 Equal vectors are indexed once. The distinct ones are hashed into shards of bounded size, each shard's graph
-is built and stored, and every vector is looked up in every graph, one pair of shards per task. A task first
-audits the search against brute force and widens its beam until the recall is reached. It reports counts and
-a spanning forest, never the pairs, so a dense cluster doesn't make the output grow.
+is stored once as a file in the shared folder, and every vector is looked up in every graph. A task opens the
+files of one pair of shards, so only their numbers are shuffled. It first audits the search against brute force
+and widens its beam until the recall is reached. It reports counts and a spanning forest, never the pairs, so a
+dense cluster doesn't make the output grow.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import feather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.classes import with_class_totals
+from starwright.llm.files import folder_uri, open_file, write_file
 from starwright.llm.hnsw import BATCH, MAX_DEGREE, Graph, layer_sizes
 from starwright.llm.inputs import named, one_per_id
 from starwright.llm.runtime import map_groups, salt, store, workspace
 from starwright.operators.graphs import connected_components, merge_leaders
+from starwright.sources.folders import temporary_folder
+from starwright.sources.scratch import shared_folder
 
 SHARD_ROWS = 16_384
 FIRST_BEAM = 16
@@ -58,19 +63,19 @@ def embedding_duplicates(
     vectors = one_per_id(embeddings.select(named(id_column).cast("bigint").alias("vec_id"), vector), "vec_id", "vector")
     usable = vectors.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
-    with workspace(embeddings.sparkSession) as stage:
+    spark = embeddings.sparkSession
+    with workspace(spark) as stage, temporary_folder(spark, shared_folder(spark)) as folder:
         distinct = stage(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         sized = distinct.withColumn("length", F.size("vector"))
         shards = stage(sized.groupBy("length").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
         sharded = sized.join(shards, "length").withColumn("shard", salt(F.col("shards"), "node"))
-        schema = f"{sharded.schema.toDDL()}, place bigint, neighbours array<int>".replace(" NOT NULL", "")
-        index = stage(map_groups(sharded, ["length", "shard"], _build_graph, schema))
+        uri = folder_uri(spark, folder)
+        schema = "length int, shard bigint, shards bigint"
+        graphs = stage(map_groups(sharded, ["length", "shard"], _store_graph, schema, uri=uri))
 
-        paired = index.withColumn("partner", F.expr("explode(sequence(0, shards - 1))")).withColumns(
-            {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
-        )
-        pair, schema = ["length", "low", "high"], "node bigint, links bigint, leader bigint"
-        found = stage(map_groups(paired, pair, _link_shards, schema, threshold=threshold, recall=recall))
+        paired = graphs.selectExpr("length", "shard AS low", "explode(sequence(shard, shards - 1)) AS high")
+        schema, search = "node bigint, links bigint, leader bigint", {"threshold": threshold, "recall": recall}
+        found = stage(map_groups(paired, paired.columns, _link_shards, schema, uri=uri, **search))
 
         components = connected_components(found.where("node != leader").selectExpr("node AS a", "leader AS b"))
         nodes = (
@@ -115,21 +120,33 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
-def _build_graph(rows: pa.Table) -> pa.Table:
-    """Add each vector's ``place`` in its shard's graph, and its ``neighbours`` in its layers from the bottom up."""
+def _store_graph(rows: pa.Table, uri: str) -> pa.Table:
+    """Write a shard's vectors in its graph's order, each with its ``neighbours`` in its layers from the bottom up.
+
+    A repeated task writes the same file again. Returns the row that lists the shard.
+    """
     rows = rows.sort_by("node").take(np.random.default_rng(0).permutation(len(rows)))
     vectors, norms = _matrix(rows)
     layers = Graph.build(vectors / norms[:, None]).layers
     lists = [np.concatenate([layer[place] for layer in layers if place < len(layer)]) for place in range(len(rows))]
-    return rows.append_column("place", pa.array(np.arange(len(rows)))).append_column("neighbours", pa.array(lists))
+    content = pa.BufferOutputStream()
+    feather.write_feather(rows.select(["node", "copies", "vector"]).append_column("neighbours", [lists]), content)
+    write_file(uri, f"{rows['length'][0]}-{rows['shard'][0]}", content.getvalue())
+    return rows.select(["length", "shard", "shards"])[:1]
+
+
+def _load_graph(uri: str, length: int, shard: int) -> pa.Table:
+    with open_file(uri, f"{length}-{shard}") as file:
+        return feather.read_table(file, use_threads=False)
 
 
-def _link_shards(rows: pa.Table, threshold: float, recall: float) -> pa.Table:
+def _link_shards(pair: pa.Table, uri: str, threshold: float, recall: float) -> pa.Table:
     """Each node that has links between two shards, or within one: how many, and a leader that they connect it to."""
-    rows = rows.sort_by([("shard", "ascending"), ("place", "ascending")])
-    split = pc.sum(pc.equal(rows["shard"], rows["low"])).as_py()
-    low = _Shard.of(rows[:split], 0)
-    high = _Shard.of(rows[split:], split) if split < len(rows) else low
+    length, *shards = (pair[column][0].as_py() for column in ("length", "low", "high"))
+    first, *second = (_load_graph(uri, length, shard) for shard in sorted(set(shards)))
+    low = _Shard.of(first, 0)
+    high = _Shard.of(second[0], len(first)) if second else low
+    rows = pa.concat_tables([first, *second])
 
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     links, leaders = np.zeros(len(rows), np.int64), np.arange(len(rows))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from starwright.llm import queries
 from starwright.llm.embedding_dedup import FIRST_BEAM, audited_beam, embedding_duplicates
@@ -66,3 +67,13 @@ def test_the_links_of_the_sample_embeddings(spark, small_dir):
     vectors = units(np.array([row.embedding for row in rows]))
     expected = dict(zip((row.vec_id for row in rows), (vectors @ vectors.T >= 0.9).sum(axis=1) - 1))
     assert {key: own[0] for key, own in by_id(queries.similar_embeddings(spark, small_dir)).items()} == expected
+
+
+def test_the_query_finds_pairs_planted_just_above_its_threshold_and_none_below(spark, tmp_path):
+    nodes, aside = (units(part) for part in np.random.default_rng(2).standard_normal((2, 400, 64)))
+    aside = units(aside - nodes * (aside * nodes).sum(axis=1, keepdims=True))
+    cosines = np.repeat([[0.905], [0.895]], 200, axis=0)
+    vectors = np.vstack([nodes, cosines * nodes + np.sqrt(1 - cosines**2) * aside])
+    pq.write_table(pa.table({"vec_id": range(800), "embedding": vectors.tolist()}), tmp_path / "embeddings.parquet")
+    dropped = by_id(queries.similar_embeddings(spark, str(tmp_path)).where("NOT kept"))
+    assert len(dropped) >= 196 and dropped.items() <= {400 + key: (1, key, False) for key in range(200)}.items()

@@ -91,8 +91,9 @@ def judge_urls(
         .agg(F.max(confirmed).alias("winner"))
     )
     # Once stored, the winners are a plain side of the join, so adaptive execution can split a hot URL.
+    # They grow with the pages, so they are never broadcast.
     decided = store(winners.select("host", "path", "winner.rule", "winner.verdict"))
-    return parsed.join(decided, ["host", "path"], "left").select(
+    return parsed.join(decided.hint("merge"), ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 

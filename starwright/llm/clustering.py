@@ -2,7 +2,7 @@
 
 The vectors are quantized, transformed and stored once. In each round, tasks find their vectors' nearest
 centroids by a progressive search, and pass on one sum per cluster and coefficient. No vector is shuffled,
-however large a cluster is, and only the centroids go through the driver.
+however large a cluster is, and only sums per cluster are collected.
 """
 
 from __future__ import annotations

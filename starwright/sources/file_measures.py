@@ -36,7 +36,7 @@ def measure_files(
     identified = F.expr(_FILE_ID).alias("file_id")
     if kept.rows is None:
         return kept.save(measure(scan.select("*", identified)))
-    # There is one row per file here, as in the listing that Spark itself holds on the driver.
+    # There is one row per file here, as in the listing that Spark itself holds to plan a scan.
     files = scan.sparkSession.read.load(location, "binaryFile", recursiveFileLookup=True).select(identified)
     valid = (kept.rows if final is None else kept.rows.where(final)).join(files, "file_id", "left_semi")
     new = in_files(row.file_id for row in files.join(valid, "file_id", "left_anti").collect())

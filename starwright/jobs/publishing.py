@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.model.schema import FACT_AMOUNTS, FACT_DAYS, FACTS, STAR_TABLES
 from starwright.operators.frames import literal_table
 from starwright.plans.star import Star
-from starwright.session import in_parallel
+from starwright.session import in_parallel, sibling_session
 from starwright.settings import DEFAULTS, Settings
 from starwright.sources.named_tables import NamedTables
 
@@ -69,4 +69,4 @@ def _read_by_name(published: NamedTables) -> list[Row]:
             FROM {published.name(table)}"""
         for table, spec in STAR_TABLES.items()
     )
-    return published.spark.newSession().sql(" UNION ALL ".join(figures)).collect()
+    return sibling_session(published.spark).sql(" UNION ALL ".join(figures)).collect()

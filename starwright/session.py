@@ -41,6 +41,16 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession, options: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session of the same application with the caller's options, such as storage keys, and any others."""
+    sibling = spark.newSession()
+    own = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for option, value in {**own, **(options or {})}.items():
+        if sibling.conf.isModifiable(option) or not option.startswith("spark."):
+            sibling.conf.set(option, value)
+    return sibling
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small ones don't leave the cluster idle.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starwright.session import sibling_session
+
 # Only the second version of Spark's data source interface hands aggregates to Parquet.
 _PUSHDOWN = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
@@ -14,9 +16,7 @@ class Footers:
     """Reads through a session of its own, so that the caller's keeps its options."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark.newSession()
-        for option, value in _PUSHDOWN.items():
-            self._spark.conf.set(option, value)
+        self._spark = sibling_session(spark, _PUSHDOWN)
 
     def figures(self, location: str, schema: StructType, key: str | None, file_format: str = "parquet") -> DataFrame:
         """One row: a table's ``row_count``, and the ``min_key`` and ``max_key`` of an integer column, if it has one."""

@@ -8,7 +8,8 @@ from starwright import jobs
 from starwright.jobs.catalog import footer_figures
 from starwright.jobs.publishing import named_tables, publish
 from starwright.model.schema import DIM_DATE, FACT_SALES, STAR_TABLES
-from tests.support import assert_as_stated, assert_rows, plan_of, rows_of, spoil, star_files
+from starwright.session import sibling_session
+from tests.support import assert_as_stated, assert_rows, plan_of, rows_of, session_with, spoil, star_files
 
 
 def test_another_session_finds_described_tables_and_publishing_again_replaces_them(shop):
@@ -49,3 +50,10 @@ def test_row_counts_and_key_ranges_come_from_the_footers(shop):
     assert_rows(figures, [("fact_sales", 4, 1, 4)])
     assert "PushedAggregation: [COUNT(*), MIN(sale_line_id), MAX(sale_line_id)]" in plan_of(figures)
     assert shop.spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_a_sibling_session_reaches_storage_as_its_caller_does(spark):
+    # The option and its value are made up for the test.
+    options = {"fs.example.account": "shop", "spark.sql.shuffle.partitions": "3"}
+    sibling = sibling_session(session_with(spark, options))
+    assert {option: sibling.conf.get(option) for option in options} == options

@@ -2,75 +2,17 @@
 
 from __future__ import annotations
 
-import math
-import string
-from operator import eq
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.inputs import named, text_or_empty, texts_of
 from starwright.llm.rule_ensemble import PENALTY, RuleEnsemble, fit_rule_ensemble
-from starwright.workers import supply_executors
+from starwright.llm.text_statistics import STATISTICS, text_statistics
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
 
-# Kinds of bytes; the share of each is a statistic.
-_BYTE_KINDS = {
-    "lower_case": string.ascii_lowercase.encode(),
-    "upper_case": string.ascii_uppercase.encode(),
-    "digits": string.digits.encode(),
-    "white_space": string.whitespace.encode(),
-    "stops": b".,;:",
-    "exclamations": b"!?",
-    "symbols": b"#$%&*+<=>@[\\]^_`{|}~",
-    "non_ascii": bytes(range(128, 256)),
-}
-_WORD_AND_LINE_STATISTICS = (
-    "log_words",
-    "word_length",
-    "distinct_words",
-    "doubled_words",
-    "words_per_line",
-    "distinct_lines",
-    "finished_lines",
-)
-STATISTICS = (*_BYTE_KINDS, *_WORD_AND_LINE_STATISTICS)
-
-_KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float)
-
-
-def measure(text: bytes) -> list[float]:
-    """The ``STATISTICS`` of a text in UTF-8. All are finite, and 0 for an empty text."""
-    kinds = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE
-    words, lines = text.split(), [line for line in map(bytes.strip, text.splitlines()) if line]
-    word_count, line_count = max(len(words), 1), max(len(lines), 1)
-    return [
-        *(kinds / max(len(text), 1)).tolist(),
-        math.log1p(len(words)),
-        len(text) / word_count,
-        len(set(words)) / word_count,
-        sum(map(eq, words, words[1:])) / word_count,
-        len(words) / line_count,
-        len(set(lines)) / line_count,
-        sum(line.endswith((b".", b"?", b'"')) for line in lines) / line_count,
-    ]
-
-
-def text_statistics(spark: SparkSession, text: Column) -> Column:
-    """The ``STATISTICS`` of a text that isn't null, as an array."""
-    supply_executors(spark)
-
-    @F.arrow_udf("array<double>")
-    def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([measure(own.as_py()) for own in texts], pa.list_(pa.float64()))
-
-    # Otherwise the optimizer may copy the call into a filter on the score, and measure each text twice.
-    return measure_texts.asNondeterministic()(text.cast("binary"))
-
 
 def train_quality_model(
     docs: DataFrame,

@@ -7,10 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given as for_all
+from hypothesis import settings
+from hypothesis import strategies as st
 
 from starwright.llm import queries
-from starwright.llm.quality import STATISTICS, keep_quality, measure, score_quality, train_quality_model
+from starwright.llm.quality import keep_quality, score_quality, train_quality_model
 from starwright.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, holds
+from starwright.llm.text_statistics import STATISTICS, measure
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, physical_plan, prose, sample_texts
 
 
@@ -31,15 +35,19 @@ def test_few_rules_learn_an_interaction_and_spark_evaluates_them_alike(spark):
     assert np.mean((log_odds > 0) == truth[3000:]) > 0.97
 
 
+def statistics_of(*texts):
+    return [dict(zip(STATISTICS, row, strict=True)) for row in measure(pa.array(texts, pa.binary()))]
+
+
 def test_statistics_cover_the_whole_text():
-    assert measure(b"") == [0] * len(STATISTICS)
-    measured = dict(zip(STATISTICS, measure(b"ab " * 100_000 + b"\n" + b"#" * 299_999)))
+    empty, measured = statistics_of(b"", b"ab " * 100_000 + b"\n" + b"#" * 299_999)
+    assert empty == dict.fromkeys(STATISTICS, 0)
     assert measured["symbols"] == pytest.approx(0.5, abs=1e-5) and measured["distinct_words"] == 2 / 100_001
 
 
 def plain_statistics(text):
     """Every statistic from its definition, by regular expressions."""
-    text = (text or "").encode()
+    text = text if isinstance(text, bytes) else (text or "").encode()
     words = re.findall(rb"\S+", text)
     lines = re.findall(rb"\S(?:[^\r\n]*\S)?", text)
     kinds = {
@@ -63,10 +71,16 @@ def plain_statistics(text):
     }
 
 
+@settings(deadline=None, database=None)
+@for_all(st.lists(st.lists(st.sampled_from(b'aaB. ?"\n\r\t\x0b\x0c\x1c\x00\x85\xff')).map(bytes)))
+def test_no_word_or_line_reaches_into_the_next_text_of_a_batch(texts):
+    assert statistics_of(*texts) == [pytest.approx(plain_statistics(text)) for text in texts]
+
+
 def test_statistics_and_scores_of_the_sample_documents_equal_brute_force(spark, medium_dir):
     texts, model = sample_texts(medium_dir), queries.quality_model(spark, medium_dir)
-    for text in [*texts.values(), *ODD_TEXTS]:
-        assert dict(zip(STATISTICS, measure((text or "").encode()))) == pytest.approx(plain_statistics(text))
+    encoded = [(text or "").encode() for text in [*texts.values(), *ODD_TEXTS]]
+    assert statistics_of(*encoded) == [pytest.approx(plain_statistics(text)) for text in encoded]
 
     def score(values):
         held = (weight for rule, weight in model.rules if all((values[name] > cut) == up for name, up, cut in rule))

@@ -8,8 +8,8 @@ the suffix array into buckets that Spark spreads over the cluster:
 1. Count the anchor strings. One that occurs once has no repeated window, and its text goes nowhere.
 2. In each bucket, sort the suffixes that start at the anchors, and the reversed prefixes that end there. Two
    windows are equal if their anchors have enough bytes in common on both sides.
-3. A hot bucket is sorted in slices. The windows that are first in their slice are sorted once more, then
-   bucketed by all their bytes.
+3. A hot bucket meets its count and is sorted in slices. The windows that are first in their slice are sorted
+   once more, then bucketed by all their bytes.
 """
 
 from __future__ import annotations
@@ -35,10 +35,11 @@ from starwright.llm.arrays import (
 )
 from starwright.llm.inputs import texts_of
 from starwright.llm.runtime import Batches, Store, map_batches, salt, store, workspace
+from starwright.llm.salting import salted_join
 from starwright.llm.suffixes import sort_suffixes
 
 MIN_BYTES = 100
-SLICE_FRAGMENTS = 4096
+SLICE_FRAGMENTS = 512
 
 _WINDOWS_AT_ONCE = 1 << 15
 _FRAGMENTS_AT_ONCE = 12_000
@@ -110,7 +111,7 @@ def _shared_fragments(texts: DataFrame, min_bytes: int, slice_fragments: int, ke
     slices = F.ceil(F.col("count") / F.greatest(F.sqrt("count"), F.lit(slice_fragments))).alias("slices")
     with workspace(texts.sparkSession) as stage:
         repeated = stage(anchors.groupBy("bucket").count().where("count > 1").select("bucket", slices))
-        shared = anchors.join(repeated, "bucket").withColumns(
+        shared = salted_join(anchors, repeated, repeated, ["doc_id", "start"]).withColumns(
             {"bucket": F.xxhash64("bucket", salt(F.col("slices"), "doc_id", "start")), "sliced": F.col("slices") > 1}
         )
         wanted = stage(_per_document(shared, "bucket", "start", "end", "anchor", "sliced"))

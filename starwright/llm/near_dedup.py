@@ -26,6 +26,7 @@ from starwright.llm.classes import with_class_totals
 from starwright.llm.darts import dart_signatures, shingle_sets
 from starwright.llm.inputs import texts_of
 from starwright.llm.runtime import Batches, Store, filter_by_ids, map_batches, map_groups, salt, store, workspace
+from starwright.llm.salting import salted_join
 from starwright.operators.graphs import connected_components
 from starwright.operators.grouping import join_back
 
@@ -33,6 +34,8 @@ BLOCK_BYTES = 1 << 20
 
 # A short text counts as this many bytes, which bounds the documents of a tile as well as its size.
 _LEAST_LOAD = 2048
+# The main class of a bucket is cut into up to this many times more blocks than its size calls for.
+_FINEST_CUT = 8
 _BATCH_BYTES = 1 << 17
 _LINKS = "a bigint, b bigint"
 
@@ -78,7 +81,9 @@ def near_duplicates(
 
         followers = members.where("doc_id != leader")
         pairs = followers.select("doc_id", "leader").repartition("doc_id").distinct().join(candidates, "doc_id")
-        pairs = pairs.join(candidates.toDF("leader", "leader_text"), "leader")
+        parts = F.ceil(F.max(F.expr("members * load")) / block_bytes)
+        crowds = members.where("doc_id = leader").groupBy("leader").agg(F.least(parts, F.max("members") - 1))
+        pairs = salted_join(pairs, candidates.toDF("leader", "leader_text"), crowds, ["doc_id"])
         links = map_batches(pairs, _verify_pairs, _LINKS, by=similarity)
         classes = stage(connected_components(links).toDF("doc_id", "class"))
 
@@ -133,11 +138,13 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
 def _tiled(members: DataFrame, block_bytes: int) -> DataFrame:
     """Copy each member to its tiles (bucket, low, high), which pair the blocks of its bucket.
 
-    The blocks of the main class are numbered after the others and aren't paired among themselves. A bucket
-    that fits one block is one tile.
+    The blocks of the main class are numbered after the others and aren't paired among themselves. They are
+    smaller where the others are few, and so cheap to copy to each. A bucket that fits one block is one tile.
     """
-    other_blocks = F.ceil((F.col("total") - F.col("main.load")) / block_bytes)
-    main_blocks = F.when(F.col("total") > block_bytes, F.ceil(F.col("main.load") / block_bytes)).otherwise(0)
+    other_load = F.col("total") - F.col("main.load")
+    other_blocks = F.ceil(other_load / block_bytes)
+    main_bytes = F.least(F.greatest(other_load, F.lit(block_bytes / _FINEST_CUT)), F.lit(block_bytes))
+    main_blocks = F.when(F.col("total") > block_bytes, F.ceil(F.col("main.load") / main_bytes)).otherwise(0)
     in_main = (F.col("class") == F.col("main.class")) & (main_blocks > 0)
     block = F.when(in_main, other_blocks + salt(main_blocks, "doc_id")).otherwise(salt(other_blocks, "doc_id"))
     partners = F.sequence(F.lit(0), other_blocks + F.when(in_main, 0).otherwise(main_blocks) - 1)

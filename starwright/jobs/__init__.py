@@ -1,6 +1,7 @@
 """Jobs that build and maintain the warehouse."""
 
 from starwright.jobs.build import build_warehouse, finish_build, resume_warehouse_build
+from starwright.jobs.business_reports import refresh_business_reports
 from starwright.jobs.calendar import extend_calendar
 from starwright.jobs.catalog import (
     approx_column_cardinality,
@@ -148,6 +149,7 @@ __all__ = [
     "rebuild_product_history",
     "reconcile_incremental_facts",
     "reconcile_sale_totals",
+    "refresh_business_reports",
     "refresh_column_catalog",
     "refresh_screened_warehouse",
     "refresh_table_catalog",

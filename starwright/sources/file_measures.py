@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources.side_tables import SideTable
@@ -30,14 +30,44 @@ def measure_files(
 ) -> DataFrame:
     """Bring the ``kept`` measurements of the files at a location up to date, and return them.
 
-    ``measure`` gets rows of the ``scan`` with their ``file_id``, and gives one row per ``file_id``. A kept row is
-    dropped when its file is gone, and is measured again unless it is ``final``.
+    ``measure`` gets rows of the ``scan`` with their ``file_id``, and gives one or a few rows per ``file_id``.
+    Kept rows are dropped when their file is gone, and are measured again unless they are ``final``.
     """
     identified = F.expr(_FILE_ID).alias("file_id")
     if kept.rows is None:
         return kept.save(measure(scan.select("*", identified)))
-    # There is one row per file here, as in the listing that Spark itself holds to plan a scan.
-    files = scan.sparkSession.read.load(location, "binaryFile", recursiveFileLookup=True).select(identified)
+    files = _listing(scan.sparkSession, location)
     valid = (kept.rows if final is None else kept.rows.where(final)).join(files, "file_id", "left_semi")
     new = in_files(row.file_id for row in files.join(valid, "file_id", "left_anti").collect())
     return kept.save(valid.unionByName(measure(scan.where(new).select("*", identified))).hint("rebalance"))
+
+
+def running_totals(
+    kept: SideTable, scan: DataFrame, location: str, key: str, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """The sums of some ``amounts`` per ``key`` over the files at a location, by adding the new files to the ``kept``.
+
+    This suits keys so many that totals per file would be as large as the table. The totals are stored together
+    with the ids of the files that they count, so a stop can't count one twice. A file that is gone can't be
+    subtracted: after rows have been deleted or rewritten, all files are summed anew.
+    """
+    files, parts = _listing(scan.sparkSession, location), [amount.alias(name) for name, amount in amounts.items()]
+    addends = scan.select(key, *parts)
+
+    def totals_in(rows: DataFrame) -> DataFrame:
+        return rows.where("file_id IS NULL").drop("file_id")
+
+    if kept.rows is not None:
+        listed, counted = (set(rows.select("file_id").dropna().collect()) for rows in (files, kept.rows))
+        if counted == listed:
+            return totals_in(kept.rows)
+        if counted < listed:
+            new = scan.where(in_files(row.file_id for row in listed - counted))
+            addends = totals_in(kept.rows).unionByName(new.select(key, *parts))
+    totals = addends.groupBy(key).agg(*(F.sum(name).alias(name) for name in amounts))
+    return totals_in(kept.save(totals.unionByName(files.hint("rebalance"), allowMissingColumns=True)))
+
+
+def _listing(spark: SparkSession, location: str) -> DataFrame:
+    """One ``file_id`` per file: no more rows than in the listing that Spark itself holds to plan a scan."""
+    return spark.read.load(location, "binaryFile", recursiveFileLookup=True).selectExpr(f"{_FILE_ID} AS file_id")

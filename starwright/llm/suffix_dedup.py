@@ -8,8 +8,8 @@ the suffix array into buckets that Spark spreads over the cluster:
 1. Count the anchor strings. One that occurs once has no repeated window, and its text goes nowhere.
 2. In each bucket, sort the suffixes that start at the anchors, and the reversed prefixes that end there. Two
    windows are equal if their anchors have enough bytes in common on both sides.
-3. A hot bucket meets its count and is sorted in slices. The windows that are first in their slice are sorted
-   once more, then bucketed by all their bytes.
+3. A hot bucket meets its count and is sorted in slices. Of equal spans that are first in their slices, only
+   the earliest goes on. Its windows are sorted once more, then bucketed by all their bytes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import (
@@ -71,8 +71,9 @@ def remove_repeats(
         fragments = _shared_fragments(texts, min_bytes, slice_fragments, stage)
         periodic = fragments.where(F.col("anchor") == _PERIODIC).select("doc_id", "start", "end")
         judged = stage(_judge(fragments.where(F.col("anchor") != _PERIODIC), min_bytes))
-        rejudged = _judge(_single_windows(judged.where("undecided IS NOT NULL"), min_bytes), min_bytes)
-        removed = judged.where("undecided IS NULL").union(rejudged).drop("undecided").union(periodic)
+        settled = _settle_equal_spans(judged.where("undecided IS NOT NULL"))
+        rejudged = _judge(_single_windows(settled.where("undecided IS NOT NULL"), min_bytes), min_bytes)
+        removed = judged.union(settled).where("undecided IS NULL").union(rejudged).drop("undecided").union(periodic)
         spans = store(_per_document(removed, "start", "end"))
     return map_batches(
         texts.join(spans, "doc_id", "left"),
@@ -126,6 +127,12 @@ def _judge(fragments: DataFrame, min_bytes: int) -> DataFrame:
     return map_batches(ordered, _sort_buckets, schema, min_bytes=min_bytes)
 
 
+def _settle_equal_spans(spans: DataFrame) -> DataFrame:
+    """Of undecided spans with equal bytes, all but the earliest are repeats. A slice has at most one of them."""
+    equal = Window.partitionBy("undecided").orderBy("doc_id", "start")
+    return spans.withColumn("undecided", F.when(F.row_number().over(equal) == 1, F.col("undecided")))
+
+
 def _single_windows(spans: DataFrame, min_bytes: int) -> DataFrame:
     """Each window of the undecided spans as a fragment of its own, anchored at its start."""
     windows = spans.withColumn("shift", F.expr(f"explode(sequence(0, end - start - {min_bytes}))")).selectExpr(

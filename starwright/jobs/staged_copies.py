@@ -1,8 +1,8 @@
 """Staged copies of the large extracts, kept equal to them by content rather than by time.
 
 Late rows, corrections and deletions carry no date. So each copy is stored with a tree of checksums over its id
-ranges. A sync scans the source once without shuffling a row, and compares single rows only in the ranges whose
-checksums have changed. New rows are appended, and only a folder with a changed or deleted row is rewritten.
+ranges. A sync hashes the source's new files without shuffling a row, and compares single rows only in the ranges
+whose checksums have changed. New rows are appended, and only a folder with a changed or deleted row is rewritten.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from starwright.jobs.reconcile import mend
 from starwright.model.extracts import EXTRACTS
 from starwright.model.specs import INT, Field
 from starwright.operators.changes import DIFFERENT, MISSING, SURPLUS, differences
-from starwright.operators.checksums import branch_no, range_checksums, range_no
+from starwright.operators.checksums import Ranges, branch_no, range_checksums, range_no
 from starwright.operators.frames import stack_tables
 from starwright.plans.star import Star
 from starwright.session import in_parallel
 from starwright.settings import DEFAULTS, Settings
 from starwright.sources.checksum_tree import ChecksumTree
-from starwright.sources.extracts import without_copies
+from starwright.sources.extracts import Sources, without_copies
 from starwright.sources.scratch import staged
 from starwright.sources.warehouse import Warehouse
 
@@ -59,6 +59,14 @@ class StagedCopy:
         """
         tree = self._tree()
         changed = tree.changed_ranges(range_checksums(self._key, source.to(self._extract.schema)))
+        return self._mend(source, tree, changed)
+
+    def sync_extract(self, sources: Sources) -> DataFrame:
+        """``sync`` with the extract itself, of which only the files that are new since the last time are hashed."""
+        tree, table = self._tree(), self._extract.name
+        return self._mend(sources.raw(table), tree, tree.changes_in(sources, self._key, table))
+
+    def _mend(self, source: DataFrame, tree: ChecksumTree, changed: Ranges) -> DataFrame:
         held = changed.select(self._warehouse.read(self.spec), self._key)
         wanted = self._as_stored(changed.select(source, self._key))
         with staged(differences(wanted, held, [self._key], self._extract.columns)) as found:
@@ -95,5 +103,5 @@ def sync_staged_copies(spark: SparkSession, source_dir: str, settings: Settings
     """
     star = Star(spark, source_dir, settings)
     star.sources.verify(COPIED_TABLES)
-    syncs = [partial(StagedCopy(star.warehouse, table).sync, star.sources.raw(table)) for table in COPIED_TABLES]
+    syncs = [partial(StagedCopy(star.warehouse, table).sync_extract, star.sources) for table in COPIED_TABLES]
     return stack_tables(dict(zip(COPIED_TABLES, in_parallel(spark, syncs))))

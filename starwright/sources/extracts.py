@@ -104,9 +104,13 @@ class Sources:
                 if self._format == "parquet":
                     _refuse(problem for file in rows.inputFiles()[:1] for problem in self._inspect(table, file)[0])
                 self._opened[table] = rows
-        if self.received_before and "received_at" in spec.columns:
-            return self._opened[table].where(F.col("received_at") < local_time(self.received_before))
-        return self._opened[table]
+        return self.arrived(self._opened[table])
+
+    def arrived(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``received_at`` lets them exist yet; all of them if there is no such column."""
+        if self.received_before and "received_at" in rows.columns:
+            return rows.where(F.col("received_at") < local_time(self.received_before))
+        return rows
 
     def files_of(self, table: str) -> tuple[DataFrame, str] | None:
         """A scan of all of an extract's Parquet or ORC files, and their location; None for another format."""

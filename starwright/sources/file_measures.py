@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.sources.extracts import Sources
 from starwright.sources.side_tables import SideTable
+from starwright.sources.warehouse import Warehouse
 
 # A file goes by its folder's name and its own, its size and its time, so a table that is moved keeps its files.
 _FILE_ID = (
@@ -38,10 +40,26 @@ def measure_files(
         return kept.save(measure(scan.select("*", identified)))
     files = _listing(scan.sparkSession, location)
     valid = (kept.rows if final is None else kept.rows.where(final)).join(files, "file_id", "left_semi")
-    new = in_files(row.file_id for row in files.join(valid, "file_id", "left_anti").collect())
+    measured = valid.select("file_id").distinct()
+    new = in_files(row.file_id for row in files.join(measured, "file_id", "left_anti").collect())
     return kept.save(valid.unionByName(measure(scan.where(new).select("*", identified))).hint("rebalance"))
 
 
+def measure_extract(
+    warehouse: Warehouse, name: str, sources: Sources, table: str, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``measure_files`` for an extract, kept in the warehouse under a name.
+
+    Files are measured whole, so a ``measure`` that is to respect arrival times groups by ``received_at``. An
+    extract that isn't Parquet or ORC counts as one file, which is measured every time.
+    """
+    if not (files := sources.files_of(table)):
+        return measure(sources.raw(table).withColumn("file_id", F.lit(0)))
+    scan, location = files
+    kept = SideTable(warehouse, f"{name}_in_{table}", [location, scan.schema.simpleString()])
+    return sources.arrived(measure_files(kept, scan, location, measure))
+
+
 def running_totals(
     kept: SideTable, scan: DataFrame, location: str, key: str, amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.frames import union_all
 from starwright.sources.extracts import Sources
 from starwright.sources.side_tables import SideTable
 from starwright.sources.warehouse import Warehouse
@@ -19,8 +20,7 @@ _FILE_ID = (
 
 def in_files(file_ids: Iterable[int]) -> Column:
     """Whether a row comes from one of the files. Spark applies this to its listing, and opens no other file."""
-    listed = ", ".join(f"{file_id}L" for file_id in file_ids)
-    return F.expr(f"{_FILE_ID} IN ({listed})" if listed else "false")
+    return _is_among(_FILE_ID, file_ids)
 
 
 def measure_files(
@@ -32,16 +32,21 @@ def measure_files(
 ) -> DataFrame:
     """Bring the ``kept`` measurements of the files at a location up to date, and return them.
 
-    ``measure`` gets rows of the ``scan`` with their ``file_id``, and gives one or a few rows per ``file_id``.
-    Kept rows are dropped when their file is gone, and are measured again unless they are ``final``.
+    ``measure`` gets rows of the ``scan`` with their ``file_id``, and reduces them to some rows per ``file_id``.
+    A file's rows are dropped when it is gone, and measured again unless all are ``final``. If that leaves nothing
+    to do, nothing is written.
     """
     identified = F.expr(_FILE_ID).alias("file_id")
     if kept.rows is None:
         return kept.save(measure(scan.select("*", identified)))
-    files = _listing(scan.sparkSession, location)
-    valid = (kept.rows if final is None else kept.rows.where(final)).join(files, "file_id", "left_semi")
-    measured = valid.select("file_id").distinct()
-    new = in_files(row.file_id for row in files.join(measured, "file_id", "left_anti").collect())
+    listed = _listing(scan.sparkSession, location).withColumn("listed", F.lit(True))
+    measured = kept.rows.select("file_id", F.lit(True if final is None else final.eqNullSafe(True)).alias("final"))
+    files = union_all([listed, measured]).groupBy("file_id")
+    states = files.agg(F.bool_or("listed").alias("listed"), F.bool_and("final").alias("final"))
+    if not (unsettled := states.where("(listed AND final) IS NOT TRUE").collect()):
+        return kept.rows
+    valid = kept.rows.where(~_is_among("file_id", (file.file_id for file in unsettled)))
+    new = in_files(file.file_id for file in unsettled if file.listed)
     return kept.save(valid.unionByName(measure(scan.where(new).select("*", identified))).hint("rebalance"))
 
 
@@ -86,6 +91,11 @@ def running_totals(
     return totals_in(kept.save(totals.unionByName(files.hint("rebalance"), allowMissingColumns=True)))
 
 
+def _is_among(file_id: str, file_ids: Iterable[int]) -> Column:
+    listed = ", ".join(f"{number}L" for number in file_ids)
+    return F.expr(f"{file_id} IN ({listed})" if listed else "false")
+
+
 def _listing(spark: SparkSession, location: str) -> DataFrame:
     """One ``file_id`` per file: no more rows than in the listing that Spark itself holds to plan a scan."""
     return spark.read.load(location, "binaryFile", recursiveFileLookup=True).selectExpr(f"{_FILE_ID} AS file_id")

@@ -15,7 +15,7 @@ from starwright.plans.network_changes import network_checksums, reached_orders
 from starwright.sources.checksum_tree import ChecksumTree
 from starwright.sources.extracts import Sources
 from tests.shop import JULY, MAY_DAY, MONDAY, SHOP
-from tests.support import assert_rows, deliver, rows_of, run, spoil, values_of, write_extracts
+from tests.support import assert_rows, data_files, deliver, rows_of, run, spoil, values_of, write_extracts
 
 AUGUST = datetime(2025, 8, 1)
 DELIVERED = SHOP["shipment_orders"][0]
@@ -57,7 +57,12 @@ def test_a_file_is_hashed_once_whatever_part_of_it_has_arrived_and_again_if_rewr
     second = f"{folder}/sale_details.parquet/part-1.parquet"
     pq.write_table(pq.read_table(second)[:1], second)
     assert opened(warehouse, Sources(spark, folder)) == [5]
-    assert opened(warehouse, Sources(spark, folder)) == []
+
+    (kept,) = Path(warehouse.root).glob("_side/*_in_sale_details")
+    written = data_files(kept)
+    assert opened(warehouse, Sources(spark, folder)) == [] and data_files(kept) == written
+    Path(second).unlink()
+    assert opened(warehouse, Sources(spark, folder)) == [0]
 
 
 def test_checksums_are_the_same_from_rows_from_kept_files_and_from_text(spark, warehouse, tmp_path):

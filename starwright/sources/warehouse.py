@@ -189,8 +189,7 @@ class Warehouse:
         laid_out_as = self.notes.read(f"layout-{spec.name}")
         changed = [folder for folder, files in self._listings(spec).items() if laid_out_as.get(folder) != files]
         if changed:
-            folder = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
-            arranged, options = laid_out(spec, self.scan(spec).where(folder.isin(changed)).to(spec.schema))
+            arranged, options = laid_out(spec, self.scan(spec).where(_in_folders(spec, changed)).to(spec.schema))
             self._swap_in(spec, arranged, True, **options)
             self._note_layout(spec)
 
@@ -379,5 +378,13 @@ def _among(spec: TableSpec, partitions: Sequence[Row]) -> Column:
     return F.col(finest).isin(wanted) | (F.isnull(finest) & F.lit(None in wanted))
 
 
+def _in_folders(spec: TableSpec, folders: Sequence[str]) -> Column:
+    """A condition that prunes a scan to the innermost folders with the given names."""
+    if not _partition_columns(spec):
+        return F.lit(True)
+    value = F.coalesce(F.col(_partition_columns(spec)[-1]).cast("string"), F.lit(NULL_PARTITION))
+    return value.isin([folder.partition("=")[2] for folder in folders])
+
+
 def _flag_matches(keys: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")

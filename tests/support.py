@@ -2,13 +2,16 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starwright.model.extracts import SOURCE_TABLES
@@ -109,3 +112,31 @@ def spoil(file):
 def plan_of(frame):
     """The physical plan as text; after an action on the frame, the plan that ran."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans():
+    """The plan of the last Parquet write within the block to each folder, by its name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *arguments, **options):
+        plans[Path(path).name] = plan_of(writer._df)
+        return write(writer, path, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
+def rows_shuffled(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, str(uuid4())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))

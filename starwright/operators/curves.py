@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 # The curve runs through a grid with 2^BITS cells on each side.
 BITS = 10
 
-_AXIS_PAIRS = (("_x", "_y"), ("_y", "_x"))
+_STRIDE = 5
 
 
 def cell_bounds(column: str) -> Column:
@@ -22,24 +23,43 @@ def cell_bounds(column: str) -> Column:
 def with_hilbert_index(rows: DataFrame, bounds: Mapping[str, Sequence[int] | None], name: str) -> DataFrame:
     """Add each row's place on the curve through two integer columns, given with their ``cell_bounds``.
 
-    Cells go by rank, so gaps, skew and the size of the ids don't matter. A null lies in the lowest cell. Every
-    step is a projection of its own, which keeps the generated code linear in the number of bits.
+    Cells go by rank, so gaps, skew and the size of the ids don't matter. A null lies in the lowest cell. The curve
+    is looked up in a table, ``_STRIDE`` levels at a time: level by level, the generated method would exceed the
+    8,000 bytes up to which the JVM compiles one.
     """
     columns, axes = [f"`{column}`" for column in rows.columns], dict(zip(("_x", "_y"), bounds.items(), strict=True))
-    rows = rows.selectExpr("*", "0 AS _x", "0 AS _y")
+    values = (f"coalesce(bigint({column}), {-(2**63)}L) AS {axis}_value" for axis, (column, _) in axes.items())
+    rows = rows.selectExpr("*", *values, "0 AS _x", "0 AS _y")
     for bit in reversed(range(BITS)):
-        rows = rows.selectExpr(*columns, *(_search_step(axis, *searched, 1 << bit) for axis, searched in axes.items()))
-    rows = rows.selectExpr("*", f"0 AS {name}")
-    for bit in reversed(range(BITS)):
-        right, up = f"getbit(_x, {bit})", f"getbit(_y, {bit})"
-        # In the two lower quadrants the curve is mirrored, along one diagonal or the other.
-        turned = (f"CASE WHEN {up} = 1 THEN {a} WHEN {right} = 1 THEN ~{b} ELSE {b} END AS {a}" for a, b in _AXIS_PAIRS)
-        rows = rows.selectExpr(*columns, *turned, f"4 * {name} + ((3 * {right}) ^ {up}) AS {name}")
-    return rows.drop(*axes)
-
-
-def _search_step(axis: str, column: str, bounds: Sequence[int] | None, step: int) -> str:
-    # As one text that Spark folds into an array, the bounds cost the analyzer one expression instead of a thousand.
-    tried = " ".join(map(str, (bounds or [0] * 2**BITS)[step :: 2 * step]))
-    bound = f"CAST(split('{tried}', ' ') AS array<bigint>)[{axis} div {2 * step}]"
-    return f"{axis} + if({column} >= {bound}, {step}, 0) AS {axis}"
+        steps = (_search_step(axis, cells, bit) for axis, (_, cells) in axes.items())
+        rows = rows.selectExpr(*columns, "_x_value", "_y_value", *steps)
+
+    rows, strides = rows.selectExpr("*", "0 AS _walk"), _constant_array(_strides(), "int")
+    for bit in reversed(range(0, BITS, _STRIDE)):
+        x, y = (f"(shiftright({axis}, {bit}) & {2**_STRIDE - 1})" for axis in axes)
+        stride = f"get({strides}, shiftleft(_walk & 3, {2 * _STRIDE}) | shiftleft({x}, {_STRIDE}) | {y})"
+        rows = rows.selectExpr(*columns, *axes, f"shiftleft(_walk & ~3, {2 * _STRIDE}) | {stride} AS _walk")
+    return rows.selectExpr(*columns, f"shiftright(_walk, 2) AS {name}")
+
+
+def _search_step(axis: str, bounds: Sequence[int] | None, bit: int) -> str:
+    tried = _constant_array((bounds or [0] * 2**BITS)[1 << bit :: 2 << bit], "bigint")
+    return f"{axis} | if({axis}_value >= get({tried}, shiftright({axis}, {bit + 1})), {1 << bit}, 0) AS {axis}"
+
+
+def _strides() -> Iterator[int]:
+    """For each way that the curve can be turned and each cell of a square: its place there, then the next turn."""
+    for flipped, swapped, x, y in product((0, 1), (0, 1), range(2**_STRIDE), range(2**_STRIDE)):
+        place = 0
+        for bit in reversed(range(_STRIDE)):
+            right, up = ((axis >> bit & 1) ^ flipped for axis in ((y, x) if swapped else (x, y)))
+            place = 4 * place + ((3 * right) ^ up)
+            # In the two lower quadrants the curve is mirrored, along one diagonal or the other.
+            if not up:
+                flipped, swapped = flipped ^ right, swapped ^ 1
+        yield 4 * place + 2 * flipped + swapped
+
+
+def _constant_array(values: Iterable[int], kind: str) -> str:
+    # As one text that Spark folds into an array, the values cost the analyzer one expression instead of thousands.
+    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS array<{kind}>)"

@@ -170,7 +170,7 @@ def write_clustered_sales(spark: SparkSession, source_dir: str, settings: Settin
     of indexes. Returns the stored totals per month and product.
     """
     star = Star(spark, source_dir, settings)
-    stored = star.store(FACT_SALES, star.plan(FACT_SALES), clustered=True)
+    stored = star.store(FACT_SALES, star.load_plan(FACT_SALES), clustered=True)
     return stored.groupBy("month_start", "product_id").agg(
         row_count("line_count"),
         money_sum("total").alias("revenue"),

@@ -44,7 +44,7 @@ def lookup_member_facts(
     star = Star(spark, source_dir, settings).pinned()
 
     def load(fact: TableSpec) -> None:
-        star.store(fact, star.plan(fact), clustered=True)
+        star.store(fact, star.load_plan(fact), clustered=True)
 
     in_parallel(spark, [partial(load, fact) for fact in FACTS if not star.warehouse.is_loaded(fact.name)])
     if not customer_ids and not product_ids:

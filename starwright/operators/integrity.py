@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import any_of
 from starwright.model.specs import ForeignKey
 from starwright.operators.frames import Tables, union_all
+from starwright.operators.sieve import sift
 
 
 def keep_known_members(rows: DataFrame, parents: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
@@ -23,6 +24,21 @@ def keep_known_members(rows: DataFrame, parents: Tables, keys: Sequence[ForeignK
     return rows
 
 
+def unknown_values(rows: DataFrame, parents: Tables, key: ForeignKey) -> DataFrame:
+    """The distinct values of a key that name a missing parent."""
+    # Spark would push an anti-join below the aggregation, and so shuffle a value for every row.
+    return flag_broken_keys(rows.select(key.column).distinct(), parents, [key]).where(broken(key)).select(key.column)
+
+
+def sift_known_members(rows: DataFrame, parents: Tables, key: ForeignKey) -> DataFrame:
+    """``keep_known_members`` for a large parent and for rows that are cheap to read again, such as a scan.
+
+    The key's distinct values are looked up first, and only the rows that may have an unknown one are joined.
+    """
+    suspects, others = sift(rows.where(F.isnotnull(key.column)), unknown_values(rows, parents, key))
+    return others.unionByName(keep_known_members(suspects, parents, [key]))
+
+
 def keep_orphans(rows: DataFrame, parents: Tables, key: ForeignKey) -> DataFrame:
     """The rows whose key names a missing parent, with its ``column_name``, ``key_value`` and ``parent_table``."""
     orphans = rows.where(F.isnotnull(key.column)).join(_parent_keys(parents, key), key.column, "left_anti")

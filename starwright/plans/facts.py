@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from starwright.functions.dates import Calendar, month_start
 from starwright.functions.measures import line_total, sales_totals
 from starwright.model.schema import FACT_INVENTORY, FACT_SALES
 from starwright.operators.frames import Tables
-from starwright.operators.integrity import keep_known_members
+from starwright.operators.integrity import keep_known_members, sift_known_members
 
 
 def lookup_date_key(rows: DataFrame, moment: Column | str, calendar: Calendar, role: str = "date_key") -> DataFrame:
@@ -25,6 +26,19 @@ def dated_sales(lines: DataFrame, headers: DataFrame, calendar: Calendar) -> Dat
     return lines.join(sales, "sale_id").withColumn("total", line_total())
 
 
+def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each sale line once, with its header. Copies share their sale, so dropping them takes no further shuffle."""
+    # One sort takes less memory than the two hash tables of ``dropDuplicates``, and serves a next join as well.
+    copy_no = F.row_number().over(Window.partitionBy("sale_id", "sale_line_id").orderBy("sale_line_id"))
+    return lines.join(headers, "sale_id").withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
+def distinct_sales(lines: DataFrame, headers: DataFrame, calendar: Calendar) -> DataFrame:
+    """``dated_sales`` for lines that may have copies."""
+    sales = headers.drop("sale_total").where(calendar.covers("sold_at"))
+    return lookup_date_key(lines_with_headers(lines, sales), "sold_at", calendar).withColumn("total", line_total())
+
+
 def fact_sales(
     lines: DataFrame, headers: DataFrame, calendar: Calendar, dimensions: Tables, attributes: Sequence[DataFrame] = ()
 ) -> DataFrame:
@@ -46,6 +60,13 @@ def fact_sales(
     return dated_sales(with_members(lines, "product_id"), with_members(headers, "customer_id", "employee_id"), calendar)
 
 
+def all_sales(lines: DataFrame, headers: DataFrame, calendar: Calendar, dimensions: Tables) -> DataFrame:
+    """``fact_sales`` of whole extracts, copies included. It reads them more often, but shuffles them only once."""
+    product, customer, employee = FACT_SALES.foreign_keys("product_id", "customer_id", "employee_id")
+    headers = keep_known_members(sift_known_members(headers, dimensions, customer), dimensions, [employee])
+    return distinct_sales(sift_known_members(lines, dimensions, product), headers, calendar)
+
+
 def product_sales(
     lines: DataFrame, headers: DataFrame, calendar: Calendar, dimensions: Tables, periods: Sequence[Column] = ()
 ) -> DataFrame:

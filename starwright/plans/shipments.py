@@ -17,8 +17,8 @@ from starwright.functions.text import text_key
 from starwright.model.schema import FACT_SHIPMENTS
 from starwright.operators.frames import Tables
 from starwright.operators.grouping import first_per_key, join_back
-from starwright.operators.integrity import keep_known_members
-from starwright.plans.facts import lookup_date_key
+from starwright.operators.integrity import keep_known_members, sift_known_members
+from starwright.plans.facts import lines_with_headers, lookup_date_key
 
 ORDER_COLUMNS = (
     "shipment_order_id",
@@ -43,15 +43,14 @@ ROUTE_COLUMNS = (
     "ship_method",
 )
 
+_LINE_COLUMNS = ("sale_id", "sale_line_id", "product_id")
+
 
 def fact_shipments(orders: DataFrame, sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
     """The fact rows of some ``shipped_orders``."""
     locations = _locations(dimensions)
-    parcel_lines = (
-        _loadable(orders, sources, calendar, dimensions)
-        .join(_parcels(sources), "shipment_order_id")
-        .join(_lines(sources, dimensions), "sale_id")
-    )
+    parcels = _carried(orders.join(_parcels(sources), "shipment_order_id"), calendar, dimensions)
+    parcel_lines = parcels.join(_sold_lines(sources, dimensions), "sale_id")
     departures = route_origins(sources).join(locations.toDF("origin_key", "origin_id"), "origin_key")
     routed = estimate_delivery(parcel_lines.join(departures, "carrier_id"), calendar)
     return routed.join(locations.toDF("destination_key", "destination_id"), "destination_key")
@@ -64,15 +63,15 @@ def count_fact_rows(
 
     The rows are counted, never produced. ``destination_ids`` is the sum of that column over them.
     """
-    baskets = _lines(sources, dimensions).groupBy("sale_id").agg(row_count("lines"))
+    baskets = _sold_lines(sources, dimensions).groupBy("sale_id", "customer_id").agg(row_count("lines"))
     parcels = (
         join_back(_parcels(sources), cities.withColumnRenamed("city_key", "destination_key"), "destination_key")
         .groupBy("shipment_order_id")
         .agg(F.sum("places").alias("places"), F.sum("place_ids").alias("place_ids"))
     )
     routes = route_origins(sources).join(cities.selectExpr("city_key AS origin_key", "places AS origins"), "origin_key")
-    orders = join_back(_loadable(orders, sources, calendar, dimensions), baskets, "sale_id")
-    return estimate_delivery(orders.join(parcels, "shipment_order_id").join(routes, "carrier_id"), calendar).selectExpr(
+    orders = join_back(_carried(orders.join(parcels, "shipment_order_id"), calendar, dimensions), baskets, "sale_id")
+    return estimate_delivery(orders.join(routes, "carrier_id"), calendar).selectExpr(
         *ROUTE_COLUMNS, "lines * origins * places AS fact_rows", "lines * origins * place_ids AS destination_ids"
     )
 
@@ -155,15 +154,30 @@ def estimate_delivery(routed_orders: DataFrame, calendar: Calendar) -> DataFrame
 
 
 def _loadable(orders: DataFrame, sources: Tables, calendar: Calendar, dimensions: Tables) -> DataFrame:
-    """The orders with a known buyer and carrier, and all that can be worked out before they are multiplied."""
+    """The ``_carried`` orders with a known buyer."""
+    buyers = sources["sale_headers"].select("sale_id", "customer_id")
+    known = keep_known_members(buyers, dimensions, FACT_SHIPMENTS.foreign_keys("customer_id"))
+    return _carried(orders, calendar, dimensions).join(known, "sale_id")
+
+
+def _carried(orders: DataFrame, calendar: Calendar, dimensions: Tables) -> DataFrame:
+    """The orders with a known carrier, and all that can be worked out before they are multiplied."""
     per_order = {"status_id": encode_status("ship_status"), "ship_hour": F.hour("shipped_at"), **shipping_rate()}
     orders = apply_deliveries(orders, calendar).withColumns(per_order)
-    sold = orders.join(sources["sale_headers"].select("sale_id", "customer_id"), "sale_id")
-    return keep_known_members(sold, dimensions, FACT_SHIPMENTS.foreign_keys("customer_id", "carrier_id"))
+    return keep_known_members(orders, dimensions, FACT_SHIPMENTS.foreign_keys("carrier_id"))
+
+
+def _sold_lines(sources: Tables, dimensions: Tables) -> DataFrame:
+    """Each line of a known product and a known buyer once, with that buyer."""
+    product, customer = FACT_SHIPMENTS.foreign_keys("product_id", "customer_id")
+    return lines_with_headers(
+        sift_known_members(sources["sale_details"].select(*_LINE_COLUMNS), dimensions, product),
+        sift_known_members(sources["sale_headers"].select("sale_id", "customer_id"), dimensions, customer),
+    )
 
 
 def _lines(sources: Tables, dimensions: Tables) -> DataFrame:
-    lines = sources["sale_details"].select("sale_id", "sale_line_id", "product_id")
+    lines = sources["sale_details"].select(*_LINE_COLUMNS).dropDuplicates(["sale_line_id"])
     return keep_known_members(lines, dimensions, FACT_SHIPMENTS.foreign_keys("product_id"))
 
 

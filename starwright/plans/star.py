@@ -28,6 +28,7 @@ from starwright.model.specs import TableSpec
 from starwright.operators.duplicates import move_to_survivors
 from starwright.operators.frames import Tables, conform
 from starwright.operators.intervals import among_ids_of
+from starwright.operators.sieve import sift
 from starwright.plans import dimensions, facts, shipments
 from starwright.plans.cleansing import clean_durations, cleansed, uncleansed
 from starwright.session import in_parallel, tune
@@ -145,6 +146,12 @@ class Star:
             case table:
                 return dimensions.entity_dimension(sources[MAIN_SOURCES[table]], table.removeprefix("dim_"))
 
+    def load_plan(self, spec: TableSpec) -> DataFrame:
+        """The rows of ``plan``, by the way that shuffles least when all of them and all their columns are wanted."""
+        if spec is FACT_SALES:
+            return facts.all_sales(self.sources.raw("sale_details"), self.headers(), self.calendar, self)
+        return self.plan(spec)
+
     def headers(self, sale_range: Column | None = None) -> DataFrame:
         """The sale headers, or those in a range, as facts take them: merged customers give way to their survivors."""
         headers = self.sources["sale_headers"] if sale_range is None else self.sources.where("sale_headers", sale_range)
@@ -190,17 +197,18 @@ class Star:
         return self[table] if self.warehouse.is_loaded(table) else self.sources.raw(MAIN_SOURCES[table])
 
     def shipment_sources(self) -> dict[str, DataFrame]:
-        """The extracts that the shipment fact is made of."""
+        """The extracts that the shipment fact is made of. The sale lines still have their copies."""
         tables = ("shipment_orders", "shipment_details", "sale_details", "routes")
-        return {"sale_headers": self.headers(), **{table: self.sources[table] for table in tables}}
+        return {"sale_headers": self.headers(), **{table: self.sources.raw(table) for table in tables}}
 
     def sources_near(self, orders: DataFrame) -> dict[str, DataFrame]:
         """``shipment_sources``, read only in intervals around the ids of some stored orders and of their sales."""
         order_range, sale_range = (among_ids_of(orders, column) for column in ("shipment_order_id", "sale_id"))
+        order_ids, sale_ids = orders.select("shipment_order_id"), orders.select("sale_id")
         return {
-            "sale_headers": self.headers(sale_range),
-            "sale_details": self.sources.where("sale_details", sale_range),
-            "shipment_details": self.sources.where("shipment_details", order_range),
+            "sale_headers": sift(self.headers(sale_range), sale_ids)[0],
+            "sale_details": sift(self.sources.raw("sale_details").where(sale_range), sale_ids)[0],
+            "shipment_details": sift(self.sources.where("shipment_details", order_range), order_ids)[0],
             "routes": self.sources["routes"],
         }
 
@@ -232,7 +240,7 @@ class Star:
 
     def load(self, spec: TableSpec, cleanse: bool = False) -> DataFrame:
         """Store a table from the sources, in place of what it held, and read back the values they gave."""
-        stored = self.store(spec, self.plan(spec), cleanse)
+        stored = self.store(spec, self.load_plan(spec), cleanse)
         if spec is DIM_DATE:
             self.calendar = self.settings.calendar
         return uncleansed(spec, stored)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.sources.folders import make_folder, temporary_folder
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
+COMPRESSION = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,5 +58,5 @@ def passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

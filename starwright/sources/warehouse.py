@@ -26,7 +26,7 @@ from starwright.session import in_parallel
 from starwright.sources.folders import visible_entries
 from starwright.sources.layout import laid_out
 from starwright.sources.notes import Notes
-from starwright.sources.scratch import staged
+from starwright.sources.scratch import COMPRESSION, staged
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -328,7 +328,7 @@ class Warehouse:
         if written is not None:
             # Spark counts a repeated task once only in the last stage, so this comes after every shuffle.
             rows = rows.observe(written, F.count("*").alias("rows"))
-        rows.write.options(**options).parquet(self.path(spec.name), mode, partition_columns)
+        rows.write.options(**options).parquet(self.path(spec.name), mode, partition_columns, compression=COMPRESSION)
         self.set_state(spec.name, loaded=True)
 
     def _write_empty(self, spec: TableSpec, folder: str) -> None:

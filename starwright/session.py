@@ -16,6 +16,9 @@ MAX_PARALLEL_ACTIONS = 8
 # Joins on hot keys count on adaptive execution to split them, also where that costs another shuffle.
 RELIED_ON = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# A task that may keep a file open for each month needn't sort, and so spill, its rows before it writes them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,9 +36,9 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def tune(spark: SparkSession, options: Mapping[str, str] = RELIED_ON) -> SparkSession:
     """Switch on what the jobs rely on, unless the session has its own value for it."""
-    for option, value in RELIED_ON.items():
+    for option, value in options.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
     return spark

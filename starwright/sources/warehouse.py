@@ -22,7 +22,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starwright.model.specs import INT, TableSpec
 from starwright.operators.frames import literal_table
-from starwright.session import in_parallel
+from starwright.session import UNSORTED_WRITES, in_parallel, tune
 from starwright.sources.folders import visible_entries
 from starwright.sources.layout import laid_out
 from starwright.sources.notes import Notes
@@ -82,7 +82,7 @@ class Warehouse:
         buckets: int | None = None,
         before_write: Callable[[], None] = lambda: None,
     ) -> None:
-        self.spark = spark
+        self.spark = tune(spark, UNSORTED_WRITES)
         self.root = str(root).rstrip("/")
         self.notes = Notes(spark, f"{self.root}/_notes")
         self._buckets, self._before_write = buckets, before_write

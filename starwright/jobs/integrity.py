@@ -26,13 +26,20 @@ from starwright.operators import constraints
 from starwright.operators.checks import outcome_of
 from starwright.operators.constraints import enforce_constraints, violates
 from starwright.operators.frames import literal_table, stack_tables, union_all
-from starwright.operators.grouping import join_back
-from starwright.operators.integrity import broken, count_broken_keys, flag_broken_keys, flag_orphans, keep_orphans
-from starwright.plans.facts import dated_readings, dated_sales
+from starwright.operators.integrity import (
+    broken,
+    count_broken_keys,
+    flag_broken_keys,
+    flag_orphans,
+    keep_orphans,
+    unknown_values,
+)
+from starwright.plans.facts import dated_readings, distinct_sales, lines_with_headers
 from starwright.plans.shipments import shipped_orders
 from starwright.plans.star import Star
 from starwright.session import in_parallel
 from starwright.settings import DEFAULTS, Settings
+from starwright.sources.scratch import materialize
 
 # A fact row is an orphan if one of these names a missing member.
 ORPHAN_COLUMNS = ("product_id", "customer_id")
@@ -74,11 +81,11 @@ def orphan_keys(fact: TableSpec) -> list[ForeignKey]:
 def unchecked_facts(star: Star) -> dict[str, DataFrame]:
     """The rows of the ``UNCHECKED_FACTS``: they need a day in the calendar, but no known member."""
     sources, calendar = star.sources, star.calendar
-    lines, headers = sources["sale_details"], star.headers()
+    lines, headers = sources.raw("sale_details"), star.headers()
     return {
-        "fact_sales": dated_sales(lines, headers, calendar),
+        "fact_sales": distinct_sales(lines, headers, calendar),
         "fact_inventory": dated_readings(sources["stock_readings"], calendar),
-        "fact_shipments": join_back(lines, shipped_orders(sources, calendar).join(headers, "sale_id"), "sale_id"),
+        "fact_shipments": lines_with_headers(lines, headers).join(shipped_orders(sources, calendar), "sale_id"),
     }
 
 
@@ -246,4 +253,6 @@ def _loaded(star: Star, specs: Iterable[TableSpec]) -> list[TableSpec]:
 
 
 def _purge(star: Star, fact: TableSpec) -> int:
-    return star.warehouse.delete(fact, partial(flag_orphans, parents=star, keys=orphan_keys(fact)))
+    keys, rows = orphan_keys(fact), star.warehouse.read(fact)
+    unknown = [materialize(unknown_values(rows, star, key)) for key in keys]
+    return star.warehouse.delete(fact, partial(flag_orphans, parents=star, keys=keys), only=unknown)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starwright.model.specs import INT, TableSpec
-from starwright.operators.frames import literal_table
+from starwright.operators.frames import literal_table, union_all
+from starwright.operators.sieve import sift
 from starwright.session import UNSORTED_WRITES, in_parallel, tune
 from starwright.sources.folders import visible_entries
 from starwright.sources.layout import laid_out
@@ -248,31 +249,50 @@ class Warehouse:
         return {column: sum(partition[column] for partition in counts) for column in columns}
 
     def delete(
-        self, spec: TableSpec, flag: Callable[[DataFrame, str], DataFrame], partitions: Sequence[Row] | None = None
+        self,
+        spec: TableSpec,
+        flag: Callable[[DataFrame, str], DataFrame],
+        partitions: Sequence[Row] | None = None,
+        only: Sequence[DataFrame] = (),
     ) -> int:
-        """Delete the rows on which ``flag(rows, name)`` sets column ``name`` to true. Returns their number."""
+        """Delete the rows on which ``flag(rows, name)`` sets column ``name`` to true. Returns their number.
+
+        For ``only``, see ``update``.
+        """
         doomed = F.col("_doomed").eqNullSafe(True)
         searched = self.scan(spec) if partitions is None else self.scan(spec).where(_among(spec, partitions))
-        counts = _count_per_partition(spec, flag(searched, "_doomed"), going=doomed, staying=~doomed)
+        suspects, *others = sift(searched, *only) if only else [searched]
+        flagged = union_all([flag(suspects, "_doomed"), *others])
+        counts = _count_per_partition(spec, flagged, going=doomed, staying=~doomed)
         if any(partition.going for partition in counts):
             self._note_removal(spec)
         thinned = [partition for partition in counts if partition.going and partition.staying]
         if thinned:
-            remaining = flag(self._read_partitions(spec, thinned), "_doomed").where(~doomed)
-            self._swap_in(spec, remaining, arranged=False)
+            self._rewrite(spec, thinned, lambda rows: flag(rows, "_doomed").where(~doomed), only, arranged=False)
         for partition in counts:
             if not partition.staying:
                 self._write_empty(spec, self._folder(spec, partition))
         return sum(partition.going for partition in counts)
 
-    def delete_keys(self, spec: TableSpec, keys: DataFrame) -> int:
+    def delete_keys(self, spec: TableSpec, keys: DataFrame, partitions: Sequence[Row] | None = None) -> int:
         """Delete the rows that match one of some distinct ``keys`` in all its columns. Returns their number."""
-        return self.delete(spec, partial(_flag_matches, keys))
+        return self.delete(spec, partial(_flag_matches, keys), partitions, only=[keys.select(keys.columns[0])])
 
     def delete_rows(self, spec: TableSpec, rows: DataFrame) -> int:
         """Delete some distinct rows that were read from the table. Only their own partitions are searched."""
         partitions = self._partitions_of(spec, rows)
-        return self.delete(spec, partial(_flag_matches, rows.select(*spec.key)), partitions) if partitions else 0
+        return self.delete_keys(spec, rows.select(*spec.key), partitions) if partitions else 0
+
+    def _rewrite(
+        self, spec: TableSpec, partitions: Sequence[Row], change: Transform, only: Sequence[DataFrame], arranged: bool
+    ) -> None:
+        rows = self._read_partitions(spec, partitions)
+        if not only:
+            self._swap_in(spec, change(rows), arranged)
+            return
+        suspects, others = sift(rows, *only)
+        changed = self._with_bucket(spec, change(suspects).to(spec.schema)).hint("rebalance", *_partition_columns(spec))
+        self._swap_in(spec, others.union(changed.select(*others.columns)), arranged=True)
 
     def _read_partitions(self, spec: TableSpec, partitions: Sequence[Row]) -> DataFrame:
         return self.scan(spec).where(_among(spec, partitions)).to(spec.schema)

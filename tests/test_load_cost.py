@@ -30,3 +30,8 @@ def test_a_full_load_shuffles_the_sale_lines_once_to_join_and_once_to_write(star
     assert LINES < rows_shuffled(star.spark, lambda: star.load(FACT_SALES)) < 2.5 * LINES
     columns = "sale_line_id", "date_key", "product_id", "customer_id", "employee_id", "total", "month_start"
     assert rows_of(star["fact_sales"].select(*columns)) == rows_of(star.plan(FACT_SALES).select(*columns))
+
+
+def test_a_purge_shuffles_only_to_load_its_two_large_facts(star):
+    assert LINES < rows_shuffled(star.spark, lambda: run(jobs.purge_orphans, star)) < 4.5 * LINES
+    assert star.warehouse.open("unchecked_sales").count() == LINES - 1

@@ -30,3 +30,9 @@ def test_every_row_ends_on_one_side_and_no_id_is_missed(spark, monkeypatch, word
     suspects, others = sieve.sift(rows, ids)
     assert rows_of(suspects) + rows_of(others) == rows_of(rows)
     assert rows_of(sieve.having_ids(rows, ids)) == rows_of(rows.join(ids, "id", "left_semi"))
+
+
+def test_deleting_a_few_keys_copies_the_other_rows_without_a_shuffle(stored):
+    keys = stored.spark.range(3).toDF("sale_line_id")
+    assert 0 < rows_shuffled(stored.spark, lambda: stored.delete_keys(FACT_SALES, keys)) < LINES / 10
+    assert stored.read(FACT_SALES).agg(F.count("*"), F.min("sale_line_id")).first() == (LINES - 3, 3)

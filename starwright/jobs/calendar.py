@@ -105,7 +105,7 @@ def _fill_shipments(star: Star, days: Calendar) -> None:
             return stored.join(arrivals, key, "left").withColumn("delivery_date_key", found)
 
         if not arrivals.isEmpty():
-            star.warehouse.update(FACT_SHIPMENTS, ["delivery_date_key"], with_arrival, joins=True)
+            star.warehouse.update(FACT_SHIPMENTS, ["delivery_date_key"], with_arrival, only=[arrivals.select(key)])
 
 
 def _add(star: Star, fact: TableSpec, rows: DataFrame) -> None:

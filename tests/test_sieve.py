@@ -36,3 +36,11 @@ def test_deleting_a_few_keys_copies_the_other_rows_without_a_shuffle(stored):
     keys = stored.spark.range(3).toDF("sale_line_id")
     assert 0 < rows_shuffled(stored.spark, lambda: stored.delete_keys(FACT_SALES, keys)) < LINES / 10
     assert stored.read(FACT_SALES).agg(F.count("*"), F.min("sale_line_id")).first() == (LINES - 3, 3)
+
+
+def test_moving_a_few_customers_copies_the_other_rows_without_a_shuffle(stored):
+    merges = stored.spark.range(1, 4).selectExpr("id AS customer_id", "7L AS survivor_id")
+    move = partial(move_to_survivors, merges=merges, column="customer_id")
+    update = partial(stored.update, FACT_SALES, ["customer_id"], move, only=[merges.select("customer_id")])
+    assert 0 < rows_shuffled(stored.spark, update) < LINES / 10
+    assert stored.read(FACT_SALES).selectExpr("count(*)", "count_if(customer_id = 7)").first() == (LINES, 4)

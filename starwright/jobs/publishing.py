@@ -30,7 +30,8 @@ def publish(star: Star, database: str, only: Mapping[str, Column] | None = None)
     published = named_tables(star, database)
     published.create_database("The retail star schema")
     rows = {table: star.stored(table).where((only or {}).get(table, F.lit(True))) for table in STAR_TABLES}
-    in_parallel(star.spark, [partial(published.publish, spec, rows[table]) for table, spec in STAR_TABLES.items()])
+    copies = ((spec, rows[table], star.warehouse.is_loaded(table)) for table, spec in STAR_TABLES.items())
+    in_parallel(star.spark, [partial(published.publish, *copy) for copy in copies])
     return published
 
 
@@ -53,7 +54,7 @@ def publish_named_tables(
     published = publish(star, database, only=earlier)
     before = {table.table_name: table.row_count for table in _read_by_name(published)}
     later = {fact: star.stored(fact.name).where(~earlier[fact.name]) for fact in FACTS}
-    in_parallel(spark, [partial(published.append, *item) for item in later.items()])
+    in_parallel(spark, [partial(published.append, *item, arranged=True) for item in later.items()])
     return literal_table(
         spark,
         [(table, before[table], *figures) for table, *figures in _read_by_name(published)],

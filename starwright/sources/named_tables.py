@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.model.specs import TableSpec
+from starwright.sources.scratch import COMPRESSION
 
 
 class NamedTables:
@@ -27,10 +28,11 @@ class NamedTables:
         place = f"COMMENT {_quoted(description)} LOCATION {_quoted(self._folder)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> None:
+    def publish(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> None:
         """Create or replace a table with its declared columns, types, rules, descriptions and partitions.
 
-        A table of that name that was made in another way is never replaced.
+        A table of that name that was made in another way is never replaced. Rows that are ``arranged`` come
+        from files with the same partitions, and are copied without a shuffle.
         """
         name = self.name(spec.name)
         if self.spark.catalog.tableExists(name) and self.spark.table(name).schema[0].metadata.get("table") != spec.name:
@@ -39,18 +41,19 @@ class NamedTables:
             F.col(field.name).alias(field.name, metadata={k: v for k, v in field.metadata.items() if v is not None})
             for field in spec.schema
         )
-        writer = _by_partition(spec, rows).select(*declared).write.option("partitionOverwriteMode", "static")
+        rows = _by_partition(spec, rows, arranged).select(*declared)
+        writer = rows.write.options(partitionOverwriteMode="static", compression=COMPRESSION)
         writer.saveAsTable(name, "parquet", "overwrite", list(spec.partition_by), path=f"{self._folder}/{spec.name}")
         self.spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(spec.description)}")
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+    def append(self, spec: TableSpec, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows to a published table. A session that has read it before sees them after ``REFRESH TABLE``."""
         name = self.name(spec.name)
-        _by_partition(spec, rows).select(*self.spark.table(name).columns).write.insertInto(name)
+        _by_partition(spec, rows, arranged).select(*self.spark.table(name).columns).write.insertInto(name)
 
 
-def _by_partition(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    return rows.to(spec.schema).hint("rebalance", *spec.partition_by)
+def _by_partition(spec: TableSpec, rows: DataFrame, arranged: bool) -> DataFrame:
+    return rows.to(spec.schema) if arranged else rows.to(spec.schema).hint("rebalance", *spec.partition_by)
 
 
 def _quoted(text: str) -> str:

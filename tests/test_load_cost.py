@@ -35,3 +35,11 @@ def test_a_full_load_shuffles_the_sale_lines_once_to_join_and_once_to_write(star
 def test_a_purge_shuffles_only_to_load_its_two_large_facts(star):
     assert LINES < rows_shuffled(star.spark, lambda: run(jobs.purge_orphans, star)) < 4.5 * LINES
     assert star.warehouse.open("unchecked_sales").count() == LINES - 1
+
+
+def test_a_stored_fact_is_published_without_a_shuffle(star):
+    sales, published = star.load(FACT_SALES), named_tables(star, "copied_as_stored")
+    published.create_database("Sales")
+    assert rows_shuffled(star.spark, lambda: published.publish(FACT_SALES, sales, arranged=True)) == 0
+    assert rows_shuffled(star.spark, lambda: published.append(FACT_SALES, sales, arranged=True)) == 0
+    assert star.spark.table(published.name(FACT_SALES.name)).count() == 2 * (LINES - 2)

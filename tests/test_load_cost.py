@@ -43,3 +43,29 @@ def test_a_stored_fact_is_published_without_a_shuffle(star):
     assert rows_shuffled(star.spark, lambda: published.publish(FACT_SALES, sales, arranged=True)) == 0
     assert rows_shuffled(star.spark, lambda: published.append(FACT_SALES, sales, arranged=True)) == 0
     assert star.spark.table(published.name(FACT_SALES.name)).count() == 2 * (LINES - 2)
+
+
+def test_the_rows_of_new_and_of_unchanged_orders_are_not_shuffled_to_be_compared(star):
+    found = []
+
+    def compare():
+        found.append(shipment_differences(star.reopened(), Run(Mark(FACT_SHIPMENTS.name), JULY)))
+
+    star.load(DIM_LOCATION)
+    # The lines are shuffled to be counted, and to meet their sales, their routes and their destinations.
+    assert rows_shuffled(star.spark, compare) < 4.5 * LINES
+    assert_rows(found.pop().groupBy("issue").count(), [("missing", LINES - 2)])
+
+    star.load(FACT_SHIPMENTS)
+    deliver(star.sources.folder, "sale_details", [(LINES, 2, 1, 1, Decimal(1), MONDAY)])
+    assert rows_shuffled(star.spark, compare) < 1.5 * LINES
+    assert_rows(found.pop().select("sale_line_id", "issue"), [(LINES, "missing")])
+
+
+def test_only_the_suspect_orders_are_compared(spark, settings, tmp_path):
+    star = Star(spark, write_extracts(tmp_path / "source", **SHOP), settings)
+    star.load_all([DIM_LOCATION, FACT_SHIPMENTS])
+    deliver(star.sources.folder, "sale_details", [(10 + sale, sale, 1, 1, Decimal(1), MONDAY) for sale in (1, 2)])
+    changes = SimpleNamespace(suspect_orders=lambda: spark.range(2, 4).toDF("shipment_order_id"))
+    found = shipment_differences(star.reopened(), Run(Mark(FACT_SHIPMENTS.name), JULY), changes)
+    assert_rows(found.select("sale_line_id", "issue"), [(12, "missing")])

@@ -7,6 +7,7 @@ import pytest
 
 from starwright import Star, jobs
 from starwright.jobs.publishing import named_tables
+from starwright.jobs.reconcile import _unequal_ids
 from starwright.jobs.shipments import shipment_differences
 from starwright.model.schema import DIM_LOCATION, FACT_SALES, FACT_SHIPMENTS
 from starwright.operators.frames import literal_table
@@ -69,3 +70,9 @@ def test_only_the_suspect_orders_are_compared(spark, settings, tmp_path):
     changes = SimpleNamespace(suspect_orders=lambda: spark.range(2, 4).toDF("shipment_order_id"))
     found = shipment_differences(star.reopened(), Run(Mark(FACT_SHIPMENTS.name), JULY), changes)
     assert_rows(found.select("sale_line_id", "issue"), [(12, "missing")])
+
+
+def test_reconciling_joins_whole_rows_only_for_ids_that_are_unequal(spark):
+    expected = literal_table(spark, [(1, 1), (2, None), (3, None), (4, 4)], "id bigint, n int")
+    stored = literal_table(spark, [(1, 1), (2, None), (3, 3), (5, 5)], "id bigint, n int")
+    assert_rows(_unequal_ids(expected, stored, "id", ["n"]), [(3,), (4,), (5,)])

@@ -37,6 +37,7 @@ from starwright.operators.checks import RowCheck
 from starwright.operators.frames import conform, literal_table, union_all
 from starwright.operators.grouping import first_per_key
 from starwright.operators.intervals import among_ids_of
+from starwright.operators.sieve import having_ids, sift
 from starwright.plans.dimensions import distinct_locations
 from starwright.plans.facts import fact_inventory
 from starwright.plans.increments import extract_by_arrival
@@ -168,14 +169,15 @@ class Night:
         """The shipment facts of the night's lines, and their orders."""
         star = self._star
         shipped = shipped_orders(star.sources, star.calendar).where(sale_range)
-        orders = materialize(shipped.join(lines.where(sale_range), "sale_id", "left_semi"))
+        orders = materialize(having_ids(shipped, lines.where(sale_range).select("sale_id")))
         facts = fact_shipments(orders, star.sources_near(orders) | {"sale_details": lines}, star.calendar, star)
         return facts.join(lines.select("sale_line_id", "seen"), "sale_line_id"), orders
 
     def _add(self, fact: TableSpec, rows: DataFrame, origins: DataFrame) -> list[Row]:
         """Append those of the facts of some ``origins`` that aren't stored, and return the night's ledger entries."""
         star, at = self._star, self._next.at
-        nearby = star.warehouse.read(fact).where(among_ids_of(origins, fact.key[0]))
+        ids = origins.select(fact.key[0])
+        nearby, _ = sift(star.warehouse.read(fact).where(among_ids_of(ids, fact.key[0])), ids)
         stored = nearby.selectExpr(*fact.key, "loaded_at AS stored_at")
         offered = star.like_stored(fact, rows).join(stored, list(fact.key), "left")
         unentered = F.isnull("stored_at") | (F.col("stored_at") > local_time(self._last.at))
@@ -224,10 +226,13 @@ def _open_ledger(star: Star) -> Bookmark:
 
     def find_waiting(fact: TableSpec) -> datetime | None:
         seen = star.sources.raw(MAIN_SOURCES[fact.name]).where(F.col("received_at") < local_time(at))
-        held, key = star.warehouse.read(fact), list(fact.key)
-        with staged(seen.join(held, key, "left_anti").dropDuplicates(key)) as lacking:
-            _waiting(star, fact, 1).save(awaiting(star, fact, lacking).hint("rebalance"))
-        return seen.join(held, key, "left_semi").agg(F.max("received_at")).first()[0]
+        (key,), held = fact.key, star.warehouse.read(fact).selectExpr(*fact.key, "true AS held")
+        # The ids that the fact holds fall into one group without an id, which has their latest arrival.
+        arrivals = seen.join(held, key, "left").groupBy(F.when(F.isnull("held"), F.col(key)).alias(key))
+        with staged(arrivals.agg(F.max("received_at").alias("latest"))) as ids:
+            with staged(having_ids(seen, ids.select(key)).dropDuplicates([key])) as lacking:
+                _waiting(star, fact, 1).save(awaiting(star, fact, lacking).hint("rebalance"))
+            return ids.where(F.isnull(key)).agg(F.max("latest")).first()[0]
 
     def enter(fact: TableSpec) -> list[Row]:
         return _ledger_entries(star, 1, fact, star.warehouse.read(fact).withColumn("seen", F.lit(False)))
@@ -268,7 +273,7 @@ def _files_with_arrivals(star: Star, table: str, after: datetime | None) -> Colu
 
 
 def _rows_of(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-    return rows.where(among_ids_of(owners, key)).join(owners, key, "left_semi")
+    return having_ids(rows.where(among_ids_of(owners, key)), owners.select(key))
 
 
 def _waiting(star: Star, fact: TableSpec, run_no: int) -> SideTable:

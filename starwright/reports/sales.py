@@ -19,6 +19,7 @@ from starwright.plans.star import Star
 from starwright.settings import DEFAULTS, Settings
 
 CALENDAR_LEVELS = ("year", "quarter", "month", "week", "day")
+CUBE_LINES_PER_TASK = 200_000
 
 
 def daily_sales(star: Star) -> DataFrame:
@@ -94,8 +95,10 @@ def sales_cube(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     categories = category_keys(star["dim_product"].withColumn("category", standard_category("category")))
     facts = star.sales_with(categories, _titles(star)).withColumn("year_no", F.year("month_start"))
     # With each buyer's cells in one task, the eightfold expansion is reduced again before it is shuffled.
-    # Spark's own cube would forget that placement and shuffle all of it.
-    per_buyer = facts.groupBy(*axes, "customer_id").agg(*sales_totals()).repartition("customer_id")
+    # Spark's own cube would forget that placement and shuffle all of it. The number of tasks is given, because
+    # Spark would size them by their rows before the expansion.
+    tasks = max(star.superset("fact_sales").count() // CUBE_LINES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    per_buyer = facts.groupBy(*axes, "customer_id").agg(*sales_totals()).repartition(tasks, "customer_id")
     subsets = per_buyer.withColumn("rolled_up", F.expr("explode(sequence(0, 7))")).withColumns(
         {axis: F.expr(f"if(rolled_up & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()}
     )

@@ -8,8 +8,9 @@ the suffix array into buckets that Spark spreads over the cluster:
 1. Count the anchor strings. One that occurs once has no repeated window, and its text goes nowhere.
 2. In each bucket, sort the suffixes that start at the anchors, and the reversed prefixes that end there. Two
    windows are equal if their anchors have enough bytes in common on both sides.
-3. A hot bucket meets its count and is sorted in slices. Of equal spans that are first in their slices, only
-   the earliest goes on. Its windows are sorted once more, then bucketed by all their bytes.
+3. A hot bucket meets its count and is sorted in slices. The windows that are first in their slices go on in
+   blocks of neighbours, and of equal blocks only the earliest. They are sorted once more, bucketed by their core:
+   the bytes that all windows of a full block share. Only blocks whose core is hot too are cut into windows.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from starwright.llm.inputs import texts_of
 from starwright.llm.runtime import Batches, Store, map_batches, salt, store, workspace
 from starwright.llm.salting import salted_join
 from starwright.llm.suffixes import sort_suffixes
+from starwright.operators.sieve import sift
 
 MIN_BYTES = 100
 SLICE_FRAGMENTS = 512
@@ -44,6 +46,7 @@ SLICE_FRAGMENTS = 512
 _WINDOWS_AT_ONCE = 1 << 15
 _FRAGMENTS_AT_ONCE = 12_000
 _BATCH_BYTES = 1 << 21
+_BLOCK_WINDOWS = 8
 # In place of an anchor's offset: the fragment is a stretch that only goes on repeating the text before it.
 _PERIODIC = -1
 
@@ -71,9 +74,10 @@ def remove_repeats(
         fragments = _shared_fragments(texts, min_bytes, slice_fragments, stage)
         periodic = fragments.where(F.col("anchor") == _PERIODIC).select("doc_id", "start", "end")
         judged = stage(_judge(fragments.where(F.col("anchor") != _PERIODIC), min_bytes))
-        settled = _settle_equal_spans(judged.where("undecided IS NOT NULL"))
-        rejudged = _judge(_single_windows(settled.where("undecided IS NOT NULL"), min_bytes), min_bytes)
-        removed = judged.union(settled).where("undecided IS NULL").union(rejudged).drop("undecided").union(periodic)
+        settled = stage(_settle_equal_spans(judged.where("undecided IS NOT NULL")))
+        rejudged = _judge(_by_core(settled.where("undecided IS NOT NULL"), min_bytes, slice_fragments), min_bytes)
+        decided = judged.union(settled).where("undecided IS NULL").union(rejudged)
+        removed = decided.select(*periodic.columns).union(periodic)
         spans = store(_per_document(removed, "start", "end"))
     return map_batches(
         texts.join(spans, "doc_id", "left"),
@@ -121,9 +125,9 @@ def _shared_fragments(texts: DataFrame, min_bytes: int, slice_fragments: int, ke
 
 
 def _judge(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """Spans of repeated windows; and, with their bytes as ``undecided``, those that were first in a slice."""
+    """Spans of repeated windows; and, with their bytes as ``undecided``, the blocks that were first in a slice."""
     ordered = fragments.drop("end").repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
-    schema = "doc_id bigint, start int, end int, undecided binary"
+    schema = "doc_id bigint, start int, end int, anchor int, undecided binary"
     return map_batches(ordered, _sort_buckets, schema, min_bytes=min_bytes)
 
 
@@ -133,6 +137,15 @@ def _settle_equal_spans(spans: DataFrame) -> DataFrame:
     return spans.withColumn("undecided", F.when(F.row_number().over(equal) == 1, F.col("undecided")))
 
 
+def _by_core(blocks: DataFrame, min_bytes: int, slice_fragments: int) -> DataFrame:
+    """The undecided blocks as fragments anchored at their cores, or as single windows where a core is hot."""
+    core = f"substring(undecided, anchor + 1, {max(min_bytes - _BLOCK_WINDOWS + 1, 0)})"
+    blocks = blocks.withColumn("bucket", F.expr(f"xxhash64({core})"))
+    hot, others = sift(blocks, blocks.groupBy("bucket").count().where(F.col("count") > slice_fragments).drop("count"))
+    whole = others.selectExpr("doc_id", "start", "undecided AS bytes", "bucket", "anchor", "false AS sliced")
+    return whole.unionByName(_single_windows(hot, min_bytes))
+
+
 def _single_windows(spans: DataFrame, min_bytes: int) -> DataFrame:
     """Each window of the undecided spans as a fragment of its own, anchored at its start."""
     windows = spans.withColumn("shift", F.expr(f"explode(sequence(0, end - start - {min_bytes}))")).selectExpr(
@@ -230,21 +243,36 @@ def _sort_buckets(batches: Batches, min_bytes: int) -> Batches:
         for marks in (repeated, undecided):
             rows, edges = np.nonzero(np.diff(marks, axis=1, prepend=False, append=False))
             rows, shifts, sizes = rows[::2], edges[::2], edges[1::2] - edges[::2] + min_bytes - 1
-            starts = batch["start"].to_numpy()[rows] + shifts
             if marks is undecided:
+                rows, shifts, sizes = _blocks(rows, shifts, sizes, anchors, min_bytes)
                 content = binary_array(data[ranges(offsets[rows] + shifts, sizes)], offsets_of(sizes))
             else:
                 content = pa.nulls(len(rows), pa.large_binary())
+            starts = batch["start"].to_numpy()[rows] + shifts
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "start": starts.astype(np.int32),
                     "end": (starts + sizes).astype(np.int32),
+                    "anchor": ((anchors[rows] - shifts) % _BLOCK_WINDOWS).astype(np.int32),
                     "undecided": content,
                 }
             )
 
 
+def _blocks(
+    rows: np.ndarray, shifts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut spans of fragments by how far their windows start before the anchor, which equal windows agree on."""
+    farthest = anchors[rows] - shifts
+    nearest = farthest - (sizes - min_bytes)
+    counts = farthest // _BLOCK_WINDOWS - nearest // _BLOCK_WINDOWS + 1
+    cores = ranges(nearest // _BLOCK_WINDOWS, counts) * _BLOCK_WINDOWS
+    rows, farthest, nearest = (np.repeat(values, counts) for values in (rows, farthest, nearest))
+    farthest, nearest = np.minimum(farthest, cores + _BLOCK_WINDOWS - 1), np.maximum(nearest, cores)
+    return rows, anchors[rows] - farthest, farthest - nearest + min_bytes
+
+
 def _repeated_windows(
     data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, buckets: np.ndarray, min_bytes: int
 ) -> np.ndarray:

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from starwright.llm import queries
+from starwright.llm import queries, suffix_dedup
 from starwright.llm.suffix_dedup import remaining_text, remove_repeats
 from starwright.llm.suffixes import MODULUS, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, sample_texts
@@ -68,6 +68,22 @@ def test_dense_repeats_of_other_widths_equal_brute_force(spark, width):
     assert by_id(remove_repeats(documents(spark, texts), width, slice_fragments=50)) == expected_cuts(texts, width)
 
 
+def test_a_common_line_among_different_words_is_not_cut_into_windows(spark, monkeypatch):
+    windows, cut = [], suffix_dedup._single_windows
+
+    def cut_and_count(spans, min_bytes):
+        windows.append(cut(spans, min_bytes).count())
+        return cut(spans, min_bytes)
+
+    monkeypatch.setattr(suffix_dedup, "_single_windows", cut_and_count)
+    chance = random.Random(0)
+    line = chance.randbytes(40).hex()
+    texts = [f"{chance.randbytes(50).hex()}{line}{chance.randbytes(50).hex()}" for _ in range(150)]
+    texts = numbered([*texts, *(text[number : number + 170] for number, text in enumerate(texts[:100]))])
+    assert by_id(remove_repeats(documents(spark, texts), slice_fragments=8)) == expected_cuts(texts, 100)
+    assert windows == [0]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, {})).isEmpty()
 

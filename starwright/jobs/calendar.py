@@ -13,12 +13,14 @@ from starwright.model.schema import DIM_DATE, FACT_INVENTORY, FACT_SALES, FACT_S
 from starwright.model.specs import TableSpec
 from starwright.operators.frames import conform, union_all
 from starwright.operators.intervals import among_ids_of
+from starwright.operators.sieve import sift
 from starwright.plans.dimensions import dim_date
 from starwright.plans.facts import fact_inventory, fact_sales
 from starwright.plans.shipments import apply_deliveries, fact_shipments, shipped_orders
 from starwright.plans.star import Star
 from starwright.session import in_parallel
 from starwright.settings import DEFAULTS, Settings
+from starwright.sources.extracts import without_copies
 from starwright.sources.scratch import staged
 
 # The columns that count, for each day, the rows of a fact that have its key in a role.
@@ -78,7 +80,8 @@ def extend_calendar(spark: SparkSession, source_dir: str, settings: Settings = D
 
 def _fill_sales(star: Star, days: Calendar) -> None:
     with staged(star.headers().where(days.covers("sold_at"))) as headers:
-        lines = star.sources.where("sale_details", among_ids_of(headers, "sale_id"))
+        nearby = star.sources.raw("sale_details").where(among_ids_of(headers, "sale_id"))
+        lines = without_copies("sale_details", sift(nearby, headers.select("sale_id"))[0])
         _add(star, FACT_SALES, fact_sales(lines, headers, star.calendar, star))
 
 

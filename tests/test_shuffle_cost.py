@@ -1,10 +1,12 @@
 """Builds, refreshes and checks shuffle only the rows that they have to, even where no table can be broadcast."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from starwright import Star
+from starwright.jobs.calendar import append_days, fill_new_days
 from starwright.jobs.members import sync_members
 from starwright.jobs.product_history import upsert_products
 from starwright.jobs.shipments import shipment_differences, sync_shipments
@@ -86,3 +88,14 @@ def test_an_upsert_copies_the_other_products_without_a_shuffle(star):
     star.load(DIM_PRODUCT)
     assert shuffled_for(star, lambda: upsert_products(star, Run(Mark(DIM_PRODUCT.name), JULY)))[0] < 0.1
     assert star[DIM_PRODUCT.name].selectExpr("count(*)", "count(modified_at)").first() == (ROWS, 2)
+
+
+def test_new_days_take_their_scattered_sales_without_shuffling_the_lines_between(spread_out, settings, tmp_path):
+    headers = [(key, MONDAY if key % 50 else datetime(2029, 3, 1), 1, 1, None) for key in IDS]
+    sales = {"sale_headers": headers, "sale_details": [line(key, key) for key in [*IDS, 0]]}
+    star = Star(spread_out, write_extracts(tmp_path / "source", **SHOP | sales), settings).pinned()
+    star.load(FACT_SALES)
+    star = star.reopened(as_of=JULY, calendar_as_of=None)
+    append_days(star)
+    assert shuffled_for(star, lambda: fill_new_days(star))[0] < 0.3
+    assert star[FACT_SALES.name].count() == ROWS

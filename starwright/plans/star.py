@@ -249,15 +249,20 @@ class Star:
         orders = shipments.order_shipments(self.shipment_sources(), self.calendar, self)
         return clean_durations(orders) if self.settings.cleansed else orders
 
-    def store(self, spec: TableSpec, rows: DataFrame, cleanse: bool = False, clustered: bool = False) -> DataFrame:
+    def store(
+        self, spec: TableSpec, rows: DataFrame, cleanse: bool = False, clustered: bool = False, arranged: bool = False
+    ) -> DataFrame:
         """Make ``rows``, stamped with the as-of time, a table's whole content, and read it back."""
         as_of = self.settings.as_of
         rows = conform(cleansed(spec, rows) if cleanse else rows, spec, as_of)
-        return self.warehouse.replace(spec, rows, clustered, cleanse, as_of)
+        return self.warehouse.replace(spec, rows, clustered, cleanse, as_of, arranged)
 
     def load(self, spec: TableSpec, cleanse: bool = False) -> DataFrame:
         """Store a table from the sources, in place of what it held, and read back the values they gave."""
-        stored = self.store(spec, self.load_plan(spec), cleanse)
+        rows, arranged = self.load_plan(spec), spec in (FACT_SALES, FACT_SHIPMENTS)
+        if arranged:
+            rows = gathered(spec, rows, self.sources.raw(MAIN_SOURCES[spec.name]))
+        stored = self.store(spec, rows, cleanse, arranged=arranged)
         if spec is DIM_DATE:
             self.calendar = self.settings.calendar
         return uncleansed(spec, stored)

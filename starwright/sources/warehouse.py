@@ -164,10 +164,12 @@ class Warehouse:
         clustered: bool = False,
         cleansed: bool = False,
         as_of: datetime | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
         """A full load: make ``rows`` the table's whole content, and read it back.
 
         If computing the rows fails, the table stays as it was. ``clustered`` lays them out as ``cluster`` does.
+        Otherwise, rows that are ``arranged`` are written by the tasks that have them.
         """
         if clustered:
             with staged(rows.to(spec.schema)) as finished:
@@ -175,7 +177,7 @@ class Warehouse:
                 self._overwrite(spec, arranged, True, **options)
             self._note_layout(spec)
         else:
-            self._overwrite(spec, rows, False)
+            self._overwrite(spec, rows, arranged)
         if not self.has(spec.name):
             self._write_empty(spec, self._folder(spec))
         load = {"load_no": self.state(spec.name).load_no + 1, "loaded_at": as_of and as_of.isoformat()}

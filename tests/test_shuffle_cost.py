@@ -99,3 +99,12 @@ def test_new_days_take_their_scattered_sales_without_shuffling_the_lines_between
     append_days(star)
     assert shuffled_for(star, lambda: fill_new_days(star))[0] < 0.3
     assert star[FACT_SALES.name].count() == ROWS
+
+
+@pytest.mark.parametrize("fact", [FACT_SALES, FACT_SHIPMENTS], ids=lambda fact: fact.name)
+def test_a_joined_fact_is_written_without_another_shuffle(star, fact):
+    star.load(DIM_LOCATION)
+    joining, _ = shuffled_for(star, lambda: star.load_plan(fact).write.save(format="noop", mode="append"))
+    loading, stored = shuffled_for(star, lambda: star.load(fact))
+    assert loading < joining + 0.1
+    assert stored.count() == ROWS

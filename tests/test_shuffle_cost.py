@@ -14,9 +14,11 @@ from starwright.model.schema import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FAC
 from starwright.operators import sieve
 from starwright.operators.frames import literal_table
 from starwright.plans.source_changes import SourceChanges
+from starwright.reports.customers import rank_customers
+from starwright.reports.products import rank_products
 from starwright.sources.control import Mark, Run
 from tests.shop import JULY, MONDAY, SHOP
-from tests.support import assert_rows, deliver, rows_of, rows_shuffled, write_extracts
+from tests.support import assert_rows, deliver, plan_of, rows_of, rows_shuffled, write_extracts
 
 ROWS = 5000
 IDS = range(ROWS)
@@ -108,3 +110,11 @@ def test_a_joined_fact_is_written_without_another_shuffle(star, fact):
     loading, stored = shuffled_for(star, lambda: star.load(fact))
     assert loading < joining + 0.1
     assert stored.count() == ROWS
+
+
+@pytest.mark.parametrize(("rank", "key"), [(rank_products, "product_id"), (rank_customers, "customer_id")])
+def test_a_ranking_joins_all_totals_to_the_keys_of_the_members_alone(star, rank, key):
+    totals = star.spark.range(ROWS + 1).selectExpr(f"id AS {key}", "1 AS line_count", "1 AS units", "id AS revenue")
+    leaders = rank(star, totals, 2)
+    assert f"ReadSchema: struct<{key}:bigint>" in plan_of(leaders)
+    assert_rows(leaders.select("rank_no", key), [(1, ROWS - 1), (2, ROWS - 2)])

@@ -10,6 +10,7 @@ from starwright.jobs.calendar import append_days, fill_new_days
 from starwright.jobs.members import sync_members
 from starwright.jobs.product_history import upsert_products
 from starwright.jobs.shipments import shipment_differences, sync_shipments
+from starwright.jobs.validation import FactMeasures
 from starwright.model.schema import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, FACT_SHIPMENTS
 from starwright.operators import sieve
 from starwright.operators.frames import literal_table
@@ -18,7 +19,7 @@ from starwright.reports.customers import rank_customers
 from starwright.reports.products import rank_products
 from starwright.sources.control import Mark, Run
 from tests.shop import JULY, MONDAY, SHOP
-from tests.support import assert_rows, deliver, plan_of, rows_of, rows_shuffled, write_extracts
+from tests.support import assert_rows, deliver, plan_of, rows_of, rows_shuffled, session_with, write_extracts
 
 ROWS = 5000
 IDS = range(ROWS)
@@ -118,3 +119,17 @@ def test_a_ranking_joins_all_totals_to_the_keys_of_the_members_alone(star, rank,
     leaders = rank(star, totals, 2)
     assert f"ReadSchema: struct<{key}:bigint>" in plan_of(leaders)
     assert_rows(leaders.select("rank_no", key), [(1, ROWS - 1), (2, ROWS - 2)])
+
+
+def test_measuring_a_fact_shuffles_no_count_for_each_file_and_sound_key(spark, settings, tmp_path):
+    products = [(key, *[None] * 4) for key in range(100)]
+    one_task = session_with(spark, {"spark.sql.files.maxPartitionNum": "1"})
+    star = Star(one_task, write_extracts(tmp_path / "source", products=products), settings)
+    for fact in (FACT_SALES, FACT_SHIPMENTS):
+        star.warehouse.create(fact)
+    product = "CASE WHEN id >= 0 THEN id % 100 WHEN id >= -2 THEN -1 END AS product_id"
+    month = "add_months('2024-01-01', int(id div 100)) AS month_start"
+    star.store(FACT_INVENTORY, one_task.range(-5, ROWS).selectExpr("id AS inventory_id", product, month))
+    shuffled, measures = shuffled_for(star, lambda: FactMeasures(star))
+    assert shuffled < 0.5
+    assert (FACT_INVENTORY.name, "product_id", 3, 2) in measures.key_counts

@@ -32,7 +32,7 @@ from starwright.operators.intervals import among_ids_of
 from starwright.operators.sieve import sift
 from starwright.plans import dimensions, facts, shipments
 from starwright.plans.cleansing import clean_durations, cleansed, uncleansed
-from starwright.session import in_parallel, tune
+from starwright.session import OPEN_FILES, in_parallel, tune
 from starwright.settings import DEFAULTS, Settings
 from starwright.sources.control import LoadControl
 from starwright.sources.extracts import Sources
@@ -259,7 +259,8 @@ class Star:
 
     def load(self, spec: TableSpec, cleanse: bool = False) -> DataFrame:
         """Store a table from the sources, in place of what it held, and read back the values they gave."""
-        rows, arranged = self.load_plan(spec), spec in (FACT_SALES, FACT_SHIPMENTS)
+        rows = self.load_plan(spec)
+        arranged = spec in (FACT_SALES, FACT_SHIPMENTS) or 1 < self.warehouse.bucket_count(spec) <= OPEN_FILES
         if arranged:
             rows = gathered(spec, rows, self.sources.raw(MAIN_SOURCES[spec.name]))
         stored = self.store(spec, rows, cleanse, arranged=arranged)

@@ -17,7 +17,8 @@ MAX_PARALLEL_ACTIONS = 8
 RELIED_ON = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # A task that may keep a file open for each month needn't sort, and so spill, its rows before it writes them.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+OPEN_FILES = 64
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

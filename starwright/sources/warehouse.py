@@ -108,6 +108,13 @@ class Warehouse:
         if before | changes != before:
             self.notes.write(table, before | changes)
 
+    def bucket_count(self, spec: TableSpec) -> int:
+        """The number of hash folders that a table has, or will get; 0 if it is divided otherwise."""
+        if not spec.buckets:
+            return 0
+        chosen = self._buckets if spec.buckets > 1 and not self.has(spec.name) else None
+        return chosen or self.state(spec.name).buckets or spec.buckets
+
     def table_names(self) -> list[str]:
         names = visible_entries(self.spark, self.root)
         return sorted(name for name in names if name.isidentifier() and self.has(name))

@@ -133,3 +133,9 @@ def test_measuring_a_fact_shuffles_no_count_for_each_file_and_sound_key(spark, s
     shuffled, measures = shuffled_for(star, lambda: FactMeasures(star))
     assert shuffled < 0.5
     assert (FACT_INVENTORY.name, "product_id", 3, 2) in measures.key_counts
+
+
+def test_a_dimension_is_loaded_into_its_buckets_without_a_shuffle(star):
+    shuffled, stored = shuffled_for(star, lambda: star.load(DIM_CUSTOMER, cleanse=True))
+    assert shuffled < 0.1
+    assert (stored.count(), len(stored.inputFiles())) == (ROWS, DIM_CUSTOMER.buckets)

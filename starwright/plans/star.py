@@ -19,6 +19,7 @@ from starwright.model.schema import (
     DIM_DATE,
     DIM_LOCATION,
     DIMENSIONS,
+    FACT_INVENTORY,
     FACT_SALES,
     FACT_SHIPMENTS,
     FACTS,
@@ -163,6 +164,8 @@ class Star:
         """The rows of ``plan``, by the way that shuffles least when all of them and all their columns are wanted."""
         if spec is FACT_SALES:
             return facts.all_sales(self.sources.raw("sale_details"), self.headers(), self.calendar, self)
+        if spec is FACT_INVENTORY:
+            return facts.all_readings(self.sources.raw("stock_readings"), self.calendar, self)
         return self.plan(spec)
 
     def headers(self, sale_range: Column | None = None) -> DataFrame:

@@ -139,3 +139,16 @@ def test_a_dimension_is_loaded_into_its_buckets_without_a_shuffle(star):
     shuffled, stored = shuffled_for(star, lambda: star.load(DIM_CUSTOMER, cleanse=True))
     assert shuffled < 0.1
     assert (stored.count(), len(stored.inputFiles())) == (ROWS, DIM_CUSTOMER.buckets)
+
+
+@pytest.fixture
+def stocked(spread_out, settings, tmp_path):
+    """The shop with many made-up readings, one of them resent and two without a known product."""
+    readings = [(key, {0: None, 1: 9}.get(key, 1), 5, MONDAY, MONDAY) for key in [*IDS, 2]]
+    return Star(spread_out, write_extracts(tmp_path / "source", **SHOP | {"stock_readings": readings}), settings)
+
+
+def test_the_products_of_the_readings_are_checked_without_shuffling_them(stocked):
+    shuffled, rows = shuffled_for(stocked, stocked.load_plan(FACT_INVENTORY).collect)
+    assert shuffled < 1.5
+    assert sorted(row.inventory_id for row in rows) == list(IDS[2:])

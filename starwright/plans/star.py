@@ -263,7 +263,7 @@ class Star:
     def load(self, spec: TableSpec, cleanse: bool = False) -> DataFrame:
         """Store a table from the sources, in place of what it held, and read back the values they gave."""
         rows = self.load_plan(spec)
-        arranged = spec in (FACT_SALES, FACT_SHIPMENTS) or 1 < self.warehouse.bucket_count(spec) <= OPEN_FILES
+        arranged = spec in FACTS or 1 < self.warehouse.bucket_count(spec) <= OPEN_FILES
         if arranged:
             rows = gathered(spec, rows, self.sources.raw(MAIN_SOURCES[spec.name]))
         stored = self.store(spec, rows, cleanse, arranged=arranged)

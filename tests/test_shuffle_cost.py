@@ -152,3 +152,9 @@ def test_the_products_of_the_readings_are_checked_without_shuffling_them(stocked
     shuffled, rows = shuffled_for(stocked, stocked.load_plan(FACT_INVENTORY).collect)
     assert shuffled < 1.5
     assert sorted(row.inventory_id for row in rows) == list(IDS[2:])
+
+
+def test_a_full_load_shuffles_the_readings_only_to_drop_their_copies(stocked):
+    shuffled, stored = shuffled_for(stocked, lambda: stocked.load(FACT_INVENTORY))
+    assert shuffled < 1.5
+    assert_rows(stored.select("inventory_id"), zip(IDS[2:]))
